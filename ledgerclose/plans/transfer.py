@@ -1,0 +1,158 @@
+"""Moving the journal between systems: replication in loads, and extracts as text files."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerclose.defaults import CLOSING_YEAR
+from ledgerclose.functions.fiscal import period_start
+from ledgerclose.functions.money import or_zero, side_totals, total
+from ledgerclose.session import side_by_side
+from ledgerclose.sources.books import Books
+from ledgerclose.sources.extracts import accepted_lines, read_extract, write_extract
+from ledgerclose.sources.folders import Folder, materialize, output_folder
+from ledgerclose.sources.keyed_table import KeyedTable
+from ledgerclose.sources.schemas import DOCUMENT_KEY, SCHEMAS
+
+YEARLY_LOAD_BORDERS = (period_start(CLOSING_YEAR), period_start(CLOSING_YEAR + 1))
+
+
+def journal_replication(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    borders: Sequence[date] = YEARLY_LOAD_BORDERS,
+    overlap_days: int = 7,
+) -> DataFrame:
+    """Replicate the journal into a reporting store in loads that overlap, keeping each document once.
+
+    One load ends at each of the ``borders`` of entry time, and a last one takes the rest. Each starts
+    ``overlap_days`` early to catch rows that arrived out of order. Finished loads are skipped. Lines
+    without a header go to ``orphan_lines``. Returns the replica's documents with their totals.
+    """
+    books = Books(spark, data_dir)
+    headers, lines = books["journal_headers"], books["journal_lines"]
+    folder = output_folder(spark, output, "journal_replication")
+    replica = JournalReplica(folder)
+    ends = sorted(borders)
+    starts = [border - timedelta(days=overlap_days) for border in ends]
+
+    def run_loads() -> None:
+        for number, window in enumerate(zip([None, *starts], [*ends, None]), start=1):
+            replica.load(number, headers, lines, *window)
+
+    orphans = lines.join(headers, DOCUMENT_KEY, "left_anti").distinct()
+    side_by_side(spark, run_loads, partial(folder.write, "orphan_lines", orphans))
+    return replica.documents()
+
+
+class JournalReplica:
+    """The table ``headers``, and under ``lines`` the lines that each load copied.
+
+    A header names the last load that took its document, and only that load's lines count. Loading
+    a document again thus replaces header and lines in a single commit.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        schema = f"{SCHEMAS['journal_headers']}, first_load int, last_load int"
+        self.headers = KeyedTable(folder / "headers", schema, DOCUMENT_KEY)
+
+    def load(
+        self,
+        number: int,
+        headers: DataFrame,
+        lines: DataFrame,
+        entered_from: date | None = None,
+        entered_before: date | None = None,
+    ) -> None:
+        """Copy the documents entered in a span of time, and record the load with its row counts."""
+        if self.headers.has(number):
+            return
+        if entered_from:
+            headers = headers.where(f"entered_at >= timestamp_ntz '{entered_from.isoformat()}'")
+        if entered_before:
+            headers = headers.where(f"entered_at < timestamp_ntz '{entered_before.isoformat()}'")
+        taken = headers.distinct()
+        taken_lines = lines.join(headers, DOCUMENT_KEY, "left_semi").distinct()
+        line_rows, header_rows = side_by_side(
+            self._folder.spark,
+            lambda: self._folder.write(f"lines/last_load={number}", taken_lines).count(),
+            taken.count,
+        )
+        seen = self.headers.read().select(*DOCUMENT_KEY, "first_load")
+        self.headers.merge(
+            number,
+            taken.join(seen, DOCUMENT_KEY, "left")
+            .fillna(number, ["first_load"])
+            .withColumn("last_load", F.lit(number)),
+            entered_from=entered_from,
+            entered_before=entered_before,
+            header_rows=header_rows,
+            line_rows=line_rows,
+        )
+
+    def lines(self) -> DataFrame:
+        current = self._copied_lines().join(self.headers.read(), [*DOCUMENT_KEY, "last_load"], "left_semi")
+        return current.drop("last_load")
+
+    def documents(self) -> DataFrame:
+        copy = [*DOCUMENT_KEY, "last_load"]
+        figures = self._copied_lines().groupBy(copy).agg(F.count("*").alias("line_count"), *side_totals())
+        return (
+            self.headers.read()
+            .join(figures, copy, "left")
+            .select(
+                *DOCUMENT_KEY,
+                "posting_date",
+                "first_load",
+                "last_load",
+                *(or_zero(name).alias(name) for name in ("line_count", "debit", "credit")),
+            )
+        )
+
+    def _copied_lines(self) -> DataFrame:
+        return self._folder.read("lines", f"{SCHEMAS['journal_lines']}, last_load int")
+
+
+def export_journal(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "csv"
+) -> DataFrame:
+    """Write the journal lines as a CSV or JSON extract, and return its records as they read back."""
+    folder = output_folder(spark, output, "journal_extract")
+    path = write_extract(Books(spark, data_dir)["journal_lines"], folder, file_format)
+    return read_extract(spark, path, file_format)
+
+
+def load_journal_extract(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "csv"
+) -> DataFrame:
+    """Load the extract in ``<data_dir>/<file_format>`` without changing any value.
+
+    Writes complete lines to the typed table ``journal_lines``, and incomplete or unreadable records
+    to ``quarantine`` with a reason; both are divided by file format. Returns control figures per
+    company and year, by which the sender can tell that nothing was lost or altered.
+    """
+    folder = output_folder(spark, output, "journal_extract_load")
+    # Parsed once: a text reader judges only the columns that a query asks it for.
+    records = materialize(read_extract(spark, f"{data_dir}/{file_format}", file_format))
+    loaded, rejected = side_by_side(
+        spark,
+        partial(folder.write, f"journal_lines/file_format={file_format}", accepted_lines(records)),
+        partial(folder.write, f"quarantine/file_format={file_format}", records.where("reason is not null")),
+    )
+    return (
+        loaded.unionByName(rejected.select("company", "fiscal_year", "reason"), allowMissingColumns=True)
+        .groupBy(F.lit(file_format).alias("file_format"), "company", "fiscal_year")
+        .agg(
+            F.count_if(F.isnull("reason")).alias("loaded_rows"),
+            F.count("reason").alias("rejected_rows"),
+            total("local_amount").alias("amount_total"),
+            or_zero(F.sum(F.length("line_text"))).alias("text_chars"),
+            F.count_if(F.col("partner") == "").alias("empty_partners"),
+            F.min("service_start").alias("first_service_start"),
+        )
+    )
