@@ -42,7 +42,9 @@ def score_documents(lines: DataFrame, headers: DataFrame) -> DataFrame:
     scored = (
         classed.join(rarity, ["company", "habit", "class"])
         .groupBy(documents.columns)
-        .agg(*(F.expr(f"max(if(habit = {n}, bits, null)) as {part}") for n, part in enumerate(parts)))
+        .agg(
+            *(F.expr(f"max(if(habit = {n}, bits, null)) as {part}") for n, part in enumerate(parts))
+        )
         .withColumn("score", F.expr(" + ".join(parts)))
         .withColumn("reason", F.when(F.col("score") > 0, F.element_at(F.lit(list(HABITS)), rarest)))
     )

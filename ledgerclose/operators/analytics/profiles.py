@@ -33,7 +33,11 @@ def amount_percentiles(lines: DataFrame) -> DataFrame:
     estimated = (
         distinct_lines(posted, "account", "local_amount")
         .groupBy(ACCOUNT_KEY)
-        .agg(F.count("*").alias("line_count"), sketch.alias("estimates"), F.max(amount).alias("max_amount"))
+        .agg(
+            F.count("*").alias("line_count"),
+            sketch.alias("estimates"),
+            F.max(amount).alias("max_amount"),
+        )
     )
     long_amounts = posted.where((amount >= INEXACT_FROM) | (amount <= -INEXACT_FROM))
     exact = [
@@ -59,7 +63,9 @@ def party_activity(items: DataFrame) -> DataFrame:
     levels = [finest, finest[:2], ["party_type", "fiscal_year"], ["party_type"]]
     # Hashed first, because the sketch would skip an empty party code.
     sketches = items.groupBy(finest).agg(
-        F.count("*").alias("items"), F.hll_sketch_agg(F.xxhash64("party"), SKETCH_BITS).alias("parties")
+        F.count("*").alias("items"), F.hll_sketch_agg(
+            F.xxhash64("party"), SKETCH_BITS
+        ).alias("parties")
     )
     return sketches.groupingSets(levels, *finest).agg(
         F.sum("items").alias("item_count"),

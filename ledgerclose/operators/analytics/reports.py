@@ -81,7 +81,9 @@ def movement_forecast(
 ) -> DataFrame:
     """Forecast next year's revenue and expense movements from each account's trend and season."""
     books = Books(spark, data_dir)
-    return forecasts.trend_and_season(books["period_balances"], books.master(), first_year, last_year)
+    return forecasts.trend_and_season(
+        books["period_balances"], books.master(), first_year, last_year
+    )
 
 
 def cash_receipts_forecast(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:

@@ -22,7 +22,9 @@ def suggest_accounts(lines: DataFrame, first_year: int) -> DataFrame:
     """
     labelled = lines.where("account is not null and line_text != ''")
     is_current = F.col("fiscal_year") >= first_year
-    words = F.array_distinct(F.regexp_extract_all(ascii_upper("line_text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    words = F.array_distinct(
+        F.regexp_extract_all(ascii_upper("line_text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    )
 
     is_word = F.col("word") != ANY_TEXT
     pointers = materialize(

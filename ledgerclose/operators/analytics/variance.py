@@ -78,7 +78,9 @@ def against_own_past(
         )
     )
     return (
-        months.where(f"spread > 0 and {n - 1} * distance * distance > {n * deviations**2}d * spread")
+        months.where(
+            f"spread > 0 and {n - 1} * distance * distance > {n * deviations**2}d * spread"
+        )
         .withColumn("trailing_sd", F.expr(f"sqrt(spread / {n * (n - 1)}) / 100"))
         .selectExpr(
             *ACCOUNT_KEY,
@@ -110,7 +112,10 @@ def largest_changes(
         .where("is_active")
     )
     top_accounts = top_per_group(
-        changes, ["company"], [F.abs("year_change").desc(), "account"], account_count, "account_rank"
+        changes, ["company"], [
+            F.abs("year_change").desc(),
+            "account",
+        ], account_count, "account_rank"
     )
     top_lines = top_per_group(
         signed_lines(result_lines.where(this_year), "line_text"),
@@ -151,7 +156,9 @@ def result_cube(lines: DataFrame, headers: DataFrame, master: MasterData) -> Dat
         "cost_center",
     )
     cells = postings.groupBy(*fixed, *CUBE_DIMENSIONS).agg(
-        on(REVENUE, -F.col("amount")).alias("revenue"), on(EXPENSES, F.col("amount")).alias("expenses")
+        on(
+            REVENUE, -F.col("amount")
+        ).alias("revenue"), on(EXPENSES, F.col("amount")).alias("expenses")
     )
     subsets = [
         [*fixed, *kept]

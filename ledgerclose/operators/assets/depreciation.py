@@ -53,6 +53,8 @@ def schedule(assets: DataFrame) -> DataFrame:
         _usable(assets)
         .withColumn("months", months)
         .where("months >= 1")
+        # Each row becomes up to 1,200, so even a small register is work for all tasks.
+        .repartition(int(assets.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ASSET_KEY)
         .select("*", F.posexplode(opening_values).alias("elapsed", "opening_cents"))
         .withColumn("month_no", F.col("elapsed") + 1)
     )
@@ -126,7 +128,9 @@ def _straight_line_value(elapsed: Column) -> Column:
 def _declined(value: Column) -> Column:
     """The value one month on. It is split before multiplying, so that no product overflows."""
     rate = F.col("monthly_rate_bp")
-    charge = quotient(value, BASIS_POINTS) * rate + quotient(value % BASIS_POINTS * rate, BASIS_POINTS)
+    charge = quotient(value, BASIS_POINTS) * rate + quotient(
+        value % BASIS_POINTS * rate, BASIS_POINTS
+    )
     return value - charge
 
 

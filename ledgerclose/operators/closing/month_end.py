@@ -60,7 +60,9 @@ def revaluation(revalued_items: DataFrame, accounts: ClosingAccounts) -> DataFra
     account = F.when(is_customer_item(), accounts.receivables_revaluation).otherwise(
         accounts.payables_revaluation
     )
-    return double_entry(gains, "gain_loss", account, accounts.exchange_differences).drop("party_type")
+    return double_entry(
+        gains, "gain_loss", account, accounts.exchange_differences
+    ).drop("party_type")
 
 
 def receipt_clearing(order_lines: DataFrame, accounts: ClosingAccounts) -> DataFrame:

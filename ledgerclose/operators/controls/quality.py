@@ -63,13 +63,17 @@ def violations(headers: DataFrame, lines: DataFrame, master: MasterData) -> Data
         "bad_doc_type": "not has_known_type",
         "bad_number": ~has_valid_number(),
     }
-    of_documents = documents.select(F.explode(all_broken(document_rules)).alias("rule"), *DOCUMENT_KEY)
+    of_documents = documents.select(
+        F.explode(all_broken(document_rules)).alias("rule"), *DOCUMENT_KEY
+    )
     return stacked(of_lines, of_documents)
 
 
 def posting_decisions(headers: DataFrame, lines: DataFrame, master: MasterData) -> DataFrame:
     """Each document's totals and ``status``: ``posted``, or the first of ``REJECTIONS`` it meets."""
-    line_is_good = F.expr(f"in_chart and local_amount is not null and side in ('{DEBIT}', '{CREDIT}')")
+    line_is_good = F.expr(
+        f"in_chart and local_amount is not null and side in ('{DEBIT}', '{CREDIT}')"
+    )
     checked_lines = distinct_lines(
         master.with_account(lines, "in_chart"),
         "side",

@@ -65,14 +65,19 @@ def openings_against_closings(
 
     A year is checked only if the company has actuals in the year before it.
     """
-    expected = carried_amounts(period_balances, master).withColumnRenamed("carried", "expected_opening")
+    expected = carried_amounts(period_balances, master).withColumnRenamed(
+        "carried", "expected_opening"
+    )
     stored = actuals(period_balances).selectExpr(*ACCOUNT_YEAR_KEY, "opening as stored_opening")
     company_year = Window.partitionBy("company", "fiscal_year")
     return (
         stacked(expected, stored)
         .where(F.col("fiscal_year") <= through_year)
         .groupBy(ACCOUNT_YEAR_KEY)
-        .agg(*totals("expected_opening", "stored_opening"), F.count("expected_opening").alias("carried"))
+        .agg(
+            *totals("expected_opening", "stored_opening"),
+            F.count("expected_opening").alias("carried"),
+        )
         .withColumn("carried", F.sum("carried").over(company_year))
         .withColumn("difference", minus("stored_opening", "expected_opening"))
         .where("carried > 0 and difference != 0")

@@ -34,6 +34,13 @@ def monetary_unit_sample(lines: DataFrame, year: int, points: int) -> DataFrame:
     hits = points_up_to(cumulative) - points_up_to(cumulative - F.col("local_amount"))
     return (
         join_summary(population, whole, ["company"])
-        .select("company", "document", "line_no", "local_amount", cumulative, hits.cast("int").alias("hits"))
+        .select(
+            "company",
+            "document",
+            "line_no",
+            "local_amount",
+            cumulative,
+            hits.cast("int").alias("hits"),
+        )
         .where("hits > 0")
     )

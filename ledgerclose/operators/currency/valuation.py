@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from ledgerclose.functions.fiscal import LAST_PERIOD, period_end
 from ledgerclose.functions.money import CENT, TOTAL, at_rate, minus, signed
 from ledgerclose.operators.currency.rates import PAIR, latest_rates, rate_on, with_rate
-from ledgerclose.operators.journal.postings import (
-    CUSTOMER_INVOICE,
-    SUPPLIER_INVOICE,
-    distinct_headers,
-)
+from ledgerclose.operators.journal.postings import CUSTOMER_INVOICE, SUPPLIER_INVOICE, lines_of
 from ledgerclose.operators.ledger.balances import (
     ACCOUNT_KEY,
     account_years,
@@ -62,19 +58,18 @@ def rate_exceptions(
     """Foreign-currency invoice lines that have no rate, or were not posted at the day's rate.
 
     A line is off if it misses the expected amount by more than a cent and by more than the share
-    ``tolerance``. Repeated lines are removed last, when only the exceptions are left.
+    ``tolerance``.
     """
     invoices = headers.where(F.col("doc_type").isin(CUSTOMER_INVOICE, SUPPLIER_INVOICE))
-    rated = with_rate(_in_foreign_currency(invoices, master), rates, "posting_date")
+    foreign = _in_foreign_currency(invoices, master).select(*DOCUMENT_KEY, "posting_date", *PAIR)
+    amounts = ["doc_amount", "local_amount"]
     allowed = F.greatest(F.lit(CENT), F.abs("expected") * F.lit(tolerance))
     return (
-        lines.dropna(subset=["doc_amount", "local_amount"])
-        .join(distinct_headers(rated, "posting_date", "doc_currency", "rate"), DOCUMENT_KEY)
-        .select(*LINE_KEY, "posting_date", "doc_currency", "doc_amount", "local_amount", "rate")
+        with_rate(lines_of(foreign, lines.dropna(subset=amounts), *amounts), rates, "posting_date")
+        .selectExpr(*LINE_KEY, "posting_date", "from_currency as doc_currency", *amounts, "rate")
         .withColumn("expected", at_rate(F.col("doc_amount"), F.col("rate")))
         .withColumn("deviation", minus("local_amount", "expected"))
         .where(F.isnull("rate") | (F.abs("deviation") > allowed))
-        .distinct()
     )
 
 

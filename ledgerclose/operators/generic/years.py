@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerclose.functions.money import TOTAL
 
 
-def with_openings(yearly: DataFrame, keys: Sequence[str], movement: Column, years: DataFrame) -> DataFrame:
+def with_openings(
+    yearly: DataFrame, keys: Sequence[str], movement: Column, years: DataFrame
+) -> DataFrame:
     """Add the ``opening`` to rows that are unique by ``keys`` and ``fiscal_year``.
 
     The opening is the sum of ``movement`` over the key's earlier years. From its first year on, a
@@ -23,7 +25,9 @@ def with_openings(yearly: DataFrame, keys: Sequence[str], movement: Column, year
         F.col("fiscal_year").alias("active_year"),
         F.lead("fiscal_year").over(in_order).alias("next_active_year"),
         F.sum(movement).over(in_order).alias("carried_on"),
-        years.select("fiscal_year").distinct().agg(F.collect_list("fiscal_year")).scalar().alias("years"),
+        years.select("fiscal_year").distinct().agg(
+            F.collect_list("fiscal_year")
+        ).scalar().alias("years"),
     )
     covered = F.expr(
         "filter(years, y -> y >= active_year and (y < next_active_year or next_active_year is null))"
@@ -32,6 +36,8 @@ def with_openings(yearly: DataFrame, keys: Sequence[str], movement: Column, year
     return spans.withColumn("fiscal_year", F.explode(covered)).select(
         *keys,
         "fiscal_year",
-        (F.col("carried_on") - F.when(is_active, movement).otherwise(0)).cast(TOTAL).alias("opening"),
+        (
+            F.col("carried_on") - F.when(is_active, movement).otherwise(0)
+        ).cast(TOTAL).alias("opening"),
         *(F.expr(f"if(fiscal_year = active_year, {name}, 0) as {name}") for name in measures),
     )

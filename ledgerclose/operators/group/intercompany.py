@@ -60,7 +60,9 @@ def paired_positions(
     """
     partnered = lines.where("partner != '' and partner != company")
     values = distinct_lines(
-        master.in_groups(partnered, ASSETS, LIABILITIES), "partner", signed("doc_amount").alias("value")
+        master.in_groups(
+            partnered, ASSETS, LIABILITIES
+        ), "partner", signed("doc_amount").alias("value")
     )
     by_a = F.col("company") < F.col("partner")
     status = (

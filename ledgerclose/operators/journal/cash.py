@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerclose.functions.money import TOTAL, credit_part, debit_part, minus, or_zero, total
-from ledgerclose.operators.generic.joins import join_summary
+from ledgerclose.functions.money import (
+    TOTAL,
+    credit_part,
+    debit_part,
+    minus,
+    or_zero,
+    signed,
+    total,
+)
 from ledgerclose.operators.journal.general_ledger import monthly_postings
 from ledgerclose.operators.journal.periods import PERIOD_KEY
-from ledgerclose.operators.journal.postings import signed_lines
+from ledgerclose.operators.journal.postings import lines_of
 from ledgerclose.operators.ledger.balances import actuals
 from ledgerclose.sources.master_data import MasterData
 from ledgerclose.sources.schemas import DOCUMENT_KEY
@@ -37,7 +44,10 @@ def flows_by_period(
     return (
         monthly_postings(on_cash_accounts(lines.where(F.col("fiscal_year") >= first_year)), headers)
         .groupBy(PERIOD_KEY)
-        .agg(total(debit_part("amount")).alias("inflow"), total(credit_part("amount")).alias("outflow"))
+        .agg(
+            total(debit_part("amount")).alias("inflow"),
+            total(credit_part("amount")).alias("outflow"),
+        )
         .join(starting_cash, "company", "left")
         .withColumn("net_flow", minus("inflow", "outflow"))
         .withColumn(
@@ -53,13 +63,11 @@ def flows_by_counter_account(lines: DataFrame, master: MasterData) -> DataFrame:
     A credit on such an account is where cash came from, and a debit where it went.
     """
     flagged = master.with_account(lines, "is_cash")
-    cash_documents = flagged.where("is_cash").select(DOCUMENT_KEY).distinct()
-    counter_lines = join_summary(
-        flagged.where("is_cash is not true"), cash_documents, DOCUMENT_KEY, "left_semi"
-    )
+    cash_documents = flagged.where("is_cash").select(DOCUMENT_KEY)
+    other_lines = flagged.where("is_cash is not true")
     keys = ["company", "fiscal_year", "account"]
     flows = (
-        signed_lines(counter_lines)
+        lines_of(cash_documents, other_lines, "account", signed().alias("amount"))
         .groupBy(keys)
         .agg(
             F.count_distinct("document").alias("documents"),

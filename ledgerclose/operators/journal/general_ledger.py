@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.fiscal import monthly_period
-from ledgerclose.functions.money import MONEY, TOTAL, total
+from ledgerclose.functions.money import MONEY, TOTAL, signed, total
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.generic.running import with_running
 from ledgerclose.operators.generic.years import with_openings
-from ledgerclose.operators.journal.postings import signed_lines, with_header
+from ledgerclose.operators.journal.postings import lines_of, signed_lines, with_header
 from ledgerclose.operators.ledger.balances import ACCOUNT_KEY, ACCOUNT_YEAR_KEY, ACTUAL, row_sum
 from ledgerclose.sources.folders import materialize
-from ledgerclose.sources.schemas import AMOUNT_COLUMNS, PERIOD_COLUMNS
+from ledgerclose.sources.schemas import AMOUNT_COLUMNS, DOCUMENT_KEY, PERIOD_COLUMNS
 
 
 def monthly_postings(lines: DataFrame, headers: DataFrame, *columns: str) -> DataFrame:
@@ -22,21 +22,19 @@ def monthly_postings(lines: DataFrame, headers: DataFrame, *columns: str) -> Dat
 
 
 def postings_entered_since(lines: DataFrame, headers: DataFrame, moment: datetime) -> DataFrame:
-    """The postings to an account that were entered at or after a moment, whatever their date.
-
-    These are few, so repeated lines are removed after the headers have picked them out.
-    """
-    recent = headers.where(f"entered_at >= timestamp_ntz '{moment.isoformat()}'")
-    picked = with_header(
-        lines.where("account is not null"), recent, monthly_period().alias("period"), "entered_at"
+    """The postings to an account that were entered at or after a moment, whatever their date."""
+    recent = headers.where(f"entered_at >= timestamp_ntz '{moment.isoformat()}'").select(
+        *DOCUMENT_KEY, monthly_period().alias("period"), "entered_at"
     )
-    return signed_lines(picked, "period", "entered_at")
+    return lines_of(recent, lines.where("account is not null"), "account", signed().alias("amount"))
 
 
 def period_movements() -> list[Column]:
     """Aggregates ``p01`` to ``p12`` over rows with a ``period`` and a signed ``amount``."""
     return [
-        F.expr(f"cast(coalesce(sum(amount) filter (where period = {period}), 0) as {TOTAL}) as {name}")
+        F.expr(
+            f"cast(coalesce(sum(amount) filter (where period = {period}), 0) as {TOTAL}) as {name}"
+        )
         for period, name in enumerate(PERIOD_COLUMNS, start=1)
     ]
 
@@ -61,18 +59,16 @@ def line_items(lines: DataFrame, headers: DataFrame, date_from: date, date_to: d
     Earlier postings enter as one summed row per account, which has no date and so comes first.
     """
     order = ["posting_date", "fiscal_year", "document", "line_no"]
-    lines, day = lines.where("account is not null"), F.col("posting_date")
+    # Both branches start from the same rows, so that they share one scan and its shuffle.
+    once = signed_lines(lines.where("account is not null"), "line_text")
+    day = F.col("posting_date")
     brought_forward = (
-        with_header(signed_lines(lines), headers.where(day < date_from), "posting_date")
+        with_header(once, headers.where(day < date_from), "posting_date")
         .groupBy(ACCOUNT_KEY)
         .agg(total("amount").alias("brought_forward"))
     )
-    in_range = with_header(
-        signed_lines(lines, "line_text"),
-        headers.where(day.between(date_from, date_to)),
-        "posting_date",
-        "doc_type",
-    )
+    dated_in_range = headers.where(day.between(date_from, date_to))
+    in_range = with_header(once, dated_in_range, "posting_date", "doc_type")
     balance = {"running_balance": F.coalesce("brought_forward", "amount")}
     return (
         with_running(stacked(in_range, brought_forward), ACCOUNT_KEY, order, balance)

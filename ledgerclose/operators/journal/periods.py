@@ -99,7 +99,9 @@ def lock_periods(
 
     A period that was locked before keeps its lock time. Other companies' periods stay as they are.
     """
-    changes = [(year, period, True) for period in periods] + [(*next_period(year, periods[-1]), False)]
+    changes = [(year, period, True) for period in periods] + [
+        (*next_period(year, periods[-1]), False)
+    ]
     entries = F.array([F.struct([F.lit(value) for value in change]) for change in changes])
     changed = closing.select("company", F.inline(entries).alias("fiscal_year", "period", "lock"))
     now = F.lit(locked_at.isoformat()).cast("timestamp_ntz")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.money import signed, total
+from ledgerclose.operators.generic.joins import join_summary
 from ledgerclose.sources.schemas import DOCUMENT_KEY, LINE_KEY
 
 # The values of ``doc_type``: ledger, supplier invoice, customer invoice and asset documents.
@@ -18,6 +19,9 @@ DOCUMENT_TYPES = ("SA", SUPPLIER_INVOICE, CUSTOMER_INVOICE, "AA")
 # Documents are numbered from 0100000000 to 0199999999, anew for each company and year.
 DOCUMENT_NUMBER = r"\A01[0-9]{8}\z"
 
+# This many document keys, with a few dates and codes each, take some tens of megabytes.
+BROADCAST_DOCUMENTS = 500_000
+
 
 def has_valid_number() -> Column:
     return F.col("document").rlike(DOCUMENT_NUMBER)
@@ -43,6 +47,18 @@ def with_header(lines: DataFrame, headers: DataFrame, *columns: Column | str) ->
     return lines.join(distinct_headers(headers, *columns), DOCUMENT_KEY)
 
 
+def lines_of(documents: DataFrame, lines: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each line of the chosen documents once, with the given columns and those of ``documents``.
+
+    If a count shows the documents to be few, they are broadcast and pick out their lines at the
+    scan. Otherwise the lines have to be shuffled, and repeats are removed before that.
+    """
+    narrow = lines.select(*LINE_KEY, *columns)
+    if documents.count() <= BROADCAST_DOCUMENTS:
+        return narrow.join(F.broadcast(documents.distinct()), DOCUMENT_KEY).distinct()
+    return join_summary(narrow.distinct(), documents.distinct(), DOCUMENT_KEY)
+
+
 def document_imbalances(lines: DataFrame) -> DataFrame:
     """The ``imbalance`` of every document that has lines: the sum of its signed amounts."""
     amounts = distinct_lines(lines, signed().alias("amount"))

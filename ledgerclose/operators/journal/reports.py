@@ -86,7 +86,9 @@ def tax_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax.tax_by_period(books["journal_lines"], books["journal_headers"])
 
 
-def cash_flow(spark: SparkSession, data_dir: str, first_year: int = FIRST_JOURNAL_YEAR) -> DataFrame:
+def cash_flow(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_JOURNAL_YEAR
+) -> DataFrame:
     """Follow each company's cash from period to period."""
     books = Books(spark, data_dir)
     return cash.flows_by_period(

@@ -81,7 +81,9 @@ def actual_and_plan(period_balances: DataFrame) -> DataFrame:
             movements(PLAN).alias("plans"),
         )
         .select("*", F.posexplode("actuals").alias("index", "actual"))
-        .selectExpr(*ACCOUNT_YEAR_KEY, "index + 1 as period", "actual", "plans[index] as plan", "opening")
+        .selectExpr(
+            *ACCOUNT_YEAR_KEY, "index + 1 as period", "actual", "plans[index] as plan", "opening"
+        )
         .withColumn("closing_balance", (F.col("opening") + _through_period("actual")).cast(TOTAL))
         .drop("opening")
     )

@@ -60,7 +60,9 @@ def statement_lines(balances: DataFrame, master: MasterData) -> DataFrame:
         .when(F.grouping("account") == 1, "group")
         .otherwise("account")
     )
-    is_credit = F.coalesce(group.isin(LIABILITIES, EQUITY, REVENUE), statement == "income_statement")
+    is_credit = F.coalesce(
+        group.isin(LIABILITIES, EQUITY, REVENUE), statement == "income_statement"
+    )
     return (
         classified.groupingSets([columns, columns[:3], columns[:2]], *columns)
         .agg(level.alias("row_level"), total("net_balance").alias("net_balance"))
@@ -68,7 +70,9 @@ def statement_lines(balances: DataFrame, master: MasterData) -> DataFrame:
             "company",
             "row_level",
             *columns[1:],
-            F.when(is_credit, -F.col("net_balance")).otherwise(F.col("net_balance")).alias("amount"),
+            F.when(
+                is_credit, -F.col("net_balance")
+            ).otherwise(F.col("net_balance")).alias("amount"),
         )
     )
 

@@ -127,7 +127,9 @@ def with_subtotals(trial_balance: DataFrame, by: str = "account_type") -> DataFr
     level = F.when(F.grouping(by) == 1, "total").when(F.grouping("account") == 1, "subtotal")
     return (
         trial_balance.groupingSets([columns, columns[:2], columns[:1]], *columns)
-        .agg(level.otherwise("account").alias("row_level"), *totals("debit", "credit", "net_balance"))
+        .agg(
+            level.otherwise("account").alias("row_level"), *totals("debit", "credit", "net_balance")
+        )
         .select("company", "row_level", by, "account", "debit", "credit", "net_balance")
     )
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerclose.functions.money import CENT, TOTAL, minus, or_zero, prorated, signed, total, totals
+from ledgerclose.functions.money import CENT, TOTAL, minus, or_zero, prorated, signed, totals
 from ledgerclose.operators.generic.joins import many_to_many_left_join, stacked
 
 # The values of a goods movement's ``side``.
@@ -53,7 +53,11 @@ def row_differences(
     """
 
     def figures(side: str) -> list[str]:
-        return [f"posting_date as {side}_date", f"quantity as {side}_quantity", f"amount as {side}_amount"]
+        return [
+            f"posting_date as {side}_date",
+            f"quantity as {side}_quantity",
+            f"amount as {side}_amount",
+        ]
 
     receipts = (
         movements.where((F.col("side") == RECEIPT) & F.isnotnull("amount"))
@@ -118,14 +122,18 @@ def uninvoiced_deliveries(movements: DataFrame, invoices: DataFrame, as_of: date
             "receipt_date",
             F.col("quantity").alias("received_quantity"),
             "open_quantity",
-            prorated(F.col("amount"), F.col("open_quantity"), F.col("quantity")).alias("open_amount"),
+            prorated(
+                F.col("amount"), F.col("open_quantity"), F.col("quantity")
+            ).alias("open_amount"),
             F.datediff(F.lit(as_of), "receipt_date").alias("age_days"),
         )
     )
 
 
 def _on_order_lines(rows: DataFrame, as_of: date) -> DataFrame:
-    return rows.where("po is not null and po_line is not null").where(F.col("posting_date") <= as_of)
+    return rows.where("po is not null and po_line is not null").where(
+        F.col("posting_date") <= as_of
+    )
 
 
 def _quantity(column: str) -> Column:

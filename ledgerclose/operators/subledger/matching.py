@@ -1,107 +1,110 @@
 """Proposing which invoices a payment settles when it cites none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerclose.functions.money import CENT, TOTAL, total
+from ledgerclose.functions.money import CENT, TOTAL, minus, totals
 from ledgerclose.operators.generic.joins import join_summary, stacked
 from ledgerclose.operators.generic.running import top_per_group, with_running
 from ledgerclose.operators.subledger.clearing import claims_with_payments
 from ledgerclose.operators.subledger.items import PARTY_KEY, is_payment, uncleared, with_tolerance
 from ledgerclose.sources.folders import materialize
 
-# Among more invoices than this, some arbitrary combination fits nearly any amount by chance.
+ONE_INVOICE = "one_invoice"
+
+# The ways in which payers group invoices, each as a number that a bundle's invoices share.
+NATURAL_BUNDLES = {
+    ONE_INVOICE: "item_id",
+    "same_due_date": "unix_date(due_date)",
+    "same_month": "unix_date(trunc(posting_date, 'month'))",
+}
+# Among more invoices than this, some free combination fits nearly any amount by chance.
 COMBINABLE_INVOICES = 10
 
 BUNDLE_KEY = [*PARTY_KEY, "basis", "bundle"]
 
 
 def propose_clearing_groups(items: DataFrame, companies: DataFrame) -> DataFrame:
-    """Match open payments that cite nothing with bundles of the same party's open invoices.
-
-    An invoice counts with what the payments citing it have left. A bundle fits a payment if it
-    misses it by no more than the company's tolerance. ``basis`` says why its invoices belong
-    together:
+    """Match open payments that cite nothing with open invoices of the same party account.
 
-    * ``one_invoice``, which is tried first;
-    * ``same_due_date`` or ``same_month``: all remaining invoices due on one day or posted in one
-      month, however many;
-    * ``combination``: any of the remaining invoices, where so few could be meant that a fit is
-      evidence.
+    An invoice counts with what the payments citing it have left. First, payments and invoices of
+    equal amounts pair off, oldest first. Every other payment then looks among the remaining
+    invoices for the bundle that it misses by least, within its company's tolerance. ``basis`` says
+    why a bundle's invoices belong together: it is one of ``NATURAL_BUNDLES``, which may be of any
+    size, or a free ``combination`` where so few invoices are left that a fit is evidence.
 
-    No item is used twice, and matching is repeated on the remaining items until nothing more fits.
-    The result has one row per payment and invoice of its group, and one ``unmatched`` row for
-    every other payment. ``difference`` is the payment less its whole group.
+    No item is used twice. The result has one row per payment and invoice of its group, in which
+    ``difference`` is the payment less the whole group. Any other payment has one row, whose basis
+    is ``contested`` if a better fit took an invoice of its bundle, or else ``unmatched``.
     """
-    unreferenced = uncleared(items).where(is_payment()).where("cites_item is null")
-    all_payments = with_tolerance(unreferenced, companies).selectExpr(
-        *PARTY_KEY,
+    queue = materialize(_pair_equal_amounts(_open_amounts(items, companies)))
+    exact = queue.where("is_payment and paired_with is not null").selectExpr(
         "item_id as payment_item",
-        "posting_date",
-        "local_amount as payment_amount",
-        "greatest(payment_tolerance, 0) as tolerance",
+        f"'{ONE_INVOICE}' as basis",
+        "1L as group_invoices",
+        "paired_with as invoice_item",
+        "amount as invoice_amount",
+        f"cast(0 as {TOTAL}) as difference",
     )
-    payments = all_payments.where("payment_amount > 0")
-    invoices = materialize(
-        claims_with_payments(items, companies)
-        .where("difference > 0 and (payments = 0 or difference > payment_tolerance)")
-        .selectExpr(
-            *PARTY_KEY,
-            "item_id as invoice_item",
-            "posting_date",
-            "due_date",
-            "difference as invoice_amount",
-            "greatest(payment_tolerance, 0) as tolerance",
-        )
+    left = queue.where("paired_with is null and amount > 0")
+    payments = left.where("is_payment")
+    bundles = _bundles(_payable(left.where("not is_payment"), payments))
+    return (
+        queue.where("is_payment")
+        .selectExpr(*PARTY_KEY, "item_id as payment_item", "amount as payment_amount")
+        .join(stacked(exact, _best_fits(payments, bundles)), "payment_item", "left")
+        .fillna("unmatched", ["basis"])
     )
 
-    proposals = [_match(payments, _bundled(invoices, {"one_invoice": "invoice_item"}))]
-    while len(proposals) == 1 or not proposals[-1].isEmpty():
-        taken = stacked(*proposals)
-        left_payments = payments.join(taken, "payment_item", "left_anti")
-        left_invoices = invoices.join(taken, "invoice_item", "left_anti")
-        bundles = _all_bundles(materialize(_payable(left_invoices, left_payments)))
-        proposals.append(_match(left_payments, bundles))
 
-    return (
-        all_payments.select(*PARTY_KEY, "payment_item", "payment_amount")
-        .join(stacked(*proposals), "payment_item", "left")
-        .fillna("unmatched", ["basis"])
+def _open_amounts(items: DataFrame, companies: DataFrame) -> DataFrame:
+    payments = with_tolerance(uncleared(items).where(is_payment()), companies)
+    invoices = claims_with_payments(items, companies).where(
+        "difference > 0 and (payments = 0 or difference > payment_tolerance)"
+    )
+    return stacked(payments.where("cites_item is null"), invoices).selectExpr(
+        *PARTY_KEY,
+        "difference is null as is_payment",
+        "item_id",
+        "posting_date",
+        "due_date",
+        "coalesce(difference, local_amount) as amount",
+        "greatest(payment_tolerance, 0) as tolerance",
     )
 
 
+def _with_place(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Number the payments of each amount, and likewise what could be paid with it."""
+    return with_running(rows, [*PARTY_KEY, "is_payment", "amount"], order, {"place": F.lit(1)})
+
+
+def _pair_equal_amounts(rows: DataFrame) -> DataFrame:
+    couple = Window.partitionBy(*PARTY_KEY, "amount", "place").orderBy("is_payment")
+    other = F.coalesce(F.lag("item_id").over(couple), F.lead("item_id").over(couple))
+    return _with_place(rows, ["posting_date", "item_id"]).withColumn("paired_with", other)
+
+
 def _payable(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """The invoices that are no larger than some payment of their party could cover."""
-    largest = payments.groupBy(PARTY_KEY).agg(F.max("payment_amount").alias("largest"))
-    joined = join_summary(invoices, largest, PARTY_KEY)
-    return joined.where("invoice_amount <= largest + tolerance").drop("largest")
-
-
-def _bundled(invoices: DataFrame, bundle_by_basis: dict[str, str]) -> DataFrame:
-    """Each invoice once per basis, with the number of the ``bundle`` that it belongs to on it."""
-    pairs = ", ".join(f"'{basis}', bigint({bundle})" for basis, bundle in bundle_by_basis.items())
-    members = invoices.selectExpr("*", f"stack({len(bundle_by_basis)}, {pairs}) as (basis, bundle)")
-    return members.where("bundle is not null")
-
-
-def _all_bundles(invoices: DataFrame) -> DataFrame:
-    natural = _bundled(
-        invoices,
-        {
-            "one_invoice": "invoice_item",
-            "same_due_date": "unix_date(due_date)",
-            "same_month": "unix_date(trunc(posting_date, 'month'))",
-        },
+    largest = payments.groupBy(PARTY_KEY).agg(F.max("amount").alias("largest"))
+    covered = join_summary(invoices, largest, PARTY_KEY).where("amount <= largest + tolerance")
+    return materialize(
+        covered.select(*PARTY_KEY, "item_id", "posting_date", "due_date", "amount", "tolerance")
     )
+
+
+def _bundles(invoices: DataFrame) -> DataFrame:
+    """Each invoice once for every ``basis`` and ``bundle`` that it belongs to."""
+    ways = ", ".join(f"'{basis}', bigint({shared})" for basis, shared in NATURAL_BUNDLES.items())
+    natural = invoices.selectExpr("*", f"stack({len(NATURAL_BUNDLES)}, {ways}) as (basis, bundle)")
     few = invoices.groupBy(PARTY_KEY).count().where(F.col("count").between(2, COMBINABLE_INVOICES))
     details = [name for name in invoices.columns if name not in PARTY_KEY]
-    # Bit i of a bundle's number says whether the party's i-th invoice is in it.
+    # Bit i of a combination's number says whether the party's i-th invoice is in it.
     combinations = (
         join_summary(invoices, few, PARTY_KEY, "left_semi")
         .groupBy(PARTY_KEY)
         .agg(F.sort_array(F.collect_list(F.struct(details))).alias("invoices"))
         .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(invoices)) - 1)) as bundle")
-        .where("bit_count(bundle) > 1")
         .selectExpr(
             *PARTY_KEY,
             "'combination' as basis",
@@ -109,62 +112,77 @@ def _all_bundles(invoices: DataFrame) -> DataFrame:
             "inline(filter(invoices, (invoice, i) -> getbit(bundle, i) = 1))",
         )
     )
-    return natural.unionByName(combinations)
+    return natural.where("bundle is not null").unionByName(combinations)
 
 
-def _match(payments: DataFrame, members: DataFrame) -> DataFrame:
-    """Give each payment its best bundle, unless a better fit of another payment needs an invoice."""
-    preference = [F.abs("difference"), "group_invoices", "posting_date", "payment_item"]
+def _best_fits(payments: DataFrame, members: DataFrame) -> DataFrame:
+    """The invoices of each payment's best bundle, unless a better fit needs one of them."""
+    preference = [F.abs("difference"), "group_invoices", "paid_on", "payment_item"]
     chosen = top_per_group(
-        _fitting(payments, members), ["payment_item"], [*preference, "basis", "bundle"], 1, "choice"
+        _fits(payments, members),
+        ["payment_item"],
+        [*preference, F.desc("basis"), "bundle"],
+        count=1,
+        rank="choice",
     )
-    wanted = materialize(join_summary(members.drop("posting_date"), chosen, BUNDLE_KEY))
-    granted = top_per_group(wanted, ["invoice_item"], preference, 1, "priority")
-    complete = granted.groupBy("payment_item").agg(
-        (F.count("*") == F.max("group_invoices")).alias("complete")
+    invoices = members.selectExpr(
+        *BUNDLE_KEY, "item_id as invoice_item", "amount as invoice_amount"
     )
-    return join_summary(wanted, complete.where("complete"), ["payment_item"], "left_semi").select(
-        "payment_item", "basis", "group_invoices", "invoice_item", "invoice_amount", "difference"
+    wanted = materialize(invoices.join(chosen, BUNDLE_KEY))
+    granted = (
+        top_per_group(wanted, ["invoice_item"], preference, count=1, rank="priority")
+        .groupBy("payment_item")
+        .agg(F.count("*").alias("granted"))
+    )
+    decided = join_summary(wanted, granted, ["payment_item"], "left")
+    is_complete = F.col("granted").eqNullSafe(F.col("group_invoices"))
+    return stacked(
+        decided.where(is_complete).select(
+            "payment_item", "basis", "group_invoices", "invoice_item", "invoice_amount", "difference"
+        ),
+        decided.where(~is_complete).selectExpr("payment_item", "'contested' as basis").distinct(),
     )
 
 
-def _fitting(payments: DataFrame, members: DataFrame) -> DataFrame:
+def _fits(payments: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of a payment and a bundle that agree within the tolerance.
 
-    Equal amounts queue up oldest first, and the n-th payment of one amount only meets the n-th
-    bundle of another. Amounts meet only in neighbouring bands as wide as the tolerance. The pairs
-    per payment are thus bounded by the cents in the tolerance, whatever the size of the party.
+    Equal amounts queue up. The n-th payment of one amount meets only the n-th bundle of another, or
+    the last if there are fewer, and amounts meet only in neighbouring bands as wide as the
+    tolerance. So the cents in the tolerance bound a payment's pairs, not the size of its party.
     """
-    bundles = members.groupBy(*BUNDLE_KEY, "tolerance").agg(
-        total("invoice_amount").alias("amount"),
-        F.count("*").alias("group_invoices"),
-        F.max("posting_date").alias("posting_date"),
+    bundles = (
+        members.groupBy(*BUNDLE_KEY, "tolerance")
+        .agg(
+            *totals("amount"),
+            F.count("*").alias("group_invoices"),
+            F.max("posting_date").alias("posting_date"),
+            F.lit(False).alias("is_payment"),
+        )
+        .where((F.col("basis") == ONE_INVOICE) | (F.col("group_invoices") > 1))
     )
-    queued = with_running(
-        stacked(
-            payments.withColumnRenamed("payment_amount", "amount"),
-            bundles.where("basis = 'one_invoice' or group_invoices > 1"),
-        ).withColumn("is_payment", F.isnotnull("payment_item")),
-        [*PARTY_KEY, "is_payment", "amount"],
-        ["group_invoices", "posting_date", "payment_item", F.desc("basis"), "bundle"],
-        {"place": F.lit(1)},
-    ).withColumn("band", F.floor(F.col("amount") / (F.col("tolerance") + F.lit(CENT))))
-    meeting_point = [*PARTY_KEY, "place", "band"]
+    order = ["group_invoices", "posting_date", "item_id", F.desc("basis"), "bundle"]
+    queued = _with_place(stacked(payments.drop("place"), bundles), order).withColumn(
+        "band", F.floor(F.col("amount") / (F.col("tolerance") + F.lit(CENT)))
+    )
+    offered = queued.where("not is_payment")
+    offered_amounts = offered.groupBy(*PARTY_KEY, "band", "amount").count()
     paid = queued.where("is_payment").selectExpr(
         *PARTY_KEY,
-        "place",
         "explode(array(band - 1, band, band + 1)) as band",
-        "payment_item",
-        "posting_date",
+        "item_id as payment_item",
+        "posting_date as paid_on",
         "amount as paid",
-        "tolerance as allowed",
-    )
-    owed = queued.where("not is_payment").select(
-        *meeting_point, "basis", "bundle", "group_invoices", "amount"
+        "tolerance",
+        "place",
     )
     return (
-        paid.join(owed, meeting_point)
-        .withColumn("difference", (F.col("paid") - F.col("amount")).cast(TOTAL))
-        .where("abs(difference) <= allowed")
-        .select(*BUNDLE_KEY, "group_invoices", "payment_item", "posting_date", "difference")
+        paid.join(offered_amounts, [*PARTY_KEY, "band"])
+        .withColumns({"difference": minus("paid", "amount"), "place": F.least("place", "count")})
+        .where("abs(difference) <= tolerance")
+        .join(
+            offered.select(*BUNDLE_KEY, "amount", "place", "group_invoices"),
+            [*PARTY_KEY, "amount", "place"],
+        )
+        .select(*BUNDLE_KEY, "group_invoices", "payment_item", "paid_on", "difference")
     )

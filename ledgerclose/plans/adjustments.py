@@ -40,7 +40,9 @@ def closing_entry_validation(
     side_by_side(
         spark,
         partial(folder.write, "valid_entries", valid.select(entries.columns)),
-        partial(folder.write, "quarantine", judged.where("not valid").select(*entries.columns, "faults")),
+        partial(
+            folder.write, "quarantine", judged.where("not valid").select(*entries.columns, "faults")
+        ),
     )
     return judged.drop("fiscal_year", "step", "description", "entry_date", "postings", "faults")
 

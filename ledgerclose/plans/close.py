@@ -67,10 +67,14 @@ def period_close_run(
         F.count_if(is_accepted).alias("accepted_entries"),
         F.count_if(~is_accepted).alias("rejected_entries"),
     )
-    results = company_results(balances, master).join(counts, "company", "left").fillna(0, counts.columns)
+    results = company_results(balances, master).join(
+        counts, "company", "left"
+    ).fillna(0, counts.columns)
     summary, _ = checklist.steps(
         summary=results.select(
-            *counts.columns, "total_debit", "total_credit", "net_income", F.col("balanced").alias("locked")
+            *counts.columns, "total_debit", "total_credit", "net_income", F.col(
+                "balanced"
+            ).alias("locked")
         ),
         statements=statement_lines(balances, master),
     )
@@ -125,6 +129,8 @@ def year_end_close(
     )
     periods = range(1, LAST_SPECIAL_PERIOD + 1)
     checklist.step(
-        "period_control", lock_periods(master.companies, master.companies, year, periods, datetime.now())
+        "period_control", lock_periods(
+            master.companies, master.companies, year, periods, datetime.now()
+        )
     )
     return worksheet

@@ -29,7 +29,12 @@ from ledgerclose.sources.schemas import SCHEMAS
 INPUT_TABLES = [table for table in SCHEMAS if table not in ("parties", "closing_entries")]
 
 # The sources of generated entries, and whether an entry is a valuation to reverse the next day.
-REVERSING = {"accruals": False, "depreciation": False, "revaluation": True, "receipt_clearing": True}
+REVERSING = {
+    "accruals": False,
+    "depreciation": False,
+    "revaluation": True,
+    "receipt_clearing": True,
+}
 
 
 def month_end_close(
@@ -69,7 +74,9 @@ def month_end_close(
     master, lines, headers = books.master(), books["journal_lines"], books["journal_headers"]
     month_end = period_end(year, period)
 
-    revalued = revalue_open_items(books["subledger_items"], master, books["exchange_rates"], month_end)
+    revalued = revalue_open_items(
+        books["subledger_items"], master, books["exchange_rates"], month_end
+    )
     order_lines = net_by_order_line(books["goods_movements"], books["supplier_invoices"], month_end)
     generated = _labelled(
         accruals=entries.accruals(lines, month_end, accounts),
@@ -139,7 +146,10 @@ def _summary(
         stacked(master.companies.select("company"), postings, exceptions, disagreeing)
         .groupBy("company")
         .agg(
-            *(total(F.when(F.col("source") == name, F.col("debit"))).alias(name) for name in REVERSING),
+            *(
+                total(F.when(F.col("source") == name, F.col("debit"))).alias(name)
+                for name in REVERSING
+            ),
             F.count("reason").alias("exceptions"),
             F.count("status").alias("intercompany_differences"),
         )

@@ -92,7 +92,9 @@ class OpenItemStore:
         loads = range(len(self.cutoffs))
         left_open = [
             self.open_items.read(load).select(
-                "company", "party_type", "added_by", F.lit(load).alias("load"), signed().alias("open")
+                "company", "party_type", "added_by", F.lit(load).alias(
+                    "load"
+                ), signed().alias("open")
             )
             for load in loads
         ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerclose.defaults import CLOSING_YEAR
 from ledgerclose.functions.money import TOTAL, or_zero, totals
-from ledgerclose.operators.closing.entries import entry_lines
+from ledgerclose.operators.closing.reports import closing_entry_lines
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.journal import chart_balance
 from ledgerclose.operators.journal.periods import PERIOD_KEY
@@ -50,7 +50,7 @@ def write_close_package(
     trial_balance, _ = side_by_side(
         spark,
         partial(write, "trial_balance", by_chart),
-        partial(write, "closing_entries", entry_lines(of_year(books["closing_entries"], year))),
+        partial(write, "closing_entries", closing_entry_lines(spark, data_dir, year)),
     )
     return write("summary", chart_balance.summary(trial_balance, books["companies"]))
 
@@ -76,9 +76,11 @@ def year_end_package(
     if "manifest" in folder.names():
         folder.write("manifest", expected.limit(0))
 
-    written = side_by_side(
-        spark, *(partial(folder.write, name, rows, ["company"]) for name, rows in datasets.items())
-    )
+    def write_by_company(name: str) -> DataFrame:
+        # Rebalancing gives few files per company, yet lets many tasks share a very large one.
+        return folder.write(name, datasets[name].hint("rebalance", "company"), ["company"])
+
+    written = side_by_side(spark, *(partial(write_by_company, name) for name in datasets))
     manifest = materialize(_manifest(dict(zip(datasets, written))))
     require_equal_totals(expected, manifest, MANIFEST_KEY)
     return folder.write("manifest", manifest)
@@ -109,9 +111,13 @@ def reporting_model_refresh(
         spark,
         partial(publish, "balances", actual_and_plan(ledger)),
         partial(folder.write, "accounts", accounts),
-        partial(folder.write, "companies", master.companies.drop("payment_tolerance", "period_control")),
+        partial(
+            folder.write, "companies", master.companies.drop("payment_tolerance", "period_control")
+        ),
+    )
+    grouped = master.with_account(balances, "statement_group").fillna(
+        UNASSIGNED, ["statement_group"]
     )
-    grouped = master.with_account(balances, "statement_group").fillna(UNASSIGNED, ["statement_group"])
     summary = publish(
         "summary",
         master.with_company(grouped, "currency")
@@ -131,7 +137,11 @@ def _manifest(datasets: dict[str, DataFrame]) -> DataFrame:
     }
     rows = stacked(
         *(
-            rows.select(F.lit(name).alias("dataset"), "company", control_amounts[name].cast(TOTAL).alias("amount"))
+            rows.select(
+                F.lit(name).alias("dataset"),
+                "company",
+                control_amounts[name].cast(TOTAL).alias("amount"),
+            )
             for name, rows in datasets.items()
         )
     )
@@ -154,5 +164,7 @@ def _check_against_ledger(summary: DataFrame, ledger: DataFrame) -> None:
         of_type(PLAN, row_sum(PERIOD_COLUMNS)).alias("plan"),
         of_type(ACTUAL, balance_through()).alias("year_end"),
     )
-    published = summary.selectExpr(*keys, "actual", "plan", "if(period = 12, closing_balance, 0) as year_end")
+    published = summary.selectExpr(
+        *keys, "actual", "plan", "if(period = 12, closing_balance, 0) as year_end"
+    )
     require_equal_totals(source, published, keys)

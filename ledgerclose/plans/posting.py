@@ -15,6 +15,7 @@ from ledgerclose.operators.journal.general_ledger import (
     period_movements,
     postings_entered_since,
 )
+from ledgerclose.operators.journal.postings import lines_of
 from ledgerclose.operators.ledger.balances import (
     ACCOUNT_KEY,
     ACCOUNT_YEAR_KEY,
@@ -54,23 +55,22 @@ def journal_posting_run(spark: SparkSession, data_dir: str, output: str | None =
         output_folder(spark, output, "journal_posting_run"),
         **books.fingerprint("journal_headers", "journal_lines", "companies", "accounts"),
     )
+    lines = books["journal_lines"]
     documents = checklist.step(
-        "documents", posting_decisions(books["journal_headers"], books["journal_lines"], books.master())
+        "documents", posting_decisions(books["journal_headers"], lines, books.master())
     )
 
-    decided = documents.select(*DOCUMENT_KEY, "posting_date", "period", "status")
-    is_posted = F.col("status") == POSTED
-    posted = books["journal_lines"].distinct().join(decided.where(is_posted), DOCUMENT_KEY)
-    rejected = books["journal_lines"].join(decided.where(~is_posted), DOCUMENT_KEY).distinct()
-    without_lines = decided.where("status = 'no_lines'")
+    details = [name for name in lines.columns if name not in LINE_KEY]
+    decided = documents.selectExpr(*DOCUMENT_KEY, "posting_date", "period", "status as reason")
+    is_posted = F.col("reason") == POSTED
+    posted = lines_of(decided.where(is_posted).drop("reason"), lines, *details)
+    rejected = stacked(
+        lines_of(decided.where(~is_posted), lines, *details), decided.where("reason = 'no_lines'")
+    )
     journal, _ = side_by_side(
         spark,
-        partial(checklist.step, "journal", posted.drop("status"), ["fiscal_year"]),
-        partial(
-            checklist.step,
-            "quarantine",
-            stacked(rejected, without_lines).withColumnRenamed("status", "reason"),
-        ),
+        partial(checklist.step, "journal", posted, ["fiscal_year"]),
+        partial(checklist.step, "quarantine", rejected),
     )
     checklist.step(
         "balances",
@@ -106,7 +106,9 @@ def ledger_incremental_merge(
     ledger = KeyedTable(folder / "ledger", MERGED_LEDGER, ACCOUNT_YEAR_KEY)
     copy = account_years(actuals(books["period_balances"]))
     ledger.merge(
-        0, copy.selectExpr("*", "'unchanged' as merge_action", "0 as added_lines"), merged_until=copied_at
+        0, copy.selectExpr(
+            "*", "'unchanged' as merge_action", "0 as added_lines"
+        ), merged_until=copied_at
     )
     if ledger.commits[0]["merged_until"] != str(copied_at):
         raise ValueError(f"This ledger was copied at {ledger.commits[0]['merged_until']}")
@@ -145,7 +147,9 @@ def ledger_carry_forward(
     begun = actuals(books["period_balances"], year + 1).groupBy(keys)
     ledger.merge(0, begun.agg(*totals(*AMOUNT_COLUMNS), F.lit(False).alias("inserted")))
 
-    carried = carried_amounts(of_year(books["period_balances"], year), books.master(), retained_earnings)
+    carried = carried_amounts(
+        of_year(books["period_balances"], year), books.master(), retained_earnings
+    )
     changed = (
         stacked(ledger.read(), carried)
         .groupBy(keys)
@@ -157,12 +161,16 @@ def ledger_carry_forward(
         .withColumn("opening", F.col("carried"))
     )
     ledger.merge(ledger.next_version, changed, delete_where=F.expr("inserted and opening = 0"))
-    return ledger.read().select(*keys, "opening", row_sum(PERIOD_COLUMNS).alias("movement"), "inserted")
+    return ledger.read().select(
+        *keys, "opening", row_sum(PERIOD_COLUMNS).alias("movement"), "inserted"
+    )
 
 
 def _with_postings(ledger: DataFrame, postings: DataFrame) -> DataFrame:
     """The rows of the merged ledger that the postings change or add."""
-    added = postings.groupBy(ACCOUNT_YEAR_KEY).agg(F.count("*").alias("added_lines"), *period_movements())
+    added = postings.groupBy(ACCOUNT_YEAR_KEY).agg(
+        F.count("*").alias("added_lines"), *period_movements()
+    )
     was_copied = F.some(F.col("merge_action") != "inserted")
     return (
         stacked(ledger.join(postings, ACCOUNT_YEAR_KEY, "left_semi"), added)

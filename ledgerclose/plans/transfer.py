@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerclose.defaults import CLOSING_YEAR
 from ledgerclose.functions.fiscal import period_start
 from ledgerclose.functions.money import or_zero, side_totals, total
+from ledgerclose.operators.journal.postings import distinct_headers
 from ledgerclose.session import side_by_side
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.extracts import accepted_lines, read_extract, write_extract
@@ -34,18 +35,24 @@ def journal_replication(
     without a header go to ``orphan_lines``. Returns the replica's documents with their totals.
     """
     books = Books(spark, data_dir)
-    headers, lines = books["journal_headers"], books["journal_lines"]
     folder = output_folder(spark, output, "journal_replication")
     replica = JournalReplica(folder)
     ends = sorted(borders)
     starts = [border - timedelta(days=overlap_days) for border in ends]
 
-    def run_loads() -> None:
-        for number, window in enumerate(zip([None, *starts], [*ends, None]), start=1):
-            replica.load(number, headers, lines, *window)
-
-    orphans = lines.join(headers, DOCUMENT_KEY, "left_anti").distinct()
-    side_by_side(spark, run_loads, partial(folder.write, "orphan_lines", orphans))
+    # Lines meet their headers once, after which every load is a plain filter on the entry time.
+    headers = books["journal_headers"]
+    entry_times = distinct_headers(headers, "entered_at")
+    headers, lines = side_by_side(
+        spark,
+        partial(materialize, headers.distinct()),
+        partial(
+            materialize, books["journal_lines"].distinct().join(entry_times, DOCUMENT_KEY, "left")
+        ),
+    )
+    folder.write("orphan_lines", lines.where("entered_at is null").drop("entered_at"))
+    for number, window in enumerate(zip([None, *starts], [*ends, None]), start=1):
+        replica.load(number, headers, lines, *window)
     return replica.documents()
 
 
@@ -69,15 +76,19 @@ class JournalReplica:
         entered_from: date | None = None,
         entered_before: date | None = None,
     ) -> None:
-        """Copy the documents entered in a span of time, and record the load with its row counts."""
+        """Copy the documents entered in a span of time, and record the load with its row counts.
+
+        ``headers`` and ``lines`` hold each row once, both with the ``entered_at`` of the document.
+        """
         if self.headers.has(number):
             return
+        entry_day = F.to_date("entered_at")
+        in_span = entry_day.isNotNull()
         if entered_from:
-            headers = headers.where(f"entered_at >= timestamp_ntz '{entered_from.isoformat()}'")
+            in_span &= entry_day >= entered_from
         if entered_before:
-            headers = headers.where(f"entered_at < timestamp_ntz '{entered_before.isoformat()}'")
-        taken = headers.distinct()
-        taken_lines = lines.join(headers, DOCUMENT_KEY, "left_semi").distinct()
+            in_span &= entry_day < entered_before
+        taken, taken_lines = headers.where(in_span), lines.where(in_span).drop("entered_at")
         line_rows, header_rows = side_by_side(
             self._folder.spark,
             lambda: self._folder.write(f"lines/last_load={number}", taken_lines).count(),
@@ -96,12 +107,16 @@ class JournalReplica:
         )
 
     def lines(self) -> DataFrame:
-        current = self._copied_lines().join(self.headers.read(), [*DOCUMENT_KEY, "last_load"], "left_semi")
+        current = self._copied_lines().join(
+            self.headers.read(), [*DOCUMENT_KEY, "last_load"], "left_semi"
+        )
         return current.drop("last_load")
 
     def documents(self) -> DataFrame:
         copy = [*DOCUMENT_KEY, "last_load"]
-        figures = self._copied_lines().groupBy(copy).agg(F.count("*").alias("line_count"), *side_totals())
+        figures = self._copied_lines().groupBy(copy).agg(
+            F.count("*").alias("line_count"), *side_totals()
+        )
         return (
             self.headers.read()
             .join(figures, copy, "left")
@@ -142,10 +157,16 @@ def load_journal_extract(
     loaded, rejected = side_by_side(
         spark,
         partial(folder.write, f"journal_lines/file_format={file_format}", accepted_lines(records)),
-        partial(folder.write, f"quarantine/file_format={file_format}", records.where("reason is not null")),
+        partial(
+            folder.write,
+            f"quarantine/file_format={file_format}",
+            records.where("reason is not null"),
+        ),
     )
     return (
-        loaded.unionByName(rejected.select("company", "fiscal_year", "reason"), allowMissingColumns=True)
+        loaded.unionByName(
+            rejected.select("company", "fiscal_year", "reason"), allowMissingColumns=True
+        )
         .groupBy(F.lit(file_format).alias("file_format"), "company", "fiscal_year")
         .agg(
             F.count_if(F.isnull("reason")).alias("loaded_rows"),

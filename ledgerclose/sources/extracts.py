@@ -60,4 +60,6 @@ def read_extract(spark: SparkSession, path: str, file_format: str) -> DataFrame:
 def accepted_lines(records: DataFrame) -> DataFrame:
     """The records of :func:`read_extract` that can be loaded, typed as journal lines."""
     day = F.try_to_date(F.nullif("service_start", F.lit(NO_DATE)), EXTRACT_DATE)
-    return records.where("reason is null").withColumn("service_start", day).drop("raw_record", "reason")
+    return records.where("reason is null").withColumn("service_start", day).drop(
+        "raw_record", "reason"
+    )

@@ -32,9 +32,6 @@ class Folder:
         file_format: str = "parquet",
     ) -> DataFrame:
         """Write a dataset in place of any earlier one of that name, and return it read back."""
-        if partition_by:
-            # Gives few files per value, yet lets many tasks share a value that holds most rows.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.save(
             f"{self.path}/{name}",
             format=file_format,

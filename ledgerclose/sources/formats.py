@@ -28,6 +28,12 @@ def read_options(file_format: str) -> dict[str, str]:
     check_format(file_format)
     if file_format != "csv":
         return {}
-    # A bare empty field is always null. Naming a null marker that no text equals stops the reader
-    # from turning the quoted empty string into null as well.
-    return {**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid4().hex}
+    return {
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        # Fail on a header that differs from the schema, rather than read its columns by position.
+        "enforceSchema": "false",
+        # A bare empty field is always null. Naming a null marker that no text equals stops the
+        # reader from turning the quoted empty string into null as well.
+        "nullValue": uuid4().hex,
+    }

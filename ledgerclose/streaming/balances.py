@@ -57,7 +57,9 @@ def stream_balances(
     flagged = books.master().with_account(balances, "balance_limit").withColumn(
         "breached", F.expr("(abs(balance) > balance_limit) is true")
     )
-    return keep_current(flagged, KeyedTable(folder / "balances", BALANCES, ACCOUNT_KEY), folder, pace)
+    return keep_current(
+        flagged, KeyedTable(folder / "balances", BALANCES, ACCOUNT_KEY), folder, pace
+    )
 
 
 def stream_ledger_upsert(
@@ -78,7 +80,9 @@ def stream_ledger_upsert(
         .dropDuplicates(DOCUMENT_KEY)
     )
     lines = books.stream("journal_lines", pace.files_per_batch)
-    postings = first_deliveries(lines, "account", "side", "local_amount").join(headers, DOCUMENT_KEY)
+    postings = first_deliveries(lines, "account", "side", "local_amount").join(
+        headers, DOCUMENT_KEY
+    )
 
     def new_totals(batch: DataFrame, _: int) -> DataFrame:
         added = batch.groupBy(keys).agg(
@@ -118,7 +122,9 @@ def stream_variance_alerts(
     keys = ["company", "cost_center"]
 
     def expenses(rows: DataFrame) -> DataFrame:
-        return books.master().in_groups(of_year(rows, year).where("cost_center is not null"), EXPENSES)
+        return books.master().in_groups(
+            of_year(rows, year).where("cost_center is not null"), EXPENSES
+        )
 
     plans = (
         expenses(books["period_balances"].where(F.col("record_type") == PLAN))
@@ -140,4 +146,6 @@ def stream_variance_alerts(
             .withColumn("alert", is_over.eqNullSafe(True))
         )
 
-    return keep_current(spent, KeyedTable(folder / "alerts", ALERTS, keys), folder, pace, against_plan)
+    return keep_current(
+        spent, KeyedTable(folder / "alerts", ALERTS, keys), folder, pace, against_plan
+    )

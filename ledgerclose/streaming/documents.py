@@ -39,7 +39,9 @@ def stream_document_completeness(
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "stream_document_completeness")
     parts = stacked(
-        books.stream("journal_lines", pace.files_per_batch).select(*LINE_KEY, signed().alias("amount")),
+        books.stream("journal_lines", pace.files_per_batch).select(
+            *LINE_KEY, signed().alias("amount")
+        ),
         books.stream("journal_headers", pace.files_per_batch).select(DOCUMENT_KEY),
     )
     documents = (
@@ -68,7 +70,10 @@ def stream_posting_activity(
     """
     folder = output_folder(spark, output, "stream_posting_activity")
     user_days = KeyedTable(
-        folder / "user_days", f"{_ACTIVITY}, entered_by string, batch_id bigint", [*DAY_KEY, "entered_by"]
+        folder / "user_days", f"{_ACTIVITY}, entered_by string, batch_id bigint", [
+            *DAY_KEY,
+            "entered_by",
+        ]
     )
     by_user = (
         Books(spark, data_dir)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from ledgerclose.session import session_settings
+from ledgerclose.session import default_settings
 from ledgerclose.sources.folders import Folder
 from ledgerclose.sources.keyed_table import KeyedTable
 
@@ -66,8 +66,7 @@ def keep_current(
             table.merge(batch_id, changed_rows(batch, batch_id), delete_where)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    with default_settings(spark, STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(merge)
