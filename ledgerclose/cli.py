@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         keywords = {each.name: _value_of(each, options) for each in _parameters(options.job)}
         result = options.job(build_session(options.master), options.data_dir, **keywords)
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
     if options.save:
         result.write.save(options.save, options.save_format, **write_options(options.save_format))

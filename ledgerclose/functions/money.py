@@ -12,6 +12,7 @@ CENT = Decimal("0.01")
 # The codes of the ``side`` column.
 DEBIT = "S"
 CREDIT = "H"
+SIDES = (DEBIT, CREDIT)
 
 # Currencies without an entry are shown by their code.
 CURRENCY_SYMBOLS = {"INR": "₹"}

@@ -23,7 +23,8 @@ JOB_MODULES = (
     "plans.month_end",
     "plans.close",
     "plans.packages",
-    "plans.transfer",
+    "plans.replication",
+    "plans.extracts",
     "streaming.balances",
     "streaming.documents",
     "streaming.settlement",

@@ -21,7 +21,7 @@ HABITS = {
 
 
 def score_documents(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every document with its ``score``, its ``review_rank`` in the company and the main ``reason``.
+    """Each document's ``score``, its ``review_rank`` in the company and the main ``reason``.
 
     The score is histogram-based (Goldstein and Dengel, 2012). For each of the ``HABITS`` it adds
     how much rarer the document's class is than the company's most usual one, in bits: 0 is as usual
@@ -42,9 +42,7 @@ def score_documents(lines: DataFrame, headers: DataFrame) -> DataFrame:
     scored = (
         classed.join(rarity, ["company", "habit", "class"])
         .groupBy(documents.columns)
-        .agg(
-            *(F.expr(f"max(if(habit = {n}, bits, null)) as {part}") for n, part in enumerate(parts))
-        )
+        .agg(*(F.expr(f"sum(if(habit = {n}, bits, 0)) as {part}") for n, part in enumerate(parts)))
         .withColumn("score", F.expr(" + ".join(parts)))
         .withColumn("reason", F.when(F.col("score") > 0, F.element_at(F.lit(list(HABITS)), rarest)))
     )

@@ -129,13 +129,13 @@ def _fit_beta_prior(customers: DataFrame) -> tuple[float, float]:
     The method of moments: the more customers truly differ, the less the mean says about one.
     """
     moments = customers.selectExpr(
-        "(sum(late / invoices) + 0.5) / (count(*) + 1) as overall",
+        "(coalesce(sum(late / invoices), 0) + 0.5) / (count(*) + 1) as overall",
         "avg(late / invoices) filter (where invoices > 1) as mean",
-        "avg(try_divide(double(late) * (late - 1), double(invoices) * (invoices - 1))) as mean_square",
+        "avg(late / invoices * try_divide(late - 1, invoices - 1)) as mean_square",
     ).first()
     fewest, most = PRIOR_INVOICES_RANGE
     if moments.mean is None or moments.mean_square <= moments.mean**2:
-        return moments.overall or 0.5, most
+        return moments.overall, most
     variance = moments.mean_square - moments.mean**2
     return moments.overall, min(max(moments.mean * (1 - moments.mean) / variance - 1, fewest), most)
 

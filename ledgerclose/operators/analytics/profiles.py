@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerclose.functions.money import CREDIT, DEBIT, MONEY, on_side
+from ledgerclose.functions.money import CREDIT, DEBIT, MONEY, SIDES, on_side
 from ledgerclose.operators.journal.postings import distinct_lines
 from ledgerclose.operators.ledger.balances import ACCOUNT_KEY
 from ledgerclose.sources.folders import materialize
@@ -62,11 +62,8 @@ def party_activity(items: DataFrame) -> DataFrame:
     finest = ["party_type", "company", "fiscal_year"]
     levels = [finest, finest[:2], ["party_type", "fiscal_year"], ["party_type"]]
     # Hashed first, because the sketch would skip an empty party code.
-    sketches = items.groupBy(finest).agg(
-        F.count("*").alias("items"), F.hll_sketch_agg(
-            F.xxhash64("party"), SKETCH_BITS
-        ).alias("parties")
-    )
+    parties = F.hll_sketch_agg(F.xxhash64("party"), SKETCH_BITS)
+    sketches = items.groupBy(finest).agg(F.count("*").alias("items"), parties.alias("parties"))
     return sketches.groupingSets(levels, *finest).agg(
         F.sum("items").alias("item_count"),
         F.hll_sketch_estimate(F.hll_union_agg("parties")).alias("party_estimate"),
@@ -81,7 +78,7 @@ def routine_account_pairs(lines: DataFrame, min_share: Decimal) -> DataFrame:
     counts are exact.
     """
     needed = lines.select(DOCUMENT_KEY).distinct().agg(F.count("*") * F.lit(min_share)).scalar()
-    halves = lines.where(F.col("side").isin(DEBIT, CREDIT) & F.isnotnull("account"))
+    halves = lines.where(F.col("side").isin(*SIDES) & F.isnotnull("account"))
     common = materialize(
         halves.groupBy("side", "account")
         .agg(F.count_distinct(*DOCUMENT_KEY).alias("documents"))

@@ -62,7 +62,7 @@ def posting_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_party_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many customers and suppliers were active, by company and year and across them."""
+    """Estimate how many parties were active, by company and year and across them."""
     return profiles.party_activity(Books(spark, data_dir)["subledger_items"])
 
 

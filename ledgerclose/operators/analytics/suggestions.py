@@ -8,6 +8,7 @@ from ledgerclose.operators.journal.postings import distinct_lines
 from ledgerclose.sources.folders import materialize
 from ledgerclose.sources.schemas import LINE_KEY
 
+WORD = r"[\p{L}\p{M}\p{N}]+"
 # Counted as a word of every training line, so that it points to the most used account.
 ANY_TEXT = " "
 
@@ -22,11 +23,7 @@ def suggest_accounts(lines: DataFrame, first_year: int) -> DataFrame:
     """
     labelled = lines.where("account is not null and line_text != ''")
     is_current = F.col("fiscal_year") >= first_year
-    words = F.array_distinct(
-        F.regexp_extract_all(ascii_upper("line_text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    )
-
-    is_word = F.col("word") != ANY_TEXT
+    words = F.array_distinct(F.regexp_extract_all(ascii_upper("line_text"), F.lit(WORD), 0))
     pointers = materialize(
         distinct_lines(labelled.where(~is_current), "account", "line_text")
         .select("account", F.explode(F.array_append(words, ANY_TEXT)).alias("word"))
@@ -39,7 +36,7 @@ def suggest_accounts(lines: DataFrame, first_year: int) -> DataFrame:
             F.max(F.struct("count", "account"))["account"].alias("points_to"),
         )
     )
-    most_used = pointers.where(~is_word).select("points_to").scalar()
+    most_used = pointers.where(F.col("word") == ANY_TEXT).select("points_to").scalar()
     strongest = F.max(F.struct("strength", "points_to"))["points_to"]
     return (
         labelled.where(is_current)

@@ -49,45 +49,38 @@ def against_own_past(
 ) -> DataFrame:
     """The months further than some standard deviations from the mean of the twelve before them.
 
-    Twelve equal months give no measure of spread, and so no alert. The months are measured in cents
-    from the first of the twelve and the test is made on squares, which keeps it exact for ordinary
-    amounts and stable for huge ones.
+    Twelve equal months give no measure of spread, and so no alert.
     """
     n = LAST_PERIOD
-    months = (
-        monthly_series(period_balances, first_year - 1, last_year)
-        .selectExpr(*ACCOUNT_KEY, "series", f"explode(sequence({n}, size(series) - 1)) as index")
-        .selectExpr(
-            *ACCOUNT_KEY,
-            f"int({first_year - 1} + index div {n}) as fiscal_year",
-            f"index % {n} + 1 as period",
-            "series[index] as movement",
-            f"series[index - {n}] as origin",
-            f"slice(series, index - {n - 1}, {n}) as trailing",
-        )
-        .withColumn("cents", F.expr("transform(trailing, month -> double((month - origin) * 100))"))
-        .selectExpr(
-            "*",
-            "aggregate(cents, 0d, (so_far, x) -> so_far + x) as sum",
-            "aggregate(cents, 0d, (so_far, x) -> so_far + x * x) as squares",
-        )
-        .selectExpr(
-            "*",
-            f"{n} * double((movement - origin) * 100) - sum as distance",
-            f"{n} * squares - sum * sum as spread",
-        )
-    )
+    # Months are measured in cents from the first of the twelve, and the test is made on squares.
+    # That keeps it exact for ordinary amounts and stable for huge ones.
+    trailing_sums = f"""
+        transform(sequence({n}, size(cents) - 1), i -> aggregate(
+            slice(cents, i - {n - 1}, {n}),
+            struct(cents[i - {n}] as origin, 0d as sum, 0d as squares),
+            (so_far, x) -> struct(
+                so_far.origin as origin,
+                so_far.sum + (x - so_far.origin) as sum,
+                so_far.squares + pow(x - so_far.origin, 2) as squares),
+            sums -> struct(
+                i as month,
+                series[i] as movement,
+                (sums.origin * {n} + sums.sum) / {100 * n} as trailing_mean,
+                {n} * (cents[i] - sums.origin) - sums.sum as distance,
+                {n} * sums.squares - sums.sum * sums.sum as spread)))
+    """
     return (
-        months.where(
-            f"spread > 0 and {n - 1} * distance * distance > {n * deviations**2}d * spread"
-        )
-        .withColumn("trailing_sd", F.expr(f"sqrt(spread / {n * (n - 1)}) / 100"))
+        monthly_series(period_balances, first_year - 1, last_year)
+        .selectExpr("*", "transform(series, amount -> double(amount * 100)) as cents")
+        .select(*ACCOUNT_KEY, F.inline(F.expr(trailing_sums)))
+        .where(f"spread > 0 and {n - 1} * distance * distance > {n * deviations**2}d * spread")
+        .withColumn("trailing_sd", F.sqrt(F.col("spread") / (n * (n - 1))) / 100)
         .selectExpr(
             *ACCOUNT_KEY,
-            "fiscal_year",
-            "period",
+            f"int({first_year - 1} + month div {n}) as fiscal_year",
+            f"month % {n} + 1 as period",
             "movement",
-            f"(double(origin * {100 * n}) + sum) / {100 * n} as trailing_mean",
+            "trailing_mean",
             "trailing_sd",
             f"distance / {100 * n} / trailing_sd as z_score",
         )
@@ -97,9 +90,7 @@ def against_own_past(
 def largest_changes(
     lines: DataFrame, master: MasterData, year: int, account_count: int, line_count: int
 ) -> DataFrame:
-    """Each company's revenue and expense accounts that changed most on the year before, with their
-    largest postings of the year.
-    """
+    """The result accounts that changed most on the year before, with their largest postings."""
     result_lines = master.in_groups(lines, *RESULT_GROUPS)
     this_year, amount = F.col("fiscal_year") == year, F.col("amount")
     changes = (
@@ -111,19 +102,11 @@ def largest_changes(
         )
         .where("is_active")
     )
-    top_accounts = top_per_group(
-        changes, ["company"], [
-            F.abs("year_change").desc(),
-            "account",
-        ], account_count, "account_rank"
-    )
-    top_lines = top_per_group(
-        signed_lines(result_lines.where(this_year), "line_text"),
-        ACCOUNT_KEY,
-        [F.abs(amount).desc(), "document", "line_no"],
-        line_count,
-        "line_rank",
-    )
+    by_change = [F.abs("year_change").desc(), "account"]
+    top_accounts = top_per_group(changes, ["company"], by_change, account_count, "account_rank")
+    postings = signed_lines(result_lines.where(this_year), "line_text")
+    by_size = [F.abs(amount).desc(), "document", "line_no"]
+    top_lines = top_per_group(postings, ACCOUNT_KEY, by_size, line_count, "line_rank")
     return top_lines.join(top_accounts, ACCOUNT_KEY).select(
         "company",
         "account_rank",
@@ -156,9 +139,8 @@ def result_cube(lines: DataFrame, headers: DataFrame, master: MasterData) -> Dat
         "cost_center",
     )
     cells = postings.groupBy(*fixed, *CUBE_DIMENSIONS).agg(
-        on(
-            REVENUE, -F.col("amount")
-        ).alias("revenue"), on(EXPENSES, F.col("amount")).alias("expenses")
+        on(REVENUE, -F.col("amount")).alias("revenue"),
+        on(EXPENSES, F.col("amount")).alias("expenses"),
     )
     subsets = [
         [*fixed, *kept]

@@ -40,7 +40,7 @@ def unusable(assets: DataFrame) -> DataFrame:
 
 
 def schedule(assets: DataFrame) -> DataFrame:
-    """Every month's ``charge`` and remaining ``book_value``, until the life ends or the asset goes."""
+    """Each month's ``charge`` and ``book_value``, until the asset's life ends or it is retired."""
     months = F.least("life_months", month_number("retired_on", "start_date"))
     declining_values = F.aggregate(
         F.array_repeat(F.lit(0), F.col("months") - 1),
@@ -81,15 +81,14 @@ def charges_of_month(assets: DataFrame, month_end: date) -> DataFrame:
         .when(_is_declining(), declining_value)
         .otherwise(_straight_line_value(elapsed))
     )
-    in_service = _usable(assets).where(
-        (F.col("start_date") <= month_end)
-        & (F.isnull("retired_on") | (F.col("retired_on") >= month_end.replace(day=1)))
+    in_service = (
+        _usable(assets)
+        .where(F.col("start_date") <= month_end)
+        .where(F.isnull("retired_on") | (F.col("retired_on") >= month_end.replace(day=1)))
+        .withColumn("month_no", month_number(F.lit(month_end), "start_date"))
+        .withColumn("opening_cents", opening_value)
     )
-    return _with_charge(
-        in_service.withColumn("month_no", month_number(F.lit(month_end), "start_date")).withColumn(
-            "opening_cents", opening_value
-        )
-    ).select(*ASSET_KEY, "cost_center", "charge", "book_value")
+    return _with_charge(in_service).select(*ASSET_KEY, "cost_center", "charge", "book_value")
 
 
 def by_cost_center(charges: DataFrame) -> DataFrame:
@@ -128,10 +127,8 @@ def _straight_line_value(elapsed: Column) -> Column:
 def _declined(value: Column) -> Column:
     """The value one month on. It is split before multiplying, so that no product overflows."""
     rate = F.col("monthly_rate_bp")
-    charge = quotient(value, BASIS_POINTS) * rate + quotient(
-        value % BASIS_POINTS * rate, BASIS_POINTS
-    )
-    return value - charge
+    wholes, rest = quotient(value, BASIS_POINTS), value % BASIS_POINTS
+    return value - wholes * rate - quotient(rest * rate, BASIS_POINTS)
 
 
 def _with_charge(monthly: DataFrame) -> DataFrame:

@@ -21,9 +21,8 @@ def instalments(lines: DataFrame) -> DataFrame:
     the rest. A line's instalments therefore sum to zero.
     """
     months, number = F.col("service_months"), F.col("instalment")
-    spread = lines.dropna(subset=["service_start", "local_amount"]).where(
-        months.between(1, MAX_SERVICE_MONTHS)
-    )
+    dated = lines.where("service_start is not null and local_amount is not null")
+    spread = dated.where(months.between(1, MAX_SERVICE_MONTHS))
     whole, part = F.col("whole"), F.col("part")
     cents = (
         F.when(number == 0, -whole)

@@ -1,16 +1,19 @@
 """Closing entries: listing and validating prepared ones, and the shape of generated ones."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.money import TOTAL, array_total, by_side, or_zero
+from ledgerclose.functions.rules import all_broken
 from ledgerclose.functions.text import parse_display_date
 from ledgerclose.sources.master_data import MasterData
 
 # The caption of an entry in listings: step, description and date.
 HEADING = "Step %d: %s — %s"
 
-# Each fault of an entry, as a condition on the columns of ``with_findings``.
+# Each fault of an entry, as a condition on the findings of ``with_faults``.
 POSTING_FAULTS = {
     "no_postings": "posting_count = 0",
     "unbalanced": "difference != 0",
@@ -65,8 +68,10 @@ def entry_listing(entries: DataFrame) -> DataFrame:
     )
 
 
-def with_findings(entries: DataFrame, master: MasterData) -> DataFrame:
-    """Add to each entry what it takes to judge it; see ``ALL_FAULTS``."""
+def with_faults(
+    entries: DataFrame, master: MasterData, rules: Mapping[str, str] = ALL_FAULTS
+) -> DataFrame:
+    """Add the findings on each entry, the ``faults`` they amount to and whether it is ``valid``."""
     accounts = entries.select("entry_id", "company", F.explode("postings.account").alias("account"))
     unknown_accounts = (
         master.with_account(accounts, "in_chart")
@@ -86,6 +91,8 @@ def with_findings(entries: DataFrame, master: MasterData) -> DataFrame:
             parse_display_date("entry_date").isNull().alias("bad_date"),
             or_zero("unknown_accounts").alias("unknown_accounts"),
         )
+        .withColumn("faults", all_broken(rules))
+        .withColumn("valid", F.size("faults") == 0)
     )
 
 

@@ -56,13 +56,13 @@ def depreciation(assets: DataFrame, month_end: date, accounts: ClosingAccounts)
 
 def revaluation(revalued_items: DataFrame, accounts: ClosingAccounts) -> DataFrame:
     """The unrealised gain or loss on open foreign-currency items."""
-    gains = revalued_items.groupBy("company", "party_type").agg(*totals("gain_loss"))
-    account = F.when(is_customer_item(), accounts.receivables_revaluation).otherwise(
-        accounts.payables_revaluation
+    account = F.when(is_customer_item(), accounts.receivables_revaluation)
+    gains = (
+        revalued_items.withColumn("account", account.otherwise(accounts.payables_revaluation))
+        .groupBy("company", "account")
+        .agg(*totals("gain_loss"))
     )
-    return double_entry(
-        gains, "gain_loss", account, accounts.exchange_differences
-    ).drop("party_type")
+    return double_entry(gains, "gain_loss", F.col("account"), accounts.exchange_differences)
 
 
 def receipt_clearing(order_lines: DataFrame, accounts: ClosingAccounts) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerclose.functions.money import CREDIT, DEBIT, quotient, side_totals, signed, total
+from ledgerclose.functions.money import SIDES, quotient, side_totals, signed, total
 from ledgerclose.functions.rules import all_broken, first_broken
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.journal.periods import with_period_control
@@ -14,9 +14,17 @@ from ledgerclose.sources.schemas import DOCUMENT_KEY, LINE_KEY
 LINE_RULES = {
     "duplicate_line": "deliveries > 1",
     "missing_field": "account is null or side is null or local_amount is null",
-    "bad_side": f"side not in ('{DEBIT}', '{CREDIT}')",
+    "bad_side": f"side not in {SIDES}",
     "unknown_account": "account is not null and in_chart is null",
 }
+DOCUMENT_RULES = {
+    "duplicate_header": "headers > 1",
+    "no_header": "headers = 0",
+    "no_lines": "lines_delivered is null",
+    "unbalanced": "imbalance != 0",
+    "bad_doc_type": "not has_known_type",
+    "bad_number": "not has_valid_number",
+}
 
 # Why a document may not be posted, the most basic reason first.
 REJECTIONS = {
@@ -42,7 +50,7 @@ def violations(headers: DataFrame, lines: DataFrame, master: MasterData) -> Data
     )
 
     has_known_type = F.col("doc_type").isin(*DOCUMENT_TYPES).eqNullSafe(True)
-    documents = (
+    of_documents = (
         stacked(
             headers.select(*DOCUMENT_KEY, has_known_type.alias("has_known_type")),
             counted_lines.select(*DOCUMENT_KEY, "deliveries", signed().alias("amount")),
@@ -54,31 +62,17 @@ def violations(headers: DataFrame, lines: DataFrame, master: MasterData) -> Data
             F.sum("deliveries").alias("lines_delivered"),
             total("amount").alias("imbalance"),
         )
-    )
-    document_rules = {
-        "duplicate_header": "headers > 1",
-        "no_header": "headers = 0",
-        "no_lines": "lines_delivered is null",
-        "unbalanced": "imbalance != 0",
-        "bad_doc_type": "not has_known_type",
-        "bad_number": ~has_valid_number(),
-    }
-    of_documents = documents.select(
-        F.explode(all_broken(document_rules)).alias("rule"), *DOCUMENT_KEY
+        .withColumn("has_valid_number", has_valid_number())
+        .select(F.explode(all_broken(DOCUMENT_RULES)).alias("rule"), *DOCUMENT_KEY)
     )
     return stacked(of_lines, of_documents)
 
 
 def posting_decisions(headers: DataFrame, lines: DataFrame, master: MasterData) -> DataFrame:
-    """Each document's totals and ``status``: ``posted``, or the first of ``REJECTIONS`` it meets."""
-    line_is_good = F.expr(
-        f"in_chart and local_amount is not null and side in ('{DEBIT}', '{CREDIT}')"
-    )
+    """Each document's totals and ``status``: ``posted``, or the first of its ``REJECTIONS``."""
+    is_bad = f"(in_chart and local_amount is not null and side in {SIDES}) is not true as is_bad"
     checked_lines = distinct_lines(
-        master.with_account(lines, "in_chart"),
-        "side",
-        "local_amount",
-        (~line_is_good.eqNullSafe(True)).alias("is_bad"),
+        master.with_account(lines, "in_chart"), "side", "local_amount", F.expr(is_bad)
     )
     checked_headers = with_period_control(headers, master.companies).selectExpr(
         *DOCUMENT_KEY,
@@ -117,11 +111,9 @@ def number_gaps(headers: DataFrame) -> DataFrame:
     inside = blocks.selectExpr(
         *number_range, "inline(arrays_zip(used, slice(used, 2, size(used)))) as (below, above)"
     )
-    between = blocks.selectExpr(*number_range, "array_max(used) as below", "used[0] as lowest").select(
-        *number_range,
-        "below",
-        F.lead("lowest").over(Window.partitionBy(number_range).orderBy("lowest")).alias("above"),
-    )
+    in_order = Window.partitionBy(number_range).orderBy("block")
+    next_lowest = F.lead(F.array_min("used")).over(in_order)
+    between = blocks.select(*number_range, F.array_max("used"), next_lowest).toDF(*inside.columns)
 
     def as_document(value: Column) -> Column:
         return F.lpad(value.cast("string"), 10, "0")

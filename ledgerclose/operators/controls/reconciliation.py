@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerclose.functions.money import minus, signed, totals
+from ledgerclose.functions.money import minus, signed, total, totals
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.journal.general_ledger import monthly_postings
 from ledgerclose.operators.journal.postings import distinct_lines
@@ -65,21 +65,19 @@ def openings_against_closings(
 
     A year is checked only if the company has actuals in the year before it.
     """
-    expected = carried_amounts(period_balances, master).withColumnRenamed(
-        "carried", "expected_opening"
-    )
-    stored = actuals(period_balances).selectExpr(*ACCOUNT_YEAR_KEY, "opening as stored_opening")
+    stored = actuals(period_balances)
     company_year = Window.partitionBy("company", "fiscal_year")
     return (
-        stacked(expected, stored)
+        stacked(carried_amounts(stored, master), stored.select(*ACCOUNT_YEAR_KEY, "opening"))
         .where(F.col("fiscal_year") <= through_year)
         .groupBy(ACCOUNT_YEAR_KEY)
         .agg(
-            *totals("expected_opening", "stored_opening"),
-            F.count("expected_opening").alias("carried"),
+            total("carried").alias("expected_opening"),
+            total("opening").alias("stored_opening"),
+            F.count("carried").alias("rows_carried"),
         )
-        .withColumn("carried", F.sum("carried").over(company_year))
+        .withColumn("rows_carried", F.sum("rows_carried").over(company_year))
         .withColumn("difference", minus("stored_opening", "expected_opening"))
-        .where("carried > 0 and difference != 0")
-        .drop("carried")
+        .where("rows_carried > 0 and difference != 0")
+        .drop("rows_carried")
     )

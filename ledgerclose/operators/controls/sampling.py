@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.money import DEBIT, TOTAL, quotient, total
-from ledgerclose.operators.generic.joins import join_summary
 from ledgerclose.operators.generic.running import with_running
 from ledgerclose.operators.journal.postings import distinct_lines
 from ledgerclose.operators.ledger.balances import of_year
+from ledgerclose.sources.folders import materialize
 
 
 def monetary_unit_sample(lines: DataFrame, year: int, points: int) -> DataFrame:
@@ -25,22 +25,16 @@ def monetary_unit_sample(lines: DataFrame, year: int, points: int) -> DataFrame:
         ["document", "line_no"],
         {"cumulative_amount": F.col("local_amount")},
     )
-    whole = population.groupBy("company").agg(total("local_amount").alias("whole"))
+    # Written, so that Spark knows how few these rows are and does not shuffle the population.
+    whole = materialize(population.groupBy("company").agg(total("local_amount").alias("whole")))
 
     def points_up_to(amount: Column) -> Column:
-        return quotient(amount * F.lit(points), F.col("whole"))
+        return quotient(amount * F.lit(points), F.col("whole")).cast("int")
 
     cumulative = F.col("cumulative_amount").cast(TOTAL)
     hits = points_up_to(cumulative) - points_up_to(cumulative - F.col("local_amount"))
     return (
-        join_summary(population, whole, ["company"])
-        .select(
-            "company",
-            "document",
-            "line_no",
-            "local_amount",
-            cumulative,
-            hits.cast("int").alias("hits"),
-        )
+        population.join(whole, "company")
+        .select("company", "document", "line_no", "local_amount", cumulative, hits.alias("hits"))
         .where("hits > 0")
     )

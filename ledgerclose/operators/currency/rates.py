@@ -33,17 +33,14 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
     the pair's last quote is looked up as that quote's date.
     """
     next_quote = F.lead("rate_date").over(Window.partitionBy(PAIR).orderBy("rate_date"))
-    spans = (
-        rates.withColumn("valid_to", F.coalesce(F.date_sub(next_quote, 1), "rate_date"))
-        .selectExpr(
-            "from_currency as quote_from",
-            "to_currency as quote_to",
-            "rate_date as valid_from",
-            "valid_to",
-            "rate",
-            "explode(sequence(trunc(rate_date, 'month'), valid_to, interval 1 month)) as quote_month",
-        )
-    )
+    months = F.expr("sequence(trunc(valid_from, 'month'), valid_to, interval 1 month)")
+    spans = rates.select(
+        F.col("from_currency").alias("quote_from"),
+        F.col("to_currency").alias("quote_to"),
+        F.col("rate_date").alias("valid_from"),
+        F.coalesce(F.date_sub(next_quote, 1), "rate_date").alias("valid_to"),
+        "rate",
+    ).withColumn("quote_month", F.explode(months))
     last_quotes = rates.groupBy(PAIR).agg(F.max("rate_date").alias("last_quote"))
     in_force = F.expr(
         """from_currency = quote_from and to_currency = quote_to

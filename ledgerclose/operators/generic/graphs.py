@@ -83,7 +83,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     itself is ignored.
     """
     one, other = links.columns
-    # A link always points from the greater ``node`` to the lesser, which is its candidate ``least``.
+    # A link points from the greater ``node`` to the lesser, which is its candidate ``least``.
     links = materialize(
         links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("least"))
         .where("node != least")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerclose.sources.folders import materialize
+
 
 def stacked(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, with null in the columns that a table lacks.
@@ -52,10 +54,13 @@ def many_to_many_left_join(
         .agg(slices("_left"), slices("_right"))
         .where("_left_slices > 1 or _right_slices > 1")
     )
+    if large_keys.isEmpty():
+        return left.join(right, keys, "left")
+    large_keys = materialize(large_keys)
 
     def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            join_summary(rows, large_keys, keys, "left")
+            rows.join(large_keys, keys, "left")
             .fillna(1, ["_left_slices", "_right_slices"])
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_slices")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))

@@ -19,25 +19,21 @@ def with_openings(
     """
     measures = [name for name in yearly.columns if name not in (*keys, "fiscal_year")]
     in_order = Window.partitionBy(*keys).orderBy("fiscal_year")
+    all_years = years.agg(F.collect_set("fiscal_year")).scalar()
     spans = yearly.select(
         *keys,
         *measures,
         F.col("fiscal_year").alias("active_year"),
         F.lead("fiscal_year").over(in_order).alias("next_active_year"),
-        F.sum(movement).over(in_order).alias("carried_on"),
-        years.select("fiscal_year").distinct().agg(
-            F.collect_list("fiscal_year")
-        ).scalar().alias("years"),
-    )
-    covered = F.expr(
-        "filter(years, y -> y >= active_year and (y < next_active_year or next_active_year is null))"
+        F.sum(movement).over(in_order).alias("closing"),
+        all_years.alias("all_years"),
     )
+    covered = "filter(all_years, y -> y >= active_year and (y < next_active_year) is not false)"
     is_active = F.col("fiscal_year") == F.col("active_year")
-    return spans.withColumn("fiscal_year", F.explode(covered)).select(
+    opening = F.col("closing") - F.when(is_active, movement).otherwise(0)
+    return spans.withColumn("fiscal_year", F.explode(F.expr(covered))).select(
         *keys,
         "fiscal_year",
-        (
-            F.col("carried_on") - F.when(is_active, movement).otherwise(0)
-        ).cast(TOTAL).alias("opening"),
-        *(F.expr(f"if(fiscal_year = active_year, {name}, 0) as {name}") for name in measures),
+        opening.cast(TOTAL).alias("opening"),
+        *(F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in measures),
     )

@@ -43,9 +43,8 @@ def by_subgroup(lines: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _partner_totals(lines: DataFrame) -> DataFrame:
-    return signed_lines(lines, "partner").groupBy(
-        "company", "partner", "account"
-    ).agg(*totals("amount"))
+    once = signed_lines(lines, "partner")
+    return once.groupBy("company", "partner", "account").agg(*totals("amount"))
 
 
 def _combined_and_eliminated(partner_is_inside: Column) -> list[Column]:

@@ -59,11 +59,8 @@ def paired_positions(
     because the two companies may keep their books in different ones.
     """
     partnered = lines.where("partner != '' and partner != company")
-    values = distinct_lines(
-        master.in_groups(
-            partnered, ASSETS, LIABILITIES
-        ), "partner", signed("doc_amount").alias("value")
-    )
+    positions = master.in_groups(partnered, ASSETS, LIABILITIES)
+    values = distinct_lines(positions, "partner", signed("doc_amount").alias("value"))
     by_a = F.col("company") < F.col("partner")
     status = (
         F.when(F.col("one_sided"), "one_sided")

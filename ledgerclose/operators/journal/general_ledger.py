@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.fiscal import monthly_period
-from ledgerclose.functions.money import MONEY, TOTAL, signed, total
+from ledgerclose.functions.money import MONEY, TOTAL, side_totals, signed, total
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.generic.running import with_running
 from ledgerclose.operators.generic.years import with_openings
@@ -32,13 +32,18 @@ def postings_entered_since(lines: DataFrame, headers: DataFrame, moment: datetim
 def period_movements() -> list[Column]:
     """Aggregates ``p01`` to ``p12`` over rows with a ``period`` and a signed ``amount``."""
     return [
-        F.expr(
-            f"cast(coalesce(sum(amount) filter (where period = {period}), 0) as {TOTAL}) as {name}"
-        )
+        total(F.expr(f"if(period = {period}, amount, null)")).alias(name)
         for period, name in enumerate(PERIOD_COLUMNS, start=1)
     ]
 
 
+def period_totals(postings: DataFrame) -> DataFrame:
+    """The line count, debits, credits and signed ``movement`` per account, year and period."""
+    return postings.groupBy(*ACCOUNT_YEAR_KEY, "period").agg(
+        F.count("*").alias("line_count"), *side_totals(), total(signed()).alias("movement")
+    )
+
+
 def build_ledger(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """An opening and twelve movements per company, account and fiscal year.
 

@@ -1,6 +1,6 @@
 """Which period a document belongs to, and whether that period was open for it."""
 
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,25 +93,24 @@ def period_status(headers: DataFrame, lines: DataFrame, companies: DataFrame) ->
 
 
 def lock_periods(
-    companies: DataFrame, closing: DataFrame, year: int, periods: range, locked_at: datetime
+    companies: DataFrame, closing: DataFrame, year: int, periods: Sequence[int]
 ) -> DataFrame:
     """The period control after the companies in ``closing`` lock ``periods`` and open the next.
 
-    A period that was locked before keeps its lock time. Other companies' periods stay as they are.
+    The lock time is now, by the session's clock; a period that was locked before keeps its own.
+    Other companies' periods stay as they are.
     """
-    changes = [(year, period, True) for period in periods] + [
-        (*next_period(year, periods[-1]), False)
-    ]
+    changes = [(year, period, True) for period in periods]
+    changes.append((*next_period(year, max(periods)), False))
     entries = F.array([F.struct([F.lit(value) for value in change]) for change in changes])
     changed = closing.select("company", F.inline(entries).alias("fiscal_year", "period", "lock"))
-    now = F.lit(locked_at.isoformat()).cast("timestamp_ntz")
     return (
         period_control(companies)
         .join(changed, PERIOD_KEY, "full")
         .select(
             *PERIOD_KEY,
             F.when(F.isnull("lock"), F.col("locked_at"))
-            .when(F.col("lock"), F.coalesce("locked_at", now))
+            .when(F.col("lock"), F.coalesce("locked_at", F.localtimestamp()))
             .alias("locked_at"),
         )
     )

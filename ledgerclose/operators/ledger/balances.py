@@ -66,7 +66,7 @@ def by_period(years: DataFrame) -> DataFrame:
 
 
 def actual_and_plan(period_balances: DataFrame) -> DataFrame:
-    """``actual`` and ``plan`` movement and the actual ``closing_balance`` per account and period."""
+    """Each account's ``actual`` and ``plan`` movement and actual ``closing_balance`` by period."""
 
     def movements(record_type: str) -> Column:
         sums = (f"sum(if(record_type = '{record_type}', {name}, null))" for name in PERIOD_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerclose.defaults import RETAINED_EARNINGS_ACCOUNT
 from ledgerclose.functions.money import TOTAL, by_side, plus, total
-from ledgerclose.operators.ledger.balances import ACCOUNT_KEY, actuals, balance_through
+from ledgerclose.operators.ledger.balances import ACCOUNT_KEY, balance_through
 from ledgerclose.sources.master_data import RESULT_GROUPS, MasterData
 
 
@@ -68,16 +68,14 @@ def closing_worksheet(
 
 
 def carried_amounts(
-    period_balances: DataFrame,
-    master: MasterData,
-    retained_earnings: str = RETAINED_EARNINGS_ACCOUNT,
+    rows: DataFrame, master: MasterData, retained_earnings: str = RETAINED_EARNINGS_ACCOUNT
 ) -> DataFrame:
-    """What each actual ledger row carries into the following year, and to which account.
+    """What each ledger row carries into the following year, and to which account.
 
     ``fiscal_year`` is the year that is opened.
     """
     is_result = F.col("statement_group").isin(*RESULT_GROUPS)
-    return master.with_account(actuals(period_balances), "statement_group").select(
+    return master.with_account(rows, "statement_group").select(
         "company",
         F.when(is_result, retained_earnings).otherwise(F.col("account")).alias("account"),
         "cost_center",

@@ -18,7 +18,7 @@ from ledgerclose.sources.master_data import (
 
 
 def company_results(balances: DataFrame, master: MasterData) -> DataFrame:
-    """Each known company's trial balance totals, net income and whether it balances; zeros if idle."""
+    """Each known company's totals, net income and whether it balances; zeros if it is idle."""
     result = F.when(F.col("statement_group").isin(*RESULT_GROUPS), -F.col("net_balance"))
     return (
         master.companies.select("company")
@@ -60,20 +60,14 @@ def statement_lines(balances: DataFrame, master: MasterData) -> DataFrame:
         .when(F.grouping("account") == 1, "group")
         .otherwise("account")
     )
-    is_credit = F.coalesce(
-        group.isin(LIABILITIES, EQUITY, REVENUE), statement == "income_statement"
-    )
+    is_credit_group = group.isin(LIABILITIES, EQUITY, REVENUE)
+    is_credit = F.coalesce(is_credit_group, statement == "income_statement")
+    balance = F.col("net_balance")
     return (
         classified.groupingSets([columns, columns[:3], columns[:2]], *columns)
-        .agg(level.alias("row_level"), total("net_balance").alias("net_balance"))
-        .select(
-            "company",
-            "row_level",
-            *columns[1:],
-            F.when(
-                is_credit, -F.col("net_balance")
-            ).otherwise(F.col("net_balance")).alias("amount"),
-        )
+        .agg(level.alias("row_level"), total(balance).alias("net_balance"))
+        .withColumn("amount", F.when(is_credit, -balance).otherwise(balance))
+        .select("company", "row_level", *columns[1:], "amount")
     )
 
 

@@ -135,7 +135,7 @@ def with_subtotals(trial_balance: DataFrame, by: str = "account_type") -> DataFr
 
 
 def adjusted(balances: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each account's balance before and after further postings with a ``debit`` and a ``credit``."""
+    """Each account's balance before and after postings with a ``debit`` and a ``credit``."""
     return (
         stacked(
             balances.select(*ACCOUNT_KEY, "net_balance"),

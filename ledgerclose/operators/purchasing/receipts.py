@@ -25,8 +25,9 @@ def invoice_lines(invoices: DataFrame) -> DataFrame:
 
 
 def both_sides(movements: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Movements, with returns negative, and invoice lines in one table of ``receipt_`` and
-    ``invoice_`` figures. A row's own side is never null, and the other side always is.
+    """Movements and invoice lines in one table of ``receipt_`` and ``invoice_`` figures.
+
+    Returns are negative. A row's own figures are never null, and the other side's always are.
     """
     shared = [*ORDER_LINE_KEY, "posting_date"]
     return stacked(
@@ -59,10 +60,8 @@ def row_differences(
             f"amount as {side}_amount",
         ]
 
-    receipts = (
-        movements.where((F.col("side") == RECEIPT) & F.isnotnull("amount"))
-        .selectExpr(*ORDER_LINE_KEY, "movement_doc", *figures("receipt"))
-    )
+    received = movements.where((F.col("side") == RECEIPT) & F.isnotnull("amount"))
+    receipts = received.selectExpr(*ORDER_LINE_KEY, "movement_doc", *figures("receipt"))
     billed = invoice_lines(invoices).selectExpr(*ORDER_LINE_KEY, "invoice", *figures("invoice"))
     return (
         many_to_many_left_join(receipts, billed, ORDER_LINE_KEY)
@@ -114,6 +113,7 @@ def uninvoiced_deliveries(movements: DataFrame, invoices: DataFrame, as_of: date
     so_far = Window.partitionBy(ORDER_LINE_KEY).orderBy(F.asc_nulls_first("receipt_date"))
     change = F.expr("if(receipt_date is null, -greatest(quantity, 0), quantity)")
     left = F.least("quantity", F.sum(change).over(so_far)).cast(TOTAL_QUANTITY)
+    open_amount = prorated(F.col("amount"), F.col("open_quantity"), F.col("quantity"))
     return (
         daily.withColumn("open_quantity", left)
         .where("receipt_date is not null and open_quantity > 0")
@@ -122,18 +122,14 @@ def uninvoiced_deliveries(movements: DataFrame, invoices: DataFrame, as_of: date
             "receipt_date",
             F.col("quantity").alias("received_quantity"),
             "open_quantity",
-            prorated(
-                F.col("amount"), F.col("open_quantity"), F.col("quantity")
-            ).alias("open_amount"),
+            open_amount.alias("open_amount"),
             F.datediff(F.lit(as_of), "receipt_date").alias("age_days"),
         )
     )
 
 
 def _on_order_lines(rows: DataFrame, as_of: date) -> DataFrame:
-    return rows.where("po is not null and po_line is not null").where(
-        F.col("posting_date") <= as_of
-    )
+    return rows.dropna(subset=["po", "po_line"]).where(F.col("posting_date") <= as_of)
 
 
 def _quantity(column: str) -> Column:

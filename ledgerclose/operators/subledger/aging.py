@@ -91,10 +91,9 @@ def most_overdue(items: DataFrame, parties: DataFrame, as_of: date, count: int)
         .where("overdue_amount > 0")
     )
     all_overdue = overdue.groupBy("company").agg(total("overdue_amount").alias("all_overdue"))
+    largest_first = [F.desc("overdue_amount"), "party"]
     return (
-        top_per_group(
-            overdue, ["company"], [F.desc("overdue_amount"), "party"], count, "overdue_rank"
-        )
+        top_per_group(overdue, ["company"], largest_first, count, "overdue_rank")
         .join(all_overdue, "company")
         .join(parties.select("party", "party_name"), "party", "left")
         .selectExpr(

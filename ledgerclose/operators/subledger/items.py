@@ -40,9 +40,8 @@ def uncleared(items: DataFrame) -> DataFrame:
 
 def with_tolerance(items: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the ``payment_tolerance`` of each row's company; zero if it has none or is unknown."""
-    return items.join(companies.select("company", "payment_tolerance"), "company", "left").withColumn(
-        "payment_tolerance", or_zero("payment_tolerance")
-    )
+    joined = items.join(companies.select("company", "payment_tolerance"), "company", "left")
+    return joined.withColumn("payment_tolerance", or_zero("payment_tolerance"))
 
 
 def _on_sides(customer: str, supplier: str) -> Column:

@@ -136,10 +136,9 @@ def _best_fits(payments: DataFrame, members: DataFrame) -> DataFrame:
     )
     decided = join_summary(wanted, granted, ["payment_item"], "left")
     is_complete = F.col("granted").eqNullSafe(F.col("group_invoices"))
+    group = ["basis", "group_invoices", "invoice_item", "invoice_amount", "difference"]
     return stacked(
-        decided.where(is_complete).select(
-            "payment_item", "basis", "group_invoices", "invoice_item", "invoice_amount", "difference"
-        ),
+        decided.where(is_complete).select("payment_item", *group),
         decided.where(~is_complete).selectExpr("payment_item", "'contested' as basis").distinct(),
     )
 

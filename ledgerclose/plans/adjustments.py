@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerclose.defaults import (
     CLOSING_YEAR,
@@ -11,10 +10,9 @@ from ledgerclose.defaults import (
     DEPRECIATION_RESERVE_ACCOUNT,
 )
 from ledgerclose.functions.fiscal import LAST_PERIOD, check_period, period_end
-from ledgerclose.functions.rules import all_broken
 from ledgerclose.functions.text import parse_display_date
 from ledgerclose.operators.assets import depreciation
-from ledgerclose.operators.closing.entries import ALL_FAULTS, double_entry, with_findings
+from ledgerclose.operators.closing.entries import double_entry, with_faults
 from ledgerclose.session import side_by_side
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import materialize, output_folder
@@ -31,18 +29,13 @@ def closing_entry_validation(
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "closing_entry_validation")
     entries = books["closing_entries"]
-    judged = (
-        materialize(with_findings(entries, books.master()))
-        .withColumn("faults", all_broken(ALL_FAULTS))
-        .withColumn("valid", F.size("faults") == 0)
-    )
+    judged = materialize(with_faults(entries, books.master()))
     valid = judged.where("valid").withColumn("entry_date", parse_display_date("entry_date"))
+    faulty = judged.where("not valid")
     side_by_side(
         spark,
         partial(folder.write, "valid_entries", valid.select(entries.columns)),
-        partial(
-            folder.write, "quarantine", judged.where("not valid").select(*entries.columns, "faults")
-        ),
+        partial(folder.write, "quarantine", faulty.select(*entries.columns, "faults")),
     )
     return judged.drop("fiscal_year", "step", "description", "entry_date", "postings", "faults")
 

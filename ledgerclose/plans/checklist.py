@@ -1,6 +1,5 @@
 """Keeping track of which steps of a job are done."""
 
-import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -9,20 +8,21 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from ledgerclose.session import side_by_side
-from ledgerclose.sources.folders import Folder, RecordLog
+from ledgerclose.sources.folders import Folder
+from ledgerclose.sources.record_log import RecordLog
 
 
 class Checklist:
     """The steps of one job in one folder. Each writes one dataset and logs its status in ``steps``.
 
-    ``inputs`` are the job's parameters and the fingerprints of its tables. A step that finished with
-    the same inputs is not done again. Any other is done from the start and replaces its own dataset,
-    so nothing is ever added twice.
+    ``inputs`` are the job's parameters and the fingerprint of its tables. A step that finished with
+    the same inputs is not done again. Any other is done from the start and replaces its own
+    dataset, so nothing is ever added twice.
     """
 
     def __init__(self, folder: Folder, **inputs: Any) -> None:
         self._folder = folder
-        self._inputs = json.loads(json.dumps(inputs, default=str))
+        self._inputs = {name: str(value) for name, value in inputs.items()}
         self._log = RecordLog(folder / "steps")
 
     def step(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +44,7 @@ class Checklist:
         return side_by_side(self._folder.spark, *actions)
 
     def _is_finished(self, name: str) -> bool:
-        latest = next((entry for entry in reversed(self._log.records) if entry["step"] == name), {})
+        latest = next((record for record in reversed(self._log) if record["step"] == name), {})
         return latest.get("status") == "finished" and latest["inputs"] == self._inputs
 
     def _record(self, name: str, status: str) -> None:

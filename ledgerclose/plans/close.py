@@ -1,7 +1,5 @@
 """Closing a period on prepared entries, and closing the fiscal year."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,8 @@ from ledgerclose.functions.fiscal import (
     period_end,
 )
 from ledgerclose.functions.money import by_side
-from ledgerclose.functions.rules import all_broken
-from ledgerclose.operators.closing.entries import POSTING_FAULTS, entry_lines, with_findings
+from ledgerclose.operators.closing.entries import POSTING_FAULTS, entry_lines, with_faults
+from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.journal.periods import lock_periods
 from ledgerclose.operators.ledger import trial_balance
 from ledgerclose.operators.ledger.balances import ACCOUNT_KEY, ACTUAL, closing_balances, of_year
@@ -25,6 +23,7 @@ from ledgerclose.operators.subledger.balances import openings
 from ledgerclose.plans.checklist import Checklist
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import output_folder
+from ledgerclose.sources.master_data import MasterData
 
 
 def period_close_run(
@@ -49,40 +48,24 @@ def period_close_run(
         output_folder(spark, output, "period_close_run"),
         year=year,
         period=period,
-        **books.fingerprint("period_balances", "closing_entries", "companies", "accounts"),
+        tables=books.fingerprint("period_balances", "closing_entries", "companies", "accounts"),
     )
 
     prepared = of_year(books["closing_entries"], year)
-    judged = with_findings(prepared, master).withColumn("faults", all_broken(POSTING_FAULTS))
-    entries = checklist.step("entries", judged.select(*prepared.columns, "faults"))
-    is_accepted = F.size("faults") == 0
+    judged = with_faults(prepared, master, POSTING_FAULTS)
+    entries = checklist.step("entries", judged.select(*prepared.columns, "faults", "valid"))
 
     unadjusted = master.with_company(closing_balances(books["period_balances"], year, period))
     balances, _ = checklist.steps(
-        trial_balance=trial_balance.adjusted(unadjusted, entry_lines(entries.where(is_accepted))),
-        quarantine=entries.where(~is_accepted),
-    )
-
-    counts = entries.groupBy("company").agg(
-        F.count_if(is_accepted).alias("accepted_entries"),
-        F.count_if(~is_accepted).alias("rejected_entries"),
+        trial_balance=trial_balance.adjusted(unadjusted, entry_lines(entries.where("valid"))),
+        quarantine=entries.where("not valid").drop("valid"),
     )
-    results = company_results(balances, master).join(
-        counts, "company", "left"
-    ).fillna(0, counts.columns)
     summary, _ = checklist.steps(
-        summary=results.select(
-            *counts.columns, "total_debit", "total_credit", "net_income", F.col(
-                "balanced"
-            ).alias("locked")
-        ),
+        summary=_period_summary(entries, balances, master),
         statements=statement_lines(balances, master),
     )
-    periods = range(period, period + 1)
-    checklist.step(
-        "period_control",
-        lock_periods(master.companies, summary.where("locked"), year, periods, datetime.now()),
-    )
+    control = lock_periods(master.companies, summary.where("locked"), year, [period])
+    checklist.step("period_control", control)
     return summary
 
 
@@ -106,7 +89,7 @@ def year_end_close(
         output_folder(spark, output, "year_end_close"),
         year=year,
         retained_earnings=retained_earnings,
-        **books.fingerprint("period_balances", "subledger_items", "companies", "accounts"),
+        tables=books.fingerprint("period_balances", "subledger_items", "companies", "accounts"),
     )
 
     balances = closing_balances(books["period_balances"], year)
@@ -127,10 +110,20 @@ def year_end_close(
         ),
         unbalanced_companies=checked.where("not balanced").drop("balanced"),
     )
-    periods = range(1, LAST_SPECIAL_PERIOD + 1)
-    checklist.step(
-        "period_control", lock_periods(
-            master.companies, master.companies, year, periods, datetime.now()
+    all_periods = range(1, LAST_SPECIAL_PERIOD + 1)
+    control = lock_periods(master.companies, master.companies, year, all_periods)
+    checklist.step("period_control", control)
+    return worksheet
+
+
+def _period_summary(entries: DataFrame, balances: DataFrame, master: MasterData) -> DataFrame:
+    counts = (
+        stacked(master.companies.select("company"), entries.select("company", "valid"))
+        .groupBy("company")
+        .agg(
+            F.count_if("valid").alias("accepted_entries"),
+            F.count_if(~F.col("valid")).alias("rejected_entries"),
         )
     )
-    return worksheet
+    results = company_results(balances, master).withColumnRenamed("balanced", "locked")
+    return counts.join(results, "company")

@@ -68,8 +68,8 @@ def month_end_close(
         year=year,
         period=period,
         copied_at=copied_at,
-        closing_accounts=accounts,
-        **books.fingerprint(*INPUT_TABLES),
+        accounts=accounts,
+        tables=books.fingerprint(*INPUT_TABLES),
     )
     master, lines, headers = books.master(), books["journal_lines"], books["journal_headers"]
     month_end = period_end(year, period)
@@ -107,11 +107,8 @@ def month_end_close(
             {"fiscal_year": F.lit(year), "period": F.lit(period)}
         ),
     )
-    periods = range(period, period + 1)
-    checklist.step(
-        "period_control",
-        lock_periods(master.companies, summary.where("locked"), year, periods, datetime.now()),
-    )
+    control = lock_periods(master.companies, summary.where("locked"), year, [period])
+    checklist.step("period_control", control)
     return summary
 
 
@@ -142,18 +139,18 @@ def _summary(
     disagreeing = intercompany.where("status != 'matched'").selectExpr(
         "explode(array(company_a, company_b)) as company", "status"
     )
+    posted = [
+        total(F.when(F.col("source") == source, F.col("debit"))).alias(source)
+        for source in REVERSING
+    ]
     activity = (
         stacked(master.companies.select("company"), postings, exceptions, disagreeing)
         .groupBy("company")
         .agg(
-            *(
-                total(F.when(F.col("source") == name, F.col("debit"))).alias(name)
-                for name in REVERSING
-            ),
+            *posted,
             F.count("reason").alias("exceptions"),
             F.count("status").alias("intercompany_differences"),
         )
     )
-    return activity.join(company_results(balances, master), "company").withColumnRenamed(
-        "balanced", "locked"
-    )
+    results = company_results(balances, master).withColumnRenamed("balanced", "locked")
+    return activity.join(results, "company")

@@ -91,11 +91,9 @@ class OpenItemStore:
         """Per load, company and party type: items added and removed, and those left open."""
         loads = range(len(self.cutoffs))
         left_open = [
-            self.open_items.read(load).select(
-                "company", "party_type", "added_by", F.lit(load).alias(
-                    "load"
-                ), signed().alias("open")
-            )
+            self.open_items.read(load)
+            .select("company", "party_type", "added_by", signed().alias("open"))
+            .withColumn("load", F.lit(load))
             for load in loads
         ]
         # A cleared item keeps its company in the history of all later loads.

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerclose.defaults import CLOSING_YEAR
+from ledgerclose.functions.fiscal import LAST_PERIOD
 from ledgerclose.functions.money import TOTAL, or_zero, totals
 from ledgerclose.operators.closing.reports import closing_entry_lines
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.journal import chart_balance
 from ledgerclose.operators.journal.periods import PERIOD_KEY
+from ledgerclose.operators.journal.reports import trial_balance_by_chart
 from ledgerclose.operators.ledger.balances import (
     ACTUAL,
     PLAN,
@@ -23,7 +25,7 @@ from ledgerclose.plans.control_totals import require_equal_totals
 from ledgerclose.session import side_by_side
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import materialize, output_folder
-from ledgerclose.sources.master_data import UNASSIGNED
+from ledgerclose.sources.master_data import UNASSIGNED, MasterData
 from ledgerclose.sources.schemas import PERIOD_COLUMNS
 
 MANIFEST_KEY = ["dataset", "company"]
@@ -36,15 +38,14 @@ def write_close_package(
     year: int = CLOSING_YEAR,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Write the ``trial_balance``, the year's ``closing_entries`` and a ``summary``; return the last.
+    """Write a year's ``trial_balance``, ``closing_entries`` and ``summary`` for the close file.
 
-    The entries are listed, not applied. The summary is drawn from the written trial balance, so it
-    vouches for the files and the journal is read only once.
+    The entries are listed, not applied. The summary, which is returned, is drawn from the written
+    trial balance, so it vouches for the files and the journal is read only once.
     """
-    books = Books(spark, data_dir)
-    write = partial(output_folder(spark, output, "close_package").write, file_format=file_format)
-    gross_totals = chart_balance.account_totals(books["journal_lines"], year)
-    by_chart = chart_balance.by_chart(gross_totals, books.master()).select(
+    folder = output_folder(spark, output, "write_close_package")
+    write = partial(folder.write, file_format=file_format)
+    by_chart = trial_balance_by_chart(spark, data_dir, year).select(
         "company", "account", "account_name", "statement_group", *chart_balance.AMOUNTS, "currency"
     )
     trial_balance, _ = side_by_side(
@@ -52,7 +53,8 @@ def write_close_package(
         partial(write, "trial_balance", by_chart),
         partial(write, "closing_entries", closing_entry_lines(spark, data_dir, year)),
     )
-    return write("summary", chart_balance.summary(trial_balance, books["companies"]))
+    companies = Books(spark, data_dir)["companies"]
+    return write("summary", chart_balance.summary(trial_balance, companies))
 
 
 def year_end_package(
@@ -73,7 +75,7 @@ def year_end_package(
         "period_balances": of_year(books["period_balances"], year),
     }
     expected = _manifest(datasets)
-    if "manifest" in folder.names():
+    if folder.has("manifest"):
         folder.write("manifest", expected.limit(0))
 
     def write_by_company(name: str) -> DataFrame:
@@ -91,13 +93,14 @@ def reporting_model_refresh(
 ) -> DataFrame:
     """Publish the tables behind the dashboards, for all fiscal years or for one.
 
-    Writes ``balances`` per account and period and their ``summary`` by statement group, both divided
-    by year, and the dimensions ``accounts`` and ``companies``. Refreshing one year leaves the others'
-    files untouched. Fails if the published totals differ from the ledger's, and returns the summary.
+    Writes ``balances`` per account and period and their ``summary`` by statement group, both
+    divided by year, and the dimensions ``accounts`` and ``companies``. Refreshing one year leaves
+    the others' files untouched. Fails if the published totals differ from the ledger's, and
+    otherwise returns the summary.
     """
     books = Books(spark, data_dir)
     master = books.master()
-    folder = output_folder(spark, output, "reporting_model")
+    folder = output_folder(spark, output, "reporting_model_refresh")
     ledger = master.with_company(of_year(books["period_balances"], year))
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
@@ -107,23 +110,14 @@ def reporting_model_refresh(
         return stored.withColumn("fiscal_year", F.lit(year)).select(rows.columns)
 
     accounts = master.charts("account_name", "account_type", "statement_group", "parent_account")
+    companies = master.companies.drop("payment_tolerance", "period_control")
     balances, _, _ = side_by_side(
         spark,
         partial(publish, "balances", actual_and_plan(ledger)),
         partial(folder.write, "accounts", accounts),
-        partial(
-            folder.write, "companies", master.companies.drop("payment_tolerance", "period_control")
-        ),
-    )
-    grouped = master.with_account(balances, "statement_group").fillna(
-        UNASSIGNED, ["statement_group"]
-    )
-    summary = publish(
-        "summary",
-        master.with_company(grouped, "currency")
-        .groupBy(*PERIOD_KEY, "statement_group", "currency")
-        .agg(*totals("actual", "plan", "closing_balance")),
+        partial(folder.write, "companies", companies),
     )
+    summary = publish("summary", _by_statement_group(balances, master))
     _check_against_ledger(summary, ledger)
     return summary
 
@@ -135,24 +129,28 @@ def _manifest(datasets: dict[str, DataFrame]) -> DataFrame:
         "subledger_items": or_zero("local_amount"),
         "period_balances": balance_through(),
     }
-    rows = stacked(
-        *(
-            rows.select(
-                F.lit(name).alias("dataset"),
-                "company",
-                control_amounts[name].cast(TOTAL).alias("amount"),
-            )
-            for name, rows in datasets.items()
-        )
-    )
-    # A folder's name cannot hold the empty company code, which so reads back as null.
+    amounts = [
+        rows.select(F.lit(name).alias("dataset"), "company", control_amounts[name].alias("amount"))
+        for name, rows in datasets.items()
+    ]
     return (
-        rows.fillna("", ["company"])
+        stacked(*amounts)
+        # A folder's name cannot hold the empty company code, which so reads back as null.
+        .fillna("", ["company"])
         .groupBy(MANIFEST_KEY)
         .agg(F.count("*").alias("row_count"), F.sum("amount").cast(TOTAL).alias("control_total"))
     )
 
 
+def _by_statement_group(balances: DataFrame, master: MasterData) -> DataFrame:
+    return (
+        master.with_account(master.with_company(balances, "currency"), "statement_group")
+        .fillna(UNASSIGNED, ["statement_group"])
+        .groupBy(*PERIOD_KEY, "statement_group", "currency")
+        .agg(*totals("actual", "plan", "closing_balance"))
+    )
+
+
 def _check_against_ledger(summary: DataFrame, ledger: DataFrame) -> None:
     def of_type(record_type: str, amount: Column) -> Column:
         return F.when(F.col("record_type") == record_type, amount)
@@ -164,7 +162,5 @@ def _check_against_ledger(summary: DataFrame, ledger: DataFrame) -> None:
         of_type(PLAN, row_sum(PERIOD_COLUMNS)).alias("plan"),
         of_type(ACTUAL, balance_through()).alias("year_end"),
     )
-    published = summary.selectExpr(
-        *keys, "actual", "plan", "if(period = 12, closing_balance, 0) as year_end"
-    )
-    require_equal_totals(source, published, keys)
+    year_end = F.when(F.col("period") == LAST_PERIOD, F.col("closing_balance")).alias("year_end")
+    require_equal_totals(source, summary.select(*keys, "actual", "plan", year_end), keys)

@@ -7,21 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerclose.defaults import CLOSING_YEAR, LEDGER_COPIED_AT, RETAINED_EARNINGS_ACCOUNT
-from ledgerclose.functions.money import TOTAL, side_totals, signed, total, totals
+from ledgerclose.functions.money import TOTAL, totals
 from ledgerclose.operators.controls.quality import POSTED, posting_decisions
 from ledgerclose.operators.generic.joins import stacked
-from ledgerclose.operators.journal.general_ledger import (
-    build_ledger,
-    period_movements,
-    postings_entered_since,
-)
+from ledgerclose.operators.journal import general_ledger
 from ledgerclose.operators.journal.postings import lines_of
 from ledgerclose.operators.ledger.balances import (
     ACCOUNT_KEY,
     ACCOUNT_YEAR_KEY,
     account_years,
     actuals,
-    of_year,
     row_sum,
 )
 from ledgerclose.operators.ledger.carry_forward import carried_amounts
@@ -53,12 +48,11 @@ def journal_posting_run(spark: SparkSession, data_dir: str, output: str | None =
     books = Books(spark, data_dir)
     checklist = Checklist(
         output_folder(spark, output, "journal_posting_run"),
-        **books.fingerprint("journal_headers", "journal_lines", "companies", "accounts"),
+        tables=books.fingerprint("journal_headers", "journal_lines", "companies", "accounts"),
     )
     lines = books["journal_lines"]
-    documents = checklist.step(
-        "documents", posting_decisions(books["journal_headers"], lines, books.master())
-    )
+    decisions = posting_decisions(books["journal_headers"], lines, books.master())
+    documents = checklist.step("documents", decisions)
 
     details = [name for name in lines.columns if name not in LINE_KEY]
     decided = documents.selectExpr(*DOCUMENT_KEY, "posting_date", "period", "status as reason")
@@ -69,23 +63,19 @@ def journal_posting_run(spark: SparkSession, data_dir: str, output: str | None =
     )
     journal, _ = side_by_side(
         spark,
-        partial(checklist.step, "journal", posted, ["fiscal_year"]),
+        partial(checklist.step, "journal", posted, partition_by=["fiscal_year"]),
         partial(checklist.step, "quarantine", rejected),
     )
-    checklist.step(
-        "balances",
-        journal.groupBy(*ACCOUNT_YEAR_KEY, "period").agg(
-            *side_totals(), total(signed()).alias("movement")
-        ),
-    )
+    checklist.step("balances", general_ledger.period_totals(journal))
     return documents.drop("posting_date", "period")
 
 
 def post_to_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the general ledger from the whole journal, and write it as ``ledger`` by fiscal year."""
+    """Build the general ledger from the whole journal, and write it as ``ledger`` by year."""
     books = Books(spark, data_dir)
-    ledger = build_ledger(books["journal_lines"], books["journal_headers"])
-    return output_folder(spark, output, "post_to_ledger").write("ledger", ledger, ["fiscal_year"])
+    folder = output_folder(spark, output, "post_to_ledger")
+    ledger = general_ledger.build_ledger(books["journal_lines"], books["journal_headers"])
+    return folder.write("ledger", ledger, partition_by=["fiscal_year"])
 
 
 def ledger_incremental_merge(
@@ -97,33 +87,33 @@ def ledger_incremental_merge(
     """Bring a copy of the ledger up to date with the postings entered since, back-dated or not.
 
     The first run stores the copy as the table ``ledger``. Each merge keeps its lines under
-    ``merged_lines`` and notes the latest entry time among them. Later runs skip exactly those lines,
-    so a line that arrives out of order is neither missed nor added twice. Returns the whole ledger,
-    with how each row differs from the copy.
+    ``merged_lines`` and notes the latest entry time so far. Later runs skip exactly those lines, so
+    one that arrives out of order is neither missed nor added twice. Returns the whole ledger, with
+    how each row differs from the copy.
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "ledger_incremental_merge")
     ledger = KeyedTable(folder / "ledger", MERGED_LEDGER, ACCOUNT_YEAR_KEY)
-    copy = account_years(actuals(books["period_balances"]))
-    ledger.merge(
-        0, copy.selectExpr(
-            "*", "'unchanged' as merge_action", "0 as added_lines"
-        ), merged_until=copied_at
-    )
-    if ledger.commits[0]["merged_until"] != str(copied_at):
+    if not ledger.commits:
+        copy = account_years(actuals(books["period_balances"]))
+        unchanged = copy.selectExpr("*", "'unchanged' as merge_action", "0 as added_lines")
+        ledger.merge(0, unchanged, merged_until=copied_at)
+    elif ledger.commits[0]["merged_until"] != str(copied_at):
         raise ValueError(f"This ledger was copied at {ledger.commits[0]['merged_until']}")
 
-    unmerged = postings_entered_since(books["journal_lines"], books["journal_headers"], copied_at)
     version = ledger.next_version
+    postings = general_ledger.postings_entered_since(
+        books["journal_lines"], books["journal_headers"], copied_at
+    )
     if version > 1:
-        merged = folder.read("merged_lines", unmerged.schema).where(F.col("merge") < version)
-        unmerged = unmerged.join(merged, LINE_KEY, "left_anti")
-    unmerged = folder.write(f"merged_lines/merge={version}", unmerged)
+        merged = folder.read("merged_lines", postings.schema).where(F.col("merge") < version)
+        postings = postings.join(merged, LINE_KEY, "left_anti")
+    postings = folder.write(f"merged_lines/merge={version}", postings)
 
-    latest_entry = unmerged.agg(F.max("entered_at")).first()[0]
+    latest_entry = postings.agg(F.max("entered_at")).first()[0]
     if latest_entry is not None:
-        merged_until = max(str(latest_entry), ledger.commits[-1]["merged_until"])
-        ledger.merge(version, _with_postings(ledger.read(), unmerged), merged_until=merged_until)
+        merged_until = max(latest_entry, datetime.fromisoformat(ledger.commits[-1]["merged_until"]))
+        ledger.merge(version, _rows_after(postings, ledger.read()), merged_until=merged_until)
     return ledger.read()
 
 
@@ -141,15 +131,15 @@ def ledger_carry_forward(
     changes only what late postings to the old year have changed. Returns the new year's rows.
     """
     books = Books(spark, data_dir)
-    keys = [*ACCOUNT_KEY, "cost_center", "fiscal_year"]
     folder = output_folder(spark, output, "ledger_carry_forward")
+    keys = [*ACCOUNT_KEY, "cost_center", "fiscal_year"]
     ledger = KeyedTable(folder / f"ledger_{year + 1}", NEW_YEAR_LEDGER, keys)
-    begun = actuals(books["period_balances"], year + 1).groupBy(keys)
-    ledger.merge(0, begun.agg(*totals(*AMOUNT_COLUMNS), F.lit(False).alias("inserted")))
+    stored = books["period_balances"]
+    if not ledger.commits:
+        begun = actuals(stored, year + 1).groupBy(keys).agg(*totals(*AMOUNT_COLUMNS))
+        ledger.merge(0, begun.withColumn("inserted", F.lit(False)))
 
-    carried = carried_amounts(
-        of_year(books["period_balances"], year), books.master(), retained_earnings
-    )
+    carried = carried_amounts(actuals(stored, year), books.master(), retained_earnings)
     changed = (
         stacked(ledger.read(), carried)
         .groupBy(keys)
@@ -161,19 +151,18 @@ def ledger_carry_forward(
         .withColumn("opening", F.col("carried"))
     )
     ledger.merge(ledger.next_version, changed, delete_where=F.expr("inserted and opening = 0"))
-    return ledger.read().select(
-        *keys, "opening", row_sum(PERIOD_COLUMNS).alias("movement"), "inserted"
-    )
+    movement = row_sum(PERIOD_COLUMNS).alias("movement")
+    return ledger.read().select(*keys, "opening", movement, "inserted")
 
 
-def _with_postings(ledger: DataFrame, postings: DataFrame) -> DataFrame:
+def _rows_after(postings: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows of the merged ledger that the postings change or add."""
     added = postings.groupBy(ACCOUNT_YEAR_KEY).agg(
-        F.count("*").alias("added_lines"), *period_movements()
+        F.count("*").alias("added_lines"), *general_ledger.period_movements()
     )
     was_copied = F.some(F.col("merge_action") != "inserted")
     return (
-        stacked(ledger.join(postings, ACCOUNT_YEAR_KEY, "left_semi"), added)
+        stacked(ledger.join(added, ACCOUNT_YEAR_KEY, "left_semi"), added)
         .groupBy(ACCOUNT_YEAR_KEY)
         .agg(
             F.when(was_copied, "updated").otherwise("inserted").alias("merge_action"),

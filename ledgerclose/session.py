@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import Lock
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,7 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_SETTINGS_LOCK = Lock()
+_SETTINGS_LOCK = RLock()
 
 
 def build_session(
@@ -33,9 +33,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a ``with`` block, apply those SQL settings that the session leaves unset."""
+    """Within a ``with`` block, apply those SQL settings that the session leaves unset."""
     with _SETTINGS_LOCK:
         unset = [key for key in settings if spark.conf.get(key, None) is None]
         try:

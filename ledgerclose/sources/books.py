@@ -1,52 +1,56 @@
 """The input tables of one set of books."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerclose.defaults import LANGUAGE
 from ledgerclose.sources.folders import Folder
+from ledgerclose.sources.formats import FILE_FORMATS, read_options
 from ledgerclose.sources.master_data import MasterData
 from ledgerclose.sources.schemas import SCHEMAS
 
 
-@dataclass(frozen=True)
 class Books:
-    """Tables stored as ``<data_dir>/<table>.parquet``, each a file or a folder of files.
+    """Tables stored as ``<data_dir>/<table>.<format>``, each a file or a folder of files.
 
     ``books["journal_lines"]`` reads one with its declared schema. With ``company`` set, every table
     that has a company is restricted to it at the scan.
     """
 
-    spark: SparkSession
-    data_dir: str
-    company: str | None = None
+    def __init__(self, spark: SparkSession, data_dir: str, company: str | None = None) -> None:
+        self._folder = Folder(spark, data_dir)
+        self._company = company
 
     def __getitem__(self, table: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[table])
-        return self._restricted(reader.parquet(f"{self.data_dir}/{table}.parquet"))
+        name, file_format = self._find(table)
+        return self._restricted(self._folder.read(name, SCHEMAS[table], file_format))
 
     def master(self, language: str = LANGUAGE) -> MasterData:
         return MasterData(self["companies"], self["accounts"], language)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream that takes up files as they are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        name = f"{table}.parquet"
-        if Folder(self.spark, self.data_dir).has_file(name):
+        name, file_format = self._find(table)
+        if self._folder.has_file(name):
             # The file source takes a folder or a pattern, but not the name of a single file.
             name = f"{{{name}}}"
-        return self._restricted(reader.parquet(f"{self.data_dir}/{name}"))
+        reader = self._folder.spark.readStream.options(**read_options(file_format))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        rows = reader.load(f"{self._folder.path}/{name}", file_format, SCHEMAS[table])
+        return self._restricted(rows)
 
-    def fingerprint(self, *tables: str) -> dict[str, str]:
+    def fingerprint(self, *tables: str) -> list[str]:
         """A value that changes when files of the tables are added, removed or rewritten."""
-        folder = Folder(self.spark, self.data_dir)
-        return {table: folder.fingerprint(f"{table}.parquet") for table in tables}
+        return [self._folder.fingerprint(self._find(table)[0]) for table in tables]
+
+    def _find(self, table: str) -> tuple[str, str]:
+        for file_format in FILE_FORMATS:
+            if self._folder.has(f"{table}.{file_format}"):
+                return f"{table}.{file_format}", file_format
+        raise FileNotFoundError(f"{self._folder.path} holds no table {table}")
 
     def _restricted(self, rows: DataFrame) -> DataFrame:
-        if self.company is None or "company" not in rows.columns:
+        if self._company is None or "company" not in rows.columns:
             return rows
-        return rows.where(F.col("company") == self.company)
+        return rows.where(F.col("company") == self._company)

@@ -1,13 +1,14 @@
 """Journal lines as CSV or JSON files, the form in which systems hand them to each other.
 
-An extract holds ``service_start`` as ``yyyyMMdd``, and eight zeros where there is none.
+An extract is a subfolder named after its format. It holds ``service_start`` as ``yyyyMMdd``, and
+eight zeros where there is none.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerclose.functions.money import CREDIT, DEBIT
+from ledgerclose.functions.money import SIDES
 from ledgerclose.functions.rules import first_broken
 from ledgerclose.sources.folders import Folder
 from ledgerclose.sources.formats import check_format, read_options
@@ -17,26 +18,15 @@ EXTRACT_FORMATS = ("csv", "json")
 EXTRACT_DATE = "yyyyMMdd"
 NO_DATE = "00000000"
 
-REJECTIONS = {
-    "unreadable_record": "raw_record is not null",
-    "unreadable_date": f"""service_start != '{NO_DATE}'
-        and not (service_start rlike '^[0-9]{{8}}$' and try_to_date(service_start, '{EXTRACT_DATE}') is not null)""",
-    "missing_key": " or ".join(f"{name} is null" for name in LINE_KEY),
-    "missing_account": "account is null",
-    "missing_amount": "local_amount is null",
-    "bad_side": f"(side in ('{DEBIT}', '{CREDIT}')) is not true",
-}
 
-
-def write_extract(lines: DataFrame, folder: Folder, file_format: str) -> str:
-    """Write journal lines, repeats included, to a subfolder named after the format; give its path."""
+def write_extract(lines: DataFrame, folder: Folder, file_format: str) -> None:
+    """Write journal lines as they are, repeats included."""
     check_format(file_format, EXTRACT_FORMATS)
     as_text = F.coalesce(F.date_format("service_start", EXTRACT_DATE), F.lit(NO_DATE))
     folder.write(file_format, lines.withColumn("service_start", as_text), file_format=file_format)
-    return f"{folder.path}/{file_format}"
 
 
-def read_extract(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def read_extract(folder: Folder, file_format: str) -> DataFrame:
     """Every record of an extract, with the ``reason`` to reject it, or null if it can be loaded.
 
     A record that does not fit the schema keeps its text in ``raw_record``.
@@ -46,20 +36,31 @@ def read_extract(spark: SparkSession, path: str, file_format: str) -> DataFrame:
         StructField(field.name, StringType()) if field.name == "service_start" else field
         for field in StructType.fromDDL(SCHEMAS["journal_lines"])
     ]
-    records = spark.read.load(
-        path,
+    records = folder.spark.read.load(
+        f"{folder.path}/{file_format}",
         file_format,
         StructType([*fields, StructField("raw_record", StringType())]),
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="raw_record",
         **read_options(file_format),
     )
-    return records.withColumn("reason", first_broken(REJECTIONS))
+    rejections = {
+        "unreadable_record": "raw_record is not null",
+        "unreadable_date": (F.col("service_start") != NO_DATE) & _service_start().isNull(),
+        "missing_key": " or ".join(f"{name} is null" for name in LINE_KEY),
+        "missing_account": "account is null",
+        "missing_amount": "local_amount is null",
+        "bad_side": f"side is null or side not in {SIDES}",
+    }
+    return records.withColumn("reason", first_broken(rejections))
 
 
 def accepted_lines(records: DataFrame) -> DataFrame:
     """The records of :func:`read_extract` that can be loaded, typed as journal lines."""
-    day = F.try_to_date(F.nullif("service_start", F.lit(NO_DATE)), EXTRACT_DATE)
-    return records.where("reason is null").withColumn("service_start", day).drop(
-        "raw_record", "reason"
-    )
+    accepted = records.where("reason is null").drop("raw_record", "reason")
+    return accepted.withColumn("service_start", _service_start())
+
+
+def _service_start() -> Column:
+    text = F.col("service_start")
+    return F.when((text != NO_DATE) & (F.length(text) == 8), F.try_to_date(text, EXTRACT_DATE))

@@ -1,16 +1,15 @@
 """Folders on the cluster's file system that hold results and intermediate tables."""
 
-import json
 import tempfile
 from collections.abc import Sequence
 from dataclasses import dataclass
-from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerclose.session import is_local
 from ledgerclose.sources.formats import read_options, write_options
 
 
@@ -47,18 +46,19 @@ class Folder:
             f"{self.path}/{name}", file_format, schema, **read_options(file_format)
         )
 
-    def names(self) -> list[str]:
-        """The visible entries of the folder in order; none if it does not exist."""
-        file_system, path = self._locate()
-        if not file_system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def has(self, name: str) -> bool:
+        file_system, path = self._locate(name)
+        return file_system.exists(path)
 
     def has_file(self, name: str) -> bool:
         file_system, path = self._locate(name)
         return file_system.isFile(path)
 
+    def count(self, pattern: str = "*") -> int:
+        """The number of entries whose name matches a pattern; none if the folder does not exist."""
+        file_system, path = self._locate(pattern)
+        return len(file_system.globStatus(path) or ())
+
     def fingerprint(self, name: str) -> str:
         """The location, time of change, size and file count of an entry."""
         file_system, path = self._locate(name)
@@ -88,49 +88,47 @@ class Folder:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def claim(self, job: str) -> None:
+        """Mark a new or empty folder as a job's own, and refuse one that holds anything else.
+
+        Jobs replace their datasets, and this keeps them from replacing what they did not write.
+        """
+        file_system, marker = self._locate(f"_ledgerclose-{job}")
+        if file_system.exists(marker):
+            return
+        if self.count():
+            raise ValueError(f"{self.path} is neither empty nor an output folder of {job}")
+        file_system.createNewFile(marker)
+
     def _locate(self, name: str = "") -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-class RecordLog:
-    """Progress of a job, kept as numbered JSON files that are only ever added to."""
-
-    def __init__(self, folder: Folder) -> None:
-        self._folder = folder
-        self._lock = Lock()
-        self.records = [json.loads(folder.read_text(name)) for name in folder.names()]
-
-    def append(self, **record: Any) -> None:
-        text = json.dumps(record, default=str)
-        with self._lock:
-            self._folder.create_text(f"{len(self.records):010d}.json", text)
-            self.records.append(json.loads(text))
-
-
 def output_folder(spark: SparkSession, path: str | None, job: str) -> Folder:
     """The folder that the caller chose for a job's results, or else a new shared one."""
-    return Folder(spark, path or f"{_shared_root(spark)}/{job}-{uuid4().hex}")
+    folder = Folder(spark, path) if path else _new_shared_folder(spark, job)
+    folder.claim(job)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a table in the shared folder, kept until the session ends.
+    """Cut the lineage of ``rows`` with a table in the shared folder, kept until the program ends.
 
     The table outlives lost executors, and tells Spark its true size for planning later joins.
     """
-    scratch = output_folder(rows.sparkSession, None, "intermediate")
-    stored = scratch.write("rows", rows)
+    scratch = _new_shared_folder(rows.sparkSession, "intermediate")
     file_system, path = scratch._locate()
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return stored
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerclose-"))
-    return context.getCheckpointDir()
+    return scratch.write("rows", rows)
+
+
+def _new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="ledgerclose-")
+        spark.sparkContext.setCheckpointDir(root)
+    return Folder(spark, f"{root}/{purpose}-{uuid4().hex}")

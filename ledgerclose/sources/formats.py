@@ -4,6 +4,9 @@ from uuid import uuid4
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
 
+# Values may hold line breaks, so one task has to read a whole CSV file; this keeps the files small.
+CSV_ROWS_PER_FILE = 500_000
+
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -21,7 +24,9 @@ def check_format(file_format: str, supported: tuple[str, ...] = FILE_FORMATS) ->
 def write_options(file_format: str) -> dict[str, str]:
     """In CSV, null is written as nothing and the empty string as a pair of quotes."""
     check_format(file_format)
-    return dict(_CSV_DIALECT) if file_format == "csv" else {}
+    if file_format != "csv":
+        return {}
+    return {**_CSV_DIALECT, "maxRecordsPerFile": str(CSV_ROWS_PER_FILE)}
 
 
 def read_options(file_format: str) -> dict[str, str]:

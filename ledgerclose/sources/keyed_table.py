@@ -5,33 +5,30 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ledgerclose.sources.folders import Folder, RecordLog
+from ledgerclose.sources.folders import Folder
+from ledgerclose.sources.record_log import RecordLog
 
 
 class KeyedTable:
     """A table with one row per key, changed by merges that carry rising version numbers.
 
-    A merge writes the changed rows to a folder of its own and then records a commit, so readers
-    never see half of one, an interrupted merge is simply done again, and a repeated one is
-    ignored. After ``compact_after`` such folders the next merge writes the whole table, which
-    keeps reading cheap. Keys may be null. One job at a time may write.
+    A merge writes the changed rows to a folder of its own and then adds a record to ``commits``.
+    So readers never see half a merge, an interrupted one is simply done again, and a repeated one
+    is ignored. After ``compact_after`` merges the next also writes a snapshot of the whole table,
+    which keeps reading cheap. Keys may be null. One job at a time may write.
     """
 
     def __init__(
         self, folder: Folder, schema: str, keys: Sequence[str], compact_after: int = 16
     ) -> None:
         self._folder = folder
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
+        self._change_schema = StructType.fromDDL(f"{schema}, deleted boolean")
         self._keys = list(keys)
         self._compact_after = compact_after
-        self._log = RecordLog(folder / "commits")
-
-    @property
-    def commits(self) -> list[dict[str, Any]]:
-        """One record per finished merge, oldest first, with the notes that it was given."""
-        return self._log.records
+        self.commits = RecordLog(folder / "commits")
 
     @property
     def next_version(self) -> int:
@@ -53,34 +50,32 @@ class KeyedTable:
     def merge(
         self, version: int, rows: DataFrame, delete_where: Column | None = None, **notes: Any
     ) -> None:
-        """Store ``rows``, one per key; those that meet ``delete_where`` remove their key."""
+        """Store ``rows``, one per key; those that meet ``delete_where`` remove their key instead.
+
+        Columns that the table lacks are dropped. The ``notes`` are kept in the commit.
+        """
         if self.has(version):
             return
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         changes = rows.withColumn("deleted", deleted).to(self._change_schema)
-        is_snapshot = not 0 < len(self._versions_in_use()) <= self._compact_after
-        if not self.commits:
-            self._folder.write(f"snapshots/version={version}", _live(changes))
-        elif is_snapshot:
-            stored = self._folder.write(f"changes/version={version}", changes)
-            self._folder.write(f"snapshots/version={version}", self._apply(self.read(), stored))
+        if self.commits:
+            changes = self._folder.write(f"changes/version={version}", changes)
+            is_due = len(self._versions_in_use()) > self._compact_after
+            snapshot = self._apply(self.read(), changes) if is_due else None
         else:
-            self._folder.write(f"changes/version={version}", changes)
-        self._log.append(version=version, is_snapshot=is_snapshot, **notes)
-
-    @property
-    def _change_schema(self) -> StructType:
-        return StructType([*self._schema, StructField("deleted", BooleanType())])
+            snapshot = _live(changes)
+        if snapshot is not None:
+            self._folder.write(f"snapshots/version={version}", snapshot)
+        self.commits.append(version=version, is_snapshot=snapshot is not None, **notes)
 
     def _versions_in_use(self, through: int | None = None) -> list[int]:
         """The latest snapshot, followed by the changes made to it."""
         versions: list[int] = []
-        for commit in self.commits:
-            if through is not None and commit["version"] > through:
-                break
-            if commit["is_snapshot"]:
-                versions.clear()
-            versions.append(commit["version"])
+        for commit in reversed(self.commits):
+            if through is None or commit["version"] <= through:
+                versions.insert(0, commit["version"])
+                if commit["is_snapshot"]:
+                    break
         return versions
 
     def _latest_changes(self, versions: list[int]) -> DataFrame:
@@ -88,7 +83,7 @@ class KeyedTable:
         reader = self._folder.spark.read.schema(self._change_schema).option("basePath", base)
         changes = reader.parquet(*(f"{base}/version={version}" for version in versions))
         if len(versions) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("version"))
+            newest_first = Window.partitionBy(self._keys).orderBy(F.desc("version"))
             changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return changes.select(self._change_schema.names)
 

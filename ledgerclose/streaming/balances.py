@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerclose.defaults import CLOSING_YEAR
 from ledgerclose.functions.fiscal import monthly_period
-from ledgerclose.functions.money import MONEY, TOTAL, minus, side_totals, signed, total, totals
+from ledgerclose.functions.money import MONEY, TOTAL, minus, signed, total, totals
 from ledgerclose.operators.analytics.variance import SHARE_LIMIT
 from ledgerclose.operators.generic.joins import stacked
+from ledgerclose.operators.journal.general_ledger import period_totals
 from ledgerclose.operators.ledger.balances import (
     ACCOUNT_KEY,
     ACCOUNT_YEAR_KEY,
@@ -54,12 +55,10 @@ def stream_balances(
         .groupBy(ACCOUNT_KEY)
         .agg(F.count("*").alias("line_count"), total("amount").alias("balance"))
     )
-    flagged = books.master().with_account(balances, "balance_limit").withColumn(
-        "breached", F.expr("(abs(balance) > balance_limit) is true")
-    )
-    return keep_current(
-        flagged, KeyedTable(folder / "balances", BALANCES, ACCOUNT_KEY), folder, pace
-    )
+    limited = books.master().with_account(balances, "balance_limit")
+    flagged = limited.selectExpr("*", "(abs(balance) > balance_limit) is true as breached")
+    table = KeyedTable(folder / "balances", BALANCES, ACCOUNT_KEY)
+    return keep_current(flagged, table, folder, pace)
 
 
 def stream_ledger_upsert(
@@ -80,17 +79,11 @@ def stream_ledger_upsert(
         .dropDuplicates(DOCUMENT_KEY)
     )
     lines = books.stream("journal_lines", pace.files_per_batch)
-    postings = first_deliveries(lines, "account", "side", "local_amount").join(
-        headers, DOCUMENT_KEY
-    )
+    new_lines = first_deliveries(lines, "account", "side", "local_amount")
+    postings = new_lines.join(headers, DOCUMENT_KEY)
 
     def new_totals(batch: DataFrame, _: int) -> DataFrame:
-        added = batch.groupBy(keys).agg(
-            F.count("*").alias("line_count"),
-            *side_totals(),
-            total(signed()).alias("movement"),
-            F.lit(True).alias("touched"),
-        )
+        added = period_totals(batch).withColumn("touched", F.lit(True))
         return (
             stacked(ledger.read(), added)
             .groupBy(keys)
@@ -115,16 +108,15 @@ def stream_variance_alerts(
 ) -> DataFrame:
     """Keep the table ``alerts`` on cost centres whose expenses run over the year's plan.
 
-    An alert is raised beyond ``share_limit`` of the plan, and withdrawn if later credits resolve it.
+    An alert is raised beyond ``share_limit`` of the plan, and withdrawn if credits resolve it.
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "stream_variance_alerts")
     keys = ["company", "cost_center"]
 
     def expenses(rows: DataFrame) -> DataFrame:
-        return books.master().in_groups(
-            of_year(rows, year).where("cost_center is not null"), EXPENSES
-        )
+        of_cost_centers = of_year(rows, year).where("cost_center is not null")
+        return books.master().in_groups(of_cost_centers, EXPENSES)
 
     plans = (
         expenses(books["period_balances"].where(F.col("record_type") == PLAN))
@@ -146,6 +138,5 @@ def stream_variance_alerts(
             .withColumn("alert", is_over.eqNullSafe(True))
         )
 
-    return keep_current(
-        spent, KeyedTable(folder / "alerts", ALERTS, keys), folder, pace, against_plan
-    )
+    table = KeyedTable(folder / "alerts", ALERTS, keys)
+    return keep_current(spent, table, folder, pace, against_plan)

@@ -27,6 +27,8 @@ DAY_KEY = ["company", "entry_day"]
 _ACTIVITY = """
     company string, entry_day date, documents bigint, backdated_documents bigint, max_lag_days int
 """
+USER_DAYS = f"{_ACTIVITY}, entered_by string, batch_id bigint"
+DAYS = f"{_ACTIVITY}, user_count bigint"
 
 
 def stream_document_completeness(
@@ -38,14 +40,11 @@ def stream_document_completeness(
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "stream_document_completeness")
-    parts = stacked(
-        books.stream("journal_lines", pace.files_per_batch).select(
-            *LINE_KEY, signed().alias("amount")
-        ),
-        books.stream("journal_headers", pace.files_per_batch).select(DOCUMENT_KEY),
-    )
+    lines = books.stream("journal_lines", pace.files_per_batch)
+    headers = books.stream("journal_headers", pace.files_per_batch)
     documents = (
-        parts.dropDuplicates(LINE_KEY)
+        stacked(lines.select(*LINE_KEY, signed().alias("amount")), headers.select(DOCUMENT_KEY))
+        .dropDuplicates(LINE_KEY)
         .groupBy(DOCUMENT_KEY)
         .agg(
             F.some(F.isnull("line_no")).alias("has_header"),
@@ -69,12 +68,7 @@ def stream_posting_activity(
     from there. Users are thus counted exactly, without a growing set of them in the state.
     """
     folder = output_folder(spark, output, "stream_posting_activity")
-    user_days = KeyedTable(
-        folder / "user_days", f"{_ACTIVITY}, entered_by string, batch_id bigint", [
-            *DAY_KEY,
-            "entered_by",
-        ]
-    )
+    user_days = KeyedTable(folder / "user_days", USER_DAYS, [*DAY_KEY, "entered_by"])
     by_user = (
         Books(spark, data_dir)
         .stream("journal_headers", pace.files_per_batch)
@@ -105,5 +99,5 @@ def stream_posting_activity(
             .where(F.col("batch_id") == batch_id)
         )
 
-    days = KeyedTable(folder / "days", f"{_ACTIVITY}, user_count bigint", DAY_KEY)
+    days = KeyedTable(folder / "days", DAYS, DAY_KEY)
     return keep_current(by_user, days, folder, pace, touched_days)

@@ -3,30 +3,21 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from ledgerclose.session import default_settings
+from ledgerclose.session import default_settings, is_local
 from ledgerclose.sources.folders import Folder
 from ledgerclose.sources.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# State that never expires belongs on disk rather than on the heap. A session's own choice wins.
-STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a monitor takes in new files.
 
-    By default it catches up with what is there and stops. With an ``interval`` such as ``"1 minute"``
-    it looks for new files that often until it is stopped.
+    By default it catches up with what is there and stops. With an ``interval`` such as
+    ``"1 minute"`` it looks for new files that often until it is stopped.
     """
 
     interval: str | None = None
@@ -36,11 +27,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def consume(batch: DataFrame) -> None:
-    """Read a repeated batch to its end, because Spark saves a batch's state only as it is read."""
-    batch.write.format("noop").mode("overwrite").save()
-
-
 def keep_current(
     stream: DataFrame,
     table: KeyedTable,
@@ -55,8 +41,7 @@ def keep_current(
     Progress is saved in the folder's ``checkpoint``. A batch is merged under its own number, so one
     that Spark repeats after a stop leaves the table as it is.
     """
-    spark = stream.sparkSession
-    if table.commits and "checkpoint" not in folder.names():
+    if table.commits and not folder.has("checkpoint"):
         raise RuntimeError(f"{folder.path} holds a table but no checkpoint; use a new folder")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +51,7 @@ def keep_current(
             table.merge(batch_id, changed_rows(batch, batch_id), delete_where)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with default_settings(spark, STATE_SETTINGS):
+    with default_settings(folder.spark, _state_settings(folder.spark)):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(merge)
@@ -78,3 +63,20 @@ def keep_current(
     finally:
         query.stop()
     return table.read()
+
+
+def consume(batch: DataFrame) -> None:
+    """Read a repeated batch to its end, because Spark saves a batch's state only as it is read."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State that never expires belongs on disk, and one machine needs only a store per core."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

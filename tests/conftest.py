@@ -9,8 +9,6 @@ from ledgerclose.sources.folders import Folder
 from tests.support.awkward import awkward_tables
 from tests.support.books import write_books
 
-pytest.register_assert_rewrite("tests.support.results")
-
 
 @pytest.fixture(scope="session")
 def spark():

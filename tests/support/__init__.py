@@ -1 +1,5 @@
 """Building input for tests and comparing results."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.results")

@@ -12,63 +12,27 @@ from ledgerclose.sources.schemas import AMOUNT_COLUMNS
 
 KNOWN_COMPANIES = ["0480", "1000", "1100", "a/b=c", "Ω", "idle"]
 COMPANIES = [*KNOWN_COMPANIES[:-1], "1000", "1000", "9990", ""]
-KNOWN_ACCOUNTS = [
-    "110000",
-    "113010",
-    "121010",
-    "121020",
-    "299999",
-    "339010",
-    "412010",
-    "61",
-    "690000",
-    "7",
-]
+KNOWN_ACCOUNTS = "110000 113010 121010 121020 299999 339010 412010 61 690000 7".split()
 ACCOUNTS = [*KNOWN_ACCOUNTS * 3, " 412010", ""]
-GROUPS = ["Assets", "Liabilities", "Equity", "Revenue", "Expenses"] * 2 + [
-    "Unassigned",
-    "revenue",
-    None,
-]
+KNOWN_GROUPS = ["Assets", "Liabilities", "Equity", "Revenue", "Expenses"]
+GROUPS = [*KNOWN_GROUPS * 2, "Unassigned", "revenue", None]
 CURRENCIES = ["INR", "INR", "USD", "EUR", "THB"]
 SIDES = ["S", "H"] * 6 + ["s", "", None]
 YEARS = [2021, 2023, 2024, 2024, 2025, 2025, 2025, 2025, 2026]
-AMOUNTS = [
-    "0",
-    "0.01",
-    "0.10",
-    "0.40",
-    "0.50",
-    "1.50",
-    "2.50",
-    "99.99",
-    "100",
-    "100",
-    "100.02",
-    "-100",
-    "-0.03",
-    "12345.67",
-    None,
-]
+AMOUNTS = [*"0 0.01 0.1 0.4 0.5 1.5 2.5 99.99 100 100 100.02 -100 -0.03 12345.67".split(), None]
 HUGE_AMOUNTS = ["9999999999999999.99", "-1234567890123456.78"]
 QUANTITIES = ["0", "0.001", "1", "3", "7.5", "-2", None]
-BORDER_DAYS = [
-    date(2024, 2, 29),
-    date(2024, 3, 31),
-    date(2025, 3, 25),
-    date(2025, 3, 31),
-    date(2026, 3, 25),
-    date(2026, 3, 31),
-    date(2026, 4, 3),
-]
+BORDER_DAYS = "2024-02-29 2024-03-31 2025-03-25 2025-03-31 2026-03-25 2026-03-31 2026-04-03".split()
 TEXTS = [
-    None, "", " ", "rent", " RENT ", "rent, \"March\"", "two\nlines", "two\r\nlines", "ends\r", "back\\slash\\",
-    "\"", "\"\"", "#note", "\\N", "null", "café 💶", "﻿marked", "nul\x00inside", "tab\there",
+    *(None, "", " ", "rent", " RENT ", 'rent, "March"'),
+    *("two\nlines", "two\r\nlines", "ends\r", "back\\slash\\", '"', '""', "#note", "\\N", "null"),
+    *("café 💶", "﻿marked", "nul\x00inside", "tab\there"),
 ]
 REFERENCES = [None, "", "--", "IC-1", " ic 1 ", "ic/2", "IC2", "straße3", "STRAE3", "ı4"]
 ENTRY_DATES = [
-    None, "", "31-Mar-2026", "31-Mar-2026", " 31-MAR-2026 ", "01-apr-2025", "1-Mar-2026", "31-Feb-2026", "29-Feb-2024",
-    "31-March-2026", "31-Mar-26", "31-Mar-2026\n", "\t31-Mar-2026", "2026-03-31", "31-Mar-0000", "10-Oct-1582", "01-Jan-0001",
+    *(None, "", "31-Mar-2026", "31-Mar-2026", " 31-MAR-2026 ", "01-apr-2025", "1-Mar-2026"),
+    *("31-Feb-2026", "29-Feb-2024", "31-March-2026", "31-Mar-26", "31-Mar-2026\n", "\t31-Mar-2026"),
+    *("2026-03-31", "31-Mar-0000", "10-Oct-1582", "01-Jan-0001"),
 ]
 
 
@@ -102,7 +66,7 @@ class _Draw(Random):
         if self.random() < null_share:
             return None
         shift = self.choice([-91, -90, -61, -60, -31, -30, -1, 0, 0, 1, self.randint(-400, 60)])
-        return self.choice(BORDER_DAYS) + timedelta(shift)
+        return date.fromisoformat(self.choice(BORDER_DAYS)) + timedelta(shift)
 
     def moment(self):
         return f"{self.day()} {self.choice(['00:00', '00:00', '02:30', '23:59:59.999999'])}"

@@ -110,7 +110,9 @@ def deliver(folder: Path | str, **tables) -> None:
         target = Path(folder, f"{table}.parquet")
         target.mkdir(parents=True, exist_ok=True)
         typed = [_typed(row, pa.struct(schema)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(typed, schema), target / f"{uuid4().hex}.parquet")
+        # A running monitor must not see the file before it is complete.
+        pq.write_table(pa.Table.from_pylist(typed, schema), target / "_incoming")
+        (target / "_incoming").rename(target / f"{uuid4().hex}.parquet")
 
 
 def _document(number):

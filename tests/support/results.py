@@ -13,7 +13,7 @@ from ledgerclose.sources.schemas import SCHEMAS
 
 
 def rows(frame, *columns):
-    """The rows as sorted tuples, with amounts as numbers and dates as text, for short assertions."""
+    """The rows as sorted tuples, with amounts as numbers and dates as text."""
     return sorted(rows_in_order(frame, *columns), key=_nulls_first)
 
 

@@ -19,7 +19,9 @@ def results(request, spark):
     def run(name, data_dir):
         return JOBS[name](spark, data_dir).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    cases = [
+        test.callspec.params for test in request.session.items if test.module is request.module
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(

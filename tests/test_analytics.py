@@ -9,7 +9,17 @@ import numpy as np
 import pytest
 
 from ledgerclose.operators.analytics import reports
-from tests.support.books import CASH, RECEIVABLES, SALES, SERVICES, balance, header, item, line, pair
+from tests.support.books import (
+    CASH,
+    RECEIVABLES,
+    SALES,
+    SERVICES,
+    balance,
+    header,
+    item,
+    line,
+    pair,
+)
 from tests.support.results import rows, run_sql
 
 CUSTOMER_INVOICES = """
@@ -55,13 +65,18 @@ def test_percentiles_hold_for_a_large_account_and_for_eighteen_digits(spark, boo
 
 def test_party_estimates_are_within_five_percent(spark, any_books):
     exact = run_sql(
-        """SELECT party_type, company, fiscal_year, count(*) AS items, count(DISTINCT party) AS parties
+        """SELECT party_type, company, fiscal_year,
+            count(*) AS items, count(DISTINCT party) AS parties
         FROM subledger_items GROUP BY party_type, CUBE (company, fiscal_year)""",
         any_books,
     )
-    estimated = {row[:3]: row[3:] for row in reports.active_party_counts(spark, any_books).collect()}
+    estimated = {
+        row[:3]: row[3:] for row in reports.active_party_counts(spark, any_books).collect()
+    }
     assert estimated == {
-        (row["party_type"], row["company"], row["fiscal_year"]): (row["items"], pytest.approx(row["parties"], rel=0.05))
+        (row["party_type"], row["company"], row["fiscal_year"]): (
+            row["items"], pytest.approx(row["parties"], rel=0.05)
+        )
         for row in exact.to_pylist()
     }
 
@@ -71,7 +86,9 @@ def test_the_forecast_is_the_least_squares_fit(spark, books, first_year):
     years = range(first_year, 2026)
     series = np.random.default_rng(8).integers(-1000, 1000, (len(years), 12))
     stored = [
-        balance(SALES, fiscal_year=year, **{f"p{n + 1:02d}": amount for n, amount in enumerate(months)})
+        balance(
+            SALES, fiscal_year=year, **{f"p{n + 1:02d}": amount for n, amount in enumerate(months)}
+        )
         for year, months in zip(years, series)
     ]
     data = books(period_balances=[*stored, balance(SALES, fiscal_year=2026, p01=10**9)])
@@ -85,7 +102,15 @@ def test_the_forecast_is_the_least_squares_fit(spark, books, first_year):
 
 def test_a_month_exactly_three_deviations_out_is_no_alert(spark, books):
     # These twelve months have a mean of 0 and a standard deviation of exactly 0.20.
-    past = {"fiscal_year": 2023, "p01": 0.3, "p02": -0.3, "p03": 0.3, "p04": -0.3, "p05": 0.2, "p06": -0.2}
+    past = {
+        "fiscal_year": 2023,
+        "p01": 0.3,
+        "p02": -0.3,
+        "p03": 0.3,
+        "p04": -0.3,
+        "p05": 0.2,
+        "p06": -0.2,
+    }
     data = books(
         period_balances=[
             balance(CASH, **past),
@@ -99,10 +124,15 @@ def test_a_month_exactly_three_deviations_out_is_no_alert(spark, books):
 
 
 def test_late_payments_are_predicted_better_than_by_the_overall_share(spark, sample_books):
-    predicted = dict(rows(reports.late_payment_prediction(spark, sample_books), "item_id", "late_probability"))
-    learned = run_sql(f"{CUSTOMER_INVOICES} AND greatest(posting_date, due_date) < '2025-04-01'", sample_books)
+    predicted = dict(
+        rows(reports.late_payment_prediction(spark, sample_books), "item_id", "late_probability")
+    )
+    learned = run_sql(
+        f"{CUSTOMER_INVOICES} AND greatest(posting_date, due_date) < '2025-04-01'", sample_books
+    )
     held_out = run_sql(
-        f"{CUSTOMER_INVOICES} AND posting_date >= '2025-04-01' AND due_date <= '2026-02-28'", sample_books
+        f"{CUSTOMER_INVOICES} AND posting_date >= '2025-04-01' AND due_date <= '2026-02-28'",
+        sample_books,
     ).to_pylist()
     share = fmean(learned["late"].to_pylist())
     error = fmean((row["late"] - predicted[row["item_id"]]) ** 2 for row in held_out)
@@ -110,8 +140,12 @@ def test_late_payments_are_predicted_better_than_by_the_overall_share(spark, sam
 
 
 def test_every_new_invoice_gets_a_probability(spark, any_books):
-    predicted = rows(reports.late_payment_prediction(spark, any_books), "item_id", "late_probability")
-    new = run_sql(f"{CUSTOMER_INVOICES} AND posting_date >= '2025-04-01' ORDER BY item_id", any_books)
+    predicted = rows(
+        reports.late_payment_prediction(spark, any_books), "item_id", "late_probability"
+    )
+    new = run_sql(
+        f"{CUSTOMER_INVOICES} AND posting_date >= '2025-04-01' ORDER BY item_id", any_books
+    )
     assert [item_id for item_id, _ in predicted] == new["item_id"].to_pylist()
     assert all(0 <= probability <= 1 for _, probability in predicted)
 
@@ -119,10 +153,21 @@ def test_every_new_invoice_gets_a_probability(spark, any_books):
 def test_predictions_know_nothing_of_later_clearings(spark, books):
     def predict(cleared_on):
         items = [
-            *(item(n, "S", 1, "2025-01-10", party="prompt", cleared_on="2025-01-10") for n in range(5)),
-            *(item(n, "S", 1, "2025-01-10", party="slow", cleared_on=cleared_on) for n in range(5, 10)),
-            item(10, "S", 1, "2025-03-20", party="slow", due_date="2025-04-20", cleared_on=cleared_on),
-            *(item(n, "S", 1, party=party, cleared_on=cleared_on) for n, party in enumerate(["prompt", "new", "slow"], 20)),
+            *(
+                item(n, "S", 1, "2025-01-10", party="prompt", cleared_on="2025-01-10")
+                for n in range(5)
+            ),
+            *(
+                item(n, "S", 1, "2025-01-10", party="slow", cleared_on=cleared_on)
+                for n in range(5, 10)
+            ),
+            item(
+                10, "S", 1, "2025-03-20", party="slow", due_date="2025-04-20", cleared_on=cleared_on
+            ),
+            *(
+                item(n, "S", 1, party=party, cleared_on=cleared_on)
+                for n, party in enumerate(["prompt", "new", "slow"], 20)
+            ),
         ]
         predicted = reports.late_payment_prediction(spark, books(subledger_items=items))
         return rows(predicted, "late_probability", "party")
@@ -133,9 +178,13 @@ def test_predictions_know_nothing_of_later_clearings(spark, books):
 
 
 def test_without_history_the_models_say_that_they_do_not_know(spark, books):
-    data = books(subledger_items=[item(1, "S", 1)], journal_lines=[line(1, 1, SALES, "H", 1, line_text="rent")])
+    data = books(
+        subledger_items=[item(1, "S", 1)],
+        journal_lines=[line(1, 1, SALES, "H", 1, line_text="rent")],
+    )
     assert rows(reports.late_payment_prediction(spark, data), "late_probability") == [(0.5,)]
-    assert rows(reports.account_suggestion(spark, data), "suggested_account", "differs") == [(None, False)]
+    suggested = reports.account_suggestion(spark, data)
+    assert rows(suggested, "suggested_account", "differs") == [(None, False)]
 
 
 def test_most_suggested_accounts_are_the_ones_posted_to(spark, sample_books):
@@ -146,9 +195,16 @@ def test_most_suggested_accounts_are_the_ones_posted_to(spark, sample_books):
 def test_the_telling_word_decides_whatever_its_case(spark, books):
     earlier = [(SALES, "goods fee")] * 3 + [(SERVICES, "rent fee")] * 2
     current = ["Rent fee", " RENT FEE ", "goods", "unheard of", "?!", "fee " * 5000 + "rent"]
-    lines = [line(n, 1, code, "S", 1, line_text=text, fiscal_year=2024) for n, (code, text) in enumerate(earlier)]
+    lines = [
+        line(n, 1, code, "S", 1, line_text=text, fiscal_year=2024)
+        for n, (code, text) in enumerate(earlier)
+    ]
     lines += [line(1, n, SALES, "S", 1, line_text=text) for n, text in enumerate(current)] * 2
-    suggested = rows(reports.account_suggestion(spark, books(journal_lines=lines)), "line_no", "suggested_account")
+    suggested = rows(
+        reports.account_suggestion(spark, books(journal_lines=lines)),
+        "line_no",
+        "suggested_account",
+    )
     assert suggested == list(enumerate([SERVICES, SERVICES, SALES, SALES, SALES, SERVICES]))
 
 
@@ -190,6 +246,10 @@ def test_every_document_is_scored_and_ranked_once(spark, any_books):
             UNION SELECT company, document, fiscal_year FROM journal_lines)""",
         any_books,
     )
-    ranked = rows(reports.journal_anomaly_scores(spark, any_books), "company", "review_rank", "score")
-    assert [row[:2] for row in ranked] == sorted(tuple(row.values()) for row in expected.to_pylist())
+    ranked = rows(
+        reports.journal_anomaly_scores(spark, any_books), "company", "review_rank", "score"
+    )
+    assert [row[:2] for row in ranked] == sorted(
+        tuple(row.values()) for row in expected.to_pylist()
+    )
     assert ranked == sorted(ranked, key=lambda row: (row[0], -row[2]))

@@ -9,7 +9,9 @@ from tests.support.results import rows
 
 
 def test_a_report_is_run_with_its_options_and_saved(spark, books, output):
-    data = books(period_balances=[balance(code, p01=1, p02=1) for code in (CASH, RECEIVABLES, SALES)])
+    data = books(
+        period_balances=[balance(code, p01=1, p02=1) for code in (CASH, RECEIVABLES, SALES)]
+    )
     options = f"--year 2025 --period 1 --accounts between 1 2 --exclude-accounts eq {CASH}"
     main(["trial_balance_as_of", data, *options.split(), "--save", output])
     assert rows(spark.read.parquet(output), "account", "debit") == [(RECEIVABLES, 1)]
@@ -22,13 +24,19 @@ def test_a_monitor_is_run_and_its_table_printed(books, output, capsys):
 
 
 def test_lists_of_dates_are_read():
-    options = build_parser().parse_args("subledger_update books --cutoffs 2025-01-31 2025-02-28".split())
+    options = build_parser().parse_args(
+        "subledger_update books --cutoffs 2025-01-31 2025-02-28".split()
+    )
     assert options.cutoffs == [date(2025, 1, 31), date(2025, 2, 28)]
 
 
 @pytest.mark.parametrize(
     ("options", "message"),
-    [("--period 17", "Period 17"), ("--accounts 113010", "Expected a test"), ("--company 9", "Unknown")],
+    [
+        ("--period 17", "Period 17"),
+        ("--accounts 113010", "Expected a test"),
+        ("--company 9", "Unknown"),
+    ],
 )
 def test_bad_options_end_with_a_message(empty_books, capsys, options, message):
     with pytest.raises(SystemExit, match="2"):

@@ -6,7 +6,23 @@ from ledgerclose.operators.closing.month_end import ClosingAccounts
 from ledgerclose.plans.adjustments import closing_entry_validation, depreciation_run
 from ledgerclose.plans.close import period_close_run, year_end_close
 from ledgerclose.plans.month_end import month_end_close
-from tests.support.books import CASH, RETAINED, SALES, SERVICES, asset, balance, company, entry, header, invoice, item, line, movement, pair, rate
+from tests.support.books import (
+    CASH,
+    RETAINED,
+    SALES,
+    SERVICES,
+    asset,
+    balance,
+    company,
+    entry,
+    header,
+    invoice,
+    item,
+    line,
+    movement,
+    pair,
+    rate,
+)
 from tests.support.results import rows
 
 # Company 1000 balances with a profit of 100, and company 2000 is out by a cent.
@@ -43,9 +59,13 @@ def test_faulty_entries_are_set_aside_with_all_their_faults(spark, books, output
 
 
 def test_a_depreciation_run_replaces_only_its_own_month(spark, books, output, written):
-    data = books(fixed_assets=[asset("1", 100, 3), asset("1", 100, 2, area="15"), asset("2", None, 3)])
+    data = books(
+        fixed_assets=[asset("1", 100, 3), asset("1", 100, 2, area="15"), asset("2", None, 3)]
+    )
     for period in (11, 12, 12):
-        depreciation_run(spark, data, output, period=period, expense_account="E", reserve_account="R")
+        depreciation_run(
+            spark, data, output, period=period, expense_account="E", reserve_account="R"
+        )
     assert rows(written("entries"), "month_end", "account", "debit", "credit") == [
         ("2026-02-28", "E", 33.33, 0),
         ("2026-02-28", "R", 0, 33.33),
@@ -55,7 +75,9 @@ def test_a_depreciation_run_replaces_only_its_own_month(spark, books, output, wr
     assert set(rows(written("unusable_assets"), "asset", "reason")) == {("2", "bad_cost")}
 
 
-def test_a_period_close_posts_good_entries_once_and_locks_who_balances(spark, books, output, written, stop_at):
+def test_a_period_close_posts_good_entries_once_and_locks_who_balances(
+    spark, books, output, written, stop_at
+):
     prepared = [entry(1, (SERVICES, 30, 0), (CASH, 0, 30), entry_date=None), entry(2, (CASH, 1, 0))]
     data = books(closing_entries=prepared, **TWO_COMPANIES)
     with stop_at("statements"):
@@ -78,22 +100,36 @@ def test_a_period_close_posts_good_entries_once_and_locks_who_balances(spark, bo
 
 
 def test_a_year_end_close_opens_the_next_year_once(spark, books, output, written, stop_at):
-    items = [item(1, "S", 40), item(2, "H", 15, fiscal_year=2024), item(3, "S", 7, fiscal_year=2026)]
+    items = [
+        item(1, "S", 40),
+        item(2, "H", 15, fiscal_year=2024),
+        item(3, "S", 7, fiscal_year=2026),
+    ]
     data = books(subledger_items=items, **TWO_COMPANIES)
     with stop_at("ledger_openings"):
         year_end_close(spark, data, output)
     year_end_close(spark, data, output)
 
-    assert rows(written("closing_entries"), "account", "debit", "credit") == [(RETAINED, 0, 100), (SALES, 100, 0)]
+    assert rows(written("closing_entries"), "account", "debit", "credit") == [
+        (RETAINED, 0, 100),
+        (SALES, 100, 0),
+    ]
     openings = written("ledger_openings").where("company = '1000' and fiscal_year = 2026")
     assert rows(openings, "account", "opening") == [(CASH, 100), (RETAINED, -100), (SALES, 0)]
     assert rows(written("party_openings"), "party", "fiscal_year", "opening") == [("C1", 2026, 25)]
     assert rows(written("unbalanced_companies"), "company", "difference") == [("2000", 0.01)]
-    by_year = written("period_control").groupBy("fiscal_year").agg({"*": "count", "locked_at": "count"})
-    assert rows(by_year, "fiscal_year", "count(1)", "count(locked_at)") == [(2025, 32, 32), (2026, 2, 0)]
+    by_year = written("period_control").groupBy("fiscal_year").agg(
+        {"*": "count", "locked_at": "count"}
+    )
+    assert rows(by_year, "fiscal_year", "count(1)", "count(locked_at)") == [
+        (2025, 32, 32),
+        (2026, 2, 0),
+    ]
 
 
-def test_the_month_end_checklist_posts_each_kind_of_entry_once(spark, books, output, written, stop_at):
+def test_the_month_end_checklist_posts_each_kind_of_entry_once(
+    spark, books, output, written, stop_at
+):
     data = books(
         journal_headers=[header(2, "2026-03-30", entered_at="2026-04-05 09:00")],
         journal_lines=[
@@ -102,12 +138,16 @@ def test_the_month_end_checklist_posts_each_kind_of_entry_once(spark, books, out
         ],
         fixed_assets=[asset("1", 20, 10), asset("2", 20, None)],
         exchange_rates=[rate("2026-03-31", 84)],
-        subledger_items=[item(1, "S", 80, doc_currency="USD", doc_amount=1), item(2, "S", 5, doc_currency="THB")],
+        subledger_items=[
+            item(1, "S", 80, doc_currency="USD", doc_amount=1), item(2, "S", 5, doc_currency="THB")
+        ],
         goods_movements=[movement(20)],
         supplier_invoices=[invoice("1", 12)],
         **TWO_COMPANIES,
     )
-    accounts = ClosingAccounts(depreciation_expense=SERVICES, exchange_differences=SALES, purchases=SERVICES)
+    accounts = ClosingAccounts(
+        depreciation_expense=SERVICES, exchange_differences=SALES, purchases=SERVICES
+    )
     with stop_at("trial_balance"):
         month_end_close(spark, data, output, accounts=accounts)
     summary = month_end_close(spark, data, output, accounts=accounts)
@@ -125,7 +165,10 @@ def test_the_month_end_checklist_posts_each_kind_of_entry_once(spark, books, out
         "net_income": 100 + 1000 - 1 - 2 + 4 - 8,
         "locked": True,
     }
-    assert set(rows(written("entries").where("reversing"), "source")) == {("revaluation",), ("receipt_clearing",)}
+    assert set(rows(written("entries").where("reversing"), "source")) == {
+        ("revaluation",),
+        ("receipt_clearing",),
+    }
     services = written("extract").where(f"account = '{SERVICES}'")
     assert rows(services, "statement_group", "period", "net_balance") == [("Expenses", 12, 11)]
     assert locks(written("period_control")) == [

@@ -23,7 +23,9 @@ def rounded_to_cents(value: Fraction) -> Fraction:
 
 def test_amounts_are_shown_whole_with_halves_to_even(spark):
     amounts = ["0", "0.5", "1.5", "2.5", "-0.4", "-4500000", "9999999999999998.5"]
-    shown = evaluate(spark, *(format_amount(F.lit(Decimal(each)), F.lit("INR")) for each in amounts))
+    shown = evaluate(
+        spark, *(format_amount(F.lit(Decimal(each)), F.lit("INR")) for each in amounts)
+    )
     assert shown == ["-", "₹ 0", "₹ 2", "₹ 2", "₹ -0", "₹ -4,500,000", "₹ 9,999,999,999,999,998"]
     assert evaluate(spark, format_amount(F.lit(1234), F.lit("USD"))) == ["USD 1,234"]
 
@@ -46,7 +48,10 @@ def test_prorating_rounds_only_once(spark):
         for _ in range(500)
     ]
     table = spark.createDataFrame(
-        [(Decimal(cents) / 100, Decimal(part) / 1000, Decimal(whole) / 1000) for cents, part, whole in cases],
+        [
+            (Decimal(cents) / 100, Decimal(part) / 1000, Decimal(whole) / 1000)
+            for cents, part, whole in cases
+        ],
         "amount decimal(28,2), part decimal(28,3), whole decimal(28,3)",
     )
     shares = table.select("*", prorated(table.amount, table.part, table.whole))
@@ -63,7 +68,11 @@ def test_only_real_dates_in_the_display_form_are_read(spark):
 
 def test_identifiers_keep_only_ascii_letters_and_digits(spark):
     keyed = [" inv-00/7 ", "straße", None]
-    assert evaluate(spark, *(clean_identifier(F.lit(text)) for text in keyed)) == ["INV007", "STRAE", ""]
+    assert evaluate(spark, *(clean_identifier(F.lit(text)) for text in keyed)) == [
+        "INV007",
+        "STRAE",
+        "",
+    ]
 
 
 def test_the_year_runs_from_april_to_march():
@@ -71,7 +80,11 @@ def test_the_year_runs_from_april_to_march():
     assert period_end(2025, 0) == date(2025, 3, 31)
     assert period_end(2023, 11) == date(2024, 2, 29)
     assert period_end(2025) == period_end(2025, 16) == date(2026, 3, 31)
-    assert [next_period(2025, period) for period in (1, 12, 14)] == [(2025, 2), (2026, 1), (2026, 1)]
+    assert [next_period(2025, period) for period in (1, 12, 14)] == [
+        (2025, 2),
+        (2026, 1),
+        (2026, 1),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -44,12 +44,16 @@ def parents():
 @pytest.mark.usefixtures("as_if_large")
 def test_a_running_sum_spreads_a_hot_group_over_tasks(spark):
     draw = Random(4)
-    data = [(draw.choice(["hot"] * 8 + ["cold", None]), n, draw.randint(-9, 9)) for n in range(4000)]
+    data = [
+        (draw.choice(["hot"] * 8 + ["cold", None]), n, draw.randint(-9, 9)) for n in range(4000)
+    ]
     table = spark.createDataFrame(data, "key string, position int, amount int")
     result = with_running(table, ["key"], ["position"], {"so_far": F.col("amount")})
 
     expected = []
-    for _, group in groupby(sorted(data, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
+    for _, group in groupby(
+        sorted(data, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]
+    ):
         _, positions, amounts = zip(*group)
         expected += zip(positions, accumulate(amounts))
     assert rows(result, "position", "so_far") == sorted(expected)
@@ -64,22 +68,28 @@ def test_a_running_maximum_is_carried_across_blocks_without_values(spark):
 
 
 def test_top_rows_are_picked_before_the_shuffle(spark):
-    top = top_per_group(spark.range(100).selectExpr("id % 2 as key", "id"), ["key"], [F.desc("id")], 2, "rank")
+    top = top_per_group(
+        spark.range(100).selectExpr("id % 2 as key", "id"), ["key"], [F.desc("id")], 2, "rank"
+    )
     assert rows(top) == [(0, 96, 2), (0, 98, 1), (1, 97, 2), (1, 99, 1)]
     assert "row_number(), 2, Partial" in executed_plan(top)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_is_split_when_rows_join_their_summary(spark):
-    table = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 10 = 0, id, -1) as key", "hash(id) as value")
+    table = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 10 = 0, id, -1) as key", "hash(id) as value"
+    )
     joined = join_summary(table, table.groupBy("key").count(), ["key"])
     assert "skew=true" in executed_plan(joined)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_many_to_many_key_is_joined_in_slices(spark):
-    left = [("hot", n) for n in range(90)] + [("copies", 1), ("cold", 1), (None, 1)] + [("alone", 1)] * 30
-    right = [("hot", n) for n in range(70)] + [("copies", 2)] * 50 + [("cold", 2), (None, 2), ("other", 2)]
+    left = [("hot", n) for n in range(90)] + [("alone", 1)] * 30
+    left += [("copies", 1), ("cold", 1), (None, 1)]
+    right = [("hot", n) for n in range(70)] + [("copies", 2)] * 50
+    right += [("cold", 2), (None, 2), ("other", 2)]
     left = spark.createDataFrame(left, "key string, a int")
     right = spark.createDataFrame(right, "key string, b int")
     joined = many_to_many_left_join(left, right, ["key"], slice_rows=10)

@@ -61,7 +61,10 @@ def test_line_items_start_from_earlier_activity(spark, books):
         journal_lines=[line(number, 1, CASH, "S", 10**number) for number in range(4)],
     )
     june = reports.ledger_line_items(spark, data, "1000", date(2025, 6, 1), date(2025, 6, 30))
-    assert rows(june, "posting_date", "running_balance") == [("2025-06-01", 101), ("2025-06-30", 111)]
+    assert rows(june, "posting_date", "running_balance") == [
+        ("2025-06-01", 101),
+        ("2025-06-30", 111),
+    ]
 
 
 def test_tax_is_rounded_line_by_line(spark, books):
@@ -90,7 +93,9 @@ def test_a_large_line_takes_several_sampling_points(spark, books):
     assert rows(sample, "cumulative_amount", "hits") == [(25, 1), (95, 2), (100, 1)]
 
 
-def test_documents_too_many_to_broadcast_give_the_same_lines(spark, awkward_books, as_if_large, monkeypatch):
+def test_documents_too_many_to_broadcast_give_the_same_lines(
+    spark, awkward_books, as_if_large, monkeypatch
+):
     monkeypatch.setattr(postings, "BROADCAST_DOCUMENTS", 0)
     job = reports.cash_flow_by_counter_account
     assert_matches_sql(job(spark, awkward_books).toArrow(), job, awkward_books)

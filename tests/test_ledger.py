@@ -8,7 +8,11 @@ from tests.support.results import rows, rows_in_order
 
 
 def test_the_extract_keeps_rows_apart_while_the_report_sums_all_record_types(spark, books):
-    data = books(period_balances=[balance(CASH, p01=10), balance(CASH, p01=-4), balance(CASH, p01=5, record_type="1")])
+    data = books(
+        period_balances=[
+            balance(CASH, p01=10), balance(CASH, p01=-4), balance(CASH, p01=5, record_type="1")
+        ]
+    )
     assert rows(reports.trial_balance_annual(spark, data), "debit", "credit") == [(0, 4), (10, 0)]
     assert rows(reports.trial_balance_annual(spark, data, record_type="1"), "debit") == [(5,)]
     assert rows(reports.trial_balance_as_of(spark, data, year=2025), "net_balance") == [(11,)]
@@ -27,21 +31,29 @@ def test_missing_names_are_null_in_the_extract_and_empty_in_the_report(spark, bo
     german = account(CASH, "Assets", texts=[{"language": "D", "account_name": "Kasse"}])
     data = books(accounts=[german], period_balances=[balance(CASH), balance("999")])
     named = ("account", "account_name", "account_type")
-    assert rows(reports.trial_balance_annual(spark, data), *named) == [(CASH, None, "S"), ("999", None, None)]
+    assert rows(reports.trial_balance_annual(spark, data), *named) == [
+        (CASH, None, "S"),
+        ("999", None, None),
+    ]
     report = reports.trial_balance_as_of(spark, data, year=2025, language="D")
     assert rows(report, *named) == [(CASH, "Kasse", "S"), ("999", "", "")]
 
 
 def test_one_company_is_reported_in_order_of_type_and_account(spark, books):
     stored = [balance(code) for code in (SALES, CASH, PAYABLES, RECEIVABLES)]
-    data = books(companies=[company(), company("2000")], period_balances=[*stored, balance(CASH, company="2000")])
+    data = books(
+        companies=[company(), company("2000")],
+        period_balances=[*stored, balance(CASH, company="2000")],
+    )
     for report in (reports.trial_balance_annual, reports.trial_balance_as_of):
         listed = rows_in_order(report(spark, data, company="1000", year=2025), "account")
         assert listed == [(RECEIVABLES,), (PAYABLES,), (CASH,), (SALES,)]
 
 
 def test_totals_cover_only_what_was_selected(spark, books):
-    data = books(period_balances=[balance(CASH, p01=7), balance(RECEIVABLES, p01=3), balance(SALES, p01=-10)])
+    data = books(
+        period_balances=[balance(CASH, p01=7), balance(RECEIVABLES, p01=3), balance(SALES, p01=-10)]
+    )
     selections = {
         "accounts": Selection([Term("like", "1%")]),
         "account_types": Selection(exclude=[Term("eq", "D")]),
@@ -77,4 +89,6 @@ def test_the_drilldown_starts_with_the_opening(spark, books):
         closing_entries=[entry(1, (CASH, 1, 0), (CASH, 0, 1))],
     )
     periods = rows(reports.account_drilldown(spark, data), "period", "movement", "running_balance")
-    assert periods == [(0, 5, 5), (1, 0, 5), (2, 2, 7), *((period, 0, 7) for period in range(3, 13))]
+    assert periods == [
+        (0, 5, 5), (1, 0, 5), (2, 2, 7), *((period, 0, 7) for period in range(3, 13))
+    ]

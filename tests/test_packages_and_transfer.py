@@ -6,7 +6,7 @@ import pytest
 
 from ledgerclose.operators.closing.reports import closing_entry_lines
 from ledgerclose.operators.journal.reports import close_summary
-from ledgerclose.plans import packages, transfer
+from ledgerclose.plans import extracts, packages, replication
 from ledgerclose.plans.control_totals import ControlTotalError
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.extracts import EXTRACT_FORMATS
@@ -31,7 +31,9 @@ def lose_rows_of(monkeypatch):
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
-def test_the_close_package_reads_back_the_same_in_every_format(spark, awkward_books, output, file_format):
+def test_the_close_package_reads_back_the_same_in_every_format(
+    spark, awkward_books, output, file_format
+):
     summary = packages.write_close_package(spark, awkward_books, output, 2024, file_format)
     assert rows(summary) == rows(close_summary(spark, awkward_books, 2024))
     listed = closing_entry_lines(spark, awkward_books, 2024)
@@ -41,15 +43,21 @@ def test_the_close_package_reads_back_the_same_in_every_format(spark, awkward_bo
 
 def test_writing_the_close_package_again_replaces_it(spark, books, output, written):
     for amount in (1, 2):
-        packages.write_close_package(spark, books(journal_lines=pair(1, CASH, SALES, amount)), output)
+        packages.write_close_package(
+            spark, books(journal_lines=pair(1, CASH, SALES, amount)), output
+        )
     cash = written("trial_balance").where(f"account = '{CASH}'")
     assert rows(cash) == [("1000", CASH, f"Account {CASH}", "Assets", 2, 0, 2, "INR")]
     assert written("summary").count() == 4
 
 
-def test_a_year_end_package_that_lost_rows_has_no_manifest(spark, books, output, written, lose_rows_of):
+def test_a_year_end_package_that_lost_rows_has_no_manifest(
+    spark, books, output, written, lose_rows_of
+):
     data = books(journal_lines=pair(1, CASH, SALES, 10, company="0480") * 2)
-    assert rows(packages.year_end_package(spark, data, output)) == [("journal_lines", "0480", 2, 20)]
+    assert rows(packages.year_end_package(spark, data, output)) == [
+        ("journal_lines", "0480", 2, 20)
+    ]
     assert Path(output, "journal_lines", "company=0480").is_dir()
 
     lose_rows_of("journal_lines")
@@ -58,7 +66,9 @@ def test_a_year_end_package_that_lost_rows_has_no_manifest(spark, books, output,
     assert written("manifest").isEmpty()
 
 
-def test_refreshing_one_year_leaves_the_files_of_the_others(spark, books, output, written, lose_rows_of):
+def test_refreshing_one_year_leaves_the_files_of_the_others(
+    spark, books, output, written, lose_rows_of
+):
     data = books(period_balances=[balance(CASH, fiscal_year=year, p01=1) for year in (2024, 2025)])
     packages.reporting_model_refresh(spark, data, output)
     older_files = sorted(Path(output).glob("*/fiscal_year=2024/*"))
@@ -83,29 +93,45 @@ def test_a_document_loaded_again_replaces_its_earlier_copy(spark, books, output,
     before = books(journal_headers=headers, journal_lines=[*unchanged, *pair(2, CASH, SALES, 2)])
     after = books(journal_headers=headers, journal_lines=[*unchanged, line(2, 1, CASH, "S", 20)])
     with stop_at("lines/last_load=2"):
-        transfer.journal_replication(spark, before, output)
+        replication.journal_replication(spark, before, output)
 
-    documents = transfer.journal_replication(spark, after, output)
+    documents = replication.journal_replication(spark, after, output)
     assert rows(documents, "first_load", "last_load", "line_count", "debit") == [
         (1, 1, 2, 1),
         (1, 2, 1, 20),
         (3, 3, 0, 0),
     ]
-    replica = transfer.JournalReplica(Folder(spark, output))
+    replica = replication.JournalReplica(Folder(spark, output))
     assert rows(replica.lines(), "local_amount") == [(1,), (1,), (20,)]
     counts = [(load["header_rows"], load["line_rows"]) for load in replica.headers.commits]
     assert counts == [(2, 4), (1, 1), (1, 0)]
     assert rows(written("orphan_lines"), "document") == [("0100000009",)]
 
 
+def test_the_last_load_is_repeated_only_when_the_journal_has_changed(spark, books, output):
+    data = books(journal_headers=[header(1)])
+
+    def replicate():
+        documents = replication.journal_replication(spark, data, output, borders=[])
+        return rows(documents, "first_load", "last_load")
+
+    assert replicate() == replicate() == [(1, 1)]
+    deliver(data, journal_headers=[header(2)])
+    assert replicate() == [(1, 2), (2, 2)]
+
+
 @pytest.mark.parametrize("file_format", EXTRACT_FORMATS)
-def test_every_value_survives_an_extract(spark, awkward_books, tmp_path, output, written, file_format):
-    extracts = str(tmp_path / "extracts")
-    transfer.export_journal(spark, awkward_books, extracts, file_format)
-    transfer.load_journal_extract(spark, extracts, output, file_format)
+def test_every_value_survives_an_extract(
+    spark, awkward_books, tmp_path, output, written, file_format
+):
+    handed_over = str(tmp_path / "extracts")
+    extracts.export_journal(spark, awkward_books, handed_over, file_format)
+    extracts.load_journal_extract(spark, handed_over, output, file_format)
 
     lines = Books(spark, awkward_books)["journal_lines"]
-    complete = lines.where("account is not null and local_amount is not null and side in ('S', 'H')")
+    complete = lines.where(
+        "account is not null and local_amount is not null and side in ('S', 'H')"
+    )
     loaded = written("journal_lines").drop("file_format")
     assert loaded.dtypes == lines.dtypes
     assert sorted(loaded.collect(), key=repr) == sorted(complete.collect(), key=repr)
@@ -144,7 +170,7 @@ def test_unreadable_records_are_quarantined(spark, tmp_path, output, written, fi
     records = DAMAGED_EXTRACTS[file_format]
     (tmp_path / file_format).mkdir()
     (tmp_path / file_format / "part").write_text("\n".join(records) + "\n")
-    transfer.load_journal_extract(spark, str(tmp_path), output, file_format)
+    extracts.load_journal_extract(spark, str(tmp_path), output, file_format)
 
     assert rows(written("journal_lines"), "line_no") == [(1,)]
     quarantined = rows(written("quarantine"), "reason", "raw_record")
@@ -163,4 +189,4 @@ def test_an_extract_with_other_columns_is_refused(spark, tmp_path, output):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "part").write_text(f"{swapped}\n{record}\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
-        transfer.load_journal_extract(spark, str(tmp_path), output)
+        extracts.load_journal_extract(spark, str(tmp_path), output)

@@ -8,22 +8,39 @@ from ledgerclose.operators.subledger.clearing import clearing_decisions
 from ledgerclose.plans import posting
 from ledgerclose.plans.open_items import OpenItemStore, clear_open_items, subledger_update
 from ledgerclose.sources.books import Books
-from ledgerclose.sources.folders import Folder, RecordLog
-from tests.support.books import CASH, RETAINED, SALES, balance, company, deliver, header, item, line, pair
+from ledgerclose.sources.folders import Folder
+from ledgerclose.sources.record_log import RecordLog
+from tests.support.books import (
+    CASH,
+    RETAINED,
+    SALES,
+    balance,
+    company,
+    deliver,
+    header,
+    item,
+    line,
+    pair,
+)
 from tests.support.results import rows
 
 
 def test_documents_are_posted_whole_and_once_or_quarantined(spark, books, output, written, stop_at):
     data = books(
         journal_headers=[header(1), header(1), header(2), header(3)],
-        journal_lines=[*pair(1, CASH, SALES, 10) * 2, *pair(2, CASH, "999", 5), line(4, 1, CASH, "S", 1)],
+        journal_lines=[
+            *pair(1, CASH, SALES, 10) * 2, *pair(2, CASH, "999", 5), line(4, 1, CASH, "S", 1)
+        ],
     )
     with stop_at("journal"):
         posting.journal_posting_run(spark, data, output)
     posting.journal_posting_run(spark, data, output)
 
     assert rows(written("journal"), "document", "line_no") == [("0100000001", 1), ("0100000001", 2)]
-    assert rows(written("balances"), "account", "period", "movement") == [(CASH, 3, 10), (SALES, 3, -10)]
+    assert rows(written("balances"), "account", "period", "movement") == [
+        (CASH, 3, 10),
+        (SALES, 3, -10),
+    ]
     assert rows(written("quarantine"), "document", "line_no", "reason") == [
         ("0100000002", 1, "bad_line"),
         ("0100000002", 2, "bad_line"),
@@ -34,13 +51,21 @@ def test_documents_are_posted_whole_and_once_or_quarantined(spark, books, output
 
 def test_building_the_ledger_again_replaces_all_its_years(spark, books, output, written):
     for year in (2024, 2025):
-        journal = {"journal_headers": [header(1, fiscal_year=year)], "journal_lines": pair(1, CASH, SALES, 10, fiscal_year=year)}
+        journal = {
+            "journal_headers": [header(1, fiscal_year=year)],
+            "journal_lines": pair(1, CASH, SALES, 10, fiscal_year=year),
+        }
         posting.post_to_ledger(spark, books(**journal), output)
-    assert rows(written("ledger"), "fiscal_year", "account", "p03") == [(2025, CASH, 10), (2025, SALES, -10)]
+    assert rows(written("ledger"), "fiscal_year", "account", "p03") == [
+        (2025, CASH, 10),
+        (2025, SALES, -10),
+    ]
     assert written("ledger/fiscal_year=2025").count() == 2
 
 
-def test_merges_add_each_posting_once_even_if_it_arrives_out_of_order(spark, books, output, stop_at):
+def test_merges_add_each_posting_once_even_if_it_arrives_out_of_order(
+    spark, books, output, stop_at
+):
     data = books(
         period_balances=[balance(CASH, opening=1, p03=100)],
         journal_headers=[header(1), header(2, entered_at="2026-04-09 12:00")],
@@ -55,9 +80,13 @@ def test_merges_add_each_posting_once_even_if_it_arrives_out_of_order(spark, boo
         merge()
     assert merge() == merge() == [(CASH, "updated", 1, 1, 110), (SALES, "inserted", 1, 0, -10)]
 
-    deliver(data, journal_headers=[header(3, entered_at="2026-04-03 00:00")], journal_lines=pair(3, CASH, SALES, 5))
+    deliver(
+        data,
+        journal_headers=[header(3, entered_at="2026-04-03 00:00")],
+        journal_lines=pair(3, CASH, SALES, 5),
+    )
     assert merge() == [(CASH, "updated", 2, 1, 115), (SALES, "inserted", 2, 0, -15)]
-    commits = RecordLog(Folder(spark, f"{output}/ledger/commits")).records
+    commits = RecordLog(Folder(spark, f"{output}/ledger/commits"))
     assert commits[-1]["merged_until"] == "2026-04-09 12:00:00"
     with pytest.raises(ValueError, match="copied at"):
         posting.ledger_incremental_merge(spark, data, output, copied_at=datetime(2025, 1, 1))
@@ -73,7 +102,13 @@ def test_carrying_forward_again_takes_up_only_late_postings(spark, books, output
     )
 
     def carry():
-        return rows(posting.ledger_carry_forward(spark, data, output), "account", "opening", "movement", "inserted")
+        return rows(
+            posting.ledger_carry_forward(spark, data, output),
+            "account",
+            "opening",
+            "movement",
+            "inserted",
+        )
 
     assert carry() == carry() == [(CASH, 10, 3, False), (RETAINED, -10, 0, True)]
     deliver(data, period_balances=[balance(CASH, p12=-10), balance(SALES, p12=10)])

@@ -3,17 +3,32 @@ from decimal import Decimal
 
 from ledgerclose.operators.group import reports as group
 from ledgerclose.operators.purchasing import reports as purchasing
-from tests.support.books import PAYABLES, RECEIVABLES, SALES, company, header, invoice, line, movement
+from tests.support.books import (
+    PAYABLES,
+    RECEIVABLES,
+    SALES,
+    company,
+    header,
+    invoice,
+    line,
+    movement,
+)
 from tests.support.results import rows, rows_in_order
 
 
 def test_a_cent_is_no_difference_and_the_largest_comes_first(spark, books):
     billed = {"same": 100, "cent": 99.99, "two cents": 99.98, "over": 120}
     data = books(
-        goods_movements=[*(movement(100, po=po) for po in [*billed, "unbilled"]), movement(7, po="returned", side="H")],
-        supplier_invoices=[*(invoice(po, amount, po=po) for po, amount in billed.items()), invoice("no receipt", 9)],
+        goods_movements=[
+            *(movement(100, po=po) for po in [*billed, "unbilled"]),
+            movement(7, po="returned", side="H"),
+        ],
+        supplier_invoices=[
+            *(invoice(po, amount, po=po) for po, amount in billed.items()), invoice("no receipt", 9)
+        ],
     )
-    assert rows_in_order(purchasing.receipt_invoice_differences(spark, data), "po", "difference") == [
+    differences = purchasing.receipt_invoice_differences(spark, data)
+    assert rows_in_order(differences, "po", "difference") == [
         ("unbilled", 100),
         ("over", -20),
         ("two cents", 0.02),
@@ -23,7 +38,9 @@ def test_a_cent_is_no_difference_and_the_largest_comes_first(spark, books):
 
 
 def test_a_delivery_billed_in_two_parts_differs_by_row_but_nets_out(spark, books):
-    data = books(goods_movements=[movement(100)], supplier_invoices=[invoice("1", 60), invoice("2", 40)])
+    data = books(
+        goods_movements=[movement(100)], supplier_invoices=[invoice("1", 60), invoice("2", 40)]
+    )
     assert rows(purchasing.receipt_invoice_differences(spark, data), "difference") == [(40,), (60,)]
     assert rows(purchasing.receipt_invoice_clearing(spark, data), "status") == [("matched",)]
 
@@ -50,7 +67,10 @@ def test_every_repeat_of_an_invoice_points_to_the_first(spark, books):
         invoice("4", 101, external_ref="INV-7"),
     ]
     repeats = purchasing.duplicate_supplier_invoices(spark, books(supplier_invoices=entered))
-    assert rows(repeats, "invoice", "original_invoice", "days_apart") == [("1", "3", 19), ("2", "3", 19)]
+    assert rows(repeats, "invoice", "original_invoice", "days_apart") == [
+        ("1", "3", 19),
+        ("2", "3", 19),
+    ]
 
 
 def test_positions_take_both_ends_of_the_range_and_any_partner(spark, books):
@@ -91,7 +111,9 @@ def test_companies_agree_in_the_currency_of_the_document(spark, books):
 
 def test_sales_between_sisters_are_eliminated_only_at_their_owner(spark, books):
     data = books(
-        companies=[company("top"), *(company(code, parent_company="top") for code in ("1000", "2000"))],
+        companies=[
+            company("top"), *(company(code, parent_company="top") for code in ("1000", "2000"))
+        ],
         journal_lines=[line(1, 1, SALES, "H", 70, partner="2000"), line(1, 2, SALES, "H", 30)],
     )
     assert rows(group.subgroup_consolidation(spark, data), "head_company", "consolidated") == [

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerclose.plans.checklist import Checklist
-from ledgerclose.sources.folders import Folder, RecordLog, materialize, output_folder
+from ledgerclose.sources.books import Books
+from ledgerclose.sources.folders import Folder, materialize, output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
-from tests.support.results import rows
+from ledgerclose.sources.record_log import RecordLog
+from ledgerclose.streaming.settlement import stream_open_items
+from tests.support.results import assert_matches_sql, rows
 
 SCHEMA = "key string, value int"
 
@@ -50,28 +53,53 @@ def test_a_second_writer_cannot_replace_a_record(spark, output):
     one.append(writer="one")
     with pytest.raises(FileExistsError):
         other.append(writer="other")
-    assert RecordLog(Folder(spark, output)).records == [{"writer": "one"}]
+    assert list(RecordLog(Folder(spark, output))) == [{"writer": "one"}]
 
 
 def test_a_step_is_redone_only_if_it_did_not_finish_or_its_inputs_changed(spark, output, stop_at):
     def step(year, value):
-        return rows(Checklist(Folder(spark, output), year=year).step("data", spark.range(value, value + 1)))
+        return rows(
+            Checklist(Folder(spark, output), year=year).step("data", spark.range(value, value + 1))
+        )
 
     with stop_at("data"):
         step(2025, 1)
     assert step(2025, 2) == step(2025, 3) == [(2,)]
     assert step(2026, 4) == [(4,)]
-    statuses = [record["status"] for record in RecordLog(Folder(spark, output) / "steps").records]
+    statuses = [record["status"] for record in RecordLog(Folder(spark, output) / "steps")]
     assert statuses == ["started", "failed", "started", "finished", "started", "finished"]
 
 
+def test_a_job_writes_only_to_an_empty_folder_or_its_own(spark, tmp_path, output):
+    output_folder(spark, output, "one_job").write("data", spark.range(1))
+    assert output_folder(spark, output, "one_job").has("data")
+    for foreign in (output, str(tmp_path)):
+        with pytest.raises(ValueError, match="neither empty nor"):
+            output_folder(spark, foreign, "another_job")
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
+def test_tables_are_read_in_any_format(spark, awkward_books, output, file_format):
+    items = Books(spark, awkward_books)["subledger_items"]
+    Folder(spark, output).write(f"subledger_items.{file_format}", items, file_format=file_format)
+    assert rows(Books(spark, output)["subledger_items"]) == rows(items)
+    assert_matches_sql(stream_open_items(spark, output).toArrow(), stream_open_items, awkward_books)
+    with pytest.raises(FileNotFoundError, match="parties"):
+        Books(spark, output)["parties"]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:")) for file in files)
+    assert all(
+        Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
+        for file in files
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         output_folder(cluster, None, "job")

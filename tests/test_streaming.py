@@ -1,10 +1,14 @@
 """The monitors must end with the same table however their input arrives."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from ledgerclose.sources.folders import Folder, RecordLog
+from ledgerclose.sources.folders import output_folder
 from ledgerclose.streaming import balances, documents, settlement
 from ledgerclose.streaming.runner import Pace
+from ledgerclose.sources.record_log import RecordLog
 from tests.support.awkward import awkward_tables
 from tests.support.books import CASH, SALES, SERVICES, balance, deliver, header, item, line, pair
 from tests.support.results import assert_matches_sql, rows
@@ -17,12 +21,18 @@ MONITORS = [
     (documents.stream_document_completeness, "exceptions", ["journal_lines", "journal_headers"]),
     (documents.stream_posting_activity, "days", ["journal_headers"]),
     (settlement.stream_open_items, "open_cases", ["subledger_items"]),
-    (settlement.stream_receipt_invoice_balance, "differences", ["goods_movements", "supplier_invoices"]),
+    (
+        settlement.stream_receipt_invoice_balance,
+        "differences",
+        ["goods_movements", "supplier_invoices"],
+    ),
 ]
 
 
 @pytest.mark.parametrize(("monitor", "table", "streams"), MONITORS)
-def test_arrival_order_batches_and_a_crash_do_not_matter(spark, books, output, stop_at, monitor, table, streams):
+def test_arrival_order_batches_and_a_crash_do_not_matter(
+    spark, books, output, stop_at, monitor, table, streams
+):
     tables = awkward_tables(seed=2)
     first, second, third = ({name: tables[name][part::3] for name in streams} for part in range(3))
     data = books(**(tables | first))
@@ -33,7 +43,9 @@ def test_arrival_order_batches_and_a_crash_do_not_matter(spark, books, output, s
     assert_matches_sql(monitor(spark, data, output).toArrow(), monitor, data)
 
 
-def test_a_batch_that_was_merged_just_before_a_crash_is_not_added_again(spark, books, output, monkeypatch):
+def test_a_batch_that_was_merged_just_before_a_crash_is_not_added_again(
+    spark, books, output, monkeypatch
+):
     data = books(journal_headers=[header(1)], journal_lines=pair(1, CASH, SALES, 10))
     append = RecordLog.append
 
@@ -73,7 +85,24 @@ def test_a_credit_withdraws_an_alert(spark, books, output):
     assert alert_after(line(2, 1, SERVICES, "H", 0.01)) == [(10, False)]
 
 
+def test_a_monitor_with_an_interval_takes_up_new_files_until_it_is_stopped(spark, books, output):
+    data = books(subledger_items=[item(2, "H", 30, cites_item=1)])
+    with ThreadPoolExecutor(1) as pool:
+        monitor = pool.submit(settlement.stream_open_items, spark, data, output, Pace("1 second"))
+        while not spark.streams.active and not monitor.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(data, subledger_items=[item(1, "S", 100)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(monitor.result(), "case_item", "remaining") == [(1, 70)]
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(spark, books, output):
-    RecordLog(Folder(spark, f"{output}/open_cases/commits")).append(version=0, is_snapshot=True)
+    folder = output_folder(spark, output, "stream_open_items")
+    RecordLog(folder / "open_cases/commits").append(version=0, is_snapshot=True)
     with pytest.raises(RuntimeError, match="no checkpoint"):
         settlement.stream_open_items(spark, books(subledger_items=[item(1, "S", 1)]), output)

@@ -15,7 +15,11 @@ CUSTOMER = {"party": "C1", "party_type": "D", "party_name": "First"}
 def test_aging_is_as_of_today_with_inclusive_bounds_and_the_oldest_first(spark, books):
     ages = [91, 90, 61, 60, 31, 30, 1, 0, -1]
     aged = [item(200 + age, "S", 1, due_date=date.today() - timedelta(age)) for age in ages]
-    others = [item(1, "H", 1, due_date=None), item(2, "S", 1, party="unknown"), item(3, "S", 1, company="2000")]
+    others = [
+        item(1, "H", 1, due_date=None),
+        item(2, "S", 1, party="unknown"),
+        item(3, "S", 1, company="2000"),
+    ]
     data = books(parties=[CUSTOMER], subledger_items=aged + others)
     listed = reports.receivables_aging(spark, data, company="1000")
     buckets = ["Over 90 Days", "61-90 Days", "31-60 Days", "1-30 Days", "Not Due"]
@@ -71,11 +75,19 @@ def test_unreferenced_payments_find_their_invoices(spark, books):
     def account(party, first_id, invoices, payments):
         """Invoices a month apart, numbered from ``first_id``, and payments from ten further."""
         return [
-            *(item(first_id + n, "S", each, f"2025-0{n + 1}-10", party=party) for n, each in enumerate(invoices)),
-            *(item(first_id + 10 + n, "H", each, "2025-12-01", party=party) for n, each in enumerate(payments)),
+            *(
+                item(first_id + n, "S", each, f"2025-0{n + 1}-10", party=party)
+                for n, each in enumerate(invoices)
+            ),
+            *(
+                item(first_id + 10 + n, "H", each, "2025-12-01", party=party)
+                for n, each in enumerate(payments)
+            ),
         ]
 
-    statement = [item(700 + day, "S", day, f"2025-05-{day:02d}", party="monthly") for day in range(1, 31)]
+    statement = [
+        item(700 + day, "S", day, f"2025-05-{day:02d}", party="monthly") for day in range(1, 31)
+    ]
     data = books(
         companies=[company(payment_tolerance=0.50)],
         subledger_items=[
@@ -118,7 +130,9 @@ def test_proposed_groups_are_sound_on_awkward_items(spark, awkward_books):
         awkward_books,
     )
     stored = {row["item_id"]: row for row in open_items.to_pylist()}
-    assert {row.payment_item for row in proposals} == {key for key, row in stored.items() if row["is_unreferenced"]}
+    assert {row.payment_item for row in proposals} == {
+        key for key, row in stored.items() if row["is_unreferenced"]
+    }
 
     matched = [row for row in proposals if row.invoice_item is not None]
     assert 0 < len(matched) == len({row.invoice_item for row in matched})
@@ -126,5 +140,7 @@ def test_proposed_groups_are_sound_on_awkward_items(spark, awkward_books):
         payment, invoice = stored[row.payment_item], stored[row.invoice_item]
         group = [each.invoice_amount for each in matched if each.payment_item == row.payment_item]
         assert all(payment[key] == invoice[key] for key in ("company", "party_type", "party"))
-        assert (row.group_invoices, row.difference) == (len(group), payment["local_amount"] - sum(group))
+        assert (row.group_invoices, row.difference) == (
+            len(group), payment["local_amount"] - sum(group)
+        )
         assert abs(row.difference) <= max(payment["payment_tolerance"] or 0, 0)

@@ -42,7 +42,9 @@ def test_both_methods_write_off_exactly_the_cost(spark, books):
 def test_a_rising_rate_is_a_gain_on_receivables_and_a_loss_on_payables(spark, books):
     dollars = {"doc_currency": "USD", "doc_amount": 10}
     data = books(
-        exchange_rates=[rate("2020-01-01", 85), rate("2026-04-01", 99), rate("2026-01-01", 1, "INR", "EUR")],
+        exchange_rates=[
+            rate("2020-01-01", 85), rate("2026-04-01", 99), rate("2026-01-01", 1, "INR", "EUR")
+        ],
         subledger_items=[
             item(1, "S", 800, **dollars),
             item(2, "H", 800, party_type="K", **dollars),
@@ -61,7 +63,9 @@ def test_a_posting_is_checked_at_the_latest_earlier_quote_however_old(spark, boo
     days = ["2025-04-09", "2025-04-10", "2025-06-15", "2025-08-19", "2025-08-20", "2031-01-01"]
     data = books(
         exchange_rates=[rate("2025-04-10", 80), rate("2025-08-20", 90)],
-        journal_headers=[header(n, day, doc_type="DR", doc_currency="USD") for n, day in enumerate(days)],
+        journal_headers=[
+            header(n, day, doc_type="DR", doc_currency="USD") for n, day in enumerate(days)
+        ],
         journal_lines=[line(n, 1, SALES, "H", 1) for n in range(len(days))],
     )
     checked = rows(currency.posting_rate_check(spark, data), "posting_date", "rate")

@@ -20,7 +20,12 @@ BALANCES = {
         "110000": 15_000_000,
         "110100": -4_500_000,
     },
-    "Liabilities": {"200000": -5_200_000, "200100": -3_000_000, "200200": -750_000, "200300": -450_000},
+    "Liabilities": {
+        "200000": -5_200_000,
+        "200100": -3_000_000,
+        "200200": -750_000,
+        "200300": -450_000,
+    },
     "Equity": {"300000": -10_000_000, "300100": -3_800_000},
     "Revenue": {"400000": -22_000_000, "400100": -500_000},
     "Expenses": {
