@@ -68,29 +68,26 @@ def schedule(assets: DataFrame) -> DataFrame:
 
 
 def charges_of_month(assets: DataFrame, month_end: date) -> DataFrame:
-    """One month's ``charge`` and ``book_value`` for each asset row in service during that month.
-
-    Earlier months are folded within the row, so no schedule is generated.
-    """
-    elapsed = F.col("month_no") - 1
-    declining_value = F.aggregate(
-        F.array_repeat(F.lit(0), elapsed), "cost_cents", lambda value, _: _declined(value)
-    )
-    opening_value = (
-        F.when(elapsed >= F.col("life_months"), 0)
-        .when(_is_declining(), declining_value)
-        .otherwise(_straight_line_value(elapsed))
-    )
+    """One month's ``charge`` and ``book_value`` for each asset row in service during that month."""
     in_service = (
         _usable(assets)
         .where(F.col("start_date") <= month_end)
         .where(F.isnull("retired_on") | (F.col("retired_on") >= month_end.replace(day=1)))
         .withColumn("month_no", month_number(F.lit(month_end), "start_date"))
-        .withColumn("opening_cents", opening_value)
+        .withColumn("opening_cents", _value_after(F.col("month_no") - 1))
     )
     return _with_charge(in_service).select(*ASSET_KEY, "cost_center", "charge", "book_value")
 
 
+def with_values(assets: DataFrame, **days: Column) -> DataFrame:
+    """The usable rows, each with its book value at the end of the month of every named day."""
+    months = {
+        name: F.greatest(month_number(day, "start_date"), F.lit(0)) for name, day in days.items()
+    }
+    values = {name: from_cents(_value_after(elapsed)) for name, elapsed in months.items()}
+    return _usable(assets).withColumns(values)
+
+
 def by_cost_center(charges: DataFrame) -> DataFrame:
     """Total :func:`charges_of_month` per cost centre, with the book and tax areas side by side."""
 
@@ -119,6 +116,18 @@ def _is_declining() -> Column:
     return F.col("dep_method") == DECLINING_BALANCE
 
 
+def _value_after(months: Column) -> Column:
+    """The cents left after some months. They are folded within the row, without a schedule."""
+    declining = F.aggregate(
+        F.array_repeat(F.lit(0), months), "cost_cents", lambda value, _: _declined(value)
+    )
+    return (
+        F.when(months >= F.col("life_months"), 0)
+        .when(_is_declining(), declining)
+        .otherwise(_straight_line_value(months))
+    )
+
+
 def _straight_line_value(elapsed: Column) -> Column:
     cost = F.col("cost_cents")
     return cost - elapsed * quotient(cost, F.col("life_months"))

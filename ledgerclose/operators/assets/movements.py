@@ -1,29 +1,64 @@
-"""How the cost of the fixed assets moved in a span of time."""
+"""How the cost and the value of the fixed assets moved in a span of time."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.money import total
+from ledgerclose.operators.assets.depreciation import with_values
+
+CLASS_KEY = ["company", "area", "asset_class"]
 
 
 def cost_roll_forward(assets: DataFrame, date_from: date, date_to: date) -> DataFrame:
     """Opening cost, acquisitions, retirements and closing cost per area and asset class.
 
-    An asset that was retired before it started never stood in the books, and is left out.
+    Rows that cannot be depreciated count too, and a null cost is zero.
     """
-    started, retired, cost = F.col("start_date"), F.col("retired_on"), F.col("cost")
-    is_kept = retired.isNull() | (retired > date_to)
+    is_new, is_retired = F.col("is_new"), F.col("is_retired")
+    cost = F.col("cost")
     return (
-        assets.where(started <= date_to)
-        .where(retired.isNull() | ((retired >= started) & (retired >= date_from)))
-        .groupBy("company", "area", "asset_class")
+        _held_between(assets, date_from, date_to)
+        .groupBy(CLASS_KEY)
         .agg(
-            total(F.when(started < date_from, cost)).alias("opening_cost"),
-            total(F.when(started >= date_from, cost)).alias("acquisitions"),
-            total(F.when(~is_kept, cost)).alias("retirements"),
-            total(F.when(is_kept, cost)).alias("closing_cost"),
-            F.count_if(is_kept).alias("closing_assets"),
+            total(F.when(~is_new, cost)).alias("opening_cost"),
+            total(F.when(is_new, cost)).alias("acquisitions"),
+            total(F.when(is_retired, cost)).alias("retirements"),
+            total(F.when(~is_retired, cost)).alias("closing_cost"),
+            F.count_if(~is_retired).alias("closing_assets"),
         )
     )
+
+
+def value_roll_forward(assets: DataFrame, date_from: date, date_to: date) -> DataFrame:
+    """From the opening to the closing book value per area and asset class, over whole months.
+
+    Acquisitions add their cost. Depreciation runs through the month of retirement, and a retirement
+    takes out the value left after it. Rows that cannot be depreciated are left out.
+    """
+    is_new, is_retired = F.col("is_new"), F.col("is_retired")
+    first, last = F.col("first_value"), F.col("last_value")
+    valued = with_values(
+        _held_between(assets, date_from, date_to),
+        first_value=F.lit(date_from - timedelta(days=1)),
+        last_value=F.least("retired_on", F.lit(date_to)),
+    )
+    return valued.groupBy(CLASS_KEY).agg(
+        total(F.when(~is_new, first)).alias("opening_value"),
+        total(F.when(is_new, first)).alias("acquisitions"),
+        total(first - last).alias("depreciation"),
+        total(F.when(is_retired, last)).alias("retirements"),
+        total(F.when(~is_retired, last)).alias("closing_value"),
+    )
+
+
+def _held_between(assets: DataFrame, date_from: date, date_to: date) -> DataFrame:
+    """The rows in the books at some time of the span; one retired before it started never was."""
+    started, retired = F.col("start_date"), F.col("retired_on")
+    return (
+        assets.where(started <= date_to)
+        .where(retired.isNull() | ((retired >= started) & (retired >= date_from)))
+        .withColumn("is_new", started >= date_from)
+        .withColumn("is_retired", (retired <= date_to).eqNullSafe(True))
+    )

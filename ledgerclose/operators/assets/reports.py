@@ -19,3 +19,9 @@ def asset_movements(spark: SparkSession, data_dir: str, year: int = CLOSING_YEAR
     """Roll the cost of the fixed assets from the start of a year to its end."""
     assets = Books(spark, data_dir)["fixed_assets"]
     return movements.cost_roll_forward(assets, period_start(year), period_end(year))
+
+
+def asset_book_values(spark: SparkSession, data_dir: str, year: int = CLOSING_YEAR) -> DataFrame:
+    """Roll the book value of the fixed assets through a year, for the notes to the statements."""
+    assets = Books(spark, data_dir)["fixed_assets"]
+    return movements.value_roll_forward(assets, period_start(year), period_end(year))

@@ -14,7 +14,7 @@ def fx_revaluation(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -
     """Revalue the open foreign-currency items at the rates of a date."""
     books = Books(spark, data_dir)
     return valuation.revalue_open_items(
-        books["subledger_items"], books.master(), books["exchange_rates"], as_of
+        books["subledger_items"], books["companies"], books["exchange_rates"], as_of
     ).drop("party_type")
 
 
@@ -26,7 +26,7 @@ def posting_rate_check(
     return valuation.rate_exceptions(
         books["journal_lines"],
         books["journal_headers"],
-        books.master(),
+        books["companies"],
         books["exchange_rates"],
         tolerance,
     )

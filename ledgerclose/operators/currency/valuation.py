@@ -24,14 +24,14 @@ RATE_TOLERANCE = Decimal("0.02")
 
 
 def revalue_open_items(
-    items: DataFrame, master: MasterData, rates: DataFrame, as_of: date
+    items: DataFrame, companies: DataFrame, rates: DataFrame, as_of: date
 ) -> DataFrame:
     """The gain or loss of each foreign-currency item open on a date; positive is a gain.
 
     An item whose currency has no rate stays in the result, flagged as ``rate_missing``.
     """
     return (
-        _in_foreign_currency(items.where(open_on(as_of)), master)
+        _in_foreign_currency(items.where(open_on(as_of)), companies)
         .join(latest_rates(rates, as_of), PAIR, "left")
         .select(
             "item_id",
@@ -51,7 +51,7 @@ def revalue_open_items(
 def rate_exceptions(
     lines: DataFrame,
     headers: DataFrame,
-    master: MasterData,
+    companies: DataFrame,
     rates: DataFrame,
     tolerance: Decimal = RATE_TOLERANCE,
 ) -> DataFrame:
@@ -61,7 +61,7 @@ def rate_exceptions(
     ``tolerance``.
     """
     invoices = headers.where(F.col("doc_type").isin(CUSTOMER_INVOICE, SUPPLIER_INVOICE))
-    foreign = _in_foreign_currency(invoices, master).select(*DOCUMENT_KEY, "posting_date", *PAIR)
+    foreign = _in_foreign_currency(invoices, companies).select(*DOCUMENT_KEY, "posting_date", *PAIR)
     amounts = ["doc_amount", "local_amount"]
     allowed = F.greatest(F.lit(CENT), F.abs("expected") * F.lit(tolerance))
     return (
@@ -112,10 +112,10 @@ def translate_balances(
     )
 
 
-def _in_foreign_currency(rows: DataFrame, master: MasterData) -> DataFrame:
+def _in_foreign_currency(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """The rows whose ``doc_currency`` is not that of their company, with the pair to convert."""
     return (
-        master.with_company(rows, "currency")
+        rows.join(companies.select("company", "currency"), "company")
         .where("doc_currency != currency")
         .selectExpr("*", "doc_currency as from_currency", "currency as to_currency")
     )

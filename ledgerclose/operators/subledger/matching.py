@@ -17,11 +17,13 @@ NATURAL_BUNDLES = {
     ONE_INVOICE: "item_id",
     "same_due_date": "unix_date(due_date)",
     "same_month": "unix_date(trunc(posting_date, 'month'))",
+    "all_remaining": "0",
 }
 # Among more invoices than this, some free combination fits nearly any amount by chance.
 COMBINABLE_INVOICES = 10
 
 BUNDLE_KEY = [*PARTY_KEY, "basis", "bundle"]
+INVOICE_DETAILS = ["item_id", "posting_date", "due_date", "amount", "tolerance"]
 
 
 def propose_clearing_groups(items: DataFrame, companies: DataFrame) -> DataFrame:
@@ -30,12 +32,14 @@ def propose_clearing_groups(items: DataFrame, companies: DataFrame) -> DataFrame
     An invoice counts with what the payments citing it have left. First, payments and invoices of
     equal amounts pair off, oldest first. Every other payment then looks among the remaining
     invoices for the bundle that it misses by least, within its company's tolerance. ``basis`` says
-    why a bundle's invoices belong together: it is one of ``NATURAL_BUNDLES``, which may be of any
-    size, or a free ``combination`` where so few invoices are left that a fit is evidence.
+    why a bundle's invoices belong together. The ``NATURAL_BUNDLES`` are tried for every party and
+    may be of any size; a free ``combination`` counts where so few invoices are left that a fit is
+    evidence.
 
     No item is used twice. The result has one row per payment and invoice of its group, in which
-    ``difference`` is the payment less the whole group. Any other payment has one row, whose basis
-    is ``contested`` if a better fit took an invoice of its bundle, or else ``unmatched``.
+    ``difference`` is the payment less the whole group. Any other payment has one row. Its basis is
+    ``contested`` if a better fit took an invoice of its bundle, ``ambiguous`` if its party has too
+    many invoices left for a combination to mean anything, and otherwise ``unmatched``.
     """
     queue = materialize(_pair_equal_amounts(_open_amounts(items, companies)))
     exact = queue.where("is_payment and paired_with is not null").selectExpr(
@@ -46,14 +50,21 @@ def propose_clearing_groups(items: DataFrame, companies: DataFrame) -> DataFrame
         "amount as invoice_amount",
         f"cast(0 as {TOTAL}) as difference",
     )
-    left = queue.where("paired_with is null and amount > 0")
-    payments = left.where("is_payment")
-    bundles = _bundles(_payable(left.where("not is_payment"), payments))
+    unpaired = queue.where("paired_with is null and amount > 0")
+    payments = unpaired.where("is_payment")
+    invoices = materialize(_payable(unpaired.where("not is_payment"), payments))
+    crowded = invoices.groupBy(PARTY_KEY).count().where(F.col("count") > COMBINABLE_INVOICES)
+    members = stacked(
+        _natural_bundles(invoices),
+        _combinations(join_summary(invoices, crowded, PARTY_KEY, "left_anti")),
+    )
+    no_fit = F.when(F.isnull("count"), "unmatched").otherwise("ambiguous")
     return (
-        queue.where("is_payment")
-        .selectExpr(*PARTY_KEY, "item_id as payment_item", "amount as payment_amount")
-        .join(stacked(exact, _best_fits(payments, bundles)), "payment_item", "left")
-        .fillna("unmatched", ["basis"])
+        join_summary(queue.where("is_payment"), crowded, PARTY_KEY, "left")
+        .selectExpr(*PARTY_KEY, "count", "item_id as payment_item", "amount as payment_amount")
+        .join(stacked(exact, _best_fits(payments, members)), "payment_item", "left")
+        .withColumn("basis", F.coalesce("basis", no_fit))
+        .drop("count")
     )
 
 
@@ -81,29 +92,29 @@ def _with_place(rows: DataFrame, order: list[Column | str]) -> DataFrame:
 def _pair_equal_amounts(rows: DataFrame) -> DataFrame:
     couple = Window.partitionBy(*PARTY_KEY, "amount", "place").orderBy("is_payment")
     other = F.coalesce(F.lag("item_id").over(couple), F.lead("item_id").over(couple))
-    return _with_place(rows, ["posting_date", "item_id"]).withColumn("paired_with", other)
+    queued = _with_place(rows, ["posting_date", "item_id"])
+    return queued.withColumn("paired_with", other).drop("place")
 
 
 def _payable(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """The invoices that are no larger than some payment of their party could cover."""
     largest = payments.groupBy(PARTY_KEY).agg(F.max("amount").alias("largest"))
     covered = join_summary(invoices, largest, PARTY_KEY).where("amount <= largest + tolerance")
-    return materialize(
-        covered.select(*PARTY_KEY, "item_id", "posting_date", "due_date", "amount", "tolerance")
-    )
+    return covered.select(*PARTY_KEY, *INVOICE_DETAILS)
 
 
-def _bundles(invoices: DataFrame) -> DataFrame:
-    """Each invoice once for every ``basis`` and ``bundle`` that it belongs to."""
+def _natural_bundles(invoices: DataFrame) -> DataFrame:
+    """Each invoice once for every ``basis``, with the ``bundle`` that it belongs to on it."""
     ways = ", ".join(f"'{basis}', bigint({shared})" for basis, shared in NATURAL_BUNDLES.items())
-    natural = invoices.selectExpr("*", f"stack({len(NATURAL_BUNDLES)}, {ways}) as (basis, bundle)")
-    few = invoices.groupBy(PARTY_KEY).count().where(F.col("count").between(2, COMBINABLE_INVOICES))
-    details = [name for name in invoices.columns if name not in PARTY_KEY]
-    # Bit i of a combination's number says whether the party's i-th invoice is in it.
-    combinations = (
-        join_summary(invoices, few, PARTY_KEY, "left_semi")
-        .groupBy(PARTY_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct(details))).alias("invoices"))
+    members = invoices.selectExpr("*", f"stack({len(NATURAL_BUNDLES)}, {ways}) as (basis, bundle)")
+    return members.where("bundle is not null")
+
+
+def _combinations(invoices: DataFrame) -> DataFrame:
+    """All subsets of a party's few invoices; bit i of ``bundle`` stands for the i-th of them."""
+    return (
+        invoices.groupBy(PARTY_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct(INVOICE_DETAILS))).alias("invoices"))
         .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(invoices)) - 1)) as bundle")
         .selectExpr(
             *PARTY_KEY,
@@ -112,25 +123,17 @@ def _bundles(invoices: DataFrame) -> DataFrame:
             "inline(filter(invoices, (invoice, i) -> getbit(bundle, i) = 1))",
         )
     )
-    return natural.where("bundle is not null").unionByName(combinations)
 
 
 def _best_fits(payments: DataFrame, members: DataFrame) -> DataFrame:
     """The invoices of each payment's best bundle, unless a better fit needs one of them."""
     preference = [F.abs("difference"), "group_invoices", "paid_on", "payment_item"]
-    chosen = top_per_group(
-        _fits(payments, members),
-        ["payment_item"],
-        [*preference, F.desc("basis"), "bundle"],
-        count=1,
-        rank="choice",
-    )
-    invoices = members.selectExpr(
-        *BUNDLE_KEY, "item_id as invoice_item", "amount as invoice_amount"
-    )
+    best_first = [*preference, F.desc("basis"), "bundle"]
+    chosen = top_per_group(_fits(payments, members), ["payment_item"], best_first, 1, "choice")
+    invoices = members.withColumnsRenamed({"item_id": "invoice_item", "amount": "invoice_amount"})
     wanted = materialize(invoices.join(chosen, BUNDLE_KEY))
     granted = (
-        top_per_group(wanted, ["invoice_item"], preference, count=1, rank="priority")
+        top_per_group(wanted, ["invoice_item"], preference, 1, "priority")
         .groupBy("payment_item")
         .agg(F.count("*").alias("granted"))
     )
@@ -161,11 +164,9 @@ def _fits(payments: DataFrame, members: DataFrame) -> DataFrame:
         .where((F.col("basis") == ONE_INVOICE) | (F.col("group_invoices") > 1))
     )
     order = ["group_invoices", "posting_date", "item_id", F.desc("basis"), "bundle"]
-    queued = _with_place(stacked(payments.drop("place"), bundles), order).withColumn(
-        "band", F.floor(F.col("amount") / (F.col("tolerance") + F.lit(CENT)))
-    )
+    band = F.floor(F.col("amount") / (F.col("tolerance") + F.lit(CENT)))
+    queued = _with_place(stacked(payments, bundles), order).withColumn("band", band)
     offered = queued.where("not is_payment")
-    offered_amounts = offered.groupBy(*PARTY_KEY, "band", "amount").count()
     paid = queued.where("is_payment").selectExpr(
         *PARTY_KEY,
         "explode(array(band - 1, band, band + 1)) as band",
@@ -175,13 +176,11 @@ def _fits(payments: DataFrame, members: DataFrame) -> DataFrame:
         "tolerance",
         "place",
     )
+    in_queue = [*PARTY_KEY, "amount", "place"]
     return (
-        paid.join(offered_amounts, [*PARTY_KEY, "band"])
+        paid.join(offered.groupBy(*PARTY_KEY, "band", "amount").count(), [*PARTY_KEY, "band"])
         .withColumns({"difference": minus("paid", "amount"), "place": F.least("place", "count")})
         .where("abs(difference) <= tolerance")
-        .join(
-            offered.select(*BUNDLE_KEY, "amount", "place", "group_invoices"),
-            [*PARTY_KEY, "amount", "place"],
-        )
+        .join(offered.select(*in_queue, "basis", "bundle", "group_invoices"), in_queue)
         .select(*BUNDLE_KEY, "group_invoices", "payment_item", "paid_on", "difference")
     )

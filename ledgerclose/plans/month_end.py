@@ -75,7 +75,7 @@ def month_end_close(
     month_end = period_end(year, period)
 
     revalued = revalue_open_items(
-        books["subledger_items"], master, books["exchange_rates"], month_end
+        books["subledger_items"], master.companies, books["exchange_rates"], month_end
     )
     order_lines = net_by_order_line(books["goods_movements"], books["supplier_invoices"], month_end)
     generated = _labelled(

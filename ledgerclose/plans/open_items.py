@@ -11,6 +11,7 @@ from ledgerclose.functions.fiscal import period_end
 from ledgerclose.functions.money import signed, total
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.subledger.clearing import apply_clearing, clearing_decisions
+from ledgerclose.operators.subledger.items import uncleared
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import Folder, output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
@@ -22,14 +23,16 @@ YEARLY_CUTOFFS = tuple(period_end(year) for year in range(FIRST_JOURNAL_YEAR, CL
 def clear_open_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clear open invoices against the payments that cite them, within each company's tolerance.
 
-    Writes the ``decisions``, which it returns, and ``items``: the whole item table with the new
-    clearing dates.
+    Writes the ``decisions``, which it returns, and keeps all items with their clearing dates in the
+    table ``items``. A later run works on what that table left open, and on items that are new.
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "clear_open_items")
-    items = books["subledger_items"]
+    table = KeyedTable(folder / "items", SCHEMAS["subledger_items"], ["item_id"])
+    new_items = books["subledger_items"].join(table.read(), "item_id", "left_anti")
+    items = stacked(uncleared(table.read()), new_items)
     decisions = folder.write("decisions", clearing_decisions(items, books["companies"]))
-    folder.write("items", apply_clearing(items, decisions))
+    table.merge(table.next_version, apply_clearing(items, decisions))
     return decisions
 
 

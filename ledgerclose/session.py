@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,8 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_SETTINGS_LOCK = RLock()
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,17 +35,19 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within a ``with`` block, apply those SQL settings that the session leaves unset."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in unset:
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings within a ``with`` block, and restore the session's own after it."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

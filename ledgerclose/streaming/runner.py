@@ -2,14 +2,25 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ledgerclose.session import default_settings, is_local
+from ledgerclose.session import is_local, temporary_settings
 from ledgerclose.sources.folders import Folder
 from ledgerclose.sources.keyed_table import KeyedTable
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires belongs on disk rather than on the heap. A session's own choice wins.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -51,7 +62,7 @@ def keep_current(
             table.merge(batch_id, changed_rows(batch, batch_id), delete_where)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with default_settings(folder.spark, _state_settings(folder.spark)):
+    with _STARTING, temporary_settings(folder.spark, _state_settings(folder.spark)):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(merge)
@@ -71,12 +82,8 @@ def consume(batch: DataFrame) -> None:
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State that never expires belongs on disk, and one machine needs only a store per core."""
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
     if is_local(spark):
+        # Every batch opens and commits a store per partition; beyond the cores that gains nothing.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings

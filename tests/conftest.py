@@ -4,7 +4,7 @@ from itertools import count
 
 import pytest
 
-from ledgerclose.session import build_session, default_settings
+from ledgerclose.session import build_session, temporary_settings
 from ledgerclose.sources.folders import Folder
 from tests.support.awkward import awkward_tables
 from tests.support.books import write_books
@@ -65,7 +65,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     }
-    with default_settings(spark, settings):
+    with temporary_settings(spark, settings):
         yield
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerclose.jobs import all_jobs
-from ledgerclose.session import default_settings
+from ledgerclose.session import temporary_settings
 
 REPORTS = {name: job for name, job in all_jobs().items() if job.__module__.endswith(".reports")}
 
@@ -16,7 +16,7 @@ def plan_of(spark, empty_books, as_if_large):
         report = REPORTS[name](spark, empty_books, **parameters)
         return report._jdf.queryExecution().executedPlan().toString()
 
-    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield plan
 
 

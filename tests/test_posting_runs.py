@@ -4,12 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
-from ledgerclose.operators.subledger.clearing import clearing_decisions
 from ledgerclose.plans import posting
 from ledgerclose.plans.open_items import OpenItemStore, clear_open_items, subledger_update
-from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import Folder
+from ledgerclose.sources.keyed_table import KeyedTable
 from ledgerclose.sources.record_log import RecordLog
+from ledgerclose.sources.schemas import SCHEMAS
 from tests.support.books import (
     CASH,
     RETAINED,
@@ -115,7 +115,7 @@ def test_carrying_forward_again_takes_up_only_late_postings(spark, books, output
     assert carry() == [(CASH, 0, 3, False)]
 
 
-def test_a_second_clearing_run_finds_nothing_more(spark, books, output, written):
+def test_later_clearing_runs_clear_only_what_new_payments_settle(spark, books, output):
     data = books(
         companies=[company(payment_tolerance=0.50)],
         subledger_items=[
@@ -132,10 +132,13 @@ def test_a_second_clearing_run_finds_nothing_more(spark, books, output, written)
         (1, "cleared", 0.50, 0),
         (4, "partial", 0, 0.51),
     ]
-    cleared_on = [day for _, day in rows(written("items"), "item_id", "cleared_on")]
-    assert cleared_on == ["2025-07-09"] * 3 + [None, None, "2025-06-30"]
-    again = clearing_decisions(written("items"), Books(spark, data)["companies"])
-    assert rows(again, "item_id", "status") == [(4, "partial")]
+    assert rows(clear_open_items(spark, data, output), "item_id", "status") == [(4, "partial")]
+
+    deliver(data, subledger_items=[item(7, "H", 0.01, "2025-08-01", cites_item=4)])
+    assert rows(clear_open_items(spark, data, output), "item_id", "status") == [(4, "cleared")]
+    table = KeyedTable(Folder(spark, output) / "items", SCHEMAS["subledger_items"], ["item_id"])
+    cleared_on = [day for _, day in rows(table.read(), "item_id", "cleared_on")]
+    assert cleared_on == ["2025-07-09"] * 3 + ["2025-08-01"] * 2 + ["2025-06-30", "2025-08-01"]
 
 
 def test_loads_move_cleared_items_out_and_resume_after_a_stop(spark, books, output, stop_at):

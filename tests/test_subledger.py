@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -99,6 +100,7 @@ def test_unreferenced_payments_find_their_invoices(spark, books):
             item(520, "H", 60, party="part paid", cites_item=500),
             *account("stranger", 600, [], [400, None]),
             *statement,
+            item(798, "H", 100, party="monthly"),
             item(799, "H", 465, party="monthly"),
         ],
     )
@@ -118,10 +120,31 @@ def test_unreferenced_payments_find_their_invoices(spark, books):
         (510, 500, "one_invoice", 0),
         (610, None, "unmatched", None),
         (611, None, "unmatched", None),
+        (798, None, "ambiguous", None),
         *((799, 700 + day, "same_month", 0) for day in range(1, 31)),
     ]
 
 
+def test_a_lone_payment_gets_the_best_of_all_combinations(spark, books):
+    draw, items, expected = Random(10), [], []
+    for first in range(0, 1200, 20):
+        owed = [draw.randint(1, 200) for _ in range(draw.randint(1, 10))]
+        paid = draw.randint(1, 500)
+        items += [item(first + n, "S", each, party=str(first)) for n, each in enumerate(owed, 1)]
+        items.append(item(first, "H", paid, party=str(first)))
+        miss, size = min(
+            (abs(paid - sum(group)), size)
+            for size in range(1, len(owed) + 1)
+            for group in combinations(owed, size)
+        )
+        expected.append((first, miss, size) if miss <= 2 else (first, None, None))
+
+    data = books(companies=[company(payment_tolerance=2)], subledger_items=items)
+    proposals = reports.match_unreferenced_payments(spark, data)
+    groups = proposals.select("payment_item", F.abs("difference"), "group_invoices").distinct()
+    assert rows(groups) == expected
+
+
 def test_proposed_groups_are_sound_on_awkward_items(spark, awkward_books):
     proposals = reports.match_unreferenced_payments(spark, awkward_books).collect()
     open_items = run_sql(
