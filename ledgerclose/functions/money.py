@@ -100,8 +100,8 @@ def at_rate(amount: Column, rate: Column) -> Column:
     The plain product is wider than 38 digits, so Spark would round it once before we do.
     Multiplying by the whole and the fractional part of the rate separately keeps every digit.
     """
-    fraction = (rate % 1).cast("decimal(6,6)")
-    whole = (rate - fraction).cast("decimal(12,0)")
+    whole = rate.cast("bigint").cast("decimal(12,0)")
+    fraction = (rate - whole).cast("decimal(6,6)")
     return (amount * whole + F.round(amount * fraction, 2)).cast(TOTAL)
 
 

@@ -47,16 +47,19 @@ def schedule(assets: DataFrame) -> DataFrame:
         F.array("cost_cents"),
         lambda values, _: F.array_append(values, _declined(F.element_at(values, -1))),
     )
-    straight_values = F.transform(F.sequence(F.lit(0), F.col("months") - 1), _straight_line_value)
-    opening_values = F.when(_is_declining(), declining_values).otherwise(straight_values)
+    # Straight-line values need no recurrence, and are filled in once the months are rows.
+    blanks = F.array_repeat(F.lit(None), "months")
+    values = F.when(_is_declining(), declining_values).otherwise(blanks)
+    elapsed = F.col("elapsed")
     monthly = (
         _usable(assets)
         .withColumn("months", months)
         .where("months >= 1")
         # Each row becomes up to 1,200, so even a small register is work for all tasks.
         .repartition(int(assets.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ASSET_KEY)
-        .select("*", F.posexplode(opening_values).alias("elapsed", "opening_cents"))
-        .withColumn("month_no", F.col("elapsed") + 1)
+        .select("*", F.posexplode(values).alias("elapsed", "value"))
+        .withColumn("opening_cents", F.coalesce("value", _straight_line_value(elapsed)))
+        .withColumn("month_no", elapsed + 1)
     )
     return _with_charge(monthly).select(
         *ASSET_KEY,

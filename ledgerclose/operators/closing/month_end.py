@@ -74,3 +74,14 @@ def receipt_clearing(order_lines: DataFrame, accounts: ClosingAccounts) -> DataF
         accounts.purchases,
         accounts.receipt_clearing,
     )
+
+
+def reversals(postings: DataFrame) -> DataFrame:
+    """The postings with their sides swapped, dated one day after their ``entry_date``."""
+    return postings.withColumns(
+        {
+            "debit": F.col("credit"),
+            "credit": F.col("debit"),
+            "entry_date": F.date_add("entry_date", 1),
+        }
+    )

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerclose.functions.money import minus, total
+from ledgerclose.functions.money import TOTAL, total
 from ledgerclose.operators.journal.general_ledger import monthly_postings
 from ledgerclose.operators.journal.periods import PERIOD_KEY
 
@@ -29,16 +29,15 @@ def tax_by_period(
     postings = monthly_postings(lines.where("tax_code != ''"), headers, "tax_code").withColumns(
         {"input_rate": _rate(input_rates), "output_rate": _rate(output_rates)}
     )
-    return (
-        postings.groupBy(PERIOD_KEY)
-        .agg(
-            *_base_and_tax("input", F.col("amount")),
-            *_base_and_tax("output", -F.col("amount")),
-            F.count_if(F.isnull("input_rate") & F.isnull("output_rate")).alias("unknown"),
-        )
-        .withColumn("net_payable", minus("output_tax", "input_tax"))
-        .withColumn("unknown_code_lines", F.col("unknown"))
-        .drop("unknown")
+    input_base, input_tax = _base_and_tax(F.col("amount"), F.col("input_rate"))
+    output_base, output_tax = _base_and_tax(-F.col("amount"), F.col("output_rate"))
+    return postings.groupBy(PERIOD_KEY).agg(
+        input_base.alias("input_base"),
+        input_tax.alias("input_tax"),
+        output_base.alias("output_base"),
+        output_tax.alias("output_tax"),
+        (output_tax - input_tax).cast(TOTAL).alias("net_payable"),
+        F.count_if(F.isnull("input_rate") & F.isnull("output_rate")).alias("unknown_code_lines"),
     )
 
 
@@ -47,9 +46,5 @@ def _rate(rates: Mapping[str, Decimal]) -> Column:
     return F.try_element_at(table.cast("map<string, decimal(7,6)>"), "tax_code")
 
 
-def _base_and_tax(direction: str, base: Column) -> list[Column]:
-    rate = F.col(f"{direction}_rate")
-    return [
-        total(F.when(rate.isNotNull(), base)).alias(f"{direction}_base"),
-        total(F.round(base * rate, 2)).alias(f"{direction}_tax"),
-    ]
+def _base_and_tax(base: Column, rate: Column) -> tuple[Column, Column]:
+    return total(F.when(rate.isNotNull(), base)), total(F.round(base * rate, 2))

@@ -1,6 +1,7 @@
 """The whole month-end checklist as one job."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from ledgerclose.operators.ledger.balances import closing_balances, of_year
 from ledgerclose.operators.ledger.statements import company_results, statement_lines
 from ledgerclose.operators.purchasing.receipts import net_by_order_line
 from ledgerclose.plans.checklist import Checklist
+from ledgerclose.session import side_by_side
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import output_folder
 from ledgerclose.sources.master_data import MasterData
@@ -28,13 +30,9 @@ from ledgerclose.sources.schemas import SCHEMAS
 
 INPUT_TABLES = [table for table in SCHEMAS if table not in ("parties", "closing_entries")]
 
-# The sources of generated entries, and whether an entry is a valuation to reverse the next day.
-REVERSING = {
-    "accruals": False,
-    "depreciation": False,
-    "revaluation": True,
-    "receipt_clearing": True,
-}
+# The kinds of generated entries. Valuations are made afresh each month, so they are reversed.
+VALUATIONS = ("revaluation", "receipt_clearing")
+SOURCES = ("accruals", "depreciation", *VALUATIONS)
 
 
 def month_end_close(
@@ -54,7 +52,8 @@ def month_end_close(
     1. ``entries`` for accruals, depreciation, revaluation and receipt clearing; ``exceptions``, the
        assets and items that could not be valued; and the ``intercompany`` reconciliation;
     2. the ``trial_balance`` before and after the entries;
-    3. ``statements``, the ``extract`` for reporting, and the ``summary`` per company;
+    3. ``statements``, the ``extract`` for reporting, the ``summary`` per company, and the
+       ``reversals`` of the valuations, to be posted on the first day of the next month;
     4. ``period_control``, with the period locked for every company that balances.
 
     Exceptions and intercompany differences are counted in the summary, which is returned, but do
@@ -78,17 +77,26 @@ def month_end_close(
         books["subledger_items"], master.companies, books["exchange_rates"], month_end
     )
     order_lines = net_by_order_line(books["goods_movements"], books["supplier_invoices"], month_end)
-    generated = _labelled(
-        accruals=entries.accruals(lines, month_end, accounts),
-        depreciation=entries.depreciation(books["fixed_assets"], month_end, accounts),
-        revaluation=entries.revaluation(revalued, accounts),
-        receipt_clearing=entries.receipt_clearing(order_lines, accounts),
-    )
-    postings, exceptions, intercompany = checklist.steps(
-        entries=master.with_company(generated).withColumn("entry_date", F.lit(month_end)),
-        exceptions=_exceptions(books["fixed_assets"], revalued),
-        intercompany=paired_positions(lines, headers, master, month_end),
+    generated = {
+        "accruals": entries.accruals(lines, month_end, accounts),
+        "depreciation": entries.depreciation(books["fixed_assets"], month_end, accounts),
+        "revaluation": entries.revaluation(revalued, accounts),
+        "receipt_clearing": entries.receipt_clearing(order_lines, accounts),
+    }
+
+    def post(source: str) -> DataFrame:
+        dated = master.with_company(generated[source]).withColumn("entry_date", F.lit(month_end))
+        return checklist.step(f"entries/source={source}", dated).withColumn("source", F.lit(source))
+
+    exceptions, intercompany, *by_source = side_by_side(
+        spark,
+        partial(checklist.step, "exceptions", _exceptions(books["fixed_assets"], revalued)),
+        partial(
+            checklist.step, "intercompany", paired_positions(lines, headers, master, month_end)
+        ),
+        *(partial(post, source) for source in SOURCES),
     )
+    postings = stacked(*by_source)
 
     late_postings = postings_entered_since(of_year(lines, year), headers, copied_at)
     unadjusted = stacked(
@@ -100,27 +108,19 @@ def month_end_close(
     )
 
     described = master.with_account(balances, "account_name", "account_type", "statement_group")
-    summary, _, _ = checklist.steps(
+    summary, *_ = checklist.steps(
         summary=_summary(balances, postings, exceptions, intercompany, master),
         statements=statement_lines(balances, master),
         extract=master.with_company(described, "currency").withColumns(
             {"fiscal_year": F.lit(year), "period": F.lit(period)}
         ),
+        reversals=entries.reversals(postings.where(F.col("source").isin(*VALUATIONS))),
     )
     control = lock_periods(master.companies, summary.where("locked"), year, [period])
     checklist.step("period_control", control)
     return summary
 
 
-def _labelled(**postings: DataFrame) -> DataFrame:
-    return stacked(
-        *(
-            rows.withColumns({"source": F.lit(source), "reversing": F.lit(REVERSING[source])})
-            for source, rows in postings.items()
-        )
-    )
-
-
 def _exceptions(assets: DataFrame, revalued: DataFrame) -> DataFrame:
     return stacked(
         unusable(assets).select("company", "reason", "asset", "area"),
@@ -140,8 +140,7 @@ def _summary(
         "explode(array(company_a, company_b)) as company", "status"
     )
     posted = [
-        total(F.when(F.col("source") == source, F.col("debit"))).alias(source)
-        for source in REVERSING
+        total(F.when(F.col("source") == source, F.col("debit"))).alias(source) for source in SOURCES
     ]
     activity = (
         stacked(master.companies.select("company"), postings, exceptions, disagreeing)

@@ -50,7 +50,7 @@ def subledger_update(
     store = OpenItemStore(output_folder(spark, output, "subledger_update"))
     for cutoff in sorted(cutoffs):
         store.load(items, cutoff)
-    return store.history()
+    return store.history(cutoffs)
 
 
 class OpenItemStore:
@@ -90,9 +90,9 @@ class OpenItemStore:
         self._folder.write(f"cleared_items/removed_by={len(earlier)}", changed.where(is_cleared))
         self.open_items.merge(len(earlier), changed, delete_where=is_cleared, cutoff=cutoff)
 
-    def history(self) -> DataFrame:
-        """Per load, company and party type: items added and removed, and those left open."""
-        loads = range(len(self.cutoffs))
+    def history(self, cutoffs: Sequence[date]) -> DataFrame:
+        """Per given load, company and party type: items added, removed and left open."""
+        loads = sorted({self.cutoffs.index(cutoff) for cutoff in cutoffs})
         left_open = [
             self.open_items.read(load)
             .select("company", "party_type", "added_by", signed().alias("open"))
@@ -104,7 +104,8 @@ class OpenItemStore:
             self.cleared_items()
             .groupBy("company", "party_type", "added_by", "removed_by")
             .agg(F.count("*").alias("items"))
-            .withColumn("load", F.explode(F.sequence("removed_by", F.lit(len(loads) - 1))))
+            .withColumn("load", F.explode(F.lit(loads)))
+            .where("load >= removed_by")
         )
         return (
             stacked(removed, *left_open)

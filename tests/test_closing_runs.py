@@ -165,10 +165,12 @@ def test_the_month_end_checklist_posts_each_kind_of_entry_once(
         "net_income": 100 + 1000 - 1 - 2 + 4 - 8,
         "locked": True,
     }
-    assert set(rows(written("entries").where("reversing"), "source")) == {
-        ("revaluation",),
-        ("receipt_clearing",),
-    }
+    assert rows(written("reversals"), "entry_date", "account", "debit", "credit") == [
+        ("2026-04-01", accounts.receivables_revaluation, 0, 4),
+        ("2026-04-01", accounts.receipt_clearing, 8, 0),
+        ("2026-04-01", SALES, 4, 0),
+        ("2026-04-01", SERVICES, 0, 8),
+    ]
     services = written("extract").where(f"account = '{SERVICES}'")
     assert rows(services, "statement_group", "period", "net_balance") == [("Expenses", 12, 11)]
     assert locks(written("period_control")) == [
