@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerclose.functions.fiscal import end_of_month_number, month_number
 from ledgerclose.functions.money import from_cents, quotient, to_cents, total
 from ledgerclose.functions.rules import first_broken
+from ledgerclose.operators.generic.joins import spread
 
 # Depreciation areas and methods.
 BOOK_AREA = "01"
@@ -51,12 +52,9 @@ def schedule(assets: DataFrame) -> DataFrame:
     blanks = F.array_repeat(F.lit(None), "months")
     values = F.when(_is_declining(), declining_values).otherwise(blanks)
     elapsed = F.col("elapsed")
+    scheduled = _usable(assets).withColumn("months", months).where("months >= 1")
     monthly = (
-        _usable(assets)
-        .withColumn("months", months)
-        .where("months >= 1")
-        # Each row becomes up to 1,200, so even a small register is work for all tasks.
-        .repartition(int(assets.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ASSET_KEY)
+        spread(scheduled, *ASSET_KEY)
         .select("*", F.posexplode(values).alias("elapsed", "value"))
         .withColumn("opening_cents", F.coalesce("value", _straight_line_value(elapsed)))
         .withColumn("month_no", elapsed + 1)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerclose.sources.folders import materialize
 
+# Two slices of this many rows give a million pairs, which is little work for one task.
+SLICE_ROWS = 1000
+
 
 def stacked(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, with null in the columns that a table lacks.
@@ -30,51 +33,68 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def many_to_many_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 1000
-) -> DataFrame:
-    """A left join in which one key may have very many rows on both sides.
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Share even a few rows among all shuffle tasks, before a step that multiplies them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
-    The work of such a key grows with the product of its sides, which adaptive execution cannot
-    see. So each side of a large key is cut into slices of about ``slice_rows`` rows, and every
-    pairing of two slices becomes a join key of its own. Other keys are joined as they are.
-    """
-    keys = list(keys)
+
+def large_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with over ``SLICE_ROWS`` rows on a side, and how many slices each side makes."""
 
     def slices(side: str) -> Column:
-        return F.greatest(F.ceil(F.count(side) / slice_rows), F.lit(1)).alias(f"{side}_slices")
+        return F.greatest(F.ceil(F.count(side) / SLICE_ROWS), F.lit(1)).alias(f"{side}_slices")
 
-    large_keys = (
+    return (
         stacked(
             left.select(*keys, F.lit(True).alias("_left")),
             right.select(*keys, F.lit(True).alias("_right")),
         )
-        .dropna(subset=keys)
+        .dropna(subset=list(keys))
         .groupBy(*keys)
         .agg(slices("_left"), slices("_right"))
         .where("_left_slices > 1 or _right_slices > 1")
     )
-    if large_keys.isEmpty():
-        return left.join(right, keys, "left")
-    large_keys = materialize(large_keys)
+
+
+def sliced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which one key may have very many rows on both sides.
+
+    The work of such a key grows with the product of its sides, which adaptive execution cannot
+    see. So each side of the :func:`large_keys` is cut into slices, and every pairing of two slices
+    becomes a join key of its own. Other keys are joined as they are.
+    """
+    slice_counts = materialize(large_keys(left, right, keys))
+    lacks_key = F.expr(" or ".join(f"{key} is null" for key in keys))
 
     def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lots = _in_lots(rows.where(~lacks_key), f"{own}_copies")
         return (
-            rows.join(large_keys, keys, "left")
+            lots.join(slice_counts, list(keys), "left")
             .fillna(1, ["_left_slices", "_right_slices"])
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_slices")))
+            .withColumn(own, F.pmod(F.xxhash64(*lots.columns), F.col(f"{own}_slices")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
         )
 
-    partners = (
-        sliced(right, "_right", "_left")
-        .drop("_left_slices", "_right_slices")
-        .withColumn("_matched", F.lit(True))
+    cell = [*keys, "_left", "_right"]
+    joined = (
+        spread(sliced(left, "_left", "_right"), *cell)
+        .join(sliced(right, "_right", "_left").drop("_right_slices"), cell, "left")
+        # A key with several right slices has partners, even if one of its slices is empty.
+        .where("_right_copies is not null or _right_slices = 1")
+        .withColumn("_copy", F.expr("explode(sequence(1, _left_copies * nvl(_right_copies, 1)))"))
+        .select(*dict.fromkeys([*left.columns, *right.columns]))
     )
+    return stacked(joined, left.where(lacks_key))
+
+
+def _in_lots(rows: DataFrame, copies: str) -> DataFrame:
+    """Equal rows as numbered lots of at most ``SLICE_ROWS`` copies.
+
+    A hash can then part equal rows. A random salt could too, but would differ in a retried task.
+    """
     return (
-        sliced(left, "_left", "_right")
-        .join(partners, [*keys, "_left", "_right"], "left")
-        # A key with several right slices has partners, even if one of its slices is empty.
-        .where("_matched or _right_slices = 1")
-        .drop("_left", "_right", "_left_slices", "_right_slices", "_matched")
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias(copies))
+        .withColumn("_lot", F.expr(f"explode(sequence(0, {copies} - 1, {SLICE_ROWS}))"))
+        .withColumn(copies, F.least(F.col(copies) - F.col("_lot"), F.lit(SLICE_ROWS)))
     )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.money import CENT, TOTAL, minus, or_zero, prorated, signed, totals
-from ledgerclose.operators.generic.joins import many_to_many_left_join, stacked
+from ledgerclose.operators.generic.joins import large_keys, sliced_left_join, stacked
+from ledgerclose.sources.folders import materialize
 
 # The values of a goods movement's ``side``.
 RECEIPT = "S"
@@ -63,11 +64,17 @@ def row_differences(
     received = movements.where((F.col("side") == RECEIPT) & F.isnotnull("amount"))
     receipts = received.selectExpr(*ORDER_LINE_KEY, "movement_doc", *figures("receipt"))
     billed = invoice_lines(invoices).selectExpr(*ORDER_LINE_KEY, "invoice", *figures("invoice"))
-    return (
-        many_to_many_left_join(receipts, billed, ORDER_LINE_KEY)
-        .withColumn("difference", (F.col("receipt_amount") - or_zero("invoice_amount")).cast(TOTAL))
-        .where(F.abs("difference") > F.lit(tolerance))
-    )
+    if large_keys(receipts, billed, ORDER_LINE_KEY).isEmpty():
+        return _differing(receipts.join(billed, ORDER_LINE_KEY, "left"), tolerance)
+
+    # On a huge standing order nearly all pairs agree. Comparing each receipt amount once, before
+    # it is handed back to its receipts, makes the work grow with the result instead of the pairs.
+    amount_key = [*ORDER_LINE_KEY, "receipt_amount"]
+    compared = sliced_left_join(receipts.select(amount_key).distinct(), billed, ORDER_LINE_KEY)
+    pairs = sliced_left_join(receipts, materialize(_differing(compared, tolerance)), amount_key)
+    kept = pairs.where("difference is not null or po is null or po_line is null")
+    columns = dict.fromkeys([*receipts.columns, *billed.columns])
+    return _differing(kept.select(*columns), tolerance)
 
 
 def net_by_order_line(
@@ -128,6 +135,11 @@ def uninvoiced_deliveries(movements: DataFrame, invoices: DataFrame, as_of: date
     )
 
 
+def _differing(pairs: DataFrame, tolerance: Decimal) -> DataFrame:
+    difference = (F.col("receipt_amount") - or_zero("invoice_amount")).cast(TOTAL)
+    return pairs.withColumn("difference", difference).where(F.abs("difference") > F.lit(tolerance))
+
+
 def _on_order_lines(rows: DataFrame, as_of: date) -> DataFrame:
     return rows.dropna(subset=["po", "po_line"]).where(F.col("posting_date") <= as_of)
 

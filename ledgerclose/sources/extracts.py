@@ -23,7 +23,8 @@ def write_extract(lines: DataFrame, folder: Folder, file_format: str) -> None:
     """Write journal lines as they are, repeats included."""
     check_format(file_format, EXTRACT_FORMATS)
     as_text = F.coalesce(F.date_format("service_start", EXTRACT_DATE), F.lit(NO_DATE))
-    folder.write(file_format, lines.withColumn("service_start", as_text), file_format=file_format)
+    records = lines.withColumn("service_start", as_text).select(_record_schema().names)
+    folder.write(file_format, records, file_format=file_format)
 
 
 def read_extract(folder: Folder, file_format: str) -> DataFrame:
@@ -32,14 +33,10 @@ def read_extract(folder: Folder, file_format: str) -> DataFrame:
     A record that does not fit the schema keeps its text in ``raw_record``.
     """
     check_format(file_format, EXTRACT_FORMATS)
-    fields = [
-        StructField(field.name, StringType()) if field.name == "service_start" else field
-        for field in StructType.fromDDL(SCHEMAS["journal_lines"])
-    ]
     records = folder.spark.read.load(
         f"{folder.path}/{file_format}",
         file_format,
-        StructType([*fields, StructField("raw_record", StringType())]),
+        _record_schema().add("raw_record", StringType()),
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="raw_record",
         **read_options(file_format),
@@ -61,6 +58,12 @@ def accepted_lines(records: DataFrame) -> DataFrame:
     return accepted.withColumn("service_start", _service_start())
 
 
+def _record_schema() -> StructType:
+    as_text = StructField("service_start", StringType())
+    declared = StructType.fromDDL(SCHEMAS["journal_lines"])
+    return StructType([as_text if field.name == as_text.name else field for field in declared])
+
+
 def _service_start() -> Column:
     text = F.col("service_start")
     return F.when((text != NO_DATE) & (F.length(text) == 8), F.try_to_date(text, EXTRACT_DATE))

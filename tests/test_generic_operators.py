@@ -7,8 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerclose.operators.generic import joins
 from ledgerclose.operators.generic.graphs import ancestors, connected_groups, with_roots
-from ledgerclose.operators.generic.joins import join_summary, many_to_many_left_join
+from ledgerclose.operators.generic.joins import join_summary, sliced_left_join
 from ledgerclose.operators.generic.running import top_per_group, with_running
 from tests.support.results import executed_plan, rows
 
@@ -85,18 +86,27 @@ def test_a_hot_key_is_split_when_rows_join_their_summary(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_many_to_many_key_is_joined_in_slices(spark):
+def test_a_many_to_many_key_is_joined_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SLICE_ROWS", 10)
     left = [("hot", n) for n in range(90)] + [("alone", 1)] * 30
     left += [("copies", 1), ("cold", 1), (None, 1)]
     right = [("hot", n) for n in range(70)] + [("copies", 2)] * 50
     right += [("cold", 2), (None, 2), ("other", 2)]
     left = spark.createDataFrame(left, "key string, a int")
     right = spark.createDataFrame(right, "key string, b int")
-    joined = many_to_many_left_join(left, right, ["key"], slice_rows=10)
+    joined = sliced_left_join(left, right, ["key"])
     assert rows(joined) == rows(left.join(right, "key", "left"))
     assert largest_share(joined) < 0.4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_of_one_row_are_spread_over_the_slices_too(spark):
+    copies = spark.range(50_500).selectExpr("'hot' as key", "1 as a")
+    joined = sliced_left_join(copies, spark.sql("select 'hot' as key, 2 as b"), ["key"])
+    assert rows(joined.groupBy("a", "b").count()) == [(1, 2, 50_500)]
+    assert largest_share(joined) < 0.4
+
+
 def test_ancestors_are_listed_once_also_in_circles(spark, parents):
     tree = spark.createDataFrame(parents.items(), "node int, parent int")
     expected = [(node, above) for node in parents for above in walk(parents, node)[0]]

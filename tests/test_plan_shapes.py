@@ -6,6 +6,9 @@ import pytest
 
 from ledgerclose.jobs import all_jobs
 from ledgerclose.session import temporary_settings
+from ledgerclose.sources.books import Books
+from ledgerclose.sources.folders import Folder
+from tests.support.results import assert_matches_sql, executed_plan
 
 REPORTS = {name: job for name, job in all_jobs().items() if job.__module__.endswith(".reports")}
 
@@ -47,6 +50,16 @@ def test_a_company_and_a_date_range_reach_the_scan(plan_of):
     assert "line_text" not in positions
 
 
+def test_a_table_divided_by_year_is_read_for_that_year_only(spark, awkward_books, output):
+    for table in ("period_balances", "closing_entries"):
+        stored = Books(spark, awkward_books)[table]
+        Folder(spark, output).write(f"{table}.parquet", stored, partition_by=["fiscal_year"])
+    job = REPORTS["adjusted_trial_balance"]
+    report = job(spark, output)
+    assert re.search(r"PartitionFilters: \[.*fiscal_year#\d+ = 2025", executed_plan(report))
+    assert_matches_sql(report.toArrow(), job, awkward_books)
+
+
 def test_repeated_lines_collapse_before_they_are_shuffled(plan_of):
     plan = plan_of("trial_balance_by_chart")
     assert re.search(r"Exchange hashpartitioning\(.*line_no.*\n.*HashAggregate", plan)

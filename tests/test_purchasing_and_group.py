@@ -1,6 +1,7 @@
 from datetime import date
 from decimal import Decimal
 
+from ledgerclose.operators.generic import joins
 from ledgerclose.operators.group import reports as group
 from ledgerclose.operators.purchasing import reports as purchasing
 from tests.support.books import (
@@ -13,7 +14,7 @@ from tests.support.books import (
     line,
     movement,
 )
-from tests.support.results import rows, rows_in_order
+from tests.support.results import assert_matches_sql, rows, rows_in_order
 
 
 def test_a_cent_is_no_difference_and_the_largest_comes_first(spark, books):
@@ -45,6 +46,23 @@ def test_a_delivery_billed_in_two_parts_differs_by_row_but_nets_out(spark, books
     assert rows(purchasing.receipt_invoice_clearing(spark, data), "status") == [("matched",)]
 
 
+def test_a_huge_standing_order_is_not_compared_pair_by_pair(spark, books):
+    # Ten billion pairs agree here; comparing them all would take minutes.
+    data = books(
+        goods_movements=[movement(100)] * 100_000,
+        supplier_invoices=[invoice(str(number), *[100] * 1000) for number in range(100)]
+        + [invoice("short", 90)],
+    )
+    differences = purchasing.receipt_invoice_differences(spark, data)
+    assert rows(differences.groupBy("invoice", "difference").count()) == [("short", 10, 100_000)]
+
+
+def test_comparing_by_amount_finds_the_same_differences(spark, awkward_books, monkeypatch):
+    monkeypatch.setattr(joins, "SLICE_ROWS", 3)
+    job = purchasing.receipt_invoice_differences
+    assert_matches_sql(job(spark, awkward_books).toArrow(), job, awkward_books)
+
+
 def test_invoices_and_returns_use_up_the_oldest_deliveries(spark, books):
     data = books(
         goods_movements=[
