@@ -32,25 +32,26 @@ def trend_and_season(
     whole years its solution has a closed form: the slope is that of the yearly totals, and each
     period's mean is moved on from the middle year. So the fit is a single grouping.
     """
-    years = range(first_year, last_year + 1)
-    if len(years) < 2:
+    years = last_year - first_year + 1
+    if years < 2:
         raise ValueError("A trend needs at least two years")
-    # Twice the distance from the middle year, which is a whole number.
-    doubled_offset = F.col("fiscal_year") * 2 - (first_year + last_year)
-    squares = sum((2 * year - first_year - last_year) ** 2 for year in years)
-    tilt = F.sum(row_sum(PERIOD_COLUMNS) * doubled_offset).cast("double")
-    months_ahead = LAST_PERIOD * (len(years) + 1) / 2
+    # A year's weight is twice its distance from the middle one, and ``squares`` sums their squares.
+    # Both are whole numbers, so everything before the final division is exact.
+    weight = F.col("fiscal_year") * 2 - (first_year + last_year)
+    squares = (years**3 - years) // 3
+    tilt, period_sum = F.col("tilt"), F.col("period_sum")
+    forecast = period_sum * (LAST_PERIOD * squares) + tilt * (years * (years + 1))
     history = actuals(period_balances).where(F.col("fiscal_year").between(first_year, last_year))
     return (
         master.in_groups(history, *RESULT_GROUPS)
         .groupBy(ACCOUNT_KEY)
-        .agg(*totals(*PERIOD_COLUMNS), (tilt * 2 / (squares * LAST_PERIOD**2)).alias("slope"))
-        .select(*ACCOUNT_KEY, "slope", F.posexplode(F.array(PERIOD_COLUMNS)).alias("index", "sum"))
-        .selectExpr(
+        .agg(*totals(*PERIOD_COLUMNS), total(row_sum(PERIOD_COLUMNS) * weight).alias("tilt"))
+        .select("*", F.posexplode(F.array(PERIOD_COLUMNS)).alias("index", "period_sum"))
+        .select(
             *ACCOUNT_KEY,
-            "index + 1 as period",
-            f"double(sum) / {len(years)} + slope * {months_ahead} as forecast",
-            "slope",
+            (F.col("index") + 1).alias("period"),
+            (forecast.cast("double") / (LAST_PERIOD * squares * years)).alias("forecast"),
+            (tilt.cast("double") * 2 / (LAST_PERIOD**2 * squares)).alias("slope"),
         )
     )
 

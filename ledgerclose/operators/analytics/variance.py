@@ -56,22 +56,19 @@ def against_own_past(
     # That keeps it exact for ordinary amounts and stable for huge ones.
     trailing_sums = f"""
         transform(sequence({n}, size(cents) - 1), i -> aggregate(
-            slice(cents, i - {n - 1}, {n}),
-            struct(cents[i - {n}] as origin, 0d as sum, 0d as squares),
-            (so_far, x) -> struct(
-                so_far.origin as origin,
-                so_far.sum + (x - so_far.origin) as sum,
-                so_far.squares + pow(x - so_far.origin, 2) as squares),
+            transform(slice(cents, i - {n - 1}, {n}), x -> double(x - cents[i - {n}])),
+            struct(0d as sum, 0d as squares),
+            (so_far, x) -> struct(so_far.sum + x as sum, so_far.squares + x * x as squares),
             sums -> struct(
                 i as month,
                 series[i] as movement,
-                (sums.origin * {n} + sums.sum) / {100 * n} as trailing_mean,
-                {n} * (cents[i] - sums.origin) - sums.sum as distance,
+                (double(cents[i - {n}] * {n}) + sums.sum) / {100 * n} as trailing_mean,
+                {n} * double(cents[i] - cents[i - {n}]) - sums.sum as distance,
                 {n} * sums.squares - sums.sum * sums.sum as spread)))
     """
     return (
         monthly_series(period_balances, first_year - 1, last_year)
-        .selectExpr("*", "transform(series, amount -> double(amount * 100)) as cents")
+        .selectExpr("*", "transform(series, x -> cast(x * 100 as decimal(30,0))) as cents")
         .select(*ACCOUNT_KEY, F.inline(F.expr(trailing_sums)))
         .where(f"spread > 0 and {n - 1} * distance * distance > {n * deviations**2}d * spread")
         .withColumn("trailing_sd", F.sqrt(F.col("spread") / (n * (n - 1))) / 100)

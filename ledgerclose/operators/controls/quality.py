@@ -59,6 +59,7 @@ def violations(headers: DataFrame, lines: DataFrame, master: MasterData) -> Data
         .agg(
             F.count("has_known_type").alias("headers"),
             F.every("has_known_type").alias("has_known_type"),
+            # Using the count here too lets both kinds of rules share one shuffle of the lines.
             F.sum("deliveries").alias("lines_delivered"),
             total("amount").alias("imbalance"),
         )

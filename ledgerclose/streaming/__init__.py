@@ -1,5 +1,6 @@
 """Monitors that follow the books as streams and keep a stored table current.
 
 Accounting may not lose a late row, so no stream has a watermark. In return, the final tables do not
-depend on the order of arrival, the size of batches or restarts.
+depend on the order of arrival, the size of batches or restarts. Master data and plans are those
+found when a monitor starts; a row takes up a change in them with its own next change.
 """
