@@ -5,7 +5,8 @@ WITH movements AS (
     FROM period_balances
     JOIN companies USING (company)
     JOIN accounts USING (chart, account), range(1, 13) AS periods(period)
-    WHERE fiscal_year = 2025 AND record_type IN ('0', '1') AND statement_group IN ('Revenue', 'Expenses')
+    WHERE fiscal_year = 2025 AND record_type IN ('0', '1')
+        AND statement_group IN ('Revenue', 'Expenses')
 )
 SELECT company, account, period,
     coalesce(sum(amount) FILTER (record_type = '0'), 0)::DECIMAL(28, 2) AS actual,

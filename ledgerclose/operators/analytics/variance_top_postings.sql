@@ -7,7 +7,8 @@ WITH lines AS (
     JOIN accounts USING (chart, account)
     WHERE statement_group IN ('Revenue', 'Expenses') AND fiscal_year IN (2024, 2025)
 ), changes AS (
-    SELECT company, account, sum(if(fiscal_year = 2025, amount, -amount))::DECIMAL(28, 2) AS year_change,
+    SELECT company, account,
+        sum(if(fiscal_year = 2025, amount, -amount))::DECIMAL(28, 2) AS year_change,
         (row_number() OVER (PARTITION BY company ORDER BY abs(year_change) DESC, account))::INT
             AS account_rank
     FROM lines
@@ -15,7 +16,8 @@ WITH lines AS (
     HAVING max(fiscal_year) = 2025
 )
 SELECT company, account_rank,
-    (row_number() OVER (PARTITION BY company, account ORDER BY abs(amount) DESC, document, line_no))::INT
+    (row_number() OVER (PARTITION BY company, account ORDER BY abs(amount) DESC, document,
+        line_no))::INT
         AS line_rank,
     account, year_change, document, line_no, amount, line_text
 FROM lines

@@ -1,11 +1,13 @@
 -- Every usable asset row's depreciation, worked out month after month in cents.
 WITH RECURSIVE months AS (
-    SELECT *, 0 AS month_no, 0::HUGEINT AS charged, (cost::DECIMAL(28, 2) * 100)::HUGEINT AS remaining
+    SELECT *, 0 AS month_no, 0::HUGEINT AS charged,
+        (cost::DECIMAL(28, 2) * 100)::HUGEINT AS remaining
     FROM fixed_assets
     WHERE start_date IS NOT NULL AND cost >= 0 AND life_months BETWEEN 1 AND 1200
         AND (dep_method = 'LINR' OR dep_method = 'DEGR' AND monthly_rate_bp BETWEEN 0 AND 10000)
     UNION ALL
-    SELECT * EXCLUDE (due) REPLACE (month_no + 1 AS month_no, due AS charged, remaining - due AS remaining)
+    SELECT * EXCLUDE (due)
+        REPLACE (month_no + 1 AS month_no, due AS charged, remaining - due AS remaining)
     FROM (
         SELECT *,
             CASE

@@ -4,10 +4,12 @@ WITH spread AS (
         (if(side = 'S', local_amount, -local_amount)::DECIMAL(28, 2) * 100)::BIGINT AS cents,
         unnest(range(service_months + 1))::INT AS instalment
     FROM (SELECT DISTINCT * FROM journal_lines)
-    WHERE service_start IS NOT NULL AND local_amount IS NOT NULL AND service_months BETWEEN 1 AND 1200
+    WHERE service_start IS NOT NULL AND local_amount IS NOT NULL AND service_months BETWEEN 1
+        AND 1200
 ), instalments AS (
     SELECT *,
-        if(instalment = 0, service_start, last_day(service_start + to_months(instalment - 1))) AS entry_date,
+        if(instalment = 0, service_start, last_day(service_start + to_months(instalment - 1)))
+            AS entry_date,
         CASE
             WHEN instalment = 0 THEN -cents
             WHEN instalment < service_months THEN cents // service_months

@@ -4,7 +4,8 @@ WITH actuals AS (
 ), amounts AS (
     SELECT company, if(statement_group IN ('Revenue', 'Expenses'), '339010', account) AS account,
         fiscal_year + 1 AS fiscal_year,
-        list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12]) AS carried,
+        list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])
+            AS carried,
         0 AS stored
     FROM actuals
     LEFT JOIN companies USING (company)

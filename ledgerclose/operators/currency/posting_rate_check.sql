@@ -7,7 +7,8 @@ WITH postings AS (
     WHERE doc_type IN ('DR', 'KR') AND doc_currency <> currency
         AND doc_amount IS NOT NULL AND local_amount IS NOT NULL
 )
-SELECT company, document, fiscal_year, line_no, posting_date, doc_currency, doc_amount, local_amount,
+SELECT company, document, fiscal_year, line_no, posting_date, doc_currency, doc_amount,
+    local_amount,
     rate,
     round(doc_amount::DECIMAL(20, 2) * rate, 2)::DECIMAL(28, 2) AS expected,
     (local_amount - expected)::DECIMAL(28, 2) AS deviation

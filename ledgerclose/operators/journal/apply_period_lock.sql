@@ -6,7 +6,8 @@ WITH documents AS (
     FROM journal_headers
 ), looked_up AS (
     SELECT documents.*,
-        list_filter(period_control, lambda e: e.fiscal_year = fiscal_year AND e.period = period)[1] AS entry
+        list_filter(period_control, lambda e: e.fiscal_year = fiscal_year AND e.period = period)[1]
+            AS entry
     FROM documents
     LEFT JOIN companies USING (company)
 )

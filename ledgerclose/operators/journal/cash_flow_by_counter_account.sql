@@ -5,7 +5,8 @@ WITH counter_lines AS (
     FROM (SELECT DISTINCT * FROM journal_lines)
     LEFT JOIN companies USING (company)
     LEFT JOIN accounts USING (chart, account)
-    QUALIFY bool_or(is_cash) OVER (PARTITION BY company, document, fiscal_year) AND is_cash IS NOT TRUE
+    QUALIFY bool_or(is_cash) OVER (PARTITION BY company, document, fiscal_year)
+        AND is_cash IS NOT TRUE
 )
 SELECT company, fiscal_year, account, statement_group,
     count(DISTINCT document) AS documents,

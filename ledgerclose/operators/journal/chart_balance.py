@@ -56,7 +56,7 @@ def by_chart(gross_totals: DataFrame, master: MasterData) -> DataFrame:
     )
 
 
-def presentation(trial_balance: DataFrame, master: MasterData, report_date: date) -> DataFrame:
+def presentation(trial_balance: DataFrame, companies: DataFrame, report_date: date) -> DataFrame:
     """:func:`by_chart` as text for print: formatted amounts, a total per company and the verdict.
 
     Totals are summed before they are rounded. A company with an empty chart has only its total.
@@ -65,7 +65,7 @@ def presentation(trial_balance: DataFrame, master: MasterData, report_date: date
     columns = ["company", "currency", *account]
     is_total = F.col("is_total")
     rows = (
-        master.companies.select("company", "currency")
+        companies.select("company", "currency")
         .join(trial_balance.drop("currency"), "company", "left")
         .groupingSets([columns, columns[:2]], *columns)
         .agg((F.grouping("account") == 1).alias("is_total"), *totals(*AMOUNTS))

@@ -11,7 +11,8 @@ WITH headers AS (
     GROUP BY ALL
 ), looked_up AS (
     SELECT headers.*, imbalance,
-        list_filter(period_control, lambda e: e.fiscal_year = fiscal_year AND e.period = period)[1] AS entry
+        list_filter(period_control, lambda e: e.fiscal_year = fiscal_year AND e.period = period)[1]
+            AS entry
     FROM headers
     LEFT JOIN imbalances USING (company, document, fiscal_year)
     LEFT JOIN companies USING (company)

@@ -5,7 +5,8 @@ WITH totals AS (
         coalesce(sum(local_amount) FILTER (side = 'H'), 0)::DECIMAL(28, 2) AS credit
     FROM companies
     LEFT JOIN accounts USING (chart)
-    LEFT JOIN (SELECT DISTINCT * FROM journal_lines WHERE fiscal_year <= 2025) USING (company, account)
+    LEFT JOIN (SELECT DISTINCT * FROM journal_lines WHERE fiscal_year <= 2025)
+        USING (company, account)
     GROUP BY company
 )
 SELECT company, 'Total Debits' AS item, debit AS amount, NULL::VARCHAR AS text_value FROM totals

@@ -12,21 +12,25 @@ from ledgerclose.sources.books import Books
 
 
 def trial_balance_by_chart(
-    spark: SparkSession, data_dir: str, year: int = CLOSING_YEAR
+    spark: SparkSession, data_dir: str, year: int = CLOSING_YEAR, company: str | None = None
 ) -> DataFrame:
     """Give the gross debits and credits through a year for every account of each chart."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, company)
     gross_totals = chart_balance.account_totals(books["journal_lines"], year)
     return chart_balance.by_chart(gross_totals, books.master())
 
 
 def trial_balance_statement(
-    spark: SparkSession, data_dir: str, year: int = CLOSING_YEAR, report_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int = CLOSING_YEAR,
+    report_date: date | None = None,
+    company: str | None = None,
 ) -> DataFrame:
     """Lay out the pre-close trial balance for print, dated today unless told otherwise."""
     rows = chart_balance.presentation(
-        trial_balance_by_chart(spark, data_dir, year),
-        Books(spark, data_dir).master(),
+        trial_balance_by_chart(spark, data_dir, year, company),
+        Books(spark, data_dir, company)["companies"],
         report_date or date.today(),
     )
     return rows.orderBy("company", "is_total", "account")

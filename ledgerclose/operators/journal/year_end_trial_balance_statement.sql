@@ -1,12 +1,14 @@
 -- The trial balance through 2025 as formatted text, dated at the end of that year.
 WITH by_account AS (
     SELECT company, false AS is_total, account,
-        list_filter(texts, lambda t: t.language = 'E')[1].account_name AS account_name, statement_group,
+        list_filter(texts, lambda t: t.language = 'E')[1].account_name AS account_name,
+            statement_group,
         coalesce(sum(local_amount) FILTER (side = 'S'), 0) AS debited,
         coalesce(sum(local_amount) FILTER (side = 'H'), 0) AS credited
     FROM companies
     JOIN accounts USING (chart)
-    LEFT JOIN (SELECT DISTINCT * FROM journal_lines WHERE fiscal_year <= 2025) USING (company, account)
+    LEFT JOIN (SELECT DISTINCT * FROM journal_lines WHERE fiscal_year <= 2025)
+        USING (company, account)
     GROUP BY ALL
 ), by_company AS (
     SELECT company, true, 'TOTAL', '', '',

@@ -4,10 +4,12 @@ WITH RECURSIVE subtrees AS (
     UNION
     SELECT child.chart, top, child.account
     FROM subtrees
-    JOIN accounts AS child ON child.chart = subtrees.chart AND child.parent_account = subtrees.account
+    JOIN accounts AS child ON child.chart = subtrees.chart
+        AND child.parent_account = subtrees.account
 ), balances AS (
     SELECT company, account,
-        sum(list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])) AS net
+        sum(list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12]))
+            AS net
     FROM period_balances
     WHERE fiscal_year = 2025 AND record_type = '0'
     GROUP BY ALL

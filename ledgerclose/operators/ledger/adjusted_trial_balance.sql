@@ -1,7 +1,8 @@
 -- The actual balances of 2025 before and after that year's closing entries.
 WITH amounts AS (
     SELECT company, account,
-        list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12]) AS stored,
+        list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])
+            AS stored,
         0 AS debited, 0 AS credited
     FROM period_balances
     WHERE fiscal_year = 2025 AND record_type = '0'

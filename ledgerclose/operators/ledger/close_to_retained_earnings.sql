@@ -1,7 +1,8 @@
 -- The entry that closes the revenue and expense accounts of 2025.
 WITH results AS (
     SELECT company, account,
-        sum(list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])) AS net
+        sum(list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12]))
+            AS net
     FROM period_balances
     JOIN companies USING (company)
     JOIN accounts USING (chart, account)

@@ -3,7 +3,8 @@ WITH balances AS (
     SELECT company, account, sum(list_sum([0, opening, p01, p02, p03, p04, p05, p06])) AS net
     FROM period_balances
     WHERE fiscal_year = 2025
-        AND (account BETWEEN '110000' AND '299999' OR starts_with(account, '61') OR account > '690000')
+        AND (account BETWEEN '110000' AND '299999' OR starts_with(account, '61')
+            OR account > '690000')
         AND account <> '121020'
     GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 -- The trial balance at the end of 2024 with subtotals by account type and a total per company.
 WITH balances AS (
     SELECT company, coalesce(account_type, '') AS account_type, account,
-        sum(list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])) AS net
+        sum(list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12]))
+            AS net
     FROM period_balances
     JOIN companies USING (company)
     LEFT JOIN accounts USING (chart, account)

@@ -9,7 +9,8 @@ WITH received AS (
 ), billed AS (
     SELECT company, po, po_line,
         coalesce(sum(quantity), 0) AS quantity, coalesce(sum(amount), 0) AS amount
-    FROM (SELECT company, posting_date, unnest(invoice_lines, recursive := true) FROM supplier_invoices)
+    FROM (SELECT company, posting_date, unnest(invoice_lines, recursive := true)
+        FROM supplier_invoices)
     WHERE posting_date <= DATE '2026-03-31'
     GROUP BY ALL
 )

@@ -10,7 +10,8 @@ WITH deliveries AS (
 ), cover AS (
     SELECT company, po, po_line, sum(quantity) AS covered
     FROM (
-        SELECT company, posting_date, unnest(invoice_lines, recursive := true) FROM supplier_invoices
+        SELECT company, posting_date, unnest(invoice_lines, recursive := true)
+            FROM supplier_invoices
         UNION ALL BY NAME
         SELECT * FROM goods_movements WHERE side = 'H'
     )

@@ -12,7 +12,8 @@ SELECT month_end, company, party_type,
     END AS aging_bucket,
     count(*) AS item_count,
     count(DISTINCT party) AS party_count,
-    sum(coalesce(CASE WHEN side = 'S' THEN local_amount ELSE -local_amount END, 0))::DECIMAL(28, 2) AS amount
+    sum(coalesce(CASE WHEN side = 'S' THEN local_amount ELSE -local_amount END, 0))::DECIMAL(28, 2)
+        AS amount
 FROM subledger_items
 JOIN month_ends ON posting_date <= month_end AND (cleared_on IS NULL OR cleared_on > month_end)
 GROUP BY ALL

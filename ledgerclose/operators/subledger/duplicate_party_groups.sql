@@ -12,7 +12,8 @@ WITH RECURSIVE identifiers AS (
     UNION
     SELECT reached.party, links.linked FROM reached JOIN links ON links.party = reached.linked
 ), open_items AS (
-    SELECT party AS linked, count(*) AS items FROM subledger_items WHERE cleared_on IS NULL GROUP BY 1
+    SELECT party AS linked, count(*) AS items
+        FROM subledger_items WHERE cleared_on IS NULL GROUP BY 1
 )
 SELECT party, min(linked) AS group_party, count(*) AS group_size,
     coalesce(sum(items), 0)::BIGINT AS group_open_items

@@ -9,7 +9,8 @@ WITH RECURSIVE traced AS (
     JOIN subledger_items AS citing ON citing.cites_item = traced.item_id
 ), chains AS (
     SELECT root_item, count(*) AS chain_items,
-        coalesce(sum(if(side = 'S', local_amount, -local_amount)), 0)::DECIMAL(28, 2) AS chain_balance
+        coalesce(sum(if(side = 'S', local_amount, -local_amount)), 0)::DECIMAL(28, 2)
+            AS chain_balance
     FROM traced
     JOIN subledger_items USING (item_id)
     GROUP BY root_item

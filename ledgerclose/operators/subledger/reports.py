@@ -1,5 +1,6 @@
 """Reports on customers and suppliers, run on a folder of tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,14 @@ from ledgerclose.sources.books import Books
 
 
 def receivables_aging(
-    spark: SparkSession, data_dir: str, company: str | None = None, as_of: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    company: str | None = None,
+    as_of: date | None = None,
+    bounds: Sequence[int] = aging.AGING_BOUNDS,
 ) -> DataFrame:
     """List the open customer items, oldest due first, aged today unless told otherwise."""
-    return _aging_list(Books(spark, data_dir, company), CUSTOMER, "customer", as_of or date.today())
+    return _aging_list(Books(spark, data_dir, company), CUSTOMER, as_of or date.today(), bounds)
 
 
 def year_end_receivables_aging(
@@ -26,10 +31,14 @@ def year_end_receivables_aging(
 
 
 def payables_aging(
-    spark: SparkSession, data_dir: str, company: str | None = None, as_of: date = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    company: str | None = None,
+    as_of: date = YEAR_END,
+    bounds: Sequence[int] = aging.AGING_BOUNDS,
 ) -> DataFrame:
     """List the open supplier items, oldest due first, with their age on a date."""
-    return _aging_list(Books(spark, data_dir, company), SUPPLIER, "supplier", as_of)
+    return _aging_list(Books(spark, data_dir, company), SUPPLIER, as_of, bounds)
 
 
 def aging_history(spark: SparkSession, data_dir: str, year: int = CLOSING_YEAR) -> DataFrame:
@@ -79,7 +88,9 @@ def duplicate_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.same_firm_groups(books["parties"], books["subledger_items"])
 
 
-def _aging_list(books: Books, party_type: str, role: str, as_of: date) -> DataFrame:
-    aged = aging.age_open_items(books["subledger_items"], books["parties"], party_type, as_of)
+def _aging_list(books: Books, party_type: str, as_of: date, bounds: Sequence[int]) -> DataFrame:
+    items, parties = books["subledger_items"], books["parties"]
+    aged = aging.age_open_items(items, parties, party_type, as_of, bounds)
+    role = "customer" if party_type == CUSTOMER else "supplier"
     named = aged.withColumnsRenamed({"party": role, "party_name": f"{role}_name"})
     return named.orderBy("due_date", "item_id")

@@ -5,9 +5,11 @@ WITH RECURSIVE months AS (
     FROM fixed_assets
     WHERE cost >= 0 AND life_months BETWEEN 1 AND 1200 AND area IN ('01', '15')
         AND (dep_method = 'LINR' OR dep_method = 'DEGR' AND monthly_rate_bp BETWEEN 0 AND 10000)
-        AND start_date <= DATE '2026-03-31' AND (retired_on IS NULL OR retired_on >= DATE '2026-03-01')
+        AND start_date <= DATE '2026-03-31'
+            AND (retired_on IS NULL OR retired_on >= DATE '2026-03-01')
     UNION ALL
-    SELECT * EXCLUDE (due) REPLACE (month_no + 1 AS month_no, due AS charged, remaining - due AS remaining)
+    SELECT * EXCLUDE (due)
+        REPLACE (month_no + 1 AS month_no, due AS charged, remaining - due AS remaining)
     FROM (
         SELECT *,
             CASE

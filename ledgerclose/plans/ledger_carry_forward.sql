@@ -2,7 +2,8 @@
 WITH amounts AS (
     SELECT company, if(statement_group IN ('Revenue', 'Expenses'), '339010', account) AS account,
         cost_center,
-        list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12]) AS carried,
+        list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])
+            AS carried,
         NULL AS moved
     FROM period_balances
     LEFT JOIN companies USING (company)

@@ -1,7 +1,8 @@
 -- The stored actuals plus the postings entered from 2026-04-03 on. Period 0 is the opening.
 WITH amounts AS (
     SELECT company, account, fiscal_year, false AS is_new, period,
-        coalesce(([opening] || [p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])[period + 1], 0)
+        coalesce(([opening] || [p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11,
+            p12])[period + 1], 0)
             AS amount
     FROM period_balances, range(0, 13) AS periods(period)
     WHERE record_type = '0'

@@ -14,11 +14,13 @@ WITH postings AS (
     SELECT company, account, sum(amount) AS net
     FROM (
         SELECT company, account,
-            list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12]) AS amount
+            list_sum([0, opening, p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])
+                AS amount
         FROM period_balances
         WHERE fiscal_year = 2025 AND record_type = '0'
         UNION ALL
-        SELECT company, account, list_sum([0, debit, -credit]) FROM postings JOIN accepted USING (entry_id)
+        SELECT company, account, list_sum([0, debit, -credit]) FROM postings JOIN accepted
+            USING (entry_id)
     )
     GROUP BY ALL
 ), counts AS (

@@ -1,6 +1,7 @@
 -- The ledger that follows from the journal; each posting counts in its own year and all later ones.
 WITH postings AS (
-    SELECT company, account, fiscal_year AS posted_year, ((month(posting_date) + 8) % 12 + 1)::INT AS month,
+    SELECT company, account, fiscal_year AS posted_year,
+        ((month(posting_date) + 8) % 12 + 1)::INT AS month,
         coalesce(CASE WHEN side = 'S' THEN local_amount ELSE -local_amount END, 0) AS amount
     FROM (SELECT DISTINCT * FROM journal_lines)
     JOIN (SELECT DISTINCT * FROM journal_headers) USING (company, document, fiscal_year)

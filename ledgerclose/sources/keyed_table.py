@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,15 @@ class KeyedTable:
         self._compact_after = compact_after
         self.commits = RecordLog(folder / "commits")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, with the schema and keys that its first commit recorded."""
+        folder = Folder(spark, path)
+        commits = RecordLog(folder / "commits")
+        if not commits:
+            raise FileNotFoundError(f"{path} holds no keyed table")
+        return cls(folder, commits[0]["schema"], commits[0]["keys"])
+
     @property
     def next_version(self) -> int:
         return self.commits[-1]["version"] + 1 if self.commits else 0
@@ -64,6 +73,7 @@ class KeyedTable:
             snapshot = self._apply(self.read(), changes) if is_due else None
         else:
             snapshot = _live(changes)
+            notes |= {"schema": " ".join(self._schema.split()), "keys": self._keys}
         if snapshot is not None:
             self._folder.write(f"snapshots/version={version}", snapshot)
         self.commits.append(version=version, is_snapshot=snapshot is not None, **notes)

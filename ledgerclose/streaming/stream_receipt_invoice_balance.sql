@@ -9,7 +9,8 @@ FROM (
     FROM goods_movements
     UNION ALL
     SELECT company, po, posting_date, NULL, amount
-    FROM (SELECT company, posting_date, unnest(invoice_lines, recursive := true) FROM supplier_invoices)
+    FROM (SELECT company, posting_date, unnest(invoice_lines, recursive := true)
+        FROM supplier_invoices)
 )
 WHERE po IS NOT NULL
 GROUP BY company, po

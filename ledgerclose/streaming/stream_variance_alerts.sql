@@ -1,9 +1,11 @@
 -- Each cost centre's expenses of 2025 against its plan, once all lines have arrived.
 WITH expense_accounts AS (
-    SELECT company, account FROM companies JOIN accounts USING (chart) WHERE statement_group = 'Expenses'
+    SELECT company, account FROM companies JOIN accounts
+        USING (chart) WHERE statement_group = 'Expenses'
 ), plans AS (
     SELECT company, cost_center,
-        coalesce(sum(list_sum([p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])), 0) AS planned
+        coalesce(sum(list_sum([p01, p02, p03, p04, p05, p06, p07, p08, p09, p10, p11, p12])), 0)
+            AS planned
     FROM period_balances
     JOIN expense_accounts USING (company, account)
     WHERE fiscal_year = 2025 AND record_type = '1'

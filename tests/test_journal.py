@@ -54,6 +54,15 @@ def test_the_chart_drives_the_gross_trial_balance(spark, books):
     ]
 
 
+def test_a_statement_can_be_printed_for_one_company(spark, books):
+    data = books(
+        companies=[company(), company("2000", currency="EUR")],
+        journal_lines=[*pair(1, CASH, SALES, 1), line(1, 1, CASH, "S", 1234.5, company="2000")],
+    )
+    totals = reports.trial_balance_statement(spark, data, company="2000").where("is_total")
+    assert rows(totals, "debit", "verdict") == [("EUR 1,234", "Trial Balance is OUT OF BALANCE")]
+
+
 def test_line_items_start_from_earlier_activity(spark, books):
     days = ["2025-05-31", "2025-06-30", "2025-06-01", "2025-07-01"]
     data = books(

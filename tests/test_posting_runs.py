@@ -8,8 +8,6 @@ from ledgerclose.plans import posting
 from ledgerclose.plans.open_items import OpenItemStore, clear_open_items, subledger_update
 from ledgerclose.sources.folders import Folder
 from ledgerclose.sources.keyed_table import KeyedTable
-from ledgerclose.sources.record_log import RecordLog
-from ledgerclose.sources.schemas import SCHEMAS
 from tests.support.books import (
     CASH,
     RETAINED,
@@ -86,7 +84,7 @@ def test_merges_add_each_posting_once_even_if_it_arrives_out_of_order(
         journal_lines=pair(3, CASH, SALES, 5),
     )
     assert merge() == [(CASH, "updated", 2, 1, 115), (SALES, "inserted", 2, 0, -15)]
-    commits = RecordLog(Folder(spark, f"{output}/ledger/commits"))
+    commits = KeyedTable.open(spark, f"{output}/ledger").commits
     assert commits[-1]["merged_until"] == "2026-04-09 12:00:00"
     with pytest.raises(ValueError, match="copied at"):
         posting.ledger_incremental_merge(spark, data, output, copied_at=datetime(2025, 1, 1))
@@ -136,7 +134,7 @@ def test_later_clearing_runs_clear_only_what_new_payments_settle(spark, books, o
 
     deliver(data, subledger_items=[item(7, "H", 0.01, "2025-08-01", cites_item=4)])
     assert rows(clear_open_items(spark, data, output), "item_id", "status") == [(4, "cleared")]
-    table = KeyedTable(Folder(spark, output) / "items", SCHEMAS["subledger_items"], ["item_id"])
+    table = KeyedTable.open(spark, f"{output}/items")
     cleared_on = [day for _, day in rows(table.read(), "item_id", "cleared_on")]
     assert cleared_on == ["2025-07-09"] * 3 + ["2025-08-01"] * 2 + ["2025-06-30", "2025-08-01"]
 
