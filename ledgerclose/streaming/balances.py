@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerclose.defaults import CLOSING_YEAR
@@ -23,7 +23,7 @@ from ledgerclose.sources.folders import output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
 from ledgerclose.sources.master_data import EXPENSES
 from ledgerclose.sources.schemas import DOCUMENT_KEY, LINE_KEY, PERIOD_COLUMNS
-from ledgerclose.streaming.runner import CATCH_UP, Pace, keep_current
+from ledgerclose.streaming.runner import CATCH_UP, Intake, first_deliveries, keep_current
 
 BALANCES = f"""
     company string, account string, line_count bigint, balance {TOTAL}, balance_limit {MONEY},
@@ -38,31 +38,27 @@ ALERTS = f"""
 """
 
 
-def first_deliveries(lines: DataFrame, *columns: Column | str) -> DataFrame:
-    """A stream of lines without those seen before. Only their keys are kept as state."""
-    return lines.select(*LINE_KEY, *columns).dropDuplicates(LINE_KEY)
-
-
 def stream_balances(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Keep the table ``balances`` current, and flag the accounts that are beyond their limit."""
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "stream_balances")
-    lines = books.stream("journal_lines", pace.files_per_batch)
+    lines = books.stream("journal_lines", intake.files_per_batch)
+    amounts = lines.select(*LINE_KEY, "account", signed().alias("amount"))
     balances = (
-        first_deliveries(lines, "account", signed().alias("amount"))
+        first_deliveries(amounts, LINE_KEY, intake)
         .groupBy(ACCOUNT_KEY)
         .agg(F.count("*").alias("line_count"), total("amount").alias("balance"))
     )
     limited = books.master().with_account(balances, "balance_limit")
     flagged = limited.selectExpr("*", "(abs(balance) > balance_limit) is true as breached")
     table = KeyedTable(folder / "balances", BALANCES, ACCOUNT_KEY)
-    return keep_current(flagged, table, folder, pace)
+    return keep_current(flagged, table, folder, intake)
 
 
 def stream_ledger_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Post each line to the table ``ledger`` as soon as both it and its header have arrived.
 
@@ -73,14 +69,7 @@ def stream_ledger_upsert(
     folder = output_folder(spark, output, "stream_ledger_upsert")
     keys = [*ACCOUNT_YEAR_KEY, "period"]
     ledger = KeyedTable(folder / "ledger", LEDGER, keys)
-    headers = (
-        books.stream("journal_headers", pace.files_per_batch)
-        .select(*DOCUMENT_KEY, monthly_period().alias("period"))
-        .dropDuplicates(DOCUMENT_KEY)
-    )
-    lines = books.stream("journal_lines", pace.files_per_batch)
-    new_lines = first_deliveries(lines, "account", "side", "local_amount")
-    postings = new_lines.join(headers, DOCUMENT_KEY)
+    postings = _lines_with_period(books, intake)
 
     def new_totals(batch: DataFrame, _: int) -> DataFrame:
         added = period_totals(batch).withColumn("touched", F.lit(True))
@@ -95,14 +84,14 @@ def stream_ledger_upsert(
             .where("touched")
         )
 
-    return keep_current(postings, ledger, folder, pace, new_totals, output_mode="append")
+    return keep_current(postings, ledger, folder, intake, new_totals, output_mode="append")
 
 
 def stream_variance_alerts(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     year: int = CLOSING_YEAR,
     share_limit: Decimal = SHARE_LIMIT,
 ) -> DataFrame:
@@ -123,9 +112,10 @@ def stream_variance_alerts(
         .groupBy(keys)
         .agg(total(row_sum(PERIOD_COLUMNS)).alias("plan"))
     )
-    lines = expenses(books.stream("journal_lines", pace.files_per_batch))
+    lines = expenses(books.stream("journal_lines", intake.files_per_batch))
+    amounts = lines.select(*LINE_KEY, "cost_center", signed().alias("amount"))
     spent = (
-        first_deliveries(lines, "cost_center", signed().alias("amount"))
+        first_deliveries(amounts, LINE_KEY, intake)
         .groupBy(keys)
         .agg(total("amount").alias("actual"))
     )
@@ -139,4 +129,20 @@ def stream_variance_alerts(
         )
 
     table = KeyedTable(folder / "alerts", ALERTS, keys)
-    return keep_current(spent, table, folder, pace, against_plan)
+    return keep_current(spent, table, folder, intake, against_plan)
+
+
+def _lines_with_period(books: Books, intake: Intake) -> DataFrame:
+    """A document's lines are dealt out among the slices, and its header is sent to each."""
+    headers = books.stream("journal_headers", intake.files_per_batch)
+    periods = headers.select(*DOCUMENT_KEY, monthly_period().alias("period"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(intake.slices - 1)))
+    new_periods = first_deliveries(periods, DOCUMENT_KEY, intake).withColumn("slice", every_slice)
+
+    lines = books.stream("journal_lines", intake.files_per_batch)
+    amounts = lines.select(*LINE_KEY, "account", "side", "local_amount")
+    return (
+        first_deliveries(amounts, LINE_KEY, intake)
+        .withColumn("slice", F.pmod("line_no", intake.slices))
+        .join(new_periods, [*DOCUMENT_KEY, "slice"])
+    )

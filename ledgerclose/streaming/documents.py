@@ -10,7 +10,7 @@ from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
 from ledgerclose.sources.schemas import DOCUMENT_KEY, LINE_KEY
-from ledgerclose.streaming.runner import CATCH_UP, Pace, consume, keep_current
+from ledgerclose.streaming.runner import CATCH_UP, Intake, consume, first_deliveries, keep_current
 
 EXCEPTIONS = f"""
     company string, document string, fiscal_year int, line_count bigint, imbalance {TOTAL},
@@ -32,7 +32,7 @@ DAYS = f"{_ACTIVITY}, user_count bigint"
 
 
 def stream_document_completeness(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Keep the table ``exceptions`` of documents that are incomplete or out of balance so far.
 
@@ -40,11 +40,11 @@ def stream_document_completeness(
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "stream_document_completeness")
-    lines = books.stream("journal_lines", pace.files_per_batch)
-    headers = books.stream("journal_headers", pace.files_per_batch)
+    lines = books.stream("journal_lines", intake.files_per_batch)
+    headers = books.stream("journal_headers", intake.files_per_batch)
+    parts = stacked(lines.select(*LINE_KEY, signed().alias("amount")), headers.select(DOCUMENT_KEY))
     documents = (
-        stacked(lines.select(*LINE_KEY, signed().alias("amount")), headers.select(DOCUMENT_KEY))
-        .dropDuplicates(LINE_KEY)
+        first_deliveries(parts, LINE_KEY, intake)
         .groupBy(DOCUMENT_KEY)
         .agg(
             F.some(F.isnull("line_no")).alias("has_header"),
@@ -56,11 +56,11 @@ def stream_document_completeness(
         .withColumn("status", first_broken(INCOMPLETE_WHEN))
     )
     table = KeyedTable(folder / "exceptions", EXCEPTIONS, DOCUMENT_KEY)
-    return keep_current(documents, table, folder, pace, delete_where=F.isnull("status"))
+    return keep_current(documents, table, folder, intake, delete_where=F.isnull("status"))
 
 
 def stream_posting_activity(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Keep the table ``days``: documents entered per company and day, and how many are back-dated.
 
@@ -69,11 +69,13 @@ def stream_posting_activity(
     """
     folder = output_folder(spark, output, "stream_posting_activity")
     user_days = KeyedTable(folder / "user_days", USER_DAYS, [*DAY_KEY, "entered_by"])
-    by_user = (
+    headers = (
         Books(spark, data_dir)
-        .stream("journal_headers", pace.files_per_batch)
+        .stream("journal_headers", intake.files_per_batch)
         .selectExpr(*DOCUMENT_KEY, "posting_date", "date(entered_at) as entry_day", "entered_by")
-        .dropDuplicates(DOCUMENT_KEY)
+    )
+    by_user = (
+        first_deliveries(headers, DOCUMENT_KEY, intake)
         .groupBy(*DAY_KEY, "entered_by")
         .agg(
             F.count("*").alias("documents"),
@@ -100,4 +102,4 @@ def stream_posting_activity(
         )
 
     days = KeyedTable(folder / "days", DAYS, DAY_KEY)
-    return keep_current(by_user, days, folder, pace, touched_days)
+    return keep_current(by_user, days, folder, intake, touched_days)

@@ -11,7 +11,7 @@ from ledgerclose.operators.subledger.items import is_payment
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
-from ledgerclose.streaming.runner import CATCH_UP, Pace, keep_current
+from ledgerclose.streaming.runner import CATCH_UP, Intake, keep_current
 
 OPEN_CASES = f"""
     company string, party string, case_item bigint, item_count bigint, remaining {TOTAL},
@@ -24,7 +24,7 @@ ORDER_DIFFERENCES = f"""
 
 
 def stream_open_items(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Apply payments to invoices as they arrive, and keep what remains in ``open_cases``.
 
@@ -34,7 +34,7 @@ def stream_open_items(
     keys = ["company", "party", "case_item"]
     cases = (
         Books(spark, data_dir)
-        .stream("subledger_items", pace.files_per_batch)
+        .stream("subledger_items", intake.files_per_batch)
         .withColumn("case_item", F.coalesce(F.when(is_payment(), F.col("cites_item")), "item_id"))
         .groupBy(keys)
         .agg(
@@ -44,22 +44,22 @@ def stream_open_items(
         )
     )
     table = KeyedTable(folder / "open_cases", OPEN_CASES, keys)
-    return keep_current(cases, table, folder, pace, delete_where=F.col("remaining") == 0)
+    return keep_current(cases, table, folder, intake, delete_where=F.col("remaining") == 0)
 
 
 def stream_receipt_invoice_balance(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     tolerance: Decimal = CENT,
 ) -> DataFrame:
     """Keep the table ``differences`` of purchase orders whose receipts and invoices disagree."""
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "stream_receipt_invoice_balance")
     keys = ["company", "po"]
-    movements = books.stream("goods_movements", pace.files_per_batch)
-    invoices = books.stream("supplier_invoices", pace.files_per_batch)
+    movements = books.stream("goods_movements", intake.files_per_batch)
+    invoices = books.stream("supplier_invoices", intake.files_per_batch)
     orders = (
         both_sides(movements, invoices)
         .where("po is not null")
@@ -72,4 +72,4 @@ def stream_receipt_invoice_balance(
     )
     table = KeyedTable(folder / "differences", ORDER_DIFFERENCES, keys)
     agrees = F.abs("difference") <= F.lit(tolerance)
-    return keep_current(orders, table, folder, pace, delete_where=agrees)
+    return keep_current(orders, table, folder, intake, delete_where=agrees)

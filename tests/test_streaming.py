@@ -7,7 +7,7 @@ import pytest
 
 from ledgerclose.sources.folders import output_folder
 from ledgerclose.streaming import balances, documents, settlement
-from ledgerclose.streaming.runner import Pace
+from ledgerclose.streaming.runner import Intake
 from ledgerclose.sources.record_log import RecordLog
 from tests.support.awkward import awkward_tables
 from tests.support.books import CASH, SALES, SERVICES, balance, deliver, header, item, line, pair
@@ -38,7 +38,7 @@ def test_arrival_order_batches_and_a_crash_do_not_matter(
     data = books(**(tables | first))
     deliver(data, **second)
     with stop_at(f"/{table}/changes/version=1"):
-        monitor(spark, data, output, Pace(files_per_batch=1))
+        monitor(spark, data, output, Intake(files_per_batch=1))
     deliver(data, **third)
     assert_matches_sql(monitor(spark, data, output).toArrow(), monitor, data)
 
@@ -61,6 +61,14 @@ def test_a_batch_that_was_merged_just_before_a_crash_is_not_added_again(
     assert rows(ledger, "account", "line_count", "movement") == [(CASH, 2, 11), (SALES, 1, -10)]
 
 
+@pytest.mark.parametrize("monitor", [balances.stream_balances, balances.stream_ledger_upsert])
+def test_slices_change_no_result_but_must_stay_as_they_began(spark, awkward_books, output, monitor):
+    sliced = monitor(spark, awkward_books, output, Intake(slices=3))
+    assert_matches_sql(sliced.toArrow(), monitor, awkward_books)
+    with pytest.raises(ValueError, match="started with 3 slices"):
+        monitor(spark, awkward_books, output)
+
+
 def test_a_document_leaves_the_exceptions_once_it_is_complete(spark, books, output):
     debit, credit = pair(1, CASH, SALES, 10)
     data = books()
@@ -88,7 +96,7 @@ def test_a_credit_withdraws_an_alert(spark, books, output):
 def test_a_monitor_with_an_interval_takes_up_new_files_until_it_is_stopped(spark, books, output):
     data = books(subledger_items=[item(2, "H", 30, cites_item=1)])
     with ThreadPoolExecutor(1) as pool:
-        monitor = pool.submit(settlement.stream_open_items, spark, data, output, Pace("1 second"))
+        monitor = pool.submit(settlement.stream_open_items, spark, data, output, Intake("1 second"))
         while not spark.streams.active and not monitor.done():
             time.sleep(0.1)
         [query] = spark.streams.active
