@@ -11,6 +11,9 @@ from ledgerclose.sources.folders import materialize
 # Two slices of this many rows give a million pairs, which is little work for one task.
 SLICE_ROWS = 1000
 
+# So many rows of a few numbers or codes take some tens of megabytes as a hash table.
+BROADCAST_ROWS = 500_000
+
 
 def stacked(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, with null in the columns that a table lacks.
@@ -33,6 +36,11 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_few(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, unless it has too many and must shuffle."""
+    return F.broadcast(stored) if stored.count() <= most else stored
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Share even a few rows among all shuffle tasks, before a step that multiplies them."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -77,16 +78,20 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> str:
         """Create a small file that appears whole or not at all, and never replaces another."""
         file_system, path = self._locate(name)
         _, draft = self._locate(f"_draft-{uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+        return file_system.makeQualified(path).toUri().toString()
 
     def claim(self, job: str) -> None:
         """Mark a new or empty folder as a job's own, and refuse one that holds anything else.
@@ -117,18 +122,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table outlives lost executors, and tells Spark its true size for planning later joins.
     """
-    scratch = _new_shared_folder(rows.sparkSession, "intermediate")
+    return scratch_folder(rows.sparkSession).write("rows", rows)
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder that all executors can reach, removed when the program ends."""
+    scratch = _new_shared_folder(spark, "intermediate")
     file_system, path = scratch._locate()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return scratch.write("rows", rows)
+    return scratch
 
 
 def _new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="ledgerclose-")
-        spark.sparkContext.setCheckpointDir(root)
-    return Folder(spark, f"{root}/{purpose}-{uuid4().hex}")
+    if not root and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return Folder(spark, f"{root or _local_mode_root()}/{purpose}-{uuid4().hex}")
+
+
+@cache
+def _local_mode_root() -> str:
+    """Stands in for the shared folder when one machine runs everything and none is named."""
+    return tempfile.mkdtemp(prefix="ledgerclose-")
