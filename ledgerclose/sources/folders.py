@@ -40,7 +40,7 @@ class Folder:
             partitionOverwriteMode="static",
             **write_options(file_format),
         )
-        return self.read(name, rows.schema, file_format).select(rows.columns)
+        return self.read(name, rows.schema, file_format).select(*map(quoted, rows.columns))
 
     def read(self, name: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         return self.spark.read.load(
@@ -110,6 +110,11 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark reads literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def output_folder(spark: SparkSession, path: str | None, job: str) -> Folder:
     """The folder that the caller chose for a job's results, or else a new shared one."""
     folder = Folder(spark, path) if path else _new_shared_folder(spark, job)
