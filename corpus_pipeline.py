@@ -12,8 +12,7 @@ from ledgerclose.llm.line_dedup import drop_repeated_lines
 from ledgerclose.llm.mixing import mix_sources
 from ledgerclose.llm.quality_rules import keep_quality
 from ledgerclose.llm.queries import load_tokenizer, read_table
-from ledgerclose.llm.tasks import quoted
-from ledgerclose.sources.folders import materialize
+from ledgerclose.sources.folders import materialize, quoted
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
