@@ -216,13 +216,15 @@ def _probe_at_shards(
         return asked.filter(drops).select(["doc_id", "fingerprint"])
 
     asked = probes.join(copies, "shard").selectExpr(
-        "*", "pmod(xxhash64(doc_id, hash), copies) as copy"
+        *probes.columns, "pmod(xxhash64(doc_id, hash), copies) as copy"
+    )
+    copied = index.join(copies, "shard").selectExpr(
+        "shard as number", "arrays", "explode(sequence(0, copies - 1)) as copy"
     )
-    copied = index.join(copies, "shard").selectExpr("*", "explode(sequence(0, copies - 1)) as copy")
     loser, lost = unused_name(docs, "loser"), unused_name(docs, "lost")
     answers = (
         asked.groupBy("shard", "copy")
-        .cogroup(copied.groupBy("shard", "copy"))
+        .cogroup(copied.groupBy("number", "copy"))
         .applyInArrow(probe, "doc_id long, fingerprint long")
         .groupBy(F.col("doc_id").alias(loser))
         .agg(F.collect_list("fingerprint").alias(lost))

@@ -30,6 +30,9 @@ LEAST_SPREAD = {
     "repeated lines": 0.18,
 }
 
+# A text belongs to its language and source, and more widely to its language.
+_GROUPS = ("own_group", "wider_group")
+
 
 def judge_quality(docs: DataFrame, max_distance: float = 7.0, min_group: int = 50) -> DataFrame:
     """One row per input row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, ``distance``.
@@ -75,12 +78,13 @@ def _verdicts(docs: DataFrame, max_distance: float, min_group: int) -> DataFrame
         "base_failed",
         F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
     )
-    points = materialize(
-        measured.where("not base_failed").select("own_group", "wider_group", "point").distinct()
-    ).selectExpr("explode(array(own_group, wider_group)) as group", "point")
+    passing = measured.where("not base_failed").select("content", *_GROUPS, "point")
+    points = materialize(passing.distinct()).select(
+        F.explode(F.array(*_GROUPS)).alias("group"), "point"
+    )
     estimates = fit_per_group(points, list(LEAST_SPREAD.values()), min_group)
 
-    for group in ("own_group", "wider_group"):
+    for group in _GROUPS:
         measured = (
             measured.join(estimates.withColumnRenamed("group", group), group, "left")
             .withColumn(f"from_{group}", squared_distance(len(LEAST_SPREAD)))

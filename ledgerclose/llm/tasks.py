@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import ledgerclose
-from ledgerclose.sources.folders import scratch_folder
+from ledgerclose.sources.folders import quoted, scratch_folder
 
 # The arrays derived from this much text take some tens of megabytes.
 SLICE_BYTES = 2 << 20
@@ -27,11 +27,6 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def quoted(name: str) -> str:
-    """A column name in the form that Spark reads literally, dots and all."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that clashes with none of the caller's."""
     while name in map(str.lower, rows.columns):
