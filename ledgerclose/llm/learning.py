@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerclose.llm.arrays import as_lists, owners
 from ledgerclose.sources.folders import materialize
 
 
@@ -39,6 +42,20 @@ class SparseRows:
     values: np.ndarray
     shape: tuple[int, int]
 
+    # The form in which a matrix travels through Spark, one record per row.
+    LISTS: ClassVar[str] = "columns array<int>, values array<float>"
+
+    @classmethod
+    def from_lists(cls, table: pa.Table, width: int) -> "SparseRows":
+        columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
+        entries = owners(columns), columns.flatten().to_numpy(), values.flatten().to_numpy()
+        return cls(*entries, (table.num_rows, width))
+
+    def to_lists(self) -> tuple[pa.ListArray, pa.ListArray]:
+        order = np.argsort(self.rows, kind="stable")
+        lengths = np.bincount(self.rows, minlength=self.shape[0])
+        return as_lists(self.columns[order], lengths), as_lists(self.values[order], lengths)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 

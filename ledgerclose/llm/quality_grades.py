@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerclose.llm.arrays import Words, as_lists, hash_strings, owners, scramble, utf8_bytes
+from ledgerclose.llm.arrays import Words, hash_strings, scramble, utf8_bytes
 from ledgerclose.llm.learning import SparseRows, descend, sample_ids, sigmoid, with_texts
 from ledgerclose.llm.tasks import map_texts
 
@@ -63,22 +63,16 @@ def fit_grades(
     """
 
     def featurise(texts: pa.Array) -> tuple:
-        features = _features(texts, buckets)
-        lengths = np.bincount(features.rows, minlength=len(texts))
-        values = features.values.astype(np.float32)
-        return as_lists(features.columns, lengths), as_lists(values, lengths)
+        return _features(texts, buckets).to_lists()
 
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
     sample = with_texts(sample_ids(rated, max_ratings), docs)
-    schema = "columns array<int>, values array<float>"
-    table = map_texts(sample, featurise, schema, rated.columns).toArrow()
+    table = map_texts(sample, featurise, SparseRows.LISTS, rated.columns).toArrow()
     table = table.sort_by([(name, "ascending") for name in rated.columns])
     grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return GradeModel(grades, np.empty(0), np.zeros(buckets))
-    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    entries = owners(columns), columns.flatten().to_numpy(), values.flatten().to_numpy()
-    return GradeModel(grades, *_fit(SparseRows(*entries, (len(levels), buckets)), levels, penalty))
+    return GradeModel(grades, *_fit(SparseRows.from_lists(table, buckets), levels, penalty))
 
 
 def _features(texts: pa.Array, buckets: int) -> SparseRows:

@@ -14,20 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerclose.llm.arrays import Words, as_lists, hash_strings, owners
+from ledgerclose.llm.arrays import Words, hash_strings
 from ledgerclose.llm.learning import SparseRows, descend, sample_ids, sigmoid, with_texts
 from ledgerclose.llm.tasks import map_texts
 from ledgerclose.sources.folders import materialize
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…"
 
-# The parts of a word that are terms besides the whole: three stems and an ending.
-_PARTS = [(0, 4), (0, 5), (0, 6), (-4, None)]
+# The parts of a word that are terms besides the whole: four stems and an ending.
+_PARTS = [(0, 3), (0, 4), (0, 5), (0, 6), (-4, None)]
+
+# A term weighs 1 in a text of the usual number of different words, and at most twice as much.
+_USUAL_WORDS = 200
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Term hashes with their weights. A text's margin sums those of the terms that it has."""
+    """Term hashes with their weights. A text's margin sums them by each term's strength."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -41,7 +44,7 @@ class ToxicityModel:
         """
 
         def run(texts: pa.Array) -> list:
-            return [sigmoid(_present(texts, self.terms).times(self.weights) + self.bias)]
+            return [sigmoid(_strengths(texts, self.terms).times(self.weights) + self.bias)]
 
         return map_texts(docs, run, "score double")
 
@@ -53,12 +56,12 @@ def fit_toxicity(
     max_confirmed: int = 5_000,
     max_unlabelled: int = 20_000,
     max_terms: int = 2_000,
-    penalty: float = 1e-4,
+    penalty: float = 1e-5,
 ) -> ToxicityModel:
     """Fit on the ``doc_id`` values in ``confirmed``, and on all ``docs`` as unlabelled text.
 
     ``prior`` is the share of toxic texts in ``docs``. The fit takes at most ``max_confirmed`` and
-    ``max_unlabelled`` texts, of which only the places of up to ``max_terms`` terms are collected.
+    ``max_unlabelled`` texts, of which only the strengths of up to ``max_terms`` terms are collected.
     An id counts once, and rows without one are left out. With no confirmed text, or a prior of 0
     or 1, every text scores the prior.
     """
@@ -76,14 +79,11 @@ def fit_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), odds)
     terms = _favoured_terms(sample, sizes[True], sizes[False], prior, max_terms)
 
-    def places(texts: pa.Array) -> list:
-        present = _present(texts, terms)
-        return [as_lists(present.columns, np.bincount(present.rows, minlength=len(texts)))]
+    def featurise(texts: pa.Array) -> tuple:
+        return _strengths(texts, terms).to_lists()
 
-    table = map_texts(sample, places, "places array<int>", keep=["toxic"]).toArrow()
-    lists = table["places"].combine_chunks()
-    columns = lists.flatten().to_numpy()
-    features = SparseRows(owners(lists), columns, np.ones(1), (len(lists), len(terms)))
+    table = map_texts(sample, featurise, SparseRows.LISTS, keep=["toxic"]).toArrow()
+    features = SparseRows.from_lists(table, len(terms))
     fitted = _minimise_risk(features, table["toxic"].to_numpy(), prior, odds, penalty)
     return ToxicityModel(terms, fitted[:-1], fitted[-1])
 
@@ -99,14 +99,20 @@ def _term_hashes(vocabulary: pa.Array) -> np.ndarray:
 
 
 def _incidence(words: Words, places: np.ndarray, width: int) -> SparseRows:
-    """Which columns each text has, given those of each vocabulary entry (-1 for none)."""
-    telling = (places >= 0).any(axis=1)[words.codes]
-    columns = places[words.codes[telling]]
-    entries = pd.unique((words.rows[telling, None] * width + columns)[columns >= 0])
-    return SparseRows(*np.divmod(entries, max(width, 1)), np.ones(1), (words.n_rows, width))
+    """The strength of each column in each text, given each vocabulary entry's (-1 for none).
+
+    It grows slowly with the different words that have the term, and falls with the text's length.
+    """
+    codes, rows = np.divmod(pd.unique(words.codes * words.n_rows + words.rows), words.n_rows)
+    variety = np.bincount(rows, minlength=words.n_rows).clip(min=_USUAL_WORDS / 4)
+    columns = places[codes]
+    repeats, cells = pd.factorize((columns * words.n_rows + rows[:, None])[columns >= 0])
+    columns, rows = np.divmod(cells, words.n_rows)
+    values = np.log2(1 + np.bincount(repeats) * np.sqrt(_USUAL_WORDS / variety)[rows])
+    return SparseRows(rows, columns, values, (words.n_rows, width))
 
 
-def _present(texts: pa.Array, terms: np.ndarray) -> SparseRows:
+def _strengths(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     words = Words.of(texts)
     hashes = _term_hashes(words.vocabulary)
     places = pd.Index(terms).get_indexer(hashes.ravel()).reshape(hashes.shape)
@@ -116,7 +122,7 @@ def _present(texts: pa.Array, terms: np.ndarray) -> SparseRows:
 def _favoured_terms(
     sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, most: int
 ) -> np.ndarray:
-    """The terms that, beyond doubt, make a text at least a third of the way surer to be toxic."""
+    """The terms that, beyond doubt, take a text a quarter of the way from the prior to toxic."""
 
     def count(texts: pa.Array, toxic: pa.Array) -> tuple:
         words = Words.of(texts)
@@ -124,17 +130,20 @@ def _favoured_terms(
         places, terms = pd.factorize(hashes.ravel())
         present = _incidence(words, places.reshape(hashes.shape), len(terms))
         toxic = np.asarray(toxic)
-        return terms, present.transposed_times(toxic), present.transposed_times(~toxic)
+        squares = np.bincount(present.columns, present.values**2 * toxic[present.rows], len(terms))
+        return terms, present.transposed_times(toxic), present.transposed_times(~toxic), squares
 
-    # By Bayes' rule this is the chance that a text with the term is toxic.
-    precision = prior * F.col("confirmed") / n_confirmed / ((F.col("unlabelled") + 1) / n_unlabelled)
     expected = (F.col("unlabelled") + 1) * (n_confirmed / n_unlabelled)
-    surprise = (F.col("confirmed") - expected) / F.sqrt("confirmed")
+    # By Bayes' rule this is the chance that a text with the term is toxic.
+    precision = prior * F.col("confirmed") / expected
+    surprise = F.try_divide(F.col("confirmed") - expected, F.sqrt("squares"))
+    sums = ("confirmed", "unlabelled", "squares")
+    schema = ", ".join(["term long", *(f"{name} double" for name in sums)])
     favoured = (
-        map_texts(sample, count, "term long, hits double, others double", (), [F.col("toxic")])
+        map_texts(sample, count, schema, keep=(), arguments=[F.col("toxic")])
         .groupBy("term")
-        .agg(F.sum("hits").alias("confirmed"), F.sum("others").alias("unlabelled"))
-        .where((precision >= prior + (1 - prior) / 3) & (surprise >= 1.5))
+        .agg(*(F.round(F.sum(name), 6).alias(name) for name in sums))
+        .where((precision >= prior + (1 - prior) / 4) & (surprise >= 1.5))
         .orderBy(surprise.desc(), "term")
         .limit(most)
     )
@@ -144,19 +153,16 @@ def _favoured_terms(
 def _minimise_risk(
     features: SparseRows, confirmed: np.ndarray, prior: float, odds: float, penalty: float
 ) -> np.ndarray:
-    """The weights and then the bias that minimise the non-negative risk under logistic loss."""
+    """The weights and then the bias that minimise the non-negative risk under sigmoid loss."""
     as_toxic = confirmed * prior / confirmed.sum()
     # Unlabelled texts count as clean, less what the toxic ones among them are expected to cost.
     as_clean = ~confirmed / (~confirmed).sum() - as_toxic
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        margins = features.times(point[:-1]) + point[-1]
-        slopes = as_clean * sigmoid(margins)
-        if as_clean @ np.logaddexp(0, margins) >= 0:
-            slopes -= as_toxic * sigmoid(-margins)
-        else:
-            # A negative risk can only come from overfitting, so this step undoes it.
-            slopes = -slopes
+        scores = sigmoid(features.times(point[:-1]) + point[-1])
+        # A negative risk on clean texts can only come from overfitting; such a step undoes it.
+        costs = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
+        slopes = costs * scores * (1 - scores)
         return np.append(features.transposed_times(slopes) + penalty * point[:-1], slopes.sum())
 
     return descend(gradient, np.append(np.zeros(features.shape[1]), odds), steps=400, rate=0.1)
