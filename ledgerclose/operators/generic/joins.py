@@ -41,6 +41,12 @@ def broadcast_if_few(stored: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(stored) if stored.count() <= most else stored
 
 
+def with_keys_in(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``chosen``, with null as a value like any other."""
+    wanted = chosen.select(F.struct(*keys).alias("_key"))
+    return rows.join(wanted, F.struct(*keys) == F.col("_key"), "left_semi")
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Share even a few rows among all shuffle tasks, before a step that multiplies them."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
@@ -64,20 +70,25 @@ def large_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
-def sliced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sliced_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], slice_counts: DataFrame | None = None
+) -> DataFrame:
     """A left join in which one key may have very many rows on both sides.
 
     The work of such a key grows with the product of its sides, which adaptive execution cannot
     see. So each side of the :func:`large_keys` is cut into slices, and every pairing of two slices
-    becomes a join key of its own. Other keys are joined as they are.
+    becomes a join key of its own. Other keys are joined as they are. ``slice_counts`` may give the
+    large keys, or those of a leading part of ``keys``, if they are already known.
     """
-    slice_counts = materialize(large_keys(left, right, keys))
+    if slice_counts is None:
+        slice_counts = materialize(large_keys(left, right, keys))
+    counted_by = [key for key in keys if key in slice_counts.columns]
     lacks_key = F.expr(" or ".join(f"{key} is null" for key in keys))
 
     def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
         lots = _in_lots(rows.where(~lacks_key), f"{own}_copies")
         return (
-            lots.join(slice_counts, list(keys), "left")
+            lots.join(slice_counts, counted_by, "left")
             .fillna(1, ["_left_slices", "_right_slices"])
             .withColumn(own, F.pmod(F.xxhash64(*lots.columns), F.col(f"{own}_slices")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))

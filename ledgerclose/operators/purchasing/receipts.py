@@ -64,17 +64,24 @@ def row_differences(
     received = movements.where((F.col("side") == RECEIPT) & F.isnotnull("amount"))
     receipts = received.selectExpr(*ORDER_LINE_KEY, "movement_doc", *figures("receipt"))
     billed = invoice_lines(invoices).selectExpr(*ORDER_LINE_KEY, "invoice", *figures("invoice"))
-    if large_keys(receipts, billed, ORDER_LINE_KEY).isEmpty():
-        return _differing(receipts.join(billed, ORDER_LINE_KEY, "left"), tolerance)
+    huge = materialize(large_keys(receipts, billed, ORDER_LINE_KEY))
+
+    def on_huge_orders(rows: DataFrame) -> DataFrame:
+        return rows.join(huge, ORDER_LINE_KEY, "left_semi")
+
+    def on_other_orders(rows: DataFrame) -> DataFrame:
+        return rows.join(huge, ORDER_LINE_KEY, "left_anti")
 
     # On a huge standing order nearly all pairs agree. Comparing each receipt amount once, before
     # it is handed back to its receipts, makes the work grow with the result instead of the pairs.
     amount_key = [*ORDER_LINE_KEY, "receipt_amount"]
-    compared = sliced_left_join(receipts.select(amount_key).distinct(), billed, ORDER_LINE_KEY)
-    pairs = sliced_left_join(receipts, materialize(_differing(compared, tolerance)), amount_key)
-    kept = pairs.where("difference is not null or po is null or po_line is null")
-    columns = dict.fromkeys([*receipts.columns, *billed.columns])
-    return _differing(kept.select(*columns), tolerance)
+    amounts = on_huge_orders(receipts).select(amount_key).distinct()
+    compared = sliced_left_join(amounts, on_huge_orders(billed), ORDER_LINE_KEY, huge)
+    handed_back = sliced_left_join(
+        on_huge_orders(receipts), _differing(compared, tolerance), amount_key, huge
+    )
+    pairs = on_other_orders(receipts).join(on_other_orders(billed), ORDER_LINE_KEY, "left")
+    return _differing(pairs, tolerance).unionByName(handed_back.where("difference is not null"))
 
 
 def net_by_order_line(
