@@ -1,5 +1,7 @@
 """Proposing which invoices a payment settles when it cites none."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ledgerclose.functions.money import CENT, TOTAL, minus, totals
 from ledgerclose.operators.generic.joins import join_summary, stacked
 from ledgerclose.operators.generic.running import top_per_group, with_running
 from ledgerclose.operators.subledger.clearing import claims_with_payments
+from ledgerclose.operators.subledger.combinations import smallest_fits
 from ledgerclose.operators.subledger.items import PARTY_KEY, is_payment, uncleared, with_tolerance
 from ledgerclose.sources.folders import materialize
 
@@ -19,27 +22,28 @@ NATURAL_BUNDLES = {
     "same_month": "unix_date(trunc(posting_date, 'month'))",
     "all_remaining": "0",
 }
-# Among more invoices than this, some free combination fits nearly any amount by chance.
-COMBINABLE_INVOICES = 10
 
 BUNDLE_KEY = [*PARTY_KEY, "basis", "bundle"]
 INVOICE_DETAILS = ["item_id", "posting_date", "due_date", "amount", "tolerance"]
+GROUP_DETAILS = ["basis", "group_invoices", "invoice_item", "invoice_amount", "difference"]
 
 
 def propose_clearing_groups(items: DataFrame, companies: DataFrame) -> DataFrame:
     """Match open payments that cite nothing with open invoices of the same party account.
 
-    An invoice counts with what the payments citing it have left. First, payments and invoices of
-    equal amounts pair off, oldest first. Every other payment then looks among the remaining
-    invoices for the bundle that it misses by least, within its company's tolerance. ``basis`` says
-    why a bundle's invoices belong together. The ``NATURAL_BUNDLES`` are tried for every party and
-    may be of any size; a free ``combination`` counts where so few invoices are left that a fit is
-    evidence.
-
-    No item is used twice. The result has one row per payment and invoice of its group, in which
-    ``difference`` is the payment less the whole group. Any other payment has one row. Its basis is
-    ``contested`` if a better fit took an invoice of its bundle, ``ambiguous`` if its party has too
-    many invoices left for a combination to mean anything, and otherwise ``unmatched``.
+    An invoice counts with what the payments citing it have left. Three searches follow each other,
+    the same for every party and each on what the one before left:
+
+    1. Payments and invoices of equal amounts pair off, oldest first.
+    2. A payment takes the one of the ``NATURAL_BUNDLES`` that it misses by least, within its
+       company's tolerance.
+    3. A payment takes the smallest ``combination`` that it fits, if no other of that size fits.
+       This is repeated for as long as it settles anything.
+
+    No item is used twice: of two payments that want an invoice, the closer fit gets it and the
+    other searches again. The result has one row per payment and invoice of its group, in which
+    ``basis`` says why these belong together and ``difference`` is the payment less the whole group.
+    Any other payment has one row, as ``ambiguous`` if several groups fit it and else ``unmatched``.
     """
     queue = materialize(_pair_equal_amounts(_open_amounts(items, companies)))
     exact = queue.where("is_payment and paired_with is not null").selectExpr(
@@ -53,21 +57,39 @@ def propose_clearing_groups(items: DataFrame, companies: DataFrame) -> DataFrame
     unpaired = queue.where("paired_with is null and amount > 0")
     payments = unpaired.where("is_payment")
     invoices = materialize(_payable(unpaired.where("not is_payment"), payments))
-    crowded = invoices.groupBy(PARTY_KEY).count().where(F.col("count") > COMBINABLE_INVOICES)
-    members = stacked(
-        _natural_bundles(invoices),
-        _combinations(join_summary(invoices, crowded, PARTY_KEY, "left_anti")),
-    )
-    no_fit = F.when(F.isnull("count"), "unmatched").otherwise("ambiguous")
+    bundled = _granted(_best_bundles(payments, _natural_bundles(invoices)))
+    outcomes = stacked(exact, bundled, *_combined(*_left_by(bundled, payments, invoices)))
     return (
-        join_summary(queue.where("is_payment"), crowded, PARTY_KEY, "left")
-        .selectExpr(*PARTY_KEY, "count", "item_id as payment_item", "amount as payment_amount")
-        .join(stacked(exact, _best_fits(payments, members)), "payment_item", "left")
-        .withColumn("basis", F.coalesce("basis", no_fit))
-        .drop("count")
+        queue.where("is_payment")
+        .selectExpr(*PARTY_KEY, "item_id as payment_item", "amount as payment_amount")
+        .join(outcomes.select("payment_item", *GROUP_DETAILS), "payment_item", "left")
+        .fillna("unmatched", ["basis"])
     )
 
 
+def _combined(payments: DataFrame, invoices: DataFrame) -> Iterator[DataFrame]:
+    """The granted combinations and the ambiguous payments, search by search."""
+    while not (payments := materialize(payments)).isEmpty():
+        invoices = materialize(_payable(invoices, payments))
+        wanted, ambiguous = smallest_fits(payments, invoices)
+        basis = F.when(F.col("group_invoices") == 1, ONE_INVOICE).otherwise("combination")
+        granted = _granted(wanted.withColumn("basis", basis))
+        yield granted
+        # Only where invoices were taken can another search end differently.
+        changed = granted.select(PARTY_KEY).distinct()
+        yield ambiguous.join(changed, PARTY_KEY, "left_anti").withColumn("basis", F.lit("ambiguous"))
+        hopeful = stacked(wanted, ambiguous).join(changed, PARTY_KEY, "left_semi")
+        payments = payments.join(hopeful.selectExpr("payment_item as item_id"), "item_id", "left_semi")
+        payments, invoices = _left_by(granted, payments, invoices)
+
+
+def _left_by(
+    granted: DataFrame, payments: DataFrame, invoices: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    used = granted.selectExpr("explode(array(payment_item, invoice_item)) as item_id").distinct()
+    return payments.join(used, "item_id", "left_anti"), invoices.join(used, "item_id", "left_anti")
+
+
 def _open_amounts(items: DataFrame, companies: DataFrame) -> DataFrame:
     payments = with_tolerance(uncleared(items).where(is_payment()), companies)
     invoices = claims_with_payments(items, companies).where(
@@ -110,40 +132,27 @@ def _natural_bundles(invoices: DataFrame) -> DataFrame:
     return members.where("bundle is not null")
 
 
-def _combinations(invoices: DataFrame) -> DataFrame:
-    """All subsets of a party's few invoices; bit i of ``bundle`` stands for the i-th of them."""
-    return (
-        invoices.groupBy(PARTY_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct(INVOICE_DETAILS))).alias("invoices"))
-        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(invoices)) - 1)) as bundle")
-        .selectExpr(
-            *PARTY_KEY,
-            "'combination' as basis",
-            "bundle",
-            "inline(filter(invoices, (invoice, i) -> getbit(bundle, i) = 1))",
-        )
-    )
+def _closest_first() -> list[Column | str]:
+    return [F.abs("difference"), "group_invoices", "paid_on", "payment_item"]
 
 
-def _best_fits(payments: DataFrame, members: DataFrame) -> DataFrame:
-    """The invoices of each payment's best bundle, unless a better fit needs one of them."""
-    preference = [F.abs("difference"), "group_invoices", "paid_on", "payment_item"]
-    best_first = [*preference, F.desc("basis"), "bundle"]
+def _best_bundles(payments: DataFrame, members: DataFrame) -> DataFrame:
+    """The invoices of each payment's best bundle."""
+    best_first = [*_closest_first(), F.desc("basis"), "bundle"]
     chosen = top_per_group(_fits(payments, members), ["payment_item"], best_first, 1, "choice")
     invoices = members.withColumnsRenamed({"item_id": "invoice_item", "amount": "invoice_amount"})
-    wanted = materialize(invoices.join(chosen, BUNDLE_KEY))
-    granted = (
-        top_per_group(wanted, ["invoice_item"], preference, 1, "priority")
+    return invoices.join(chosen, BUNDLE_KEY)
+
+
+def _granted(wanted: DataFrame) -> DataFrame:
+    """The wanted groups of which no closer fit needs an invoice."""
+    wanted = materialize(wanted.select(*PARTY_KEY, "payment_item", "paid_on", *GROUP_DETAILS))
+    won = (
+        top_per_group(wanted, ["invoice_item"], _closest_first(), 1, "priority")
         .groupBy("payment_item")
-        .agg(F.count("*").alias("granted"))
-    )
-    decided = join_summary(wanted, granted, ["payment_item"], "left")
-    is_complete = F.col("granted").eqNullSafe(F.col("group_invoices"))
-    group = ["basis", "group_invoices", "invoice_item", "invoice_amount", "difference"]
-    return stacked(
-        decided.where(is_complete).select("payment_item", *group),
-        decided.where(~is_complete).selectExpr("payment_item", "'contested' as basis").distinct(),
+        .agg(F.count("*").alias("won"))
     )
+    return materialize(join_summary(wanted, won, ["payment_item"]).where("won = group_invoices"))
 
 
 def _fits(payments: DataFrame, members: DataFrame) -> DataFrame:

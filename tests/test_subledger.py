@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerclose.operators.generic import joins
 from ledgerclose.operators.subledger import reports
 from ledgerclose.operators.subledger.aging import aging_bucket
 from tests.support.books import company, item
@@ -116,33 +117,69 @@ def test_unreferenced_payments_find_their_invoices(spark, books):
         (310, 302, "combination", 0.25),
         (410, 400, "combination", 0),
         (410, 401, "combination", 0),
-        (411, None, "contested", None),
+        (411, None, "unmatched", None),
         (510, 500, "one_invoice", 0),
         (610, None, "unmatched", None),
         (611, None, "unmatched", None),
-        (798, None, "ambiguous", None),
+        (798, None, "unmatched", None),
         *((799, 700 + day, "same_month", 0) for day in range(1, 31)),
     ]
 
 
-def test_a_lone_payment_gets_the_best_of_all_combinations(spark, books):
+def test_a_lone_payment_gets_the_smallest_combination_if_there_is_only_one(spark, books):
     draw, items, expected = Random(10), [], []
     for first in range(0, 1200, 20):
-        owed = [draw.randint(1, 200) for _ in range(draw.randint(1, 10))]
+        owed = [draw.randint(1, 200) for _ in range(draw.randint(1, 14))]
         paid = draw.randint(1, 500)
-        items += [item(first + n, "S", each, party=str(first)) for n, each in enumerate(owed, 1)]
+        items += open_account(str(first), first + 1, owed, [])
         items.append(item(first, "H", paid, party=str(first)))
-        miss, size = min(
-            (abs(paid - sum(group)), size)
+        fits = {
+            group
             for size in range(1, len(owed) + 1)
-            for group in combinations(owed, size)
-        )
-        expected.append((first, miss, size) if miss <= 2 else (first, None, None))
+            for group in combinations(sorted(owed), size)
+            if abs(paid - sum(group)) <= 2
+        }
+        size = min(map(len, fits), default=0)
+        misses = [abs(paid - sum(group)) for group in fits if len(group) == size]
+        if size == 1 or len(misses) == 1:
+            expected.append((first, min(misses), size, False))
+        else:
+            expected.append((first, None, None, bool(fits)))
 
     data = books(companies=[company(payment_tolerance=2)], subledger_items=items)
-    proposals = reports.match_unreferenced_payments(spark, data)
-    groups = proposals.select("payment_item", F.abs("difference"), "group_invoices").distinct()
-    assert rows(groups) == expected
+    groups = reports.match_unreferenced_payments(spark, data).selectExpr(
+        "payment_item", "abs(difference)", "group_invoices", "basis = 'ambiguous'"
+    )
+    assert rows(groups.distinct()) == expected
+
+
+def open_account(party, first_id, invoices, payments):
+    """Invoices in different months, followed by payments."""
+    sides = [*(("S", each) for each in invoices), *(("H", each) for each in payments)]
+    return [
+        item(first_id + n, side, amount, date(2000, 1, 1) + timedelta(31 * n), party=party)
+        for n, (side, amount) in enumerate(sides)
+    ]
+
+
+def test_combinations_are_found_among_many_invoices_and_losers_search_again(
+    spark, books, monkeypatch
+):
+    monkeypatch.setattr(joins, "SLICE_ROWS", 40)
+    data = books(
+        subledger_items=[
+            *open_account("rivals", 0, [10, 20, 40, 23, 27], [30, 50]),
+            *open_account("loser", 10, [10, 20, 45, 16, 18, 21], [30, 55]),
+            *open_account("eleven", 100, [2**n for n in range(11)], [1025]),
+            *open_account("large", 1000, [0.01, *range(100, 30_100, 100)], [30_000.01]),
+        ]
+    )
+    assert rows(reports.match_unreferenced_payments(spark, data), "payment_item", "invoice_item") == [
+        *((5, 0), (5, 1), (6, 3), (6, 4)),
+        *((16, 10), (16, 11), (17, 13), (17, 14), (17, 15)),
+        *((111, 100), (111, 110)),
+        *((1301, 1000), (1301, 1300)),
+    ]
 
 
 def test_proposed_groups_are_sound_on_awkward_items(spark, awkward_books):
