@@ -105,11 +105,13 @@ def monthly_series(period_balances: DataFrame, first_year: int, last_year: int)
     )
 
 
-def drill_down(period_balances: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Movement and running balance by period for each company, account and year in ``chosen``."""
-    keys = chosen.select(ACCOUNT_YEAR_KEY).distinct()
+def drill_down(period_balances: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Movement and running balance by period per company, account and year, or those ``chosen``."""
     years = account_years(actuals(period_balances))
-    return by_period(years.join(keys, ACCOUNT_YEAR_KEY, "left_semi"))
+    if chosen is not None:
+        keys = chosen.select(ACCOUNT_YEAR_KEY).distinct()
+        years = years.join(keys, ACCOUNT_YEAR_KEY, "left_semi")
+    return by_period(years)
 
 
 def _through_period(amount: str) -> Column:

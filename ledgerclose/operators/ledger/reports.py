@@ -4,6 +4,7 @@ import warnings
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerclose.defaults import CLOSING_YEAR, LANGUAGE, RETAINED_EARNINGS_ACCOUNT
 from ledgerclose.functions.fiscal import LAST_PERIOD, check_period, period_end
@@ -52,13 +53,11 @@ def trial_balance_as_of(
     An unknown company, or a year or period out of range, raises ``ValueError``. An empty report
     only gives a warning.
     """
-    books = Books(spark, data_dir, company)
+    books = Books(spark, data_dir, company).checked()
     master = books.master(language)
     rows = trial_balance.as_of(
         books["period_balances"], master, year, period, accounts, account_types, record_type
     )
-    if company is not None:
-        master.check_company(company)
     if rows.isEmpty():
         warnings.warn(f"No balances of fiscal year {year} match the selection", stacklevel=2)
     return trial_balance.with_company_totals(rows).orderBy(trial_balance.REPORT_ORDER)
@@ -71,9 +70,10 @@ def trial_balance_selection(
     period: int = 6,
     accounts: Selection = MID_YEAR_ACCOUNTS,
     account_types: Selection = WITHOUT_MATERIALS,
+    company: str | None = None,
 ) -> DataFrame:
     """Report the balances of selected accounts at mid-year; their totals need not agree."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, company).checked()
     rows = trial_balance.as_of(
         books["period_balances"], books.master(), year, period, accounts, account_types
     )
@@ -88,9 +88,10 @@ def trial_balance_totals(
     period: int = LAST_PERIOD,
     accounts: Selection = EVERYTHING,
     account_types: Selection = EVERYTHING,
+    company: str | None = None,
 ) -> DataFrame:
     """Give only the heading of the trial balance report: each company's two totals."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, company).checked()
     rows = trial_balance.as_of(
         books["period_balances"], books.master(), year, period, accounts, account_types
     )
@@ -99,12 +100,22 @@ def trial_balance_totals(
 
 
 def trial_balance_subtotals(
-    spark: SparkSession, data_dir: str, year: int = CLOSING_YEAR - 1, period: int = LAST_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    year: int = CLOSING_YEAR - 1,
+    period: int = LAST_PERIOD,
+    company: str | None = None,
+    accounts: Selection = EVERYTHING,
+    account_types: Selection = EVERYTHING,
 ) -> DataFrame:
-    """Show the trial balance with a subtotal per account type and a total per company."""
-    books = Books(spark, data_dir)
-    rows = trial_balance.as_of(books["period_balances"], books.master(), year, period)
-    return trial_balance.with_subtotals(rows)
+    """Show the trial balance with a subtotal after each account type and a total per company."""
+    books = Books(spark, data_dir, company).checked()
+    rows = trial_balance.as_of(
+        books["period_balances"], books.master(), year, period, accounts, account_types
+    )
+    return trial_balance.with_subtotals(rows).orderBy(
+        "company", F.asc_nulls_last("account_type"), F.asc_nulls_last("account")
+    )
 
 
 def balance_check(spark: SparkSession, data_dir: str, tolerance: Decimal = CENT) -> DataFrame:
@@ -112,10 +123,19 @@ def balance_check(spark: SparkSession, data_dir: str, tolerance: Decimal = CENT)
     return trial_balance.check_every_period(Books(spark, data_dir)["period_balances"], tolerance)
 
 
-def account_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, period by period, every account that a prepared closing entry touches."""
-    books = Books(spark, data_dir)
-    return drill_down(books["period_balances"], entry_lines(books["closing_entries"]))
+def account_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    company: str | None = None,
+    account: str | None = None,
+    year: int | None = None,
+) -> DataFrame:
+    """Show an account period by period; by default, every one that a closing entry touches."""
+    books = Books(spark, data_dir, company).checked()
+    ledger = of_year(books["period_balances"], year)
+    if account is None:
+        return drill_down(ledger, entry_lines(books["closing_entries"]))
+    return drill_down(ledger.where(F.col("account") == account))
 
 
 def adjusted_trial_balance(

@@ -25,6 +25,12 @@ class Books:
         name, file_format = self._find(table)
         return self._restricted(self._folder.read(name, SCHEMAS[table], file_format))
 
+    def checked(self) -> "Books":
+        """These books, unless they are restricted to a company that does not exist."""
+        if self._company is not None:
+            self.master().check_company(self._company)
+        return self
+
     def master(self, language: str = LANGUAGE) -> MasterData:
         return MasterData(self["companies"], self["accounts"], language)
 
