@@ -56,6 +56,12 @@ class KeyedTable:
             return snapshot
         return self._apply(snapshot, self._latest_changes(versions[1:]))
 
+    def merged_rows(self, version: int) -> DataFrame:
+        """The rows that one merge stored."""
+        if version == self.commits[0]["version"]:
+            return self.read(version)
+        return _live(self._latest_changes([version]))
+
     def merge(
         self, version: int, rows: DataFrame, delete_where: Column | None = None, **notes: Any
     ) -> None:

@@ -9,7 +9,7 @@ from ledgerclose.defaults import CLOSING_YEAR
 from ledgerclose.functions.fiscal import monthly_period
 from ledgerclose.functions.money import MONEY, TOTAL, minus, signed, total, totals
 from ledgerclose.operators.analytics.variance import SHARE_LIMIT
-from ledgerclose.operators.generic.joins import stacked
+from ledgerclose.operators.generic.joins import join_summary, stacked, with_keys_in
 from ledgerclose.operators.journal.general_ledger import period_totals
 from ledgerclose.operators.ledger.balances import (
     ACCOUNT_KEY,
@@ -33,6 +33,11 @@ LEDGER = f"""
     company string, account string, fiscal_year int, period int, line_count bigint,
     debit {TOTAL}, credit {TOTAL}, movement {TOTAL}
 """
+PERIODS = "company string, document string, fiscal_year int, period int"
+WAITING = f"""
+    company string, document string, fiscal_year int, line_no int, account string, side string,
+    local_amount {MONEY}
+"""
 ALERTS = f"""
     company string, cost_center string, actual {TOTAL}, plan {TOTAL}, overrun {TOTAL}, alert boolean
 """
@@ -47,7 +52,7 @@ def stream_balances(
     lines = books.stream("journal_lines", intake.files_per_batch)
     amounts = lines.select(*LINE_KEY, "account", signed().alias("amount"))
     balances = (
-        first_deliveries(amounts, LINE_KEY, intake)
+        first_deliveries(amounts, LINE_KEY)
         .groupBy(ACCOUNT_KEY)
         .agg(F.count("*").alias("line_count"), total("amount").alias("balance"))
     )
@@ -62,29 +67,44 @@ def stream_ledger_upsert(
 ) -> DataFrame:
     """Post each line to the table ``ledger`` as soon as both it and its header have arrived.
 
-    The join of the two streams holds whichever comes first. It yields every posting exactly once,
-    and each batch of them is added to the period totals that it touches.
+    The table ``periods`` keeps the period of every header, and ``waiting`` only the lines that
+    still lack one. Each batch is added to the period totals that it touches.
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "stream_ledger_upsert")
     keys = [*ACCOUNT_YEAR_KEY, "period"]
     ledger = KeyedTable(folder / "ledger", LEDGER, keys)
-    postings = _lines_with_period(books, intake)
+    periods = KeyedTable(folder / "periods", PERIODS, DOCUMENT_KEY)
+    waiting = KeyedTable(folder / "waiting", WAITING, LINE_KEY)
+    lines = books.stream("journal_lines", intake.files_per_batch)
+    headers = books.stream("journal_headers", intake.files_per_batch)
+    # A header travels as a line without a number.
+    parts = stacked(
+        lines.select(*LINE_KEY, "account", "side", "local_amount"),
+        headers.select(*DOCUMENT_KEY, monthly_period().alias("period")),
+    )
+
+    def new_totals(batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = folder.write("batch/arrived", batch)
+        periods.merge(batch_id, arrived.where("line_no is null"))
+        unposted = stacked(
+            arrived.where("line_no is not null").drop("period"),
+            waiting.read(batch_id - 1)
+            .join(arrived.where("line_no is null"), DOCUMENT_KEY, "left_semi")
+            .withColumn("waited", F.lit(True)),
+        )
+        placed = folder.write("batch/placed", _with_period(unposted, periods.read()))
+        waiting.merge(batch_id, placed.where("waited or period is null"), F.col("waited"))
 
-    def new_totals(batch: DataFrame, _: int) -> DataFrame:
-        added = period_totals(batch).withColumn("touched", F.lit(True))
+        added = period_totals(placed.where("period is not null"))
         return (
-            stacked(ledger.read(), added)
+            stacked(with_keys_in(ledger.read(), added, keys), added)
             .groupBy(keys)
-            .agg(
-                F.sum("line_count").alias("line_count"),
-                *totals("debit", "credit", "movement"),
-                F.some("touched").alias("touched"),
-            )
-            .where("touched")
+            .agg(F.sum("line_count").alias("line_count"), *totals("debit", "credit", "movement"))
         )
 
-    return keep_current(postings, ledger, folder, intake, new_totals, output_mode="append")
+    new_parts = first_deliveries(parts, LINE_KEY)
+    return keep_current(new_parts, ledger, folder, intake, new_totals, output_mode="append")
 
 
 def stream_variance_alerts(
@@ -97,7 +117,8 @@ def stream_variance_alerts(
 ) -> DataFrame:
     """Keep the table ``alerts`` on cost centres whose expenses run over the year's plan.
 
-    An alert is raised beyond ``share_limit`` of the plan, and withdrawn if credits resolve it.
+    An alert is raised beyond ``share_limit`` of the plan, and withdrawn if credits resolve it. The
+    ``plans`` are summed up once at each start.
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "stream_variance_alerts")
@@ -107,18 +128,15 @@ def stream_variance_alerts(
         of_cost_centers = of_year(rows, year).where("cost_center is not null")
         return books.master().in_groups(of_cost_centers, EXPENSES)
 
-    plans = (
+    plans = folder.write(
+        "plans",
         expenses(books["period_balances"].where(F.col("record_type") == PLAN))
         .groupBy(keys)
-        .agg(total(row_sum(PERIOD_COLUMNS)).alias("plan"))
+        .agg(total(row_sum(PERIOD_COLUMNS)).alias("plan")),
     )
     lines = expenses(books.stream("journal_lines", intake.files_per_batch))
     amounts = lines.select(*LINE_KEY, "cost_center", signed().alias("amount"))
-    spent = (
-        first_deliveries(amounts, LINE_KEY, intake)
-        .groupBy(keys)
-        .agg(total("amount").alias("actual"))
-    )
+    spent = first_deliveries(amounts, LINE_KEY).groupBy(keys).agg(total("amount").alias("actual"))
 
     def against_plan(batch: DataFrame, _: int) -> DataFrame:
         is_over = F.col("overrun") > F.abs("plan") * F.lit(share_limit)
@@ -132,17 +150,11 @@ def stream_variance_alerts(
     return keep_current(spent, table, folder, intake, against_plan)
 
 
-def _lines_with_period(books: Books, intake: Intake) -> DataFrame:
-    """A document's lines are dealt out among the slices, and its header is sent to each."""
-    headers = books.stream("journal_headers", intake.files_per_batch)
-    periods = headers.select(*DOCUMENT_KEY, monthly_period().alias("period"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.lit(intake.slices - 1)))
-    new_periods = first_deliveries(periods, DOCUMENT_KEY, intake).withColumn("slice", every_slice)
-
-    lines = books.stream("journal_lines", intake.files_per_batch)
-    amounts = lines.select(*LINE_KEY, "account", "side", "local_amount")
-    return (
-        first_deliveries(amounts, LINE_KEY, intake)
-        .withColumn("slice", F.pmod("line_no", intake.slices))
-        .join(new_periods, [*DOCUMENT_KEY, "slice"])
-    )
+def _with_period(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add each line's ``period``, reading only the stored years and numbers that can match."""
+    spans = ("fiscal_year", "document")
+    bounds = lines.agg(*(F.array(F.min(name), F.max(name)) for name in spans)).first()
+    for name, (lowest, highest) in zip(spans, bounds):
+        periods = periods.where(F.col(name).between(lowest, highest))
+    wanted = periods.join(lines.select(DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "left_semi")
+    return join_summary(lines, wanted, DOCUMENT_KEY, "left")

@@ -27,7 +27,7 @@ DAY_KEY = ["company", "entry_day"]
 _ACTIVITY = """
     company string, entry_day date, documents bigint, backdated_documents bigint, max_lag_days int
 """
-USER_DAYS = f"{_ACTIVITY}, entered_by string, batch_id bigint"
+USER_DAYS = f"{_ACTIVITY}, entered_by string"
 DAYS = f"{_ACTIVITY}, user_count bigint"
 
 
@@ -44,7 +44,7 @@ def stream_document_completeness(
     headers = books.stream("journal_headers", intake.files_per_batch)
     parts = stacked(lines.select(*LINE_KEY, signed().alias("amount")), headers.select(DOCUMENT_KEY))
     documents = (
-        first_deliveries(parts, LINE_KEY, intake)
+        first_deliveries(parts, LINE_KEY)
         .groupBy(DOCUMENT_KEY)
         .agg(
             F.some(F.isnull("line_no")).alias("has_header"),
@@ -75,7 +75,7 @@ def stream_posting_activity(
         .selectExpr(*DOCUMENT_KEY, "posting_date", "date(entered_at) as entry_day", "entered_by")
     )
     by_user = (
-        first_deliveries(headers, DOCUMENT_KEY, intake)
+        first_deliveries(headers, DOCUMENT_KEY)
         .groupBy(*DAY_KEY, "entered_by")
         .agg(
             F.count("*").alias("documents"),
@@ -87,18 +87,17 @@ def stream_posting_activity(
     def touched_days(batch: DataFrame, batch_id: int) -> DataFrame:
         if user_days.has(batch_id):
             consume(batch)
-        user_days.merge(batch_id, batch.withColumn("batch_id", F.lit(batch_id)))
+        user_days.merge(batch_id, batch)
         return (
             user_days.read()
+            .join(user_days.merged_rows(batch_id), DAY_KEY, "left_semi")
             .groupBy(DAY_KEY)
             .agg(
                 F.sum("documents").alias("documents"),
                 F.sum("backdated_documents").alias("backdated_documents"),
                 F.max("max_lag_days").alias("max_lag_days"),
                 F.count("entered_by").alias("user_count"),
-                F.max("batch_id").alias("batch_id"),
             )
-            .where(F.col("batch_id") == batch_id)
         )
 
     days = KeyedTable(folder / "days", DAYS, DAY_KEY)

@@ -30,30 +30,23 @@ class Intake:
 
     By default it catches up with what is there and stops. With an ``interval`` such as
     ``"1 minute"`` it looks for new files that often until it is stopped.
-
-    Books with huge documents, or with a row that is delivered over and over, need ``slices``: the
-    number of tasks that share such a key. It costs state, and is fixed at a monitor's first start.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    slices: int = 1
-
-    def __post_init__(self) -> None:
-        if self.slices < 1:
-            raise ValueError("A monitor needs at least one slice")
 
 
 CATCH_UP = Intake()
 
 
-def first_deliveries(rows: DataFrame, key: list[str], intake: Intake) -> DataFrame:
-    """A stream without the rows seen before. Only their keys are kept as state."""
-    if intake.slices > 1:
-        # Each slice lets one copy through, which leaves only a few to meet in one task.
-        sliced = rows.withColumn("_slice", F.spark_partition_id() % intake.slices)
-        rows = sliced.dropDuplicates([*key, "_slice"]).drop("_slice")
-    return rows.dropDuplicates(key)
+def first_deliveries(rows: DataFrame, key: list[str]) -> DataFrame:
+    """A stream without the rows seen before. Only their keys are kept as state.
+
+    Spark cannot combine a stream's copies before it shuffles them. So the copies from each input
+    split meet first, in a task of their own, and only one from each goes on to meet the others.
+    """
+    by_split = rows.withColumn("_split", F.spark_partition_id())
+    return by_split.dropDuplicates([*key, "_split"]).drop("_split").dropDuplicates(key)
 
 
 def keep_current(
@@ -72,14 +65,12 @@ def keep_current(
     """
     if table.commits and not folder.has("checkpoint"):
         raise RuntimeError(f"{folder.path} holds a table but no checkpoint; use a new folder")
-    if table.commits and table.commits[0]["slices"] != intake.slices:
-        raise ValueError(f"This monitor was started with {table.commits[0]['slices']} slices")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             consume(batch)
         else:
-            table.merge(batch_id, changed_rows(batch, batch_id), delete_where, slices=intake.slices)
+            table.merge(batch_id, changed_rows(batch, batch_id), delete_where)
 
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
     with _STARTING, temporary_settings(folder.spark, _state_settings(folder.spark)):

@@ -5,10 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ledgerclose.session import temporary_settings
 from ledgerclose.sources.folders import output_folder
+from ledgerclose.sources.keyed_table import KeyedTable
+from ledgerclose.sources.record_log import RecordLog
 from ledgerclose.streaming import balances, documents, settlement
 from ledgerclose.streaming.runner import Intake
-from ledgerclose.sources.record_log import RecordLog
 from tests.support.awkward import awkward_tables
 from tests.support.books import CASH, SALES, SERVICES, balance, deliver, header, item, line, pair
 from tests.support.results import assert_matches_sql, rows
@@ -61,12 +63,29 @@ def test_a_batch_that_was_merged_just_before_a_crash_is_not_added_again(
     assert rows(ledger, "account", "line_count", "movement") == [(CASH, 2, 11), (SALES, 1, -10)]
 
 
-@pytest.mark.parametrize("monitor", [balances.stream_balances, balances.stream_ledger_upsert])
-def test_slices_change_no_result_but_must_stay_as_they_began(spark, awkward_books, output, monitor):
-    sliced = monitor(spark, awkward_books, output, Intake(slices=3))
-    assert_matches_sql(sliced.toArrow(), monitor, awkward_books)
-    with pytest.raises(ValueError, match="started with 3 slices"):
-        monitor(spark, awkward_books, output)
+def test_copies_of_one_line_are_shared_among_tasks_without_being_asked(spark, books, output):
+    data = books()
+    for _ in range(16):
+        deliver(data, journal_lines=[line(1, 1, CASH, "S", 10)] * 1000)
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "16"}):
+        assert rows(balances.stream_balances(spark, data, output), "balance") == [(10,)]
+    # Operators are numbered from the sink, so this is the one that all copies are sent to.
+    state = spark.read.format("statestore").load(f"{output}/checkpoint", operatorId=2)
+    splits_per_task = [count for _, count in rows(state.groupBy("partition_id").count())]
+    assert max(splits_per_task) <= sum(splits_per_task) / 2
+
+
+def test_only_lines_without_a_header_wait(spark, books, output):
+    data = books(journal_headers=[header(1)], journal_lines=pair(2, CASH, SALES, 5))
+
+    def after(**delivery):
+        deliver(data, **delivery)
+        ledger = balances.stream_ledger_upsert(spark, data, output)
+        waiting = KeyedTable.open(spark, f"{output}/waiting").read()
+        return rows(ledger.where("debit > 0"), "debit"), waiting.count()
+
+    assert after(journal_lines=pair(1, CASH, SALES, 10)) == ([(10,)], 2)
+    assert after(journal_headers=[header(2)]) == ([(15,)], 0)
 
 
 def test_a_document_leaves_the_exceptions_once_it_is_complete(spark, books, output):
