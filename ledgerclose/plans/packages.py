@@ -24,7 +24,7 @@ from ledgerclose.operators.ledger.balances import (
 from ledgerclose.plans.control_totals import require_equal_totals
 from ledgerclose.session import side_by_side
 from ledgerclose.sources.books import Books
-from ledgerclose.sources.folders import materialize, output_folder
+from ledgerclose.sources.folders import materialize, output_folder, scratch_folder
 from ledgerclose.sources.master_data import UNASSIGNED, MasterData
 from ledgerclose.sources.schemas import PERIOD_COLUMNS
 
@@ -95,8 +95,8 @@ def reporting_model_refresh(
 
     Writes ``balances`` per account and period and their ``summary`` by statement group, both
     divided by year, and the dimensions ``accounts`` and ``companies``. Refreshing one year leaves
-    the others' files untouched. Fails if the published totals differ from the ledger's, and
-    otherwise returns the summary.
+    the others' files untouched. The figures are staged first; if their totals differ from the
+    ledger's, the job fails and the earlier model stays as it is. Returns the summary.
     """
     books = Books(spark, data_dir)
     master = books.master()
@@ -109,16 +109,23 @@ def reporting_model_refresh(
         stored = folder.write(f"{name}/fiscal_year={year}", rows.drop("fiscal_year"))
         return stored.withColumn("fiscal_year", F.lit(year)).select(rows.columns)
 
+    staging = scratch_folder(spark)
+    staged = staging.write("balances", actual_and_plan(ledger))
+    staged_summary = staging.write("summary", _by_statement_group(staged, master))
+    _check_against_ledger(staged_summary, ledger)
+
     accounts = master.charts("account_name", "account_type", "statement_group", "parent_account")
     companies = master.companies.drop("payment_tolerance", "period_control")
-    balances, _, _ = side_by_side(
+    balances, summary, _, _ = side_by_side(
         spark,
-        partial(publish, "balances", actual_and_plan(ledger)),
+        partial(publish, "balances", staged),
+        partial(publish, "summary", staged_summary),
         partial(folder.write, "accounts", accounts),
         partial(folder.write, "companies", companies),
     )
-    summary = publish("summary", _by_statement_group(balances, master))
-    _check_against_ledger(summary, ledger)
+    figures = [*PERIOD_KEY, "actual", "plan", "closing_balance"]
+    checked, published = stacked(staged, staged_summary), stacked(balances, summary)
+    require_equal_totals(checked.select(figures), published.select(figures), PERIOD_KEY)
     return summary
 
 

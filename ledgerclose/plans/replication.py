@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +9,19 @@ from pyspark.sql import functions as F
 from ledgerclose.defaults import CLOSING_YEAR
 from ledgerclose.functions.fiscal import period_start
 from ledgerclose.functions.money import or_zero, side_totals
-from ledgerclose.operators.journal.postings import distinct_headers
-from ledgerclose.session import side_by_side
+from ledgerclose.operators.journal.postings import lines_of
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import Folder, materialize, output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
-from ledgerclose.sources.schemas import DOCUMENT_KEY, SCHEMAS
+from ledgerclose.sources.schemas import DOCUMENT_KEY, LINE_KEY, SCHEMAS
 
 YEARLY_BORDERS = (period_start(CLOSING_YEAR), period_start(CLOSING_YEAR + 1))
 
-# One load's copy of one document.
-COPY_KEY = [*DOCUMENT_KEY, "last_load"]
+# One run's copy of one document.
+COPY_KEY = [*DOCUMENT_KEY, "run"]
+
+# The days of entry that a load takes: from the first to before the second.
+Span = tuple[date, date]
 
 
 def journal_replication(
@@ -33,88 +34,79 @@ def journal_replication(
     """Replicate the journal in loads that overlap, keeping each document once with its lines.
 
     One load ends at each of the ``borders`` of entry time, and a last one takes the rest. Each
-    starts ``overlap_days`` early to catch rows that arrived out of order. Finished loads are
-    skipped, but the last is made anew whenever the journal has changed. Lines without a header go
-    to ``orphan_lines``. Returns the replica's documents with their totals.
+    starts ``overlap_days`` early. Finished loads are skipped. Whenever the journal has changed, a
+    further load takes just the documents that are new or have new lines, however long ago they
+    were entered. Lines without a header stay in ``orphan_lines`` until the replica has them.
+    Returns the replica's documents with their totals.
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "journal_replication")
     replica = JournalReplica(folder)
     source = books.fingerprint("journal_headers", "journal_lines")
     starts = [border - timedelta(days=overlap_days) for border in sorted(borders)]
-    spans = zip([date.min, *starts], [*sorted(borders), date.max])
-    pending = [span for span in spans if not replica.has_loaded(span, source)]
-    if not pending:
-        return replica.documents()
-
-    # Lines meet their headers once, after which each load is a plain filter on the day of entry.
-    headers = books["journal_headers"].withColumn("entry_day", F.to_date("entered_at"))
-    entry_days = distinct_headers(headers, "entry_day")
-    lines = books["journal_lines"].distinct().join(entry_days, DOCUMENT_KEY, "left")
-    is_orphan, is_due = F.isnull("entry_day"), _entered_between(pending[0][0], date.max)
-    headers, lines = side_by_side(
-        spark,
-        partial(materialize, headers.where(is_due).distinct()),
-        partial(materialize, lines.where(is_due | is_orphan)),
-    )
-    folder.write("orphan_lines", lines.where(is_orphan).drop("entry_day"))
-    for span in pending:
-        replica.load(headers, lines, span, source)
+    *closed, last = zip([date.min, *starts], [*sorted(borders), date.max])
+    pending = [span for span in closed if not replica.has_loaded(span)]
+    if pending or not replica.has_loaded(last, source):
+        replica.load(books["journal_headers"], books["journal_lines"], [*pending, last], source)
+    folder.write("orphan_lines", replica.orphans())
     return replica.documents()
 
 
 class JournalReplica:
-    """The table ``headers``, and under ``lines`` the lines that each load copied.
+    """The table ``headers``, and under ``lines`` the lines that each run of loads copied.
 
-    A header names the last load that took its document, and only that load's lines count. Loading
-    a document again thus replaces header and lines in a single commit.
+    A header names the last run that took its document, and only that run's lines count. Loading a
+    document again thus replaces header and lines in a single commit.
     """
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        schema = f"{SCHEMAS['journal_headers']}, first_load int, last_load int"
-        self.headers = KeyedTable(folder / "headers", schema, DOCUMENT_KEY)
+        added = "first_load int, last_load int, run int, line_count bigint"
+        self.headers = KeyedTable(
+            folder / "headers", f"{SCHEMAS['journal_headers']}, {added}", DOCUMENT_KEY
+        )
 
-    def has_loaded(self, span: tuple[date, date], source: list[str]) -> bool:
-        """Whether a span of days was loaded; one without an end, from this state of the source."""
+    def has_loaded(self, span: Span, source: list[str] | None = None) -> bool:
+        """Whether a span was loaded, from the given state of the source or from any."""
         return any(
-            load["span"] == [str(day) for day in span]
-            and (span[1] < date.max or load["source"] == source)
+            load["span"] == [str(day) for day in span] and source in (None, load["source"])
             for load in self.headers.commits
         )
 
     def load(
-        self, headers: DataFrame, lines: DataFrame, span: tuple[date, date], source: list[str]
+        self, headers: DataFrame, lines: DataFrame, spans: Sequence[Span], source: list[str]
     ) -> None:
-        """Copy what was entered from the span's first day to before its second, with row counts.
-
-        ``headers`` and ``lines`` hold each row once, with the ``entry_day`` of its document.
-        """
-        number = len(self.headers.commits) + 1
-        in_span = _entered_between(*span)
-        headers, lines = headers.where(in_span), lines.where(in_span).drop("entry_day")
-        header_rows, line_rows = side_by_side(
-            self._folder.spark,
-            headers.count,
-            lambda: self._folder.write(f"lines/last_load={number}", lines).count(),
-        )
-        loaded_before = self.headers.read().select(*DOCUMENT_KEY, "first_load")
-        numbered = (
-            headers.join(loaded_before, DOCUMENT_KEY, "left")
-            .fillna(number, ["first_load"])
-            .withColumn("last_load", F.lit(number))
-        )
-        self.headers.merge(
-            number, numbered, span=span, source=source, header_rows=header_rows, line_rows=line_rows
-        )
+        """Make one load per span and record its row counts. The lines move once for them all."""
+        run = len(self.headers.commits) + 1
+        loads = dict(enumerate(spans, run))
+        due = materialize(self._due_documents(headers, lines, loads))
+        chosen = due.select(*DOCUMENT_KEY, F.isnull("entered_at").cast("int").alias("orphaned"))
+        copied = lines_of(chosen, lines, *lines.drop(*LINE_KEY).columns)
+        self._folder.write(f"lines/run={run}", copied, partition_by=["orphaned"])
+
+        taken = due.where("entered_at is not null").withColumn("run", F.lit(run))
+        for number, span in loads.items():
+            rows = taken.where(F.array_contains("loads", number))
+            counts = rows.agg(
+                F.count("*").alias("header_rows"), or_zero(F.sum("line_count")).alias("line_rows")
+            )
+            notes = {"run": run, "span": span, "source": source, **counts.first().asDict()}
+            self.headers.merge(number, rows.withColumn("last_load", F.lit(number)), **notes)
 
     def lines(self) -> DataFrame:
-        return self._all_copies().join(self.headers.read(), COPY_KEY, "left_semi").drop("last_load")
+        current = self._all_copies().join(self.headers.read(), COPY_KEY, "left_semi")
+        return current.drop("run", "orphaned")
+
+    def orphans(self) -> DataFrame:
+        """The lines that had no header in the latest run."""
+        latest = self._all_copies().where(F.col("run") == self.headers.commits[-1]["run"])
+        return latest.where("orphaned = 1").drop("run", "orphaned")
 
     def documents(self) -> DataFrame:
         copies = self._all_copies().groupBy(COPY_KEY)
         return (
             self.headers.read()
+            .drop("line_count")
             .join(copies.agg(F.count("*").alias("line_count"), *side_totals()), COPY_KEY, "left")
             .select(
                 *DOCUMENT_KEY,
@@ -125,9 +117,34 @@ class JournalReplica:
             )
         )
 
+    def _due_documents(
+        self, headers: DataFrame, lines: DataFrame, loads: dict[int, Span]
+    ) -> DataFrame:
+        """The documents to copy and the ``loads`` that take each, found from the lines' keys.
+
+        A new span takes all its documents. The last load also takes any other document that the
+        replica lacks or holds with another number of lines.
+        """
+        counted = lines.groupBy(DOCUMENT_KEY).agg(F.count_distinct("line_no").alias("line_count"))
+        stored = self.headers.read().selectExpr(*DOCUMENT_KEY, "first_load", "line_count as held")
+        by_span = [
+            F.when(_entered_between(*span) & F.lit(not self.has_loaded(span)), number)
+            for number, span in loads.items()
+        ]
+        is_stale = F.coalesce(*by_span).isNull() & ~F.col("held").eqNullSafe(F.col("line_count"))
+        return (
+            headers.distinct()
+            .join(counted, DOCUMENT_KEY, "full")
+            .fillna(0, ["line_count"])
+            .join(stored, DOCUMENT_KEY, "left")
+            .withColumn("loads", F.array_compact(F.array(*by_span, F.when(is_stale, max(loads)))))
+            .where("size(loads) > 0")
+            .withColumn("first_load", F.coalesce("first_load", F.get("loads", 0)))
+        )
+
     def _all_copies(self) -> DataFrame:
-        return self._folder.read("lines", f"{SCHEMAS['journal_lines']}, last_load int")
+        return self._folder.read("lines", f"{SCHEMAS['journal_lines']}, run int, orphaned int")
 
 
 def _entered_between(first: date, before: date) -> Column:
-    return F.expr(f"entry_day >= date '{first}' and entry_day < date '{before}'")
+    return F.expr(f"date(entered_at) >= date '{first}' and date(entered_at) < date '{before}'")

@@ -85,6 +85,7 @@ def test_refreshing_one_year_leaves_the_files_of_the_others(
     lose_rows_of("balances")
     with pytest.raises(ControlTotalError):
         packages.reporting_model_refresh(spark, data, output)
+    assert rows(written("balances").where("period = 12"), "closing_balance") == [(1,), (6,)]
 
 
 def test_a_document_loaded_again_replaces_its_earlier_copy(spark, books, output, written, stop_at):
@@ -92,7 +93,7 @@ def test_a_document_loaded_again_replaces_its_earlier_copy(spark, books, output,
     unchanged = [*pair(1, CASH, SALES, 1), line(9, 1, CASH, "S", 9)]
     before = books(journal_headers=headers, journal_lines=[*unchanged, *pair(2, CASH, SALES, 2)])
     after = books(journal_headers=headers, journal_lines=[*unchanged, line(2, 1, CASH, "S", 20)])
-    with stop_at("lines/last_load=2"):
+    with stop_at("headers/changes/version=2"):
         replication.journal_replication(spark, before, output)
 
     documents = replication.journal_replication(spark, after, output)
@@ -117,7 +118,28 @@ def test_the_last_load_is_repeated_only_when_the_journal_has_changed(spark, book
 
     assert replicate() == replicate() == [(1, 1)]
     deliver(data, journal_headers=[header(2)])
-    assert replicate() == [(1, 2), (2, 2)]
+    assert replicate() == [(1, 1), (2, 2)]
+
+
+def test_late_lines_and_headers_reach_the_replica_however_old_their_document(
+    spark, books, output, written, stop_at
+):
+    debit, credit = pair(1, CASH, SALES, 1)
+    data = books(
+        journal_headers=[header(1, "2024-01-10")],
+        journal_lines=[debit, *pair(2, CASH, SALES, 2), line(9, 1, CASH, "S", 9)],
+    )
+    replication.journal_replication(spark, data, output)
+    deliver(data, journal_headers=[header(2, "2024-01-11")], journal_lines=[credit, debit])
+    with stop_at("headers/changes/version=4"):
+        replication.journal_replication(spark, data, output)
+    assert rows(written("orphan_lines"), "local_amount") == [(2,), (2,), (9,)]
+
+    documents = replication.journal_replication(spark, data, output)
+    assert rows(documents, "first_load", "last_load", "line_count") == [(1, 4, 2), (4, 4, 2)]
+    replica = replication.JournalReplica(Folder(spark, output))
+    assert rows(replica.lines(), "local_amount") == [(1,), (1,), (2,), (2,)]
+    assert rows(written("orphan_lines"), "local_amount") == [(9,)]
 
 
 @pytest.mark.parametrize("file_format", EXTRACT_FORMATS)
