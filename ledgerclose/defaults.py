@@ -17,6 +17,7 @@ LANGUAGE = "E"
 
 RETAINED_EARNINGS_ACCOUNT = "339010"
 DEFERRAL_ACCOUNT = "158010"
+DEFERRAL_DIFFERENCES_ACCOUNT = "613010"
 DEPRECIATION_EXPENSE_ACCOUNT = "691010"
 DEPRECIATION_RESERVE_ACCOUNT = "029010"
 RECEIVABLES_REVALUATION_ACCOUNT = "158020"

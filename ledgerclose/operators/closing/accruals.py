@@ -1,13 +1,15 @@
 """Spreading an amount over the months that it covers."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.defaults import DEFERRAL_ACCOUNT
-from ledgerclose.functions.fiscal import end_of_month_number
-from ledgerclose.functions.money import from_cents, quotient, to_cents
-from ledgerclose.operators.journal.postings import signed_lines
-from ledgerclose.sources.schemas import LINE_KEY
+from ledgerclose.functions.fiscal import end_of_month_number, month_number
+from ledgerclose.functions.money import from_cents, quotient, to_cents, total
+from ledgerclose.operators.journal.postings import distinct_headers, signed_lines
+from ledgerclose.sources.schemas import DOCUMENT_KEY, LINE_KEY
 
 # A longer service period is taken for a keying error.
 MAX_SERVICE_MONTHS = 1200
@@ -21,8 +23,6 @@ def instalments(lines: DataFrame) -> DataFrame:
     the rest. A line's instalments therefore sum to zero.
     """
     months, number = F.col("service_months"), F.col("instalment")
-    dated = lines.where("service_start is not null and local_amount is not null")
-    spread = dated.where(months.between(1, MAX_SERVICE_MONTHS))
     whole, part = F.col("whole"), F.col("part")
     cents = (
         F.when(number == 0, -whole)
@@ -31,9 +31,7 @@ def instalments(lines: DataFrame) -> DataFrame:
     )
     month_end = end_of_month_number(number, "service_start")
     return (
-        signed_lines(spread, "service_start", "service_months")
-        .withColumn("whole", to_cents(F.col("amount")))
-        .withColumn("part", quotient(whole, months))
+        _in_parts(lines)
         .withColumn("instalment", F.explode(F.sequence(F.lit(0), months)))
         .select(
             *LINE_KEY,
@@ -58,3 +56,35 @@ def accrual_postings(lines: DataFrame, deferral_account: str = DEFERRAL_ACCOUNT)
         leg("offset", F.lit(deferral_account), -F.col("amount")),
     )
     return instalments(lines).select(*LINE_KEY, "instalment", F.inline(legs))
+
+
+def deferred_on(lines: DataFrame, headers: DataFrame, **month_ends: date) -> DataFrame:
+    """Per company and account, what was booked by each named month end but belongs to later months.
+
+    That is the sum of the :func:`instalments` still to come, worked out without listing them. A
+    line without a header counts as booked when its service starts.
+    """
+
+    def deferred(month_end: date) -> Column:
+        elapsed = F.greatest(month_number(F.lit(month_end), "service_start"), F.lit(0))
+        is_booked = F.coalesce("posting_date", "service_start") <= month_end
+        rest = from_cents(F.col("whole") - F.col("part") * elapsed)
+        return total(F.when(is_booked & (elapsed < F.col("service_months")), rest))
+
+    return (
+        _in_parts(lines)
+        .join(distinct_headers(headers, "posting_date"), DOCUMENT_KEY, "left")
+        .groupBy("company", "account")
+        .agg(*(deferred(month_end).alias(name) for name, month_end in month_ends.items()))
+    )
+
+
+def _in_parts(lines: DataFrame) -> DataFrame:
+    """The lines that are spread, with their ``whole`` amount and a month's ``part`` in cents."""
+    dated = lines.where("service_start is not null and local_amount is not null")
+    spread = dated.where(F.col("service_months").between(1, MAX_SERVICE_MONTHS))
+    return (
+        signed_lines(spread, "service_start", "service_months")
+        .withColumn("whole", to_cents(F.col("amount")))
+        .withColumn("part", quotient(F.col("whole"), F.col("service_months")))
+    )

@@ -7,14 +7,14 @@ Each function returns balanced postings, summed per company and account, with a
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerclose import defaults
-from ledgerclose.functions.money import totals
+from ledgerclose.functions.money import TOTAL, totals
 from ledgerclose.operators.assets.depreciation import BOOK_AREA, charges_of_month
-from ledgerclose.operators.closing.accruals import instalments
 from ledgerclose.operators.closing.entries import double_entry
+from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.subledger.items import is_customer_item
 
 
@@ -23,6 +23,7 @@ class ClosingAccounts:
     """The accounts that the generated entries are posted to."""
 
     deferrals: str = defaults.DEFERRAL_ACCOUNT
+    deferral_differences: str = defaults.DEFERRAL_DIFFERENCES_ACCOUNT
     depreciation_expense: str = defaults.DEPRECIATION_EXPENSE_ACCOUNT
     depreciation_reserve: str = defaults.DEPRECIATION_RESERVE_ACCOUNT
     receivables_revaluation: str = defaults.RECEIVABLES_REVALUATION_ACCOUNT
@@ -30,17 +31,32 @@ class ClosingAccounts:
     exchange_differences: str = defaults.EXCHANGE_DIFFERENCES_ACCOUNT
     purchases: str = defaults.PURCHASES_ACCOUNT
     receipt_clearing: str = defaults.RECEIPT_CLEARING_ACCOUNT
+    retained_earnings: str = defaults.RETAINED_EARNINGS_ACCOUNT
 
 
-def accruals(lines: DataFrame, month_end: date, accounts: ClosingAccounts) -> DataFrame:
-    """The month's instalments of the amounts being spread. Lines without an account have none."""
+def accruals(deferrals: DataFrame, balances: DataFrame, accounts: ClosingAccounts) -> DataFrame:
+    """Bring the deferral account from what the ``balances`` hold to what is ``deferred`` now.
+
+    The books hold one sum per company. As far as it goes, it is taken to be what each account had
+    deferred ``before``; anything beyond that is released to the account for differences.
+    """
+    held = balances.where(F.col("account") == accounts.deferrals).select(
+        "company", F.lit(accounts.deferral_differences).alias("account"), "net_balance"
+    )
+    company = Window.partitionBy("company")
+    covered = F.try_divide(F.sum("net_balance").over(company), F.sum("before").over(company))
+    share = F.least(F.greatest(covered, F.lit(0)), F.lit(1)).cast("decimal(7,6)")
+    unexplained = F.col("net_balance") - F.sum("held").over(company)
+    takes_rest = F.col("account") == accounts.deferral_differences
+    change = F.col("deferred") - F.col("held") - F.when(takes_rest, unexplained).otherwise(0)
     due = (
-        instalments(lines.where("account is not null").where(F.col("service_start") <= month_end))
-        .where(F.last_day("entry_date") == month_end)
+        stacked(deferrals.where(F.col("account") != accounts.deferrals), held)
         .groupBy("company", "account")
-        .agg(*totals("amount"))
+        .agg(*totals("deferred", "before", "net_balance"))
+        .withColumn("held", (F.col("before") * share).cast(TOTAL))
+        .select("company", "account", change.cast(TOTAL).alias("amount"))
     )
-    return double_entry(due, "amount", F.col("account"), accounts.deferrals)
+    return double_entry(due, "amount", accounts.deferrals, F.col("account"))
 
 
 def depreciation(assets: DataFrame, month_end: date, accounts: ClosingAccounts) -> DataFrame:

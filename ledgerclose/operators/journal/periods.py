@@ -98,7 +98,8 @@ def lock_periods(
     """The period control after the companies in ``closing`` lock ``periods`` and open the next.
 
     The lock time is now, by the session's clock; a period that was locked before keeps its own.
-    Other companies' periods stay as they are.
+    If the next period was locked, ``lifted_lock`` keeps the time of that lock. Other companies'
+    periods stay as they are.
     """
     changes = [(year, period, True) for period in periods]
     changes.append((*next_period(year, max(periods)), False))
@@ -112,5 +113,6 @@ def lock_periods(
             F.when(F.isnull("lock"), F.col("locked_at"))
             .when(F.col("lock"), F.coalesce("locked_at", F.localtimestamp()))
             .alias("locked_at"),
+            F.when(~F.col("lock"), F.col("locked_at")).alias("lifted_lock"),
         )
     )

@@ -14,13 +14,13 @@ from ledgerclose.functions.fiscal import (
 from ledgerclose.functions.money import by_side
 from ledgerclose.operators.closing.entries import POSTING_FAULTS, entry_lines, with_faults
 from ledgerclose.operators.generic.joins import stacked
-from ledgerclose.operators.journal.periods import lock_periods
 from ledgerclose.operators.ledger import trial_balance
 from ledgerclose.operators.ledger.balances import ACCOUNT_KEY, ACTUAL, closing_balances, of_year
 from ledgerclose.operators.ledger.carry_forward import closing_worksheet
 from ledgerclose.operators.ledger.statements import company_results, statement_lines
 from ledgerclose.operators.subledger.balances import openings
 from ledgerclose.plans.checklist import Checklist
+from ledgerclose.plans.locks import write_locks
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import output_folder
 from ledgerclose.sources.master_data import MasterData
@@ -64,8 +64,7 @@ def period_close_run(
         summary=_period_summary(entries, balances, master),
         statements=statement_lines(balances, master),
     )
-    control = lock_periods(master.companies, summary.where("locked"), year, [period])
-    checklist.step("period_control", control)
+    write_locks(checklist, master, summary.where("locked"), year, [period])
     return summary
 
 
@@ -110,9 +109,7 @@ def year_end_close(
         ),
         unbalanced_companies=checked.where("not balanced").drop("balanced"),
     )
-    all_periods = range(1, LAST_SPECIAL_PERIOD + 1)
-    control = lock_periods(master.companies, master.companies, year, all_periods)
-    checklist.step("period_control", control)
+    write_locks(checklist, master, master.companies, year, range(1, LAST_SPECIAL_PERIOD + 1))
     return worksheet
 
 

@@ -7,25 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerclose.defaults import CLOSING_YEAR, LEDGER_COPIED_AT
-from ledgerclose.functions.fiscal import LAST_PERIOD, check_period, check_year, period_end
-from ledgerclose.functions.money import total
+from ledgerclose.functions.fiscal import (
+    LAST_PERIOD,
+    check_period,
+    check_year,
+    next_period,
+    period_end,
+)
+from ledgerclose.functions.money import TOTAL, minus, total, totals
 from ledgerclose.operators.assets.depreciation import unusable
 from ledgerclose.operators.closing import month_end as entries
+from ledgerclose.operators.closing.accruals import deferred_on
 from ledgerclose.operators.closing.month_end import ClosingAccounts
 from ledgerclose.operators.currency.valuation import revalue_open_items
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.group.intercompany import paired_positions
 from ledgerclose.operators.journal.general_ledger import postings_entered_since
-from ledgerclose.operators.journal.periods import lock_periods
 from ledgerclose.operators.ledger import trial_balance
-from ledgerclose.operators.ledger.balances import closing_balances, of_year
+from ledgerclose.operators.ledger.balances import ACCOUNT_KEY, closing_balances, of_year
 from ledgerclose.operators.ledger.statements import company_results, statement_lines
 from ledgerclose.operators.purchasing.receipts import net_by_order_line
 from ledgerclose.plans.checklist import Checklist
+from ledgerclose.plans.locks import FinishedClose, write_locks
 from ledgerclose.session import side_by_side
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import output_folder
-from ledgerclose.sources.master_data import MasterData
+from ledgerclose.sources.master_data import RESULT_GROUPS, MasterData
 from ledgerclose.sources.schemas import SCHEMAS
 
 INPUT_TABLES = [table for table in SCHEMAS if table not in ("parties", "closing_entries")]
@@ -34,6 +41,8 @@ INPUT_TABLES = [table for table in SCHEMAS if table not in ("parties", "closing_
 VALUATIONS = ("revaluation", "receipt_clearing")
 SOURCES = ("accruals", "depreciation", *VALUATIONS)
 
+_CARRIED = f"company string, account string, net_balance {TOTAL}"
+
 
 def month_end_close(
     spark: SparkSession,
@@ -43,17 +52,20 @@ def month_end_close(
     period: int = LAST_PERIOD,
     copied_at: datetime = LEDGER_COPIED_AT,
     accounts: ClosingAccounts = ClosingAccounts(),
+    last_close: str | None = None,
 ) -> DataFrame:
     """Run the month-end checklist, from generating the month's entries to locking the period.
 
-    The close starts from the stored ledger, which is taken to hold the entries of earlier closes,
-    plus the postings entered since it was copied. It writes, in this order:
+    The close starts from the stored ledger plus the postings entered since it was copied. If the
+    ledger lacks the earlier closes, ``last_close`` names the output folder of the month before;
+    their entries, reversals and locks then apply too. It writes, in this order:
 
-    1. ``entries`` for accruals, depreciation, revaluation and receipt clearing; ``exceptions``, the
-       assets and items that could not be valued; and the ``intercompany`` reconciliation;
+    1. the ``unadjusted`` balances and the ``deferrals`` that should stand; ``entries`` for accruals,
+       depreciation, revaluation and receipt clearing; ``exceptions``, the assets and items that
+       could not be valued; and the ``intercompany`` reconciliation;
     2. the ``trial_balance`` before and after the entries;
-    3. ``statements``, the ``extract`` for reporting, the ``summary`` per company, and the
-       ``reversals`` of the valuations, to be posted on the first day of the next month;
+    3. ``statements``, the ``extract`` for reporting, the ``summary`` per company, the ``reversals``
+       of the valuations on the next day, and all that is ``carried`` into the next close;
     4. ``period_control``, with the period locked for every company that balances.
 
     Exceptions and intercompany differences are counted in the summary, which is returned, but do
@@ -62,65 +74,113 @@ def month_end_close(
     check_year(year)
     check_period(period, last=LAST_PERIOD)
     books = Books(spark, data_dir)
+    earlier = _close_before(spark, last_close, output, year, period)
     checklist = Checklist(
         output_folder(spark, output, "month_end_close"),
         year=year,
         period=period,
         copied_at=copied_at,
         accounts=accounts,
+        last_close=earlier,
         tables=books.fingerprint(*INPUT_TABLES),
     )
-    master, lines, headers = books.master(), books["journal_lines"], books["journal_headers"]
+    master = earlier.govern(books.master()) if earlier else books.master()
+    lines, headers = books["journal_lines"], books["journal_headers"]
     month_end = period_end(year, period)
 
+    carried = [earlier.folder.read("carried", _CARRIED)] if earlier else []
+    late_postings = postings_entered_since(of_year(lines, year), headers, copied_at)
+    booked = stacked(
+        closing_balances(books["period_balances"], year, period),
+        late_postings.where(F.col("period") <= period).withColumnRenamed("amount", "net_balance"),
+        *carried,
+    )
     revalued = revalue_open_items(
         books["subledger_items"], master.companies, books["exchange_rates"], month_end
     )
     order_lines = net_by_order_line(books["goods_movements"], books["supplier_invoices"], month_end)
     generated = {
-        "accruals": entries.accruals(lines, month_end, accounts),
         "depreciation": entries.depreciation(books["fixed_assets"], month_end, accounts),
         "revaluation": entries.revaluation(revalued, accounts),
         "receipt_clearing": entries.receipt_clearing(order_lines, accounts),
     }
 
-    def post(source: str) -> DataFrame:
-        dated = master.with_company(generated[source]).withColumn("entry_date", F.lit(month_end))
+    def post(source: str, rows: DataFrame) -> DataFrame:
+        dated = master.with_company(rows).withColumn("entry_date", F.lit(month_end))
         return checklist.step(f"entries/source={source}", dated).withColumn("source", F.lit(source))
 
-    exceptions, intercompany, *by_source = side_by_side(
+    findings = {
+        "unadjusted": booked.groupBy(ACCOUNT_KEY).agg(*totals("net_balance")),
+        "deferrals": _deferrals(lines, headers, year, period, earlier),
+        "exceptions": _exceptions(books["fixed_assets"], revalued),
+        "intercompany": paired_positions(lines, headers, master, month_end),
+    }
+    unadjusted, deferrals, exceptions, intercompany, *by_source = side_by_side(
         spark,
-        partial(checklist.step, "exceptions", _exceptions(books["fixed_assets"], revalued)),
-        partial(
-            checklist.step, "intercompany", paired_positions(lines, headers, master, month_end)
-        ),
-        *(partial(post, source) for source in SOURCES),
-    )
-    postings = stacked(*by_source)
-
-    late_postings = postings_entered_since(of_year(lines, year), headers, copied_at)
-    unadjusted = stacked(
-        closing_balances(books["period_balances"], year, period),
-        late_postings.where(F.col("period") <= period).withColumnRenamed("amount", "net_balance"),
+        *(partial(checklist.step, *step) for step in findings.items()),
+        *(partial(post, *step) for step in generated.items()),
     )
+    accruals = post("accruals", entries.accruals(deferrals, unadjusted, accounts))
+    postings = stacked(accruals, *by_source)
     balances = checklist.step(
         "trial_balance", master.with_company(trial_balance.adjusted(unadjusted, postings))
     )
 
     described = master.with_account(balances, "account_name", "account_type", "statement_group")
+    reversals = entries.reversals(postings.where(F.col("source").isin(*VALUATIONS)))
+    retained = accounts.retained_earnings if period == LAST_PERIOD else None
     summary, *_ = checklist.steps(
         summary=_summary(balances, postings, exceptions, intercompany, master),
         statements=statement_lines(balances, master),
         extract=master.with_company(described, "currency").withColumns(
             {"fiscal_year": F.lit(year), "period": F.lit(period)}
         ),
-        reversals=entries.reversals(postings.where(F.col("source").isin(*VALUATIONS))),
+        reversals=reversals,
+        carried=_carried(carried, stacked(postings, reversals), master, retained),
     )
-    control = lock_periods(master.companies, summary.where("locked"), year, [period])
-    checklist.step("period_control", control)
+    write_locks(checklist, master, summary.where("locked"), year, [period])
     return summary
 
 
+def _close_before(
+    spark: SparkSession, path: str | None, output: str | None, year: int, period: int
+) -> FinishedClose | None:
+    if path is None:
+        return None
+    if path == output:
+        raise ValueError("Each month's close needs an output folder of its own")
+    close = FinishedClose(spark, path)
+    closed = int(close.inputs["year"]), int(close.inputs.get("period", LAST_PERIOD))
+    if not close.folder.has("carried") or next_period(*closed) != (year, period):
+        raise ValueError(f"{path} is not the month-end close before period {period} of {year}")
+    return close
+
+
+def _deferrals(
+    lines: DataFrame, headers: DataFrame, year: int, period: int, earlier: FinishedClose | None
+) -> DataFrame:
+    """What each account has ``deferred`` now, and had a month ``before``."""
+    month_ends = {"deferred": period_end(year, period), "before": period_end(year, period - 1)}
+    deferrals = deferred_on(lines.where("account is not null"), headers, **month_ends)
+    if earlier is None:
+        return deferrals
+    posted = earlier.folder.read("deferrals", deferrals.schema)
+    both = stacked(deferrals.drop("before"), posted.selectExpr(*ACCOUNT_KEY, "deferred as before"))
+    return both.groupBy(ACCOUNT_KEY).agg(*totals("deferred", "before"))
+
+
+def _carried(
+    before: list[DataFrame], postings: DataFrame, master: MasterData, retained: str | None
+) -> DataFrame:
+    """What all closes so far add to the ledger; at year end their result goes to ``retained``."""
+    amounts = stacked(*before, postings.withColumn("net_balance", minus("debit", "credit")))
+    if retained:
+        is_result = F.col("statement_group").isin(*RESULT_GROUPS)
+        account = F.when(is_result, retained).otherwise(F.col("account"))
+        amounts = master.with_account(amounts, "statement_group").withColumn("account", account)
+    return amounts.groupBy(ACCOUNT_KEY).agg(*totals("net_balance"))
+
+
 def _exceptions(assets: DataFrame, revalued: DataFrame) -> DataFrame:
     return stacked(
         unusable(assets).select("company", "reason", "asset", "area"),

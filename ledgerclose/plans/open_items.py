@@ -13,7 +13,7 @@ from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.subledger.clearing import apply_clearing, clearing_decisions
 from ledgerclose.operators.subledger.items import uncleared
 from ledgerclose.sources.books import Books
-from ledgerclose.sources.folders import Folder, output_folder
+from ledgerclose.sources.folders import Folder, materialize, output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
 from ledgerclose.sources.schemas import SCHEMAS
 
@@ -23,16 +23,18 @@ YEARLY_CUTOFFS = tuple(period_end(year) for year in range(FIRST_JOURNAL_YEAR, CL
 def clear_open_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clear open invoices against the payments that cite them, within each company's tolerance.
 
-    Writes the ``decisions``, which it returns, and keeps all items with their clearing dates in the
-    table ``items``. A later run works on what that table left open, and on items that are new.
+    Adds the run's ``decisions`` to those of earlier runs and returns them, and keeps all items with
+    their clearing dates in the table ``items``. A later run works on what that table left open, and
+    on items that are new.
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "clear_open_items")
     table = KeyedTable(folder / "items", SCHEMAS["subledger_items"], ["item_id"])
     new_items = books["subledger_items"].join(table.read(), "item_id", "left_anti")
     items = stacked(uncleared(table.read()), new_items)
-    decisions = folder.write("decisions", clearing_decisions(items, books["companies"]))
-    table.merge(table.next_version, apply_clearing(items, decisions))
+    run = table.next_version
+    decisions = folder.write(f"decisions/run={run}", clearing_decisions(items, books["companies"]))
+    table.merge(run, apply_clearing(items, decisions))
     return decisions
 
 
@@ -44,12 +46,15 @@ def subledger_update(
 ) -> DataFrame:
     """Load items into the open-item table up to each cutoff in turn, and move cleared ones out.
 
-    Cutoffs that were loaded before are skipped. Returns each load's counts and what it left open.
+    A load takes whatever the stored tables lack, however far back it is dated. Cutoffs that were
+    loaded before are skipped, but the latest is loaded again if the items have changed. Returns the
+    counts of each cutoff and what it left open.
     """
-    items = Books(spark, data_dir)["subledger_items"]
+    books = Books(spark, data_dir)
+    source = books.fingerprint("subledger_items")
     store = OpenItemStore(output_folder(spark, output, "subledger_update"))
     for cutoff in sorted(cutoffs):
-        store.load(items, cutoff)
+        store.load(books["subledger_items"], cutoff, source)
     return store.history(cutoffs)
 
 
@@ -71,48 +76,55 @@ class OpenItemStore:
         cleared = self._folder.read("cleared_items", f"{self.SCHEMA}, removed_by int")
         return cleared.where(F.col("removed_by") < len(self.cutoffs))
 
-    def load(self, items: DataFrame, cutoff: date) -> None:
-        """Apply the postings and clearings between the last load's cutoff and this one."""
+    def load(self, items: DataFrame, cutoff: date, source: list[str]) -> None:
+        """Apply the postings and clearings up to the cutoff that no earlier load has applied."""
         earlier = self.cutoffs
         if earlier and cutoff <= earlier[-1]:
             if cutoff not in earlier:
                 raise ValueError(f"Cannot load up to {cutoff} after loading up to {earlier[-1]}")
-            return
-        posted, is_cleared = F.col("posting_date"), F.col("cleared_on") <= cutoff
-        changed = items.where(posted <= cutoff)
+            if cutoff < earlier[-1] or self.open_items.commits[-1].get("source") == source:
+                return
+        number, is_cleared = len(earlier), F.col("cleared_on") <= cutoff
+        known = self.open_items.read().selectExpr("item_id", "added_by", "true as is_open")
         if earlier:
-            newly_cleared = is_cleared & (F.col("cleared_on") > earlier[-1])
-            changed = changed.where((posted > earlier[-1]) | newly_cleared)
-        changed = changed.withColumn(
-            "added_by", sum(((posted > day).cast("int") for day in earlier), F.lit(0))
+            known = stacked(known, self.cleared_items().select("item_id", "added_by"))
+        changed = materialize(
+            items.where(F.col("posting_date") <= cutoff)
+            .join(known, "item_id", "left")
+            .where(F.isnull("added_by") | (F.col("is_open") & is_cleared))
+            .fillna(number, ["added_by"])
+            .drop("is_open")
         )
         # The merge comes last, as its commit is what marks the load as finished.
-        self._folder.write(f"cleared_items/removed_by={len(earlier)}", changed.where(is_cleared))
-        self.open_items.merge(len(earlier), changed, delete_where=is_cleared, cutoff=cutoff)
+        self._folder.write(f"cleared_items/removed_by={number}", changed.where(is_cleared))
+        self.open_items.merge(number, changed, delete_where=is_cleared, cutoff=cutoff, source=source)
 
     def history(self, cutoffs: Sequence[date]) -> DataFrame:
-        """Per given load, company and party type: items added, removed and left open."""
-        loads = sorted({self.cutoffs.index(cutoff) for cutoff in cutoffs})
+        """Per given cutoff, company and party type: items added, removed and left open."""
+        last_loads = {cutoff: number for number, cutoff in enumerate(self.cutoffs)}
+        cutoff_of, shown = F.lit(self.cutoffs), sorted(set(cutoffs))
         left_open = [
-            self.open_items.read(load)
+            self.open_items.read(last_loads[cutoff])
             .select("company", "party_type", "added_by", signed().alias("open"))
-            .withColumn("load", F.lit(load))
-            for load in loads
+            .withColumn("cutoff", F.lit(cutoff))
+            for cutoff in shown
         ]
-        # A cleared item keeps its company in the history of all later loads.
+        # A cleared item keeps its company in the history of all later cutoffs.
         removed = (
             self.cleared_items()
-            .groupBy("company", "party_type", "added_by", "removed_by")
+            .withColumn("removed_at", cutoff_of[F.col("removed_by")])
+            .groupBy("company", "party_type", "added_by", "removed_at")
             .agg(F.count("*").alias("items"))
-            .withColumn("load", F.explode(F.lit(loads)))
-            .where("load >= removed_by")
+            .withColumn("cutoff", F.explode(F.lit(shown)))
+            .where("cutoff >= removed_at")
         )
         return (
             stacked(removed, *left_open)
-            .groupBy(F.lit(self.cutoffs)[F.col("load")].alias("cutoff"), "company", "party_type")
+            .withColumn("added_at", cutoff_of[F.col("added_by")])
+            .groupBy("cutoff", "company", "party_type")
             .agg(
-                F.expr("sum(if(added_by = load, coalesce(items, 1), 0)) as added"),
-                F.expr("sum(if(removed_by = load, items, 0)) as removed"),
+                F.expr("sum(if(added_at = cutoff, coalesce(items, 1), 0)) as added"),
+                F.expr("sum(if(removed_at = cutoff, items, 0)) as removed"),
                 F.count("open").alias("open_items"),
                 total("open").alias("open_amount"),
             )

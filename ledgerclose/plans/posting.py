@@ -1,7 +1,6 @@
 """Posting the journal, and keeping the general ledger in step with it."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from ledgerclose.functions.money import TOTAL, totals
 from ledgerclose.operators.controls.quality import POSTED, posting_decisions
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.journal import general_ledger
-from ledgerclose.operators.journal.postings import lines_of
 from ledgerclose.operators.ledger.balances import (
     ACCOUNT_KEY,
     ACCOUNT_YEAR_KEY,
@@ -21,7 +19,7 @@ from ledgerclose.operators.ledger.balances import (
 )
 from ledgerclose.operators.ledger.carry_forward import carried_amounts
 from ledgerclose.plans.checklist import Checklist
-from ledgerclose.session import side_by_side
+from ledgerclose.plans.locks import FinishedClose
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
@@ -38,35 +36,35 @@ NEW_YEAR_LEDGER = f"""
 """
 
 
-def journal_posting_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def journal_posting_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, last_close: str | None = None
+) -> DataFrame:
     """Validate the journal's documents, post the good ones and quarantine the others.
 
-    A document is posted whole or not at all. Writes ``documents`` with every decision, the posted
-    lines as ``journal``, their ``balances`` per account and period, and ``quarantine`` with the
-    rejected documents' lines and the reason. Returns the decisions.
+    A document is posted whole or not at all. ``last_close`` may name the output folder of a close,
+    whose locks then apply too. Writes ``documents`` with every decision, the posted lines as
+    ``lines/dataset=journal``, the rejected documents' lines with the reason as
+    ``lines/dataset=quarantine``, and the ``balances`` per account and period. Returns the decisions.
     """
     books = Books(spark, data_dir)
+    close = FinishedClose(spark, last_close) if last_close else None
+    master = close.govern(books.master()) if close else books.master()
     checklist = Checklist(
         output_folder(spark, output, "journal_posting_run"),
+        last_close=close,
         tables=books.fingerprint("journal_headers", "journal_lines", "companies", "accounts"),
     )
     lines = books["journal_lines"]
-    decisions = posting_decisions(books["journal_headers"], lines, books.master())
+    decisions = posting_decisions(books["journal_headers"], lines, master)
     documents = checklist.step("documents", decisions)
 
-    details = [name for name in lines.columns if name not in LINE_KEY]
-    decided = documents.selectExpr(*DOCUMENT_KEY, "posting_date", "period", "status as reason")
-    is_posted = F.col("reason") == POSTED
-    posted = lines_of(decided.where(is_posted).drop("reason"), lines, *details)
-    rejected = stacked(
-        lines_of(decided.where(~is_posted), lines, *details), decided.where("reason = 'no_lines'")
-    )
-    journal, _ = side_by_side(
-        spark,
-        partial(checklist.step, "journal", posted, partition_by=["fiscal_year"]),
-        partial(checklist.step, "quarantine", rejected),
-    )
-    checklist.step("balances", general_ledger.period_totals(journal))
+    reason = F.nullif("status", F.lit(POSTED)).alias("reason")
+    decided = documents.select(*DOCUMENT_KEY, "posting_date", "period", reason)
+    routed = stacked(
+        lines.distinct().join(decided, DOCUMENT_KEY), decided.where("reason = 'no_lines'")
+    ).withColumn("dataset", F.when(F.isnull("reason"), "journal").otherwise("quarantine"))
+    stored = checklist.step("lines", routed, partition_by=["dataset", "fiscal_year"])
+    checklist.step("balances", general_ledger.period_totals(stored.where("dataset = 'journal'")))
     return documents.drop("posting_date", "period")
 
 

@@ -154,15 +154,15 @@ def test_the_month_end_checklist_posts_each_kind_of_entry_once(
 
     assert summary.where("company = '1000'").first().asDict() == {
         "company": "1000",
-        "accruals": 1,
+        "accruals": 9,
         "depreciation": 2,
         "revaluation": 4,
         "receipt_clearing": 8,
         "exceptions": 2,
         "intercompany_differences": 1,
-        "total_debit": 1115,
-        "total_credit": 1115,
-        "net_income": 100 + 1000 - 1 - 2 + 4 - 8,
+        "total_debit": 1114,
+        "total_credit": 1114,
+        "net_income": 100 + 1000 + 9 - 2 + 4 - 8,
         "locked": True,
     }
     assert rows(written("reversals"), "entry_date", "account", "debit", "credit") == [
@@ -172,7 +172,7 @@ def test_the_month_end_checklist_posts_each_kind_of_entry_once(
         ("2026-04-01", SERVICES, 0, 8),
     ]
     services = written("extract").where(f"account = '{SERVICES}'")
-    assert rows(services, "statement_group", "period", "net_balance") == [("Expenses", 12, 11)]
+    assert rows(services, "statement_group", "period", "net_balance") == [("Expenses", 12, 1)]
     assert locks(written("period_control")) == [
         ("1000", 2025, 12, True),
         ("1000", 2026, 1, False),

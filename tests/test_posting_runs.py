@@ -30,16 +30,17 @@ def test_documents_are_posted_whole_and_once_or_quarantined(spark, books, output
             *pair(1, CASH, SALES, 10) * 2, *pair(2, CASH, "999", 5), line(4, 1, CASH, "S", 1)
         ],
     )
-    with stop_at("journal"):
+    with stop_at("lines"):
         posting.journal_posting_run(spark, data, output)
     posting.journal_posting_run(spark, data, output)
 
-    assert rows(written("journal"), "document", "line_no") == [("0100000001", 1), ("0100000001", 2)]
+    journal = written("lines/dataset=journal")
+    assert rows(journal, "document", "line_no") == [("0100000001", 1), ("0100000001", 2)]
     assert rows(written("balances"), "account", "period", "movement") == [
         (CASH, 3, 10),
         (SALES, 3, -10),
     ]
-    assert rows(written("quarantine"), "document", "line_no", "reason") == [
+    assert rows(written("lines/dataset=quarantine"), "document", "line_no", "reason") == [
         ("0100000002", 1, "bad_line"),
         ("0100000002", 2, "bad_line"),
         ("0100000003", None, "no_lines"),
@@ -113,7 +114,7 @@ def test_carrying_forward_again_takes_up_only_late_postings(spark, books, output
     assert carry() == [(CASH, 0, 3, False)]
 
 
-def test_later_clearing_runs_clear_only_what_new_payments_settle(spark, books, output):
+def test_later_clearing_runs_clear_only_what_new_payments_settle(spark, books, output, written):
     data = books(
         companies=[company(payment_tolerance=0.50)],
         subledger_items=[
@@ -137,6 +138,8 @@ def test_later_clearing_runs_clear_only_what_new_payments_settle(spark, books, o
     table = KeyedTable.open(spark, f"{output}/items")
     cleared_on = [day for _, day in rows(table.read(), "item_id", "cleared_on")]
     assert cleared_on == ["2025-07-09"] * 3 + ["2025-08-01"] * 2 + ["2025-06-30", "2025-08-01"]
+    write_offs = written("decisions").where("written_off != 0")
+    assert rows(write_offs, "run", "item_id", "written_off") == [(0, 1, 0.50), (2, 4, 0.50)]
 
 
 def test_loads_move_cleared_items_out_and_resume_after_a_stop(spark, books, output, stop_at):
@@ -163,3 +166,26 @@ def test_loads_move_cleared_items_out_and_resume_after_a_stop(spark, books, outp
     assert rows(store.cleared_items(), "item_id") == [(1,), (2,)]
     with pytest.raises(ValueError, match="Cannot load"):
         subledger_update(spark, data, output, [date(2024, 12, 31)])
+
+
+def test_back_dated_items_and_clearings_are_taken_up_by_the_next_load(spark, books, output):
+    first, second = date(2024, 3, 31), date(2025, 3, 31)
+    items = [
+        item(1, "S", 1, "2024-01-01"),
+        item(2, "S", 10, "2024-01-01"),
+        item(3, "S", 5, "2024-01-01", cleared_on="2024-01-02"),
+    ]
+
+    def update(*cutoffs):
+        history = subledger_update(spark, books(subledger_items=items), output, cutoffs)
+        return rows(history.drop("company", "party_type"))
+
+    assert update(first) == [("2024-03-31", 3, 1, 2, 11)]
+    items[1]["cleared_on"] = "2024-02-01"
+    items.append(item(4, "S", 100, "2024-03-20"))
+    assert update(first, second) == [("2024-03-31", 3, 1, 2, 11), ("2025-03-31", 1, 1, 2, 101)]
+    items.append(item(5, "S", 1000, "2023-01-01"))
+    assert update(second) == [("2025-03-31", 2, 1, 3, 1101)]
+    store = OpenItemStore(Folder(spark, output))
+    assert rows(store.open_items.read(), "item_id") == [(1,), (4,), (5,)]
+    assert rows(store.cleared_items(), "item_id") == [(2,), (3,)]
