@@ -29,7 +29,11 @@ def check_period(period: int, last: int = LAST_SPECIAL_PERIOD) -> None:
 def period_end(year: int, period: int = LAST_PERIOD) -> date:
     """The last day of a period. Period 0 ends on the eve of the year, special ones with it."""
     years, month = divmod(START_MONTH + min(period, LAST_PERIOD) - 2, 12)
-    return date(year + years, month + 1, calendar.monthrange(year + years, month + 1)[1])
+    return month_end_of(date(year + years, month + 1, 1))
+
+
+def month_end_of(day: date) -> date:
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])
 
 
 def period_start(year: int, period: int = 1) -> date:

@@ -21,7 +21,10 @@ JOB_MODULES = (
     "plans.open_items",
     "plans.adjustments",
     "plans.month_end",
+    "plans.cycle",
+    "plans.readiness",
     "plans.close",
+    "plans.group_close",
     "plans.packages",
     "plans.replication",
     "plans.extracts",

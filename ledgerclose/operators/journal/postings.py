@@ -14,7 +14,8 @@ from ledgerclose.sources.schemas import DOCUMENT_KEY, LINE_KEY
 # The values of ``doc_type``: ledger, supplier invoice, customer invoice and asset documents.
 SUPPLIER_INVOICE = "KR"
 CUSTOMER_INVOICE = "DR"
-DOCUMENT_TYPES = ("SA", SUPPLIER_INVOICE, CUSTOMER_INVOICE, "AA")
+ASSET_DOCUMENT = "AA"
+DOCUMENT_TYPES = ("SA", SUPPLIER_INVOICE, CUSTOMER_INVOICE, ASSET_DOCUMENT)
 
 # Documents are numbered from 0100000000 to 0199999999, anew for each company and year.
 DOCUMENT_NUMBER = r"\A01[0-9]{8}\z"

@@ -34,7 +34,14 @@ def company_results(balances: DataFrame, master: MasterData) -> DataFrame:
 
 
 def statement_lines(balances: DataFrame, master: MasterData) -> DataFrame:
-    """Each known company's statements, with rows for accounts, groups and whole statements.
+    """The statements of each known company."""
+    return statements_by(
+        master.with_account(master.with_company(balances), "statement_group"), "company"
+    )
+
+
+def statements_by(balances: DataFrame, *keys: str) -> DataFrame:
+    """Statements of balances that have their group, with rows for accounts, groups and statements.
 
     Accounts and groups are in natural signs, so liabilities, equity and revenue are positive. The
     balance sheet totals assets less liabilities and equity, and the income statement revenue less
@@ -43,8 +50,7 @@ def statement_lines(balances: DataFrame, master: MasterData) -> DataFrame:
     """
     group, statement = F.col("statement_group"), F.col("statement")
     classified = (
-        master.with_account(master.with_company(balances), "statement_group")
-        .withColumn(
+        balances.withColumn(
             "statement",
             F.when(group.isin(ASSETS, LIABILITIES, EQUITY), "balance_sheet")
             .when(group.isin(*RESULT_GROUPS), "income_statement")
@@ -54,7 +60,7 @@ def statement_lines(balances: DataFrame, master: MasterData) -> DataFrame:
             "statement_group", F.when(statement == "unassigned", UNASSIGNED).otherwise(group)
         )
     )
-    columns = ["company", "statement", "statement_group", "account"]
+    columns = [*keys, "statement", "statement_group", "account"]
     level = (
         F.when(F.grouping("statement_group") == 1, "statement")
         .when(F.grouping("account") == 1, "group")
@@ -64,10 +70,10 @@ def statement_lines(balances: DataFrame, master: MasterData) -> DataFrame:
     is_credit = F.coalesce(is_credit_group, statement == "income_statement")
     balance = F.col("net_balance")
     return (
-        classified.groupingSets([columns, columns[:3], columns[:2]], *columns)
+        classified.groupingSets([columns, columns[:-1], columns[:-2]], *columns)
         .agg(level.alias("row_level"), total(balance).alias("net_balance"))
         .withColumn("amount", F.when(is_credit, -balance).otherwise(balance))
-        .select("company", "row_level", *columns[1:], "amount")
+        .select(*keys, "row_level", *columns[-3:], "amount")
     )
 
 

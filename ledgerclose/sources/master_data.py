@@ -16,6 +16,9 @@ EXPENSES = "Expenses"
 RESULT_GROUPS = (REVENUE, EXPENSES)
 UNASSIGNED = "Unassigned"
 
+# The ``account_type`` of fixed assets.
+ASSET_ACCOUNT = "A"
+
 
 @dataclass(frozen=True)
 class MasterData:
