@@ -117,6 +117,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
         .select("row", F.inline(F.concat(F.array(F.lit(None)), *matches)))
         .groupBy("row", "kind", "number", "value", "gap", "before", "after")
         .agg(F.count("*").alias("copies"))
+        .repartition("row")
         .withColumn(
             "end",
             F.sum(F.col("gap") + F.length("value")).over(
