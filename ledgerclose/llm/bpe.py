@@ -38,7 +38,8 @@ def build_lexicon(docs: DataFrame, model: BpeModel, size: int = 50_000) -> str:
         .toArrow()["word"]
         .combine_chunks()
     )
-    entries = dict(zip(frequent.to_pylist(), as_lists(*model.merge(*utf8_bytes(frequent))).tolist()))
+    encodings = as_lists(*model.merge(*utf8_bytes(frequent)))
+    entries = dict(zip(frequent.to_pylist(), encodings.to_pylist()))
     entries |= {token: [number] for token, number in model.specials.items()}
     content = compile_lexicon({word.encode(): ids for word, ids in entries.items()})
     name, spark = f"lexicon-{uuid4().hex}", docs.sparkSession
@@ -84,7 +85,9 @@ def decode(encoded: DataFrame, model: BpeModel) -> DataFrame:
     """
     ids = F.coalesce(F.col("ids").cast("array<long>"), F.array())
     rows = encoded.select("doc_id", "ids", F.lit("").alias("text"))
-    return map_texts(rows, lambda _, lists: [model.decode(lists)], "decoded string", arguments=[ids])
+    return map_texts(
+        rows, lambda _, lists: [model.decode(lists)], "decoded string", arguments=[ids]
+    )
 
 
 def _word_ids(words: pa.Array, model: BpeModel, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:

@@ -47,7 +47,8 @@ class BpeModel:
         self._normalizer = Tokenizer.from_str(content).normalizer
 
         self._byte_ids, self._last_byte_ids = (
-            np.array([vocabulary[letter + end] for letter in _byte_letters()]) for end in ("", suffix)
+            np.array([vocabulary[letter + end] for letter in _byte_letters()])
+            for end in ("", suffix)
         )
         merges = spec["model"]["merges"]
         self._pairs = pd.Index([vocabulary[a] << 32 | vocabulary[b] for a, b in merges])
@@ -74,7 +75,7 @@ class BpeModel:
         return Words.of(pc.replace_with_mask(lowered, unusual, exact))
 
     def merge(self, content: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words end to end, and how many each has. The best, leftmost pair goes first."""
+        """The ids of words end to end, and how many each has. The best pair merges first."""
         ends = np.cumsum(lengths)
         symbols = self._byte_ids[content]
         symbols[ends - 1] = self._last_byte_ids[content[ends - 1]]
@@ -88,7 +89,8 @@ class BpeModel:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list joined by spaces; null and unknown ids are passed over."""
         values = ids.flatten().fill_null(-1).to_numpy()
-        tokens = self._tokens.take(pa.array(values, mask=(values < 0) | (values >= len(self._tokens))))
+        unknown = (values < 0) | (values >= len(self._tokens))
+        tokens = self._tokens.take(pa.array(values, mask=unknown))
         valid_before = np.append(0, np.cumsum(tokens.is_valid()))
         offsets = valid_before[ids.offsets.to_numpy() - ids.offsets[0].as_py()].astype(np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.drop_null()), " ")

@@ -1,7 +1,7 @@
 """Finding short license notices in texts, also where they are misspelt.
 
 A notice that may have k edits is cut into k + 1 seeds, of which one must survive unchanged. Exact
-search finds the seeds, and bounded-error matching then looks only at the few characters around them.
+search finds the seeds, and bounded-error matching then looks only at the text around them.
 """
 
 from collections.abc import Iterator, Sequence

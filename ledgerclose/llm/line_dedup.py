@@ -186,7 +186,8 @@ def _probe_in_place(docs: DataFrame, index: DataFrame, shards: int, min_document
         for number, shard in arrays.items():
             own = np.flatnonzero(numbers == number)
             asking = doc_ids.take(lines.rows[lines.keyed[own]])
-            drops[own] = shard.drops(lines.hashes[own], lines.fingerprints[own], asking, min_documents)
+            keys = lines.hashes[own], lines.fingerprints[own]
+            drops[own] = shard.drops(*keys, asking, min_documents)
         return drops
 
     return docs, F.col("doc_id").cast("long"), verdicts

@@ -104,9 +104,8 @@ def plan_mixture(
         .where("block_end - block_size < budget")
         .withColumn("progress", (end - F.col("n_tokens") / 2) / F.col("budget"))
         .where("progress < 1")
-        .select(
-            "doc_id", "origin.source", "n_tokens", "epoch", "block", "progress", "weight", "exponent"
-        )
+        .withColumn("source", F.col("origin.source"))
+        .select("doc_id", "source", "n_tokens", "epoch", "block", "progress", "weight", "exponent")
     )
 
 

@@ -41,7 +41,8 @@ class GradeModel:
                 return [pa.nulls(len(texts))] * 2
             merits = _features(texts, len(self.weights)).times(self.weights)
             reaches = sigmoid(merits[:, None] - np.r_[-np.inf, self.thresholds, np.inf])
-            return [-np.diff(reaches) @ self.grades, reaches[:, self.grades.searchsorted(pass_grade)]]
+            passes = reaches[:, self.grades.searchsorted(pass_grade)]
+            return [-np.diff(reaches) @ self.grades, passes]
 
         scored = map_texts(docs, run, "expected_grade double, tail_probability double")
         kept = F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True))
@@ -76,7 +77,7 @@ def fit_grades(
 
 
 def _features(texts: pa.Array, buckets: int) -> SparseRows:
-    """Hashed words, word shapes, and classes of length and of variety, by the root of their share."""
+    """Hashed words and word shapes by the root of their share, and length and variety classes."""
     words = Words.of(texts)
     vocabulary, counts, every_row = words.vocabulary, words.counts(), np.arange(len(texts))
     content, lengths = utf8_bytes(vocabulary)

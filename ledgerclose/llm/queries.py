@@ -133,7 +133,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_tokenizer(path: str | None = None) -> BpeModel:
     """The tokenizer in a file; by default the word-end BPE in the folder ``TOKENIZER_DIR``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to where {TOKENIZER_FILE} is")
+        raise ValueError(f"Name a tokenizer, or set TOKENIZER_DIR to where {TOKENIZER_FILE} is")
     return BpeModel(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 

@@ -61,7 +61,7 @@ def fit_toxicity(
     """Fit on the ``doc_id`` values in ``confirmed``, and on all ``docs`` as unlabelled text.
 
     ``prior`` is the share of toxic texts in ``docs``. The fit takes at most ``max_confirmed`` and
-    ``max_unlabelled`` texts, of which only the strengths of up to ``max_terms`` terms are collected.
+    ``max_unlabelled`` texts, of which only up to ``max_terms`` term strengths are collected.
     An id counts once, and rows without one are left out. With no confirmed text, or a prior of 0
     or 1, every text scores the prior.
     """

@@ -70,5 +70,6 @@ def assert_matches_statement(spark, query, data_dir):
         connection.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
         expected = connection.sql(statement_file(query).read_text()).to_arrow_table()
     result = query(spark, data_dir).toArrow()
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
     assert result.sort_by("doc_id").to_pylist() == expected.sort_by("doc_id").to_pylist()

@@ -74,7 +74,8 @@ def test_toxic_texts_that_nobody_confirmed_are_found(spark):
     ]
     docs = documents(spark, texts)
     model = fit_toxicity(docs.where("doc_id < 800"), ids(spark, range(0, 300, 5)), prior=0.2)
-    assert [score >= 0.5 for _, score in rows(model.score(docs))] == [n % 5 == 0 for n in range(1000)]
+    flagged = [doc_id for doc_id, score in rows(model.score(docs)) if score >= 0.5]
+    assert flagged == list(range(0, 1000, 5))
 
     odd = rows(model.score(with_clashes(documents(spark, ODD_ROWS), "score")))
     assert len(odd) == len(ODD_ROWS) and all(0 <= score < 0.5 for _, score in odd)

@@ -24,7 +24,9 @@ def edited(text, seed, edits):
 
 def brute_force(texts):
     words = [(text or "").lower().split() for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in words]
+    sets = [
+        {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in words
+    ]
     classes, links = list(range(len(texts))), [0] * len(texts)
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):

@@ -17,7 +17,8 @@ def test_the_sample_table_matches_its_statement(spark, sample_corpus):
 def test_odd_texts_match_the_statement(spark, corpus):
     edges = ["123456789\nééééééééé\n1234567890", "École normale", " a shared line", prose(0, 9000)]
     variants = ["\x0b A SHARED line\r\na shared line\n", "école normale"]
-    assert_matches_statement(spark, line_dedup, corpus([*ODD_TEXTS * 2, *edges, *variants * 2, *edges]))
+    texts = [*ODD_TEXTS * 2, *edges, *variants * 2, *edges]
+    assert_matches_statement(spark, line_dedup, corpus(texts))
 
 
 def test_probing_at_the_shards_gives_the_same_texts(spark, sample_corpus, as_if_large):
@@ -58,7 +59,8 @@ def test_the_counts_decide_which_lines_are_common_enough(spark):
 
 @pytest.mark.parametrize("size", [1, 2, 65, 20_000])
 def test_the_hash_is_minimal_and_perfect_and_rejects_strangers(size):
-    hashes, fingerprints, strangers = np.random.default_rng(size).integers(-(2**63), 2**63, (3, size))
+    draw = np.random.default_rng(size)
+    hashes, fingerprints, strangers = draw.integers(-(2**63), 2**63, (3, size))
     hashes[: size // 2] = hashes[-1]
     shard = Shard(hashes, fingerprints, np.full(size, 2), np.zeros(size, np.int64))
     assert sorted(shard.slots(hashes, fingerprints)) == list(range(size))

@@ -36,7 +36,8 @@ def test_each_source_is_read_block_by_block_until_its_budget_is_spent(plan):
         read = plan.where(F.col("source").eqNullSafe(name)).orderBy("progress").collect()
         budget, sizes = read[0].weight * SUPPLY.total(), np.array([row.n_tokens for row in read])
         assert sizes.sum() == pytest.approx(budget, abs=7.5)
-        assert [row.progress for row in read] == pytest.approx((sizes.cumsum() - sizes / 2) / budget)
+        middles = sizes.cumsum() - sizes / 2
+        assert [row.progress for row in read] == pytest.approx(middles / budget)
         times = Counter(row.doc_id for row in read)
         assert set(times.values()) <= {budget // supply, budget // supply + 1}
         blocks = [(row.epoch, row.block) for row in read]
@@ -61,7 +62,8 @@ def test_the_plan_does_not_depend_on_partitioning(spark, plan, as_if_large):
 
 
 def test_odd_rows_are_repeated_unchanged(spark):
-    records = [(1, "a b"), (1, "a b"), (None, "c", None, None), (4, "d " * 100_000), (2, None), (3, "")]
+    records = [(1, "a b"), (1, "a b"), (None, "c", None, None), (4, "d " * 100_000)]
+    records += [(2, None), (3, "")]
     docs = with_clashes(documents(spark, records), "reading", "origin", "n_tokens", "epoch")
     mixed = mix_sources(docs, Recipe(evenness=0, size=2))
     assert mixed.columns == docs.columns

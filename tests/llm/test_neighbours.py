@@ -34,7 +34,8 @@ def test_recall_with_unequal_lengths_over_several_shards_and_blocks(spark):
     draw = np.random.default_rng(1)
     matrix = draw.standard_normal((3000, 16)) * draw.lognormal(0, 0.7, (3000, 1))
     table = vectors(spark, enumerate(matrix.tolist()))
-    found = nearest_neighbours(table, table.where("vec_id < 60"), 10, shard_rows=1000, block_rows=25)
+    queries = table.where("vec_id < 60")
+    found = nearest_neighbours(table, queries, 10, shard_rows=1000, block_rows=25)
     assert recall_against_brute_force(rows(found), matrix, range(60), 10) >= 0.95
 
 
