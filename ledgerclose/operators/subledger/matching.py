@@ -77,9 +77,10 @@ def _combined(payments: DataFrame, invoices: DataFrame) -> Iterator[DataFrame]:
         yield granted
         # Only where invoices were taken can another search end differently.
         changed = granted.select(PARTY_KEY).distinct()
-        yield ambiguous.join(changed, PARTY_KEY, "left_anti").withColumn("basis", F.lit("ambiguous"))
+        undecided = ambiguous.join(changed, PARTY_KEY, "left_anti")
+        yield undecided.withColumn("basis", F.lit("ambiguous"))
         hopeful = stacked(wanted, ambiguous).join(changed, PARTY_KEY, "left_semi")
-        payments = payments.join(hopeful.selectExpr("payment_item as item_id"), "item_id", "left_semi")
+        payments = payments.join(hopeful, F.expr("item_id = payment_item"), "left_semi")
         payments, invoices = _left_by(granted, payments, invoices)
 
 

@@ -177,7 +177,8 @@ class StoredBooks:
         """Write the next run's lines, and return what they add to each account and month."""
         dataset = F.when(F.isnull("reason"), "journal").otherwise("quarantine")
         typed = lines.withColumns({"amount": F.col("amount").cast(TOTAL), "dataset": dataset})
-        stored = self._folder.write(f"postings/run={self.balances.next_version}", typed, ["dataset"])
+        run = self.balances.next_version
+        stored = self._folder.write(f"postings/run={run}", typed, partition_by=["dataset"])
         return stored.groupBy(MONTH_KEY).agg(
             *(total(F.expr(f"if(figure = '{name}', amount, null)")).alias(name) for name in FIGURES)
         )

@@ -73,7 +73,8 @@ def group_close_run(
             "difference != 0"
         ),
     }
-    worksheet, *_ = side_by_side(spark, *(partial(edition.write, *each) for each in datasets.items()))
+    writes = (partial(edition.write, *dataset) for dataset in datasets.items())
+    worksheet, *_ = side_by_side(spark, *writes)
     balances = worksheet.withColumnRenamed("consolidated", "net_balance")
     statements = statements_by(balances.replace(TRANSLATION, EQUITY, "statement_group"))
     _check_statements(edition.write("statements", statements), translated)
@@ -91,7 +92,7 @@ def published_edition(spark: SparkSession, output: str) -> str:
 
 def _with_membership(companies: DataFrame, rates: DataFrame, year: int, currency: str) -> DataFrame:
     quoted = latest_rates(rates.where(F.col("to_currency") == currency), period_end(year, 0))
-    rated = companies.join(quoted.selectExpr("from_currency as currency", "rate"), "currency", "left")
+    rated = companies.join(quoted, F.expr("currency = from_currency"), "left")
     return rated.withColumn("is_member", (F.col("currency") == currency) | F.isnotnull("rate"))
 
 

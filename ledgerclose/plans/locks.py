@@ -53,10 +53,8 @@ class FinishedClose:
         listed = master.companies.select("company", F.inline("period_control"))
         after = self.folder.read(_DATASET, schema).withColumnRenamed("locked_at", "by_close")
         locked_at = F.coalesce("by_close", F.nullif("locked_at", "lifted_lock")).alias("locked_at")
-        control = (
-            listed.join(after, key, "full")
-            .groupBy("company")
-            .agg(F.sort_array(F.collect_list(F.struct(*key[1:], locked_at))).alias("period_control"))
-        )
+        entries = F.sort_array(F.collect_list(F.struct("fiscal_year", "period", locked_at)))
+        merged = listed.join(after, key, "full")
+        control = merged.groupBy("company").agg(entries.alias("period_control"))
         companies = master.companies.drop("period_control").join(control, "company", "left")
         return replace(master, companies=companies)

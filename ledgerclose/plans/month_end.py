@@ -60,9 +60,9 @@ def month_end_close(
     ledger lacks the earlier closes, ``last_close`` names the output folder of the month before;
     their entries, reversals and locks then apply too. It writes, in this order:
 
-    1. the ``unadjusted`` balances and the ``deferrals`` that should stand; ``entries`` for accruals,
-       depreciation, revaluation and receipt clearing; ``exceptions``, the assets and items that
-       could not be valued; and the ``intercompany`` reconciliation;
+    1. the ``unadjusted`` balances and the ``deferrals`` that should stand; ``entries`` for
+       accruals, depreciation, revaluation and receipt clearing; ``exceptions``, the assets and
+       items that could not be valued; and the ``intercompany`` reconciliation;
     2. the ``trial_balance`` before and after the entries;
     3. ``statements``, the ``extract`` for reporting, the ``summary`` per company, the ``reversals``
        of the valuations on the next day, and all that is ``carried`` into the next close;

@@ -97,7 +97,7 @@ class OpenItemStore:
         )
         # The merge comes last, as its commit is what marks the load as finished.
         self._folder.write(f"cleared_items/removed_by={number}", changed.where(is_cleared))
-        self.open_items.merge(number, changed, delete_where=is_cleared, cutoff=cutoff, source=source)
+        self.open_items.merge(number, changed, is_cleared, cutoff=cutoff, source=source)
 
     def history(self, cutoffs: Sequence[date]) -> DataFrame:
         """Per given cutoff, company and party type: items added, removed and left open."""

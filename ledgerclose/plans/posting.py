@@ -44,7 +44,7 @@ def journal_posting_run(
     A document is posted whole or not at all. ``last_close`` may name the output folder of a close,
     whose locks then apply too. Writes ``documents`` with every decision, the posted lines as
     ``lines/dataset=journal``, the rejected documents' lines with the reason as
-    ``lines/dataset=quarantine``, and the ``balances`` per account and period. Returns the decisions.
+    ``lines/dataset=quarantine``, and ``balances`` per account and period. Returns the decisions.
     """
     books = Books(spark, data_dir)
     close = FinishedClose(spark, last_close) if last_close else None

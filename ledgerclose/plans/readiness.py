@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerclose.defaults import CLOSING_YEAR
 from ledgerclose.functions.fiscal import LAST_PERIOD, check_year, period_end, period_start
-from ledgerclose.functions.money import CREDIT, DEBIT, TOTAL, minus, signed, totals
+from ledgerclose.functions.money import CREDIT, DEBIT, SIDES, TOTAL, minus, signed, totals
 from ledgerclose.operators.assets.depreciation import BOOK_AREA
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.journal.postings import ASSET_DOCUMENT, distinct_lines, with_header
@@ -102,7 +102,7 @@ def _asset_differences(books: Books, year: int) -> DataFrame:
         for side, day in ((DEBIT, "start_date"), (CREDIT, "retired_on"))
     ]
     typed = books.master().with_account(books["journal_lines"], "account_type")
-    lines = typed.where((F.col("account_type") == ASSET_ACCOUNT) & F.col("side").isin(*ASSET_CHECKS))
+    lines = typed.where(f"account_type = '{ASSET_ACCOUNT}' and side in {SIDES}")
     documents = in_year(books["journal_headers"], "posting_date")
     posted = with_header(
         distinct_lines(lines, "side", F.col("local_amount").alias("posted")),

@@ -72,7 +72,9 @@ def test_a_rollup_counts_each_account_of_a_circle_once(report):
     rolled = report(
         "account_hierarchy_rollup",
         accounts=[account(code, "Assets", parent_account=parents[code]) for code in parents],
-        period_balances=[balance("1", p01=1), balance("3", opening=10, p12=20), balance("9", p01=5)],
+        period_balances=[
+            balance("1", p01=1), balance("3", opening=10, p12=20), balance("9", p01=5)
+        ],
     )
     assert rows(rolled.drop("company")) == [
         ("1", 1, 31, 3),
@@ -216,7 +218,8 @@ def test_intercompany_documents_match_by_cleaned_reference_and_to_the_cent(repor
     sold = {1: ("ic-1", 100), 2: ("IC2", 50), 3: ("IC3", 5), 4: (None, 1)}
     bought = {1: (" IC 1", 100), 2: ("ic/2", 50.01)}
     headers, lines = [], []
-    for own, partner, kind, charges in (("1000", "2000", "DR", sold), ("2000", "1000", "KR", bought)):
+    sides = [("1000", "2000", "DR", sold), ("2000", "1000", "KR", bought)]
+    for own, partner, kind, charges in sides:
         for number, (reference, amount) in charges.items():
             headers.append(header(number, company=own, doc_type=kind, external_ref=reference))
             lines += pair(number, SERVICES, PAYABLES, amount, company=own, partner=partner)
@@ -286,7 +289,7 @@ def test_items_and_control_accounts_must_agree_in_each_document(report):
     differences = report(
         "subledger_reconciliation",
         subledger_items=[item(1, "S", 10), item(2, "S", 10.01), item(3, "H", 4)],
-        journal_lines=[each for number in (1, 2, 4) for each in pair(number, RECEIVABLES, SALES, 10)],
+        journal_lines=[each for n in (1, 2, 4) for each in pair(n, RECEIVABLES, SALES, 10)],
     )
     assert rows(differences, "document", "difference", "status") == [
         ("0100000002", 0.01, "different"),
@@ -369,7 +372,8 @@ def test_a_customer_needs_five_paid_invoices_for_a_delay_of_its_own(report):
         item(101, "S", 20, "2026-03-30", party="new"),
         item(102, "S", 40, "2026-03-31", party="new"),
     ]
-    assert rows(report("cash_receipts_forecast", subledger_items=history + owed).drop("company")) == [
+    forecast = report("cash_receipts_forecast", subledger_items=history + owed)
+    assert rows(forecast.drop("company")) == [
         (None, 1, 20),
         ("2026-03-30", 1, 40),
         ("2026-04-13", 1, 10),

@@ -174,7 +174,8 @@ def test_combinations_are_found_among_many_invoices_and_losers_search_again(
             *open_account("large", 1000, [0.01, *range(100, 30_100, 100)], [30_000.01]),
         ]
     )
-    assert rows(reports.match_unreferenced_payments(spark, data), "payment_item", "invoice_item") == [
+    proposals = reports.match_unreferenced_payments(spark, data)
+    assert rows(proposals, "payment_item", "invoice_item") == [
         *((5, 0), (5, 1), (6, 3), (6, 4)),
         *((16, 10), (16, 11), (17, 13), (17, 14), (17, 15)),
         *((111, 100), (111, 110)),

@@ -111,10 +111,11 @@ def test_entries_reversals_and_locks_carry_into_the_next_close_and_posting(spark
 
 
 def test_closing_an_earlier_period_reports_that_it_reopens_the_next(spark, books, output, written):
+    data = books(companies=[company(period_control=locked(7))])
     with pytest.warns(UserWarning, match="reopened"):
-        period_close_run(spark, books(companies=[company(period_control=locked(7))]), output, period=6)
+        period_close_run(spark, data, output, period=6)
     reopened = written("period_control").where("lifted_lock is not null")
-    assert rows(reopened, "period", "locked_at", "lifted_lock") == [(7, None, "2026-04-05 12:00:00")]
+    assert rows(reopened.drop("company", "fiscal_year")) == [(7, None, "2026-04-05 12:00:00")]
 
 
 def test_the_cycle_posts_reverses_and_locks_once_across_stops_and_late_rows(
@@ -196,7 +197,9 @@ def test_the_group_close_eliminates_across_currencies_and_publishes_only_if_chec
 ):
     data = books(
         companies=[company(), company("2000", currency="USD"), company("3000", currency="THB")],
-        exchange_rates=[rate("2025-03-31", 80), rate("2026-03-31", 90), rate("2025-04-01", 2, "THB")],
+        exchange_rates=[
+            rate("2025-03-31", 80), rate("2026-03-31", 90), rate("2025-04-01", 2, "THB")
+        ],
         journal_headers=[header(1), header(1, company="2000")],
         journal_lines=[
             *pair(1, RECEIVABLES, SALES, 80, partner="2000"),
@@ -226,7 +229,10 @@ def test_the_group_close_eliminates_across_currencies_and_publishes_only_if_chec
         return spark.read.parquet(f"{group_close.published_edition(spark, output)}/{name}")
 
     totals = published("statements").where("row_level = 'statement'")
-    assert rows(totals, "statement", "amount") == [("balance_sheet", 20.01), ("income_statement", 20)]
+    assert rows(totals, "statement", "amount") == [
+        ("balance_sheet", 20.01),
+        ("income_statement", 20),
+    ]
     assert rows(published("companies_left_out")) == [("3000", "THB")]
     assert rows(published("unbalanced_members")) == [("1000", 0.01)]
     assert rows(published("elimination_imbalance")) == [(0,)]
