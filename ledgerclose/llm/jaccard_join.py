@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.llm.arrays import utf8_bytes
+from ledgerclose.llm.columns import unused_name
 from ledgerclose.llm.shingles import ShingleSets
-from ledgerclose.llm.tasks import map_texts, unused_name
+from ledgerclose.llm.tasks import map_texts
 from ledgerclose.operators.generic.graphs import connected_groups
 from ledgerclose.operators.generic.joins import broadcast_if_few, join_summary, spread
 from ledgerclose.sources.folders import materialize

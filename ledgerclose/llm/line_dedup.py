@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.llm.arrays import as_lists, owners, scramble
-from ledgerclose.llm.tasks import map_texts, unused_name
+from ledgerclose.llm.columns import unused_name
+from ledgerclose.llm.tasks import map_texts
 from ledgerclose.operators.generic.joins import broadcast_if_few
 from ledgerclose.sources.folders import materialize
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerclose.llm.tasks import unused_name, whole_text
+from ledgerclose.llm.columns import unused_name, whole_text
 from ledgerclose.operators.generic.joins import broadcast_if_few
 from ledgerclose.operators.generic.running import with_running
 from ledgerclose.sources.folders import materialize

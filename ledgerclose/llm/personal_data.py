@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerclose.llm.columns import unused_name
 from ledgerclose.operators.generic.joins import join_summary, stacked
 from ledgerclose.sources.folders import materialize
 
@@ -71,9 +72,45 @@ def find_personal_data(
     Null and empty texts have none, long texts are read whole, null ids pass through, and other
     columns are ignored.
     """
-    # The hash tells apart rows that share an id or lack one.
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("row"), "text")
-    found = materialize(_mentions(texts))
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    rows = _spans_by_row(docs, bootstrap, seeds).withColumn("copy", each_copy)
+    return rows.select("row.doc_id", "spans")
+
+
+def redact(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
+    """All rows, with what :func:`find_personal_data` finds replaced by marks such as ``<email>``.
+
+    Overlapping spans share the mark of the first. Null texts and all other columns stay unchanged.
+    """
+    name = unused_name(docs, "found")
+    found = _spans_by_row(docs, bootstrap, seeds).select(F.struct("row", "spans").alias(name))
+
+    def mask(so_far: Column, span: Column) -> Column:
+        kept = F.substring("text", so_far.end + 1, span.start - so_far.end)
+        added = F.when(span.start >= so_far.end, F.format_string("%s<%s>", kept, span.kind))
+        text = F.concat_ws("", so_far.text, added)
+        return F.struct(text.alias("text"), F.greatest(so_far.end, span.end).alias("end"))
+
+    masked = F.aggregate(
+        F.col(name).spans,
+        F.expr("struct('' as text, 0L as end)"),
+        mask,
+        lambda so_far: F.concat(so_far.text, F.substr("text", so_far.end + 1)),
+    )
+    joined = docs.join(found.hint("rebalance"), _row() == F.col(name).row)
+    return joined.withColumn("text", masked).drop(name)
+
+
+def _row() -> Column:
+    """The hash tells apart rows that share an id or lack one."""
+    return F.struct("doc_id", F.xxhash64("text"))
+
+
+def _spans_by_row(docs: DataFrame, bootstrap: Bootstrap, seeds: DataFrame | None) -> DataFrame:
+    """Each distinct ``row`` with its ``spans`` and its number of ``copies``."""
+    found = materialize(_mentions(docs.select(_row().alias("row"), "text")))
     mentions = found.where("kind is not null")
     candidates = mentions.where(F.col("kind") == DISCOVERED)
     certain = mentions.where(F.col("kind") != DISCOVERED)
@@ -97,11 +134,8 @@ def find_personal_data(
         F.struct("kind", "start", "end", "resembles", "confidence").alias("span"),
     )
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("kind"), span)))["span"]
-    return (
-        spans.groupBy("row")
-        .agg(in_order.cast(_SPANS).alias("spans"), F.max("copies").alias("copies"))
-        .select("row.doc_id", "spans", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("doc_id", "spans")
+    return spans.groupBy("row").agg(
+        in_order.cast(_SPANS).alias("spans"), F.max("copies").alias("copies")
     )
 
 

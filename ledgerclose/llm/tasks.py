@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import ledgerclose
+from ledgerclose.llm.columns import whole_text
 from ledgerclose.sources.folders import quoted, scratch_folder
 
 # The arrays derived from this much text take some tens of megabytes.
@@ -22,18 +23,6 @@ SLICE_BYTES = 2 << 20
 _ARCHIVE = "ledgerclose-task-code.zip"
 
 
-def whole_text() -> Column:
-    """The column ``text``, with null read as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a helper column that clashes with none of the caller's."""
-    while name in map(str.lower, rows.columns):
-        name += "_"
-    return name
-
-
 def map_texts(
     docs: DataFrame,
     function: Callable[..., Sequence],

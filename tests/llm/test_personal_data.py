@@ -4,7 +4,7 @@ import random
 import re
 from hashlib import sha256
 
-from ledgerclose.llm.personal_data import Bootstrap, find_personal_data
+from ledgerclose.llm.personal_data import Bootstrap, find_personal_data, redact
 from ledgerclose.llm.queries import personal_data_spans
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_texts, with_clashes
 from tests.support.results import rows
@@ -110,3 +110,14 @@ def test_repeated_rows_null_ids_extra_columns_and_no_rows(spark):
     found = find_personal_data(with_clashes(docs, "row", "kind", "value", "spans"))
     assert rows(found, "doc_id", "spans.start") == [(None, []), (None, [1]), *[(1, [0, 12])] * 2]
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
+    texts = ["😀 ann@10.0.0.1, +1 555 010 0199!", "nothing here", "", None]
+    docs = with_clashes(documents(spark, [*texts, (0, texts[0])]), "found", "spans")
+    redacted = redact(docs)
+    assert redacted.columns == docs.columns
+    assert [text for _, text in rows(redacted, "doc_id", "text")] == [
+        *["😀 <email>, <phone>!"] * 2,
+        *texts[1:],
+    ]
