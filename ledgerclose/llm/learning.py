@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerclose.llm.arrays import as_lists, owners
 from ledgerclose.sources.folders import materialize
 
+_LOTS = 2**53
+
 
 def held_out() -> Column:
     """Whether ``doc_id`` falls in the fifth of all documents that is kept for evaluation."""
@@ -19,8 +21,11 @@ def held_out() -> Column:
 
 
 def sample_ids(rows: DataFrame, most: int) -> DataFrame:
-    """At most so many rows, chosen by a hash of ``doc_id`` and so the same in every run."""
-    return rows.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), *rows.columns).limit(most)
+    """At most so many distinct rows, chosen by a hash of ``doc_id`` and so the same in every run."""
+    rows, lot = rows.where("doc_id is not null"), F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS))
+    # About twice as many as needed enter the sort, however many rows and partitions there are.
+    share = 2 * most / max(rows.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    return rows.where(lot < share * _LOTS).distinct().orderBy(lot, *rows.columns).limit(most)
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def fit_grades(
     ratings: DataFrame,
     max_ratings: int = 10_000,
     buckets: int = 4_096,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
 ) -> GradeModel:
     """Fit on ``ratings``, which give a ``doc_id`` a numeric ``grade`` on a scale of any length.
 
@@ -66,7 +66,7 @@ def fit_grades(
     def featurise(texts: pa.Array) -> tuple:
         return _features(texts, buckets).to_lists()
 
-    rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
+    rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
     sample = with_texts(sample_ids(rated, max_ratings), docs)
     table = map_texts(sample, featurise, SparseRows.LISTS, rated.columns).toArrow()
     table = table.sort_by([(name, "ascending") for name in rated.columns])
@@ -77,31 +77,34 @@ def fit_grades(
 
 
 def _features(texts: pa.Array, buckets: int) -> SparseRows:
-    """Hashed words and word shapes by the root of their share, and length and variety classes."""
+    """Hashed words, shapes and repeat counts by the root of their share, and a length class."""
     words = Words.of(texts)
-    vocabulary, counts, every_row = words.vocabulary, words.counts(), np.arange(len(texts))
+    vocabulary, counts = words.vocabulary, words.counts()
     content, lengths = utf8_bytes(vocabulary)
     alphanumeric = np.asarray(pc.utf8_is_alnum(vocabulary))
     shapes = np.where(alphanumeric, 0, content[np.cumsum(lengths) - 1]).astype(np.uint64)
     for trait in (pc.utf8_is_upper, pc.utf8_is_lower, pc.utf8_is_alpha):
         shapes = 2 * shapes + np.asarray(trait(vocabulary))
 
-    distinct = pd.unique(words.codes * len(texts) + words.rows) % len(texts)
-    # The ratio of logarithms hardly depends on the length of a text.
-    variety = np.log1p(np.bincount(distinct, minlength=len(texts))) / np.log(counts + 2)
+    # Whether a word follows itself, or else how often it follows the same word in its text.
+    size, is_first = len(vocabulary) + 1, np.diff(words.rows, prepend=-1) > 0
+    previous = np.where(is_first, size - 1, np.roll(words.codes, 1))
+    pairs, _ = pd.factorize((words.rows * size + previous) * size + words.codes)
+    repeats = np.where(previous == words.codes, 0, np.bincount(pairs)[pairs].clip(max=3))
+
     shares = 1 / counts[words.rows]
     families = [
-        (words.rows, hash_strings(pc.utf8_lower(vocabulary)), words.codes, shares),
-        (words.rows, shapes, words.codes, shares),
-        (every_row, np.log2(counts + 1).astype(np.uint64), every_row, np.ones(len(texts))),
-        (every_row, (10 * variety).astype(np.uint64), every_row, np.ones(len(texts))),
+        (words.rows, hash_strings(pc.utf8_lower(vocabulary))[words.codes], shares),
+        (words.rows, shapes[words.codes], shares),
+        (words.rows, repeats, shares),
+        (np.arange(len(texts)), np.log2(counts + 1), np.ones(len(texts))),
     ]
     cells, amounts = [], []
-    for family, (rows, keys, codes, values) in enumerate(families):
-        columns = (scramble(keys * len(families) + family) % buckets).astype(np.int64)
-        cells.append(rows * buckets + columns[codes])
+    for family, (rows, keys, values) in enumerate(families):
+        columns = scramble(keys.astype(np.uint64) * len(families) + family) % buckets
+        cells.append(rows * buckets + columns.astype(np.int64))
         amounts.append(values)
-    cells, places = np.unique(np.concatenate(cells), return_inverse=True)
+    places, cells = pd.factorize(np.concatenate(cells))
     values = np.sqrt(np.bincount(places, np.concatenate(amounts)))
     return SparseRows(*np.divmod(cells, buckets), values, (len(texts), buckets))
 

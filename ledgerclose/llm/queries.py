@@ -115,10 +115,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str, pass_grade: float = 1) -> DataFrame:
-    """Grade every document, having learnt from the quality ratings that are not held out."""
+    """Grade every document, having learnt from the labels that are not held out.
+
+    The grades are 0 for junk, 1 for sound text that is toxic, and 2 for other sound text.
+    """
     docs = read_table(spark, data_dir, "documents")
-    ratings = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality as grade")
-    model = fit_grades(docs, ratings.where(~held_out()))
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    model = fit_grades(docs, labels.selectExpr("doc_id", "quality * if(toxic = 1, 1, 2) as grade"))
     return model.score(docs, pass_grade).withColumn("held_out", held_out())
 
 

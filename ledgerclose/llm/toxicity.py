@@ -69,7 +69,7 @@ def fit_toxicity(
         raise ValueError("The prior is a share from 0 to 1")
     odds = np.log((prior + 1e-9) / (1 - prior + 1e-9))
     chosen = [
-        sample_ids(rows.select("doc_id").distinct(), most).withColumn("toxic", F.lit(toxic))
+        sample_ids(rows.select("doc_id"), most).withColumn("toxic", F.lit(toxic))
         for rows, most, toxic in ((confirmed, max_confirmed, True), (docs, max_unlabelled, False))
     ]
     # Copies would make all their words look typical.
