@@ -110,12 +110,16 @@ def plan_mixture(
 
 
 def mix_sources(
-    docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None
+    docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None, ordered: bool = False
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as :func:`plan_mixture` reads it."""
-    name, document = unused_name(docs, "reading"), F.struct("doc_id", "source")
-    readings = materialize(plan_mixture(docs, recipe, tokens).select(document.alias(name)))
-    return docs.join(broadcast_if_few(readings), document == F.col(name)).drop(name)
+    """The rows of ``docs``, unchanged, each as often as :func:`plan_mixture` reads it.
+
+    With ``ordered`` they also come in the order of reading, which costs a shuffle of the texts.
+    """
+    name, document = unused_name(docs, "reading"), F.struct("doc_id", "source").alias("document")
+    plan = plan_mixture(docs, recipe, tokens).select(F.struct(document, "progress").alias(name))
+    mixed = docs.join(broadcast_if_few(materialize(plan)), document == F.col(name).document)
+    return (mixed.orderBy(F.col(name).progress) if ordered else mixed).drop(name)
 
 
 def _weighted_sources(sized: DataFrame, recipe: Recipe) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerclose.llm.mixing import Recipe, mix_sources, plan_mixture
 from tests.llm.support import documents, with_clashes
-from tests.support.results import rows
+from tests.support.results import rows, rows_in_order
 
 SOURCES = ["big"] * 900 + ["middle"] * 150 + [None] * 30
 RECORDS = [(number, "w " * (5 + number % 11), "en", name) for number, name in enumerate(SOURCES)]
@@ -61,6 +61,12 @@ def test_the_plan_does_not_depend_on_partitioning(spark, plan, as_if_large):
     assert rows(plan_mixture(docs, Recipe(max_epochs=20, block_tokens=200))) == rows(plan)
 
 
+def test_documents_can_come_in_the_order_of_reading(spark, plan):
+    recipe = Recipe(max_epochs=20, block_tokens=200)
+    mixed = mix_sources(documents(spark, RECORDS), recipe, ordered=True)
+    assert rows_in_order(mixed, "doc_id") == rows_in_order(plan.orderBy("progress"), "doc_id")
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     records = [(1, "a b"), (1, "a b"), (None, "c", None, None), (4, "d " * 100_000)]
     records += [(2, None), (3, "")]

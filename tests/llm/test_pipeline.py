@@ -62,4 +62,4 @@ def test_every_reading_is_encoded(stages):
 
 def test_an_empty_corpus_gives_an_empty_result(spark, corpus):
     result = corpus_pipeline.run(spark, corpus([]))
-    assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
