@@ -38,8 +38,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ``ids`` and their number; a null text has none."""
-    return bpe.encode(docs, load_tokenizer()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Give every row its token ``ids``, none for a null text, and a digest of their decoding."""
+    return bpe.encode(docs, load_tokenizer(), round_trip=True).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
