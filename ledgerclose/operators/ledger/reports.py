@@ -14,6 +14,7 @@ from ledgerclose.operators.closing.entries import entry_lines
 from ledgerclose.operators.ledger import carry_forward, statements, trial_balance
 from ledgerclose.operators.ledger.balances import ACTUAL, closing_balances, drill_down, of_year
 from ledgerclose.sources.books import Books
+from ledgerclose.sources.folders import materialize
 
 # The saved selections of the mid-year report: working capital, bought services and other charges.
 MID_YEAR_ACCOUNTS = Selection(
@@ -55,8 +56,10 @@ def trial_balance_as_of(
     """
     books = Books(spark, data_dir, company).checked()
     master = books.master(language)
-    rows = trial_balance.as_of(
-        books["period_balances"], master, year, period, accounts, account_types, record_type
+    rows = materialize(
+        trial_balance.as_of(
+            books["period_balances"], master, year, period, accounts, account_types, record_type
+        )
     )
     if rows.isEmpty():
         warnings.warn(f"No balances of fiscal year {year} match the selection", stacklevel=2)
