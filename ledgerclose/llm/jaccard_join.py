@@ -6,6 +6,7 @@ it can expect to have met all its partners. Sets that meet are compared exactly,
 bounded size, and only counts and a spanning forest leave a task, never the pairs.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,6 +25,9 @@ from ledgerclose.sources.folders import materialize
 
 _DIGIT_BYTES = 2
 
+# Cutting a block below this size would cost more in copies than it gains in balance.
+_SMALLEST_BLOCK_SETS = 50
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -65,17 +69,20 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     one id are one document; should their texts differ, a hash picks one. Other columns are ignored.
     """
     sketches = materialize(_sketches(docs, forest))
+    chosen = F.min(F.struct("text_hash", "n_shingles", "digest")).alias("chosen")
+    documents = materialize(sketches.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*"))
     sets = materialize(
-        sketches.where("n_shingles > 0")
+        documents.where("n_shingles > 0")
         .groupBy("digest")
         .agg(
-            F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first"),
+            F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("first"),
             F.count("*").alias("copies"),
         )
         .select("digest", "copies", "first.*")
         .withColumnRenamed("doc_id", "set")
     )
-    visits = materialize(_visits(materialize(_meetings(sets, forest)), sets, forest))
+    signatures = sketches.select("digest", "signature").distinct().join(sets, "digest")
+    visits = materialize(_visits(materialize(_meetings(signatures, forest)), sets, forest))
     verified = materialize(_verified(docs, visits, forest))
     classes = connected_groups(verified.select("set", "anchor")).toDF("set", "least")
     partners = verified.groupBy("set").agg(F.sum("partners").alias("partners"))
@@ -84,7 +91,7 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
         .join(classes, "set", "left")
         .join(partners, "set", "left")
     )
-    return sketches.join(outcome, "digest", "left").selectExpr(
+    return documents.join(outcome, "digest", "left").selectExpr(
         "doc_id",
         "coalesce(least, set, doc_id) as class_id",
         "nvl(copies - 1, 0) + nvl(partners, 0) as n_links",
@@ -113,9 +120,7 @@ def _sketches(docs: DataFrame, forest: Forest) -> DataFrame:
         return sets.sizes, sets.digests(), [row.tobytes() for row in digits]
 
     schema = "n_shingles long, digest binary, signature binary"
-    rows = map_texts(_identified(docs), sketch, schema, keep=["doc_id", "text_hash"])
-    chosen = F.min(F.struct(*rows.columns[1:])).alias("chosen")
-    return rows.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*")
+    return map_texts(_identified(docs), sketch, schema, keep=["doc_id", "text_hash"])
 
 
 def _node(digits: Column) -> Column:
@@ -186,7 +191,8 @@ def _visits(meetings: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     """Each set that met another, with its own ``block`` and the ``blocks`` of all that it met.
 
     A set's home is named after the least set in its most crowded node, so a group of near copies
-    mostly shares one. A large home is cut into several blocks.
+    mostly shares one. A large home is cut into blocks of bounded size, and into enough of them for
+    their pairs to occupy every task.
     """
     nodes = meetings.groupBy("node").agg(F.count("*").alias("size"), F.min("set").alias("least"))
     members = materialize(join_summary(meetings, nodes.where("size > 1"), ["node"]))
@@ -195,8 +201,11 @@ def _visits(meetings: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
         .agg(F.min_by("least", F.struct(-F.col("size"), "least")).alias("home"))
         .join(sets.select("set", "text_hash", "copies", "n_shingles"), "set")
     )
-    load = F.sum((1 + F.col("n_shingles") / 1000) / 2)
-    pieces = homes.groupBy("home").agg(F.ceil(load / forest.block_sets).alias("pieces"))
+    load = (F.count("*") + F.sum("n_shingles") / 1000) / 2
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_all_tasks = F.least(load / _SMALLEST_BLOCK_SETS, F.lit(2 * math.sqrt(tasks)))
+    enough = F.ceil(F.greatest(load / forest.block_sets, for_all_tasks))
+    pieces = homes.groupBy("home").agg(enough.alias("pieces"))
     placed = materialize(
         join_summary(homes, pieces, ["home"]).selectExpr(
             "set", "text_hash", "copies", "xxhash64(home, pmod(xxhash64(set), pieces)) as block"
