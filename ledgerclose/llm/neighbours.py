@@ -100,7 +100,8 @@ class _Forest:
         lengths = np.hypot.reduce(vectors, axis=1, initial=0)
         self._radius = lengths.max(initial=np.finfo(float).tiny)
         lift = np.sqrt(1 - (lengths / self._radius) ** 2)
-        keys = self._hashed(np.column_stack([vectors / self._radius, lift]))
+        self._rough = (vectors / self._radius).astype(np.float32)
+        keys = self._hashed(np.column_stack([self._rough, lift]))
         # Both ends get a key of no tree, so that every position has two neighbours.
         self._rows = np.pad(keys.argsort(axis=1).astype(np.int32).ravel(), 1)
         keys.sort(axis=1)
@@ -109,7 +110,7 @@ class _Forest:
 
     def search(self, ids: np.ndarray, queries: np.ndarray, count: int, recall: float) -> pa.Table:
         lengths = np.hypot.reduce(queries, axis=1, initial=0)
-        keys = self._hashed(np.pad(queries / lengths[:, None], [(0, 0), (0, 1)])).T
+        keys = self._hashed(np.pad(queries / lengths[:, None], [(0, 0), (0, 1)])).T.copy()
         askers, neighbours, scores = [], [], []
         for own_id, query, length, own_keys in zip(ids, queries, lengths, keys):
             rows, found = self._ascend(own_id, query, length, own_keys, count, recall)
@@ -139,30 +140,34 @@ class _Forest:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Start at the longest match in any tree, and shorten the prefix in all trees together."""
         low = high = np.searchsorted(self._keys, keys)
-        unseen = self._ids != own_id
-        rows, scores = np.empty(0, np.int64), np.empty(0)
+        unseen, direction = self._ids != own_id, (query / length).astype(np.float32)
+        rounding = 2 * (len(query) + 2) * np.finfo(np.float32).eps
+        rows, scores, cosine = np.empty(0, np.int64), np.empty(0), -1.0
         while True:
-            nearest = np.minimum(self._keys[low - 1] ^ keys, self._keys[high] ^ keys).min()
-            matched = HASH_BITS - int(nearest).bit_length()
-            if matched < 0:
+            gaps = np.minimum(self._keys[low - 1] ^ keys, self._keys[high] ^ keys)
+            # The first step goes to the longest prefix that half the trees match.
+            gap = gaps.min() if len(rows) else np.sort(gaps)[len(gaps) // 2]
+            matched = HASH_BITS - int(gap).bit_length()
+            # A vector better than the last kept would share each bit at least this often.
+            agreement = 1 - math.acos(cosine) / math.pi
+            if matched < 0 or (1 - agreement ** (matched + 1)) ** len(keys) < 1 - recall:
                 return rows, scores
-            if len(rows) == count:
-                # A vector better than the last kept would share each bit at least this often.
-                agreement = 1 - np.arccos(np.clip(scores[-1] / length / self._radius, -1, 1)) / np.pi
-                if (1 - agreement ** (matched + 1)) ** len(keys) < 1 - recall:
-                    return rows, scores
             free_bits = np.uint64((1 << HASH_BITS - matched) - 1)
             first = np.searchsorted(self._keys, keys & ~free_bits)
             last = np.searchsorted(self._keys, keys | free_bits, "right")
-            added = ranges(np.append(first, high), np.append(low - first, last - high))
+            starts = np.concatenate([first, high])
+            added = ranges(starts, np.concatenate([low, last]) - starts)
             low, high = first, last
 
             reached = np.zeros_like(unseen)
-            reached[self._rows[added]] = True
+            reached[self._rows.take(added).astype(np.intp)] = True
             new = np.flatnonzero(reached & unseen)
-            unseen[new] = False
-            new_scores = np.einsum("ij,j->i", self._vectors.take(new, axis=0), query)
-            contends = new_scores >= (scores[-1] if len(rows) == count else -np.inf)
-            rows, scores = np.append(rows, new[contends]), np.append(scores, new_scores[contends])
+            unseen &= ~reached
+            # Single precision rules out most candidates; the others are scored exactly.
+            new = new[self._rough.take(new, axis=0) @ direction >= cosine - rounding]
+            rows = np.concatenate([rows, new])
+            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors[new], query)])
             best = np.lexsort((rows, -scores))[:count]
             rows, scores = rows[best], scores[best]
+            if len(rows) == count:
+                cosine = min(1, max(-1, scores[-1] / length / self._radius))
