@@ -47,14 +47,15 @@ def subledger_update(
     """Load items into the open-item table up to each cutoff in turn, and move cleared ones out.
 
     A load takes whatever the stored tables lack, however far back it is dated. Cutoffs that were
-    loaded before are skipped, but the latest is loaded again if the items have changed. Returns the
-    counts of each cutoff and what it left open.
+    loaded before are skipped; if none is new and the items have changed, the latest is loaded
+    again. Returns the counts of each cutoff and what it left open.
     """
     books = Books(spark, data_dir)
     source = books.fingerprint("subledger_items")
     store = OpenItemStore(output_folder(spark, output, "subledger_update"))
     for cutoff in sorted(cutoffs):
-        store.load(books["subledger_items"], cutoff, source)
+        if cutoff not in store.cutoffs or cutoff == max(cutoffs):
+            store.load(books["subledger_items"], cutoff, source)
     return store.history(cutoffs)
 
 
