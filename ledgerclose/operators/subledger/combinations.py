@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.money import TOTAL, minus
-from ledgerclose.operators.generic.joins import sliced_left_join, stacked
+from ledgerclose.operators.generic.joins import join_summary, stacked
 from ledgerclose.operators.generic.running import top_per_group, with_running
 from ledgerclose.operators.subledger.items import PARTY_KEY
 from ledgerclose.sources.folders import materialize
 
 _PAYMENT = [*PARTY_KEY, "payment_item", "paid_on", "tolerance"]
 
+# A party's amounts are joined in slices of about this many. A large party thus has many join keys,
+# and the work under a key grows only with its bytes, which adaptive execution can see and split.
+SLICE_AMOUNTS = 32
+
 
 def smallest_fits(payments: DataFrame, invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The invoices of each payment that one smallest group fits, and the payments that several do.
@@ -30,13 +34,19 @@ def smallest_fits(payments: DataFrame, invoices: DataFrame) -> tuple[DataFrame,
         ["amount", F.desc("posting_date"), F.desc("item_id")],
         {"reach": F.col("amount")},
     ).withColumn("reach", F.col("reach").cast(TOTAL))
+    amounts = ranked.groupBy(*PARTY_KEY, "amount").agg(
+        F.min("reach").alias("lowest"), F.max("reach").alias("highest")
+    )
+    slices = amounts.groupBy(PARTY_KEY).agg(F.ceil(F.count("*") / SLICE_AMOUNTS).alias("slices"))
     amounts = materialize(
-        ranked.groupBy(*PARTY_KEY, "amount").agg(
-            F.min("reach").alias("lowest"), F.max("reach").alias("highest")
+        join_summary(amounts, slices, PARTY_KEY).withColumn(
+            "slice", F.pmod(F.xxhash64("amount"), "slices")
         )
     )
-    growing = payments.selectExpr(
+    parties = amounts.select(*PARTY_KEY, "slices").distinct()
+    growing = join_summary(payments, parties, PARTY_KEY).selectExpr(
         *PARTY_KEY,
+        "slices",
         "item_id as payment_item",
         "posting_date as paid_on",
         "tolerance",
@@ -46,7 +56,7 @@ def smallest_fits(payments: DataFrame, invoices: DataFrame) -> tuple[DataFrame,
     )
     found = []
     while not found or not growing.isEmpty():
-        grown = materialize(_with_one_more(growing, amounts))
+        grown = materialize(_with_one_more(growing, amounts.drop("slices")))
         found.append(grown.where("abs(rest) <= tolerance"))
         growing = grown.where("rest > tolerance").join(found[-1], "payment_item", "left_anti")
 
@@ -75,11 +85,13 @@ def smallest_fits(payments: DataFrame, invoices: DataFrame) -> tuple[DataFrame,
 def _with_one_more(groups: DataFrame, amounts: DataFrame) -> DataFrame:
     """Extend each group by every amount that is still ``available`` below its last invoice."""
     grown = (
-        sliced_left_join(groups, amounts, PARTY_KEY)
+        groups.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+        .join(amounts, [*PARTY_KEY, "slice"])
         .withColumn("reach", F.least("highest", "available"))
         .where("reach >= lowest and amount <= rest + tolerance and reach >= rest - tolerance")
         .select(
             *_PAYMENT,
+            "slices",
             minus("rest", "amount").alias("rest"),
             minus("reach", "amount").alias("available"),
             F.array_append("taken", F.col("reach")).alias("taken"),

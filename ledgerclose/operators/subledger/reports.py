@@ -77,6 +77,13 @@ def match_unreferenced_payments(spark: SparkSession, data_dir: str) -> DataFrame
     return matching.propose_clearing_groups(books["subledger_items"], books["companies"])
 
 
+def match_statement_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each collective transfer of a party that pays by statement into its invoices."""
+    books = Books(spark, data_dir)
+    items = books["statement_items"].selectExpr("*", "date(null) as due_date")
+    return matching.propose_clearing_groups(items, books["companies"])
+
+
 def open_item_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace open payments and returned payments back to their invoice, with what is left owing."""
     return clearing.trace_chains(Books(spark, data_dir)["subledger_items"])

@@ -35,7 +35,9 @@ from ledgerclose.sources.folders import output_folder
 from ledgerclose.sources.master_data import RESULT_GROUPS, MasterData
 from ledgerclose.sources.schemas import SCHEMAS
 
-INPUT_TABLES = [table for table in SCHEMAS if table not in ("parties", "closing_entries")]
+INPUT_TABLES = [
+    table for table in SCHEMAS if table not in ("parties", "closing_entries", "statement_items")
+]
 
 # The kinds of generated entries. Valuations are made afresh each month, so they are reversed.
 VALUATIONS = ("revaluation", "receipt_clearing")

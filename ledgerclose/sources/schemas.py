@@ -50,6 +50,10 @@ SCHEMAS = {
         doc_amount decimal(18,2), doc_currency string, local_amount decimal(18,2),
         cites_item bigint, cleared_on date
     """,
+    "statement_items": """
+        item_id bigint, company string, party_type string, party string, posting_date date,
+        side string, local_amount decimal(18,2), cites_item bigint, cleared_on date
+    """,
     "goods_movements": """
         company string, po string, po_line int, movement_doc string, posting_date date,
         quantity decimal(18,3), amount decimal(18,2), side string

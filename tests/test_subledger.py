@@ -4,10 +4,11 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerclose.operators.generic import joins
 from ledgerclose.operators.subledger import reports
 from ledgerclose.operators.subledger.aging import aging_bucket
+from ledgerclose.sources.schemas import SCHEMAS
 from tests.support.books import company, item
 from tests.support.results import rows, rows_in_order, run_sql
 
@@ -162,10 +163,7 @@ def open_account(party, first_id, invoices, payments):
     ]
 
 
-def test_combinations_are_found_among_many_invoices_and_losers_search_again(
-    spark, books, monkeypatch
-):
-    monkeypatch.setattr(joins, "SLICE_ROWS", 40)
+def test_combinations_are_found_among_many_invoices_and_losers_search_again(spark, books):
     data = books(
         subledger_items=[
             *open_account("rivals", 0, [10, 20, 40, 23, 27], [30, 50]),
@@ -205,3 +203,25 @@ def test_proposed_groups_are_sound_on_awkward_items(spark, awkward_books):
             len(group), payment["local_amount"] - sum(group)
         )
         assert abs(row.difference) <= max(payment["payment_tolerance"] or 0, 0)
+
+
+def test_a_transfer_settles_a_whole_statement_a_month_of_it_or_a_choice(spark, books):
+    items = [
+        *open_account("whole", 100, [2**n for n in range(20)], [2**20 - 1.25]),
+        *open_account("choice", 200, [2**n for n in range(20)], [2**19 + 2**7 + 1]),
+        *open_account("equal sums", 300, [10, 40, 20, 30], [50]),
+        *(item(400 + n, "S", 7 + n, f"2025-0{5 + n // 2}-01", party="month") for n in range(4)),
+        item(404, "H", 15, party="month"),
+    ]
+    columns = StructType.fromDDL(SCHEMAS["statement_items"]).names
+    data = books(
+        companies=[company(payment_tolerance=0.25)],
+        statement_items=[{name: each.get(name) for name in columns} for each in items],
+    )
+    groups = reports.match_statement_payments(spark, data).groupBy("party", "basis", "difference")
+    assert rows(groups.agg(F.count("invoice_item"))) == [
+        ("choice", "combination", 0, 3),
+        ("equal sums", "ambiguous", None, 0),
+        ("month", "same_month", 0, 2),
+        ("whole", "all_remaining", -0.25, 20),
+    ]
