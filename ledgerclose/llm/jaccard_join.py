@@ -33,9 +33,10 @@ _SMALLEST_BLOCK_SETS = 50
 class Forest:
     """The similarity that links two texts, and the forest that finds them.
 
-    ``recall`` is the chance that a text keeps all its links, even if each is right at the
-    threshold. Prefixes get no shorter than ``min_depth``, where by default such a link is missed
-    once in ten billion times. A block holds about ``block_sets`` sets of a thousand shingles.
+    ``recall`` is the least chance of finding a link that is right at the threshold, and the target
+    for finding all the links that a text seems to have. Prefixes get no shorter than ``min_depth``,
+    where by default such a link is missed once in ten billion times. A block holds about
+    ``block_sets`` sets of a thousand shingles.
     """
 
     threshold: float = 0.8
@@ -81,8 +82,9 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
         .select("digest", "copies", "first.*")
         .withColumnRenamed("doc_id", "set")
     )
-    signatures = sketches.select("digest", "signature").distinct().join(sets, "digest")
-    visits = materialize(_visits(materialize(_meetings(signatures, forest)), sets, forest))
+    signatures = sketches.dropDuplicates(["digest"]).join(sets.select("digest", "set"), "digest")
+    meetings = materialize(_meetings(signatures, forest))
+    visits = materialize(_visits(meetings, materialize(_in_blocks(meetings, sets, forest))))
     verified = materialize(_verified(docs, visits, forest))
     classes = connected_groups(verified.select("set", "anchor")).toDF("set", "least")
     partners = verified.groupBy("set").agg(F.sum("partners").alias("partners"))
@@ -159,46 +161,51 @@ def _longest_matches(sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _meetings(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Every ``node`` that some set has climbed to, with each ``set`` below it."""
+    """Each ``set`` below every shared ``node`` that some set has ``climbed`` to."""
     matches = materialize(_longest_matches(sets, forest))
     whole = matches.where(F.col("matched") == forest.depth)
-    # A partner at the threshold shares this many whole labels, and a closer one shares more.
-    labels_per_partner = forest.trees * forest.threshold**forest.depth
+    # Partners share a set's leaf in several trees, where a common passage does in one at most.
+    several = math.ceil(forest.trees * forest.threshold**forest.depth / 2)
+    company = F.get(F.sort_array(F.collect_list("count"), asc=False), several - 1) - 1
     expected = (
         join_summary(whole, whole.groupBy("label").count(), ["label"])
         .groupBy("set")
-        .agg((F.sum(F.col("count") - 1) / labels_per_partner).alias("partners"))
+        .agg(company.alias("partners"))
     )
     # The more partners a set has to lose, the further it shortens its prefixes.
+    lengths = [
+        digits
+        for digits in range(forest.depth, forest.min_depth - 1, -1)
+        if forest.miss(digits) <= 1 - forest.recall
+    ]
     at_risk = F.greatest("partners", F.lit(1))
     prefix = F.coalesce(
-        *(
-            F.when(at_risk * forest.miss(digits) <= 1 - forest.recall, digits)
-            for digits in range(forest.depth, forest.min_depth, -1)
-        ),
+        *(F.when(at_risk * forest.miss(digits) <= 1 - forest.recall, digits) for digits in lengths),
         F.lit(forest.min_depth),
     )
-    climbed = matches.join(expected, "set", "left").where(prefix <= F.col("matched"))
-    deepest = max(
-        digits for digits in range(forest.depth + 1) if forest.miss(digits) <= 1 - forest.recall
+    digits = F.sequence(F.lit(forest.min_depth), F.least("matched", F.lit(lengths[0])))
+    paths = (
+        matches.join(expected, "set", "left")
+        .withColumn("digits", F.explode(digits))
+        .select("set", _node(F.col("digits")), (F.col("digits") == prefix).alias("climbed"))
+    )
+    nodes = paths.groupBy("node").agg(
+        F.count("*").alias("size"), F.min("set").alias("least"), F.some("climbed").alias("reached")
     )
-    levels = F.sequence(F.lit(forest.min_depth), F.least("matched", F.lit(deepest)))
-    paths = matches.select("set", F.explode(F.transform(levels, _node)).alias("node"))
-    return join_summary(paths, climbed.select(_node(prefix)).distinct(), ["node"])
+    return join_summary(paths, nodes.where("reached and size > 1").drop("reached"), ["node"])
 
 
-def _visits(meetings: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """Each set that met another, with its own ``block`` and the ``blocks`` of all that it met.
+def _in_blocks(meetings: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """Each set that met another, with its ``block``.
 
     A set's home is named after the least set in its most crowded node, so a group of near copies
     mostly shares one. A large home is cut into blocks of bounded size, and into enough of them for
     their pairs to occupy every task.
     """
-    nodes = meetings.groupBy("node").agg(F.count("*").alias("size"), F.min("set").alias("least"))
-    members = materialize(join_summary(meetings, nodes.where("size > 1"), ["node"]))
+    home = F.min_by(F.struct("climbed", "least"), F.expr("(not climbed, -size, least)"))
     homes = (
-        members.groupBy("set")
-        .agg(F.min_by("least", F.struct(-F.col("size"), "least")).alias("home"))
+        meetings.groupBy("set")
+        .agg(home.alias("home"))
         .join(sets.select("set", "text_hash", "copies", "n_shingles"), "set")
     )
     load = (F.count("*") + F.sum("n_shingles") / 1000) / 2
@@ -206,17 +213,28 @@ def _visits(meetings: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     for_all_tasks = F.least(load / _SMALLEST_BLOCK_SETS, F.lit(2 * math.sqrt(tasks)))
     enough = F.ceil(F.greatest(load / forest.block_sets, for_all_tasks))
     pieces = homes.groupBy("home").agg(enough.alias("pieces"))
-    placed = materialize(
-        join_summary(homes, pieces, ["home"]).selectExpr(
-            "set", "text_hash", "copies", "xxhash64(home, pmod(xxhash64(set), pieces)) as block"
-        )
+    return join_summary(homes, pieces, ["home"]).selectExpr(
+        "set", "text_hash", "copies", "xxhash64(home, pmod(xxhash64(set), pieces)) as block"
+    )
+
+
+def _visits(meetings: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add the ``blocks`` of all that each set met. Two meet in a node if either climbed to it."""
+    # The sets of one block in one node go on as a single row.
+    parties = materialize(
+        meetings.join(placed.select("set", "block"), "set")
+        .groupBy("node", "block", "climbed")
+        .agg(F.collect_list("set").alias("sets"))
+    )
+    present = parties.groupBy("node").agg(
+        F.expr("sort_array(collect_set(block)) as all_below"),
+        F.expr("sort_array(collect_set(block) filter (where climbed)) as climbers"),
     )
-    members = members.join(placed.select("set", "block"), "set")
-    present = members.groupBy("node").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
     return (
-        join_summary(members, present, ["node"])
+        join_summary(parties, present, ["node"])
+        .selectExpr("explode(sets) as set", "if(climbed, all_below, climbers) as met")
         .groupBy("set")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("blocks"))
         .join(placed, "set")
     )
 

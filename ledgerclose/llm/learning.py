@@ -21,7 +21,7 @@ def held_out() -> Column:
 
 
 def sample_ids(rows: DataFrame, most: int) -> DataFrame:
-    """At most so many distinct rows, chosen by a hash of ``doc_id`` and so the same in every run."""
+    """At most so many distinct rows, chosen by a hash of ``doc_id`` so that runs agree."""
     rows, lot = rows.where("doc_id is not null"), F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS))
     # About twice as many as needed enter the sort, however many rows and partitions there are.
     share = 2 * most / max(rows.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
