@@ -4,7 +4,6 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +12,14 @@ from ledgerclose.llm.arrays import Words, as_lists, ranges, utf8_bytes
 from ledgerclose.llm.bpe_model import BpeModel
 from ledgerclose.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from ledgerclose.llm.tasks import map_texts
-from ledgerclose.sources.folders import scratch_folder
+from ledgerclose.sources.folders import materialize, scratch_folder
 
 
 def build_lexicon(docs: DataFrame, model: BpeModel, size: int = 50_000) -> str:
-    """Compile the ``size`` most frequent words of all texts, and give executors the file.
+    """Compile up to ``size`` of the most frequent words of all texts, and give executors the file.
 
-    Returns the name by which :func:`encode` takes it. Ties go to the word that sorts first.
+    Returns the name by which :func:`encode` takes it. Equally frequent words are all in or all out,
+    and those used only once are out.
     """
 
     def count(texts: pa.Array) -> tuple:
@@ -28,16 +28,18 @@ def build_lexicon(docs: DataFrame, model: BpeModel, size: int = 50_000) -> str:
         uses = np.bincount(words.codes, np.bincount(runs.codes)[words.rows])
         return words.vocabulary, uses.astype(np.int64)
 
-    frequent = (
+    counts = materialize(
         map_texts(docs, count, "word string, uses long", keep=())
         .where((F.octet_length("word") <= MAX_WORD_BYTES) & ~F.col("word").isin(*model.specials))
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "word")
-        .limit(size)
-        .toArrow()["word"]
-        .combine_chunks()
+        .where("uses > 1")
     )
+    # A corpus of n words has fewer than sqrt(2 n) different frequencies.
+    spectrum = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+    too_rare = spectrum["uses"].to_numpy()[spectrum["count"].to_numpy().cumsum() > size]
+    chosen = counts.where(F.col("uses") > int(too_rare.max(initial=0)))
+    frequent = chosen.toArrow()["word"].combine_chunks()
     encodings = as_lists(*model.merge(*utf8_bytes(frequent)))
     entries = dict(zip(frequent.to_pylist(), encodings.to_pylist()))
     entries |= {token: [number] for token, number in model.specials.items()}
