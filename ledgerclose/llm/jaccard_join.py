@@ -202,7 +202,7 @@ def _in_blocks(meetings: DataFrame, sets: DataFrame, forest: Forest) -> DataFram
     mostly shares one. A large home is cut into blocks of bounded size, and into enough of them for
     their pairs to occupy every task.
     """
-    home = F.min_by(F.struct("climbed", "least"), F.expr("(not climbed, -size, least)"))
+    home = F.min_by(F.struct("climbed", "least"), F.expr("(-size, not climbed, least)"))
     homes = (
         meetings.groupBy("set")
         .agg(home.alias("home"))
