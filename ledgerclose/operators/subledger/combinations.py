@@ -4,9 +4,12 @@ All payments are searched together, one more invoice per pass and the larger inv
 partial group is dropped once it overshoots the payment, or the invoices below it cannot make up the
 rest. Of those that leave the same rest, two are enough to tell one fit from several. So a payment
 has at most two rows per cent of its amount in any pass, however many invoices its party has.
+
+Invoices are ranked once. An invoice's ``reach`` sums it and all below it, so it is both its place
+in the party and a bound on what they can cover, and remains both when invoices are taken away.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.money import TOTAL, minus
@@ -15,71 +18,85 @@ from ledgerclose.operators.generic.running import top_per_group, with_running
 from ledgerclose.operators.subledger.items import PARTY_KEY
 from ledgerclose.sources.folders import materialize
 
-_PAYMENT = [*PARTY_KEY, "payment_item", "paid_on", "tolerance"]
+PAYMENT = [*PARTY_KEY, "payment_item", "paid_on", "paid", "tolerance"]
+PLACE = [*PARTY_KEY, "reach"]
+
+# A fit is a payment, the ``reach`` of each invoice ``taken``, and the ``rest`` that they leave.
+FIT = [*PAYMENT, "taken", "rest"]
 
 # A party's amounts are joined in slices of about this many. A large party thus has many join keys,
 # and the work under a key grows only with its bytes, which adaptive execution can see and split.
 SLICE_AMOUNTS = 32
 
 
-def smallest_fits(payments: DataFrame, invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The invoices of each payment that one smallest group fits, and the payments that several do.
+def with_reach(invoices: DataFrame) -> DataFrame:
+    """Rank each party's invoices by amount; of equal ones, the oldest has the highest ``reach``."""
+    order = ["amount", F.desc("posting_date"), F.desc("item_id")]
+    ranked = with_running(invoices, PARTY_KEY, order, {"reach": F.col("amount")})
+    return ranked.withColumn("reach", F.col("reach").cast(TOTAL))
 
-    Invoices of equal amount stand in for each other, oldest first, and so make no second fit.
-    """
-    # ``reach`` sums an invoice and all below it, so it is both its position and a bound.
-    ranked = with_running(
-        invoices,
-        PARTY_KEY,
-        ["amount", F.desc("posting_date"), F.desc("item_id")],
-        {"reach": F.col("amount")},
-    ).withColumn("reach", F.col("reach").cast(TOTAL))
+
+def amounts_on_offer(ranked: DataFrame) -> DataFrame:
+    """Each amount of a party once, with its slice and the lowest and highest ``reach`` it has."""
     amounts = ranked.groupBy(*PARTY_KEY, "amount").agg(
         F.min("reach").alias("lowest"), F.max("reach").alias("highest")
     )
     slices = amounts.groupBy(PARTY_KEY).agg(F.ceil(F.count("*") / SLICE_AMOUNTS).alias("slices"))
-    amounts = materialize(
-        join_summary(amounts, slices, PARTY_KEY).withColumn(
-            "slice", F.pmod(F.xxhash64("amount"), "slices")
-        )
+    return join_summary(amounts, slices, PARTY_KEY).withColumn(
+        "slice", F.pmod(F.xxhash64("amount"), "slices")
+    )
+
+
+def amounts_left(amounts: DataFrame, used: DataFrame) -> DataFrame:
+    """The offer without the ``used`` invoices, which are always the highest of their amount."""
+    below = used.groupBy(*PARTY_KEY, "amount").agg(F.min(minus("reach", "amount")).alias("below"))
+    return (
+        amounts.join(below, [*PARTY_KEY, "amount"], "left")
+        .withColumn("highest", F.coalesce("below", "highest"))
+        .where("highest >= lowest")
+        .drop("below")
     )
+
+
+def smallest_fits(payments: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Each payment's fit with the fewest invoices, or at least two if it has several of that size.
+
+    Invoices of equal amount stand in for each other, oldest first, and so make no second fit.
+    """
     parties = amounts.select(*PARTY_KEY, "slices").distinct()
     growing = join_summary(payments, parties, PARTY_KEY).selectExpr(
-        *PARTY_KEY,
+        *PAYMENT,
         "slices",
-        "item_id as payment_item",
-        "posting_date as paid_on",
-        "tolerance",
-        "amount as rest",
+        "paid as rest",
         f"cast(null as {TOTAL}) as available",
         f"cast(array() as array<{TOTAL}>) as taken",
     )
     found = []
-    while not found or not growing.isEmpty():
+    while True:
         grown = materialize(_with_one_more(growing, amounts.drop("slices")))
         found.append(grown.where("abs(rest) <= tolerance"))
-        growing = grown.where("rest > tolerance").join(found[-1], "payment_item", "left_anti")
+        short = grown.where("rest > tolerance")
+        if short.isEmpty():
+            return stacked(*found).select(FIT)
+        growing = short.join(found[-1], "payment_item", "left_anti")
 
-    fits = (
-        stacked(*found)
-        .groupBy(_PAYMENT)
-        .agg(F.count("*").alias("fits"), F.max("rest").alias("rest"), F.max("taken").alias("taken"))
+
+def recheck(fits: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fits that stand without the ``used`` invoices, and the payments to search again.
+
+    Taking invoices away brings no smaller fit, so a payment that keeps two is still ambiguous.
+    """
+    checked = materialize(
+        fits.withColumn("reach", F.explode("taken"))
+        .join(used.select(*PLACE, F.lit(True).alias("gone")), PLACE, "left")
+        .groupBy(FIT)
+        .agg((F.count("gone") == 0).alias("stands"))
+        .withColumn("standing", F.count_if("stands").over(Window.partitionBy("payment_item")))
     )
-    groups = (
-        fits.where("fits = 1")
-        .select("*", F.explode("taken").alias("reach"))
-        .join(ranked.drop("tolerance"), [*PARTY_KEY, "reach"])
-        .selectExpr(
-            *PARTY_KEY,
-            "payment_item",
-            "paid_on",
-            "bigint(size(taken)) as group_invoices",
-            "item_id as invoice_item",
-            "amount as invoice_amount",
-            "rest as difference",
-        )
+    return (
+        checked.where("stands and standing > 1").select(FIT),
+        checked.where("standing <= 1").select(PAYMENT).distinct(),
     )
-    return groups, fits.where("fits > 1").select(*PARTY_KEY, "payment_item")
 
 
 def _with_one_more(groups: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -90,7 +107,7 @@ def _with_one_more(groups: DataFrame, amounts: DataFrame) -> DataFrame:
         .withColumn("reach", F.least("highest", "available"))
         .where("reach >= lowest and amount <= rest + tolerance and reach >= rest - tolerance")
         .select(
-            *_PAYMENT,
+            *PAYMENT,
             "slices",
             minus("rest", "amount").alias("rest"),
             minus("reach", "amount").alias("available"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerclose.functions.money import CENT, TOTAL, minus, totals
 from ledgerclose.operators.generic.joins import join_summary, stacked
 from ledgerclose.operators.generic.running import top_per_group, with_running
+from ledgerclose.operators.subledger import combinations
 from ledgerclose.operators.subledger.clearing import claims_with_payments
-from ledgerclose.operators.subledger.combinations import smallest_fits
 from ledgerclose.operators.subledger.items import PARTY_KEY, is_payment, uncleared, with_tolerance
 from ledgerclose.sources.folders import materialize
 
@@ -68,20 +68,44 @@ def propose_clearing_groups(items: DataFrame, companies: DataFrame) -> DataFrame
 
 
 def _combined(payments: DataFrame, invoices: DataFrame) -> Iterator[DataFrame]:
-    """The granted combinations and the ambiguous payments, search by search."""
-    while not (payments := materialize(payments)).isEmpty():
-        invoices = materialize(_payable(invoices, payments))
-        wanted, ambiguous = smallest_fits(payments, invoices)
-        basis = F.when(F.col("group_invoices") == 1, ONE_INVOICE).otherwise("combination")
-        granted = _granted(wanted.withColumn("basis", basis))
+    """The combinations granted in each search, and then the payments that remain ambiguous."""
+    payments = materialize(payments)
+    ranked = materialize(combinations.with_reach(_payable(invoices, payments)).drop("tolerance"))
+    amounts = combinations.amounts_on_offer(ranked)
+    searching = payments.withColumnsRenamed(
+        {"item_id": "payment_item", "posting_date": "paid_on", "amount": "paid"}
+    )
+    ambiguous = searching.select(combinations.PAYMENT).limit(0)
+    while not searching.isEmpty():
+        amounts = materialize(amounts)
+        found = combinations.smallest_fits(searching, amounts)
+        granted = _granted(_sole_fits(found, ranked))
         yield granted
-        # Only where invoices were taken can another search end differently.
-        changed = granted.select(PARTY_KEY).distinct()
-        undecided = ambiguous.join(changed, PARTY_KEY, "left_anti")
-        yield undecided.withColumn("basis", F.lit("ambiguous"))
-        hopeful = stacked(wanted, ambiguous).join(changed, PARTY_KEY, "left_semi")
-        payments = payments.join(hopeful, F.expr("item_id = payment_item"), "left_semi")
-        payments, invoices = _left_by(granted, payments, invoices)
+        waiting = stacked(ambiguous, found).join(granted, "payment_item", "left_anti")
+        ambiguous, searching = combinations.recheck(waiting, used=granted)
+        amounts = combinations.amounts_left(amounts, used=granted)
+    yield ambiguous.selectExpr("payment_item", "'ambiguous' as basis").distinct()
+
+
+def _sole_fits(fits: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The invoices of each payment that has just one fit."""
+    return (
+        fits.withColumn("fits", F.count("*").over(Window.partitionBy("payment_item")))
+        .where("fits = 1")
+        .withColumn("reach", F.explode("taken"))
+        .join(ranked, combinations.PLACE)
+        .selectExpr(
+            *combinations.PLACE,
+            "amount",
+            "payment_item",
+            "paid_on",
+            f"if(size(taken) = 1, '{ONE_INVOICE}', 'combination') as basis",
+            "bigint(size(taken)) as group_invoices",
+            "item_id as invoice_item",
+            "amount as invoice_amount",
+            "rest as difference",
+        )
+    )
 
 
 def _left_by(
@@ -147,13 +171,9 @@ def _best_bundles(payments: DataFrame, members: DataFrame) -> DataFrame:
 
 def _granted(wanted: DataFrame) -> DataFrame:
     """The wanted groups of which no closer fit needs an invoice."""
-    wanted = materialize(wanted.select(*PARTY_KEY, "payment_item", "paid_on", *GROUP_DETAILS))
-    won = (
-        top_per_group(wanted, ["invoice_item"], _closest_first(), 1, "priority")
-        .groupBy("payment_item")
-        .agg(F.count("*").alias("won"))
-    )
-    return materialize(join_summary(wanted, won, ["payment_item"]).where("won = group_invoices"))
+    won = top_per_group(wanted, ["invoice_item"], _closest_first(), 1, "priority")
+    counted = won.withColumn("won", F.count("*").over(Window.partitionBy("payment_item")))
+    return materialize(counted.where("won = group_invoices"))
 
 
 def _fits(payments: DataFrame, members: DataFrame) -> DataFrame:

@@ -181,6 +181,26 @@ def test_combinations_are_found_among_many_invoices_and_losers_search_again(spar
     ]
 
 
+def test_a_payment_is_ambiguous_for_as_long_as_two_of_its_fits_stand(spark, books):
+    data = books(
+        subledger_items=[
+            *open_account("one left", 0, [10, 40, 20, 30, 101], [50, 111]),
+            *open_account("two left", 10, [10, 40, 20, 30, 24, 26, 101], [50, 111]),
+            *open_account("none left", 20, [10, 40, 20, 30, 101, 1003], [50, 111, 1023]),
+            # The payment of 700 loses a fit only in the second search, to that of 310.
+            *open_account("later", 30, [10, 300, 110, 200, 400, 250, 450, 1001], [310, 700, 1111]),
+        ]
+    )
+    proposals = reports.match_unreferenced_payments(spark, data)
+    outcomes = proposals.selectExpr("payment_item", "nvl(string(invoice_item), basis)")
+    assert rows(outcomes) == [
+        *((5, "2"), (5, "3"), (6, "0"), (6, "4")),
+        *((17, "ambiguous"), (18, "10"), (18, "16")),
+        *((26, "unmatched"), (27, "20"), (27, "24"), (28, "22"), (28, "25")),
+        *((38, "30"), (38, "31"), (39, "35"), (39, "36"), (40, "32"), (40, "37")),
+    ]
+
+
 def test_proposed_groups_are_sound_on_awkward_items(spark, awkward_books):
     proposals = reports.match_unreferenced_payments(spark, awkward_books).collect()
     open_items = run_sql(
