@@ -16,6 +16,7 @@ from ledgerclose.operators.journal.general_ledger import monthly_postings
 from ledgerclose.operators.journal.periods import PERIOD_KEY
 from ledgerclose.operators.journal.postings import lines_of
 from ledgerclose.operators.ledger.balances import actuals
+from ledgerclose.sources.folders import materialize
 from ledgerclose.sources.master_data import MasterData
 from ledgerclose.sources.schemas import DOCUMENT_KEY
 
@@ -63,7 +64,8 @@ def flows_by_counter_account(lines: DataFrame, master: MasterData) -> DataFrame:
     A credit on such an account is where cash came from, and a debit where it went.
     """
     flagged = master.with_account(lines, "is_cash")
-    cash_documents = flagged.where("is_cash").select(DOCUMENT_KEY)
+    # Written once, so that counting these documents takes no scan of the journal.
+    cash_documents = materialize(flagged.where("is_cash").select(DOCUMENT_KEY))
     other_lines = flagged.where("is_cash is not true")
     keys = ["company", "fiscal_year", "account"]
     flows = (

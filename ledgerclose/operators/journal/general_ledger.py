@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerclose.functions.fiscal import monthly_period
 from ledgerclose.functions.money import MONEY, TOTAL, side_totals, signed, total
-from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.operators.generic.running import with_running
 from ledgerclose.operators.generic.years import with_openings
 from ledgerclose.operators.journal.postings import lines_of, signed_lines, with_header
@@ -64,26 +63,18 @@ def line_items(lines: DataFrame, headers: DataFrame, date_from: date, date_to: d
     Earlier postings enter as one summed row per account, which has no date and so comes first.
     """
     order = ["posting_date", "fiscal_year", "document", "line_no"]
-    # Both branches start from the same rows, so that they share one scan and its shuffle.
+    shown, day = [*order, "doc_type", "line_text"], F.col("posting_date")
     once = signed_lines(lines.where("account is not null"), "line_text")
-    day = F.col("posting_date")
-    brought_forward = (
-        with_header(once, headers.where(day < date_from), "posting_date")
-        .groupBy(ACCOUNT_KEY)
-        .agg(total("amount").alias("brought_forward"))
+    items = (
+        with_header(once, headers.where(day <= date_to), "posting_date", "doc_type")
+        .withColumns({name: F.when(day >= date_from, F.col(name)) for name in shown})
+        .groupBy(*ACCOUNT_KEY, *shown)
+        .agg(total("amount").alias("amount"))
     )
-    dated_in_range = headers.where(day.between(date_from, date_to))
-    in_range = with_header(once, dated_in_range, "posting_date", "doc_type")
-    balance = {"running_balance": F.coalesce("brought_forward", "amount")}
     return (
-        with_running(stacked(in_range, brought_forward), ACCOUNT_KEY, order, balance)
+        with_running(items, ACCOUNT_KEY, order, {"running_balance": F.col("amount")})
         .where("posting_date is not null")
         .select(
-            *ACCOUNT_KEY,
-            *order,
-            "doc_type",
-            "line_text",
-            F.col("amount").cast(MONEY),
-            F.col("running_balance").cast(TOTAL),
+            *ACCOUNT_KEY, *shown, F.col("amount").cast(MONEY), F.col("running_balance").cast(TOTAL)
         )
     )
