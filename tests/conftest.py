@@ -17,7 +17,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
     session = build_session("local[*]", settings)
