@@ -5,6 +5,8 @@ Aumüller et al., "PUFFINN" (2019), which needs no tuning to the data.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ from ledgerclose.operators.generic.running import top_per_group
 
 HASH_BITS = 48
 
+# Sorted by these, the vectors of a shard's copy come just before the queries that visit it.
+_VISIT = ["width", "shard", "block", "asks"]
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -32,9 +37,10 @@ def nearest_neighbours(
     """Each query's ``count`` vectors of largest inner product: query_id, rank, vec_id, score.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Vectors are dealt by
-    id into shards, each with its own forest, so copies of one vector never crowd a task. Queries
-    visit the shards in blocks. Each true neighbour is found with probability ``recall`` or more,
-    and scores are exact in double precision.
+    id into shards, each with its own forest, so copies of one vector never crowd a task. A task
+    builds a forest once and streams the queries past it. Only while tasks would stand idle is a
+    shard copied for every ``block_rows`` queries. Each true neighbour is found with probability
+    ``recall`` or more, and scores are exact in double precision.
 
     A query never finds its own id, and ties go to the smaller id. Rows take no part if the id is
     null or the vector is null, empty, zero or has a null or non-finite component. Only vectors of
@@ -44,10 +50,11 @@ def nearest_neighbours(
         raise ValueError("Expected count >= 1, 0 < recall <= 1 and 0 < trees < 65535")
     ship_library(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
-    parts = {
-        "shard": max(1, math.ceil(vectors.count() / shard_rows)),
-        "block": max(1, math.ceil(queries.count() / block_rows)),
-    }
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(1, math.ceil(vectors.count() / shard_rows))
+    blocks = max(1, min(tasks // shards, math.ceil(queries.count() / block_rows)))
+    parts = {"shard": shards, "block": blocks}
+    queries = spread(queries, "vec_id").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
@@ -58,17 +65,21 @@ def nearest_neighbours(
             F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))).alias(other),
         )
 
-    def search(cell: pa.Table) -> pa.Table:
-        asks = cell["asks"].to_numpy()
-        forest = _Forest(*_distinct_rows(cell, ~asks), trees, seed)
-        return forest.search(*_distinct_rows(cell, asks), count, recall)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed = forest = None
+        for (*cell, asks), pieces in groupby(_cut_by_visit(batches), _visit_of):
+            if not asks:
+                shard = pa.Table.from_batches(pieces)
+                indexed, forest = cell, _Forest(*_distinct_rows(shard), trees, seed)
+            elif cell == indexed:
+                for piece in pieces:
+                    yield forest.search(*_distinct_rows(pa.table(piece)), count, recall)
 
-    cell = ["width", "shard", "block"]
     visits = dealt(vectors, "shard", "block").unionByName(dealt(queries, "block", "shard"))
     found = (
-        spread(visits, *cell)
-        .groupBy(*cell)
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+        spread(visits, "width", "shard", "block")
+        .sortWithinPartitions(_VISIT)
+        .mapInArrow(search, "query_id long, vec_id long, score double")
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -81,12 +92,24 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rows(cell: pa.Table, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen rows' ids in order, and their vectors as a matrix."""
-    rows = cell.filter(chosen)
+def _cut_by_visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever a column of ``_VISIT`` changes."""
+    for batch in batches:
+        visits = np.column_stack([batch[name] for name in _VISIT])
+        starts = np.flatnonzero(np.diff(visits, axis=0, prepend=-1).any(axis=1))
+        for start, stop in pairwise([*starts, batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
+def _visit_of(piece: pa.RecordBatch) -> list:
+    return [piece[name][0].as_py() for name in _VISIT]
+
+
+def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' ids in order, and their vectors as a matrix."""
     ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return ids, values.reshape(-1, cell["width"][0].as_py())[first].astype(np.float64)
+    return ids, values.reshape(rows.num_rows, -1)[first].astype(np.float64)
 
 
 class _Forest:
@@ -108,7 +131,9 @@ class _Forest:
         self._keys = np.pad(keys.ravel(), 1)
         self._keys[-1] = np.iinfo(np.uint64).max
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, count: int, recall: float) -> pa.Table:
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, count: int, recall: float
+    ) -> pa.RecordBatch:
         lengths = np.hypot.reduce(queries, axis=1, initial=0)
         keys = self._hashed(np.pad(queries / lengths[:, None], [(0, 0), (0, 1)])).T.copy()
         askers, neighbours, scores = [], [], []
@@ -118,7 +143,7 @@ class _Forest:
             neighbours += self._ids[rows].tolist()
             scores += found.tolist()
         columns = [np.array(askers, np.int64), np.array(neighbours, np.int64), np.array(scores)]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
     def _hashed(self, points: np.ndarray) -> np.ndarray:
         points = points.astype(np.float32)

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerclose.llm.neighbours import nearest_neighbours
 from ledgerclose.llm.queries import embedding_neighbours
+from ledgerclose.session import temporary_settings
 from tests.llm.support import with_clashes
 from tests.support.results import rows
 
@@ -39,6 +40,16 @@ def test_recall_with_unequal_lengths_over_several_shards_and_blocks(spark):
     assert recall_against_brute_force(rows(found), matrix, range(60), 10) >= 0.95
 
 
+def test_repeated_queries_stream_in_small_batches_past_more_shards_than_tasks(spark):
+    matrix = np.random.default_rng(3).standard_normal((300, 8))
+    table = vectors(spark, enumerate(matrix.tolist()))
+    other_width = vectors(spark, [(300, [1.0, 2.0])])
+    queries = table.union(table).where("vec_id < 30").union(other_width)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = rows(nearest_neighbours(table, queries, 5, recall=1, trees=4, shard_rows=15))
+    assert recall_against_brute_force(found, matrix, range(30), 5) == 1
+
+
 def test_a_low_recall_stops_the_ascent_early(spark):
     matrix = np.random.default_rng(2).standard_normal((2000, 32))
     table = vectors(spark, enumerate(matrix.tolist()))
