@@ -1,9 +1,10 @@
 """Finding personal data by its form, and more of it by the words that surround it.
 
-Values of a known form are the seeds. The contexts in which they stand become patterns, reliable
-patterns vouch for other identifiers, and those vouch for further patterns, as in Agichtein and
-Gravano, "Snowball" (2000). Dates and amounts compete as a class of their own, so that contexts
-which take any number earn no trust. Everything here is a DataFrame expression.
+The seeds are values of a known form, and values that a field name such as ``password:`` announces.
+The contexts in which they stand become patterns, reliable patterns vouch for other identifiers, and
+those vouch for further patterns, as in Agichtein and Gravano, "Snowball" (2000). Dates and amounts
+compete as a class of their own, so that contexts which take any number earn no trust. Everything
+here is a DataFrame expression.
 """
 
 from dataclasses import dataclass
@@ -31,6 +32,13 @@ _CANDIDATE = (
 )
 _MIN_CANDIDATE_LENGTH = 6
 
+# Names of fields that, followed by a colon or an equals sign, announce an identifier of some kind.
+SEED_FIELDS = {
+    "credential": "password|passwd|secret|token|(?:api|access|secret)[ _-]?key",
+    "bank_account": "iban|account[ _-]?number",
+    "official_id": "ssn|passport|(?:passport|social security|tax)[ _-]?(?:number|id)",
+}
+
 # Numbers that identify nobody: dates, spans of years, decimal amounts and version numbers.
 _ORDINARY = "ordinary"
 _ORDINARY_FORM = (
@@ -65,8 +73,9 @@ def find_personal_data(
     A span has a kind, start and end in code points (end exclusive), the kind that it ``resembles``
     and a confidence. Each seed form is matched leftmost without overlap, and matches that fail its
     test are dropped: address parts up to 255, 14 to 19 card digits with a Luhn sum, 10 to 15 phone
-    digits. Discovered spans are of kind ``identifier`` and overlap none of these. ``seeds`` may
-    name further known identifiers, as ``value`` and ``kind``.
+    digits. Values in the ``SEED_FIELDS`` and those that patterns discover are of kind
+    ``identifier`` wherever they stand, and overlap none of these. ``seeds`` may name further known
+    identifiers, as ``value`` and ``kind``.
 
     Patterns count distinct values, so copies and repeated rows add no trust; each gets its spans.
     Null and empty texts have none, long texts are read whole, null ids pass through, and other
@@ -115,11 +124,10 @@ def _spans_by_row(docs: DataFrame, bootstrap: Bootstrap, seeds: DataFrame | None
     candidates = mentions.where(F.col("kind") == DISCOVERED)
     certain = mentions.where(F.col("kind") != DISCOVERED)
 
+    evident = F.when(F.col("value").rlike(_ORDINARY_FORM), _ORDINARY).otherwise(F.col("announced"))
     known = stacked(
         certain.select("value", "kind"),
-        candidates.where(F.col("value").rlike(_ORDINARY_FORM)).select(
-            "value", F.lit(_ORDINARY).alias("kind")
-        ),
+        candidates.select("value", evident.alias("kind")).dropna(),
         *([] if seeds is None else [seeds.select("value", "kind").dropna()]),
     )
     labels = _propagate(mentions, known, bootstrap).where(F.col("resembles") != _ORDINARY)
@@ -169,7 +177,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return (
         placed.withColumn("overlapped", overlapped)
         .where("overlapped is not true")
-        .select("row", "copies", "kind", "value", "start", "end", _patterns().alias("patterns"))
+        .select("row", "copies", "kind", "value", "start", "end", _announced(), _patterns())
     )
 
 
@@ -215,6 +223,15 @@ def _is_valid() -> Column:
         end""")
 
 
+def _announced() -> Column:
+    """The kind whose field name stands just ``before`` a value, if any."""
+    kinds = (
+        F.when(F.col("before").rlike(rf"""(?i)(?<!\p{{L}})(?:{names})["']? *[:=] *["']?\z"""), kind)
+        for kind, names in SEED_FIELDS.items()
+    )
+    return F.coalesce(*kinds).alias("announced")
+
+
 def _patterns() -> Column:
     """The word before, the two before, the two after, and the words on both sides, in one line."""
 
@@ -231,7 +248,7 @@ def _patterns() -> Column:
             F.concat(slot, F.get(after, 0), space, F.get(after, 1)),
             F.concat(F.get(before, 0), slot, F.get(after, 0)),
         )
-    )
+    ).alias("patterns")
 
 
 def _propagate(mentions: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:

@@ -1,4 +1,4 @@
-"""All addresses, numbers and names in these tests are made up."""
+"""All addresses, numbers, names and credentials in these tests are made up."""
 
 import random
 import re
@@ -104,6 +104,20 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert discovered(spark, texts, seeds=seeds) == {f"E{n:06}": "staff" for n in range(12)}
 
 
+def test_values_of_named_fields_are_seeds_whose_patterns_find_more(spark):
+    texts = [
+        *(f'access_token = "madeup{number}key"' for number in range(8)),
+        '{"IBAN": "XX00MADEUP0001"} and Passport number: Z0000001',
+        "The token madeup9key has no sign before it, but XX00MADEUP0001 is known by now.",
+        "Token: 2024-05-06, password: forgotten, subtoken = part0001, secret:\nchapter12",
+    ]
+    assert discovered(spark, texts) == {
+        **{f"madeup{number}key": "credential" for number in (*range(8), 9)},
+        "XX00MADEUP0001": "bank_account",
+        "Z0000001": "official_id",
+    }
+
+
 def test_repeated_rows_null_ids_extra_columns_and_no_rows(spark):
     text = "a@b.example c@d.example"
     docs = documents(spark, [(1, text), (1, text), (None, " 1.2.3.4"), (None, None)])
