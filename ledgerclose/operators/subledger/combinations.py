@@ -1,55 +1,62 @@
 """Searching a party's invoices for the fewest that add up to a payment.
 
-All payments are searched together, one more invoice per pass and the larger invoices first. A
-partial group is dropped once it overshoots the payment, or the invoices below it cannot make up the
-rest. Of those that leave the same rest, two are enough to tell one fit from several. So a payment
-has at most two rows per cent of its amount in any pass, however many invoices its party has.
+A few hundred invoices make billions of small groups, but two fits are enough to tell one fit from
+several. So groups are never listed as rows. Spark shares the payments among tasks, each with the
+amounts that their party has on offer, and the search for a payment stops at its second fit.
 
-Invoices are ranked once. An invoice's ``reach`` sums it and all below it, so it is both its place
-in the party and a bound on what they can cover, and remains both when invoices are taken away.
+Invoices are ranked once, by amount within their party, and keep that ``rank`` when others are
+taken away.
 """
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
+from math import gcd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from ledgerclose.functions.money import TOTAL, minus
-from ledgerclose.operators.generic.joins import join_summary, stacked
-from ledgerclose.operators.generic.running import top_per_group, with_running
+from ledgerclose.functions.money import TOTAL, from_cents, to_cents
+from ledgerclose.operators.generic.joins import spread
+from ledgerclose.operators.generic.running import with_running
 from ledgerclose.operators.subledger.items import PARTY_KEY
 from ledgerclose.sources.folders import materialize
 
 PAYMENT = [*PARTY_KEY, "payment_item", "paid_on", "paid", "tolerance"]
-PLACE = [*PARTY_KEY, "reach"]
+PLACE = [*PARTY_KEY, "rank"]
 
-# A fit is a payment, the ``reach`` of each invoice ``taken``, and the ``rest`` that they leave.
+# A fit is a payment, the ``rank`` of each invoice ``taken``, and the ``rest`` that they leave.
 FIT = [*PAYMENT, "taken", "rest"]
 
-# A party's amounts are joined in slices of about this many. A large party thus has many join keys,
-# and the work under a key grows only with its bytes, which adaptive execution can see and split.
-SLICE_AMOUNTS = 32
+# A party's payments are dealt into this many lots. A large party thus spreads over tasks, while its
+# amounts are copied once per lot and not once per payment.
+LOTS = 32
+
+# So many dead ends take some tens of megabytes. Forgetting them costs time, but never a fit.
+REMEMBERED_DEAD_ENDS = 500_000
+
+_FITS_IN_CENTS = ArrayType(
+    StructType().add("cents", "long").add("taken", ArrayType(LongType())).add("rest", "long")
+)
 
 
-def with_reach(invoices: DataFrame) -> DataFrame:
-    """Rank each party's invoices by amount; of equal ones, the oldest has the highest ``reach``."""
+def with_rank(invoices: DataFrame) -> DataFrame:
+    """Rank each party's invoices by amount; of equal ones, the oldest has the highest ``rank``."""
     order = ["amount", F.desc("posting_date"), F.desc("item_id")]
-    ranked = with_running(invoices, PARTY_KEY, order, {"reach": F.col("amount")})
-    return ranked.withColumn("reach", F.col("reach").cast(TOTAL))
+    return with_running(invoices, PARTY_KEY, order, {"rank": F.lit(1)})
 
 
 def amounts_on_offer(ranked: DataFrame) -> DataFrame:
-    """Each amount of a party once, with its slice and the lowest and highest ``reach`` it has."""
-    amounts = ranked.groupBy(*PARTY_KEY, "amount").agg(
-        F.min("reach").alias("lowest"), F.max("reach").alias("highest")
-    )
-    slices = amounts.groupBy(PARTY_KEY).agg(F.ceil(F.count("*") / SLICE_AMOUNTS).alias("slices"))
-    return join_summary(amounts, slices, PARTY_KEY).withColumn(
-        "slice", F.pmod(F.xxhash64("amount"), "slices")
+    """Each amount of a party once, with the lowest and highest ``rank`` it has."""
+    return ranked.groupBy(*PARTY_KEY, "amount").agg(
+        F.min("rank").alias("lowest"), F.max("rank").alias("highest")
     )
 
 
 def amounts_left(amounts: DataFrame, used: DataFrame) -> DataFrame:
     """The offer without the ``used`` invoices, which are always the highest of their amount."""
-    below = used.groupBy(*PARTY_KEY, "amount").agg(F.min(minus("reach", "amount")).alias("below"))
+    below = used.groupBy(*PARTY_KEY, "amount").agg((F.min("rank") - 1).alias("below"))
     return (
         amounts.join(below, [*PARTY_KEY, "amount"], "left")
         .withColumn("highest", F.coalesce("below", "highest"))
@@ -59,26 +66,26 @@ def amounts_left(amounts: DataFrame, used: DataFrame) -> DataFrame:
 
 
 def smallest_fits(payments: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Each payment's fit with the fewest invoices, or at least two if it has several of that size.
+    """Each payment's fit with the fewest invoices, or two if it has several of that size.
 
     Invoices of equal amount stand in for each other, oldest first, and so make no second fit.
     """
-    parties = amounts.select(*PARTY_KEY, "slices").distinct()
-    growing = join_summary(payments, parties, PARTY_KEY).selectExpr(
-        *PAYMENT,
-        "slices",
-        "paid as rest",
-        f"cast(null as {TOTAL}) as available",
-        f"cast(array() as array<{TOTAL}>) as taken",
+    payments = payments.withColumn("cents", to_cents(F.col("paid")))
+    lot = F.pmod(F.xxhash64("cents"), F.lit(LOTS)).alias("lot")
+    lots = payments.groupBy(*PARTY_KEY, "tolerance", lot).agg(
+        F.collect_set("cents").alias("sought")
+    )
+    offers = amounts.groupBy(PARTY_KEY).agg(
+        F.collect_list(F.array(to_cents(F.col("amount")), "lowest", "highest")).alias("offer")
+    )
+    fits = spread(lots.join(offers, PARTY_KEY), *PARTY_KEY, "lot").select(
+        *PARTY_KEY, "tolerance", F.inline(_search("sought", "offer", to_cents(F.col("tolerance"))))
+    )
+    return materialize(
+        payments.join(fits, [*PARTY_KEY, "tolerance", "cents"])
+        .withColumn("rest", from_cents(F.col("rest")).cast(TOTAL))
+        .select(FIT)
     )
-    found = []
-    while True:
-        grown = materialize(_with_one_more(growing, amounts.drop("slices")))
-        found.append(grown.where("abs(rest) <= tolerance"))
-        short = grown.where("rest > tolerance")
-        if short.isEmpty():
-            return stacked(*found).select(FIT)
-        growing = short.join(found[-1], "payment_item", "left_anti")
 
 
 def recheck(fits: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +94,7 @@ def recheck(fits: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
     Taking invoices away brings no smaller fit, so a payment that keeps two is still ambiguous.
     """
     checked = materialize(
-        fits.withColumn("reach", F.explode("taken"))
+        fits.withColumn("rank", F.explode("taken"))
         .join(used.select(*PLACE, F.lit(True).alias("gone")), PLACE, "left")
         .groupBy(FIT)
         .agg((F.count("gone") == 0).alias("stands"))
@@ -99,21 +106,58 @@ def recheck(fits: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _with_one_more(groups: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Extend each group by every amount that is still ``available`` below its last invoice."""
-    grown = (
-        groups.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
-        .join(amounts, [*PARTY_KEY, "slice"])
-        .withColumn("reach", F.least("highest", "available"))
-        .where("reach >= lowest and amount <= rest + tolerance and reach >= rest - tolerance")
-        .select(
-            *PAYMENT,
-            "slices",
-            minus("rest", "amount").alias("rest"),
-            minus("reach", "amount").alias("available"),
-            F.array_append("taken", F.col("reach")).alias("taken"),
-        )
-    )
-    return top_per_group(
-        grown, ["payment_item", "rest"], [F.desc("available"), "taken"], 2, "way"
-    ).drop("way")
+@F.udf(returnType=_FITS_IN_CENTS, useArrow=False)
+def _search(sought: list[int], offer: list[list[int]], tolerance: int) -> list[tuple]:
+    """Up to two smallest fits for each sum. Each size is tried depth first, large invoices first.
+
+    The helpers are nested so that they travel with the function, and executors need no library.
+    """
+    most = max(sought) + tolerance
+    amounts, ranks = [], []
+    for amount, lowest, highest in sorted(offer):
+        usable = range(max(lowest, highest + 1 - most // amount), highest + 1)
+        amounts += [amount] * len(usable)
+        ranks += usable
+    sums, divisors = [0, *accumulate(amounts)], [*accumulate(amounts, gcd)]
+    dead_ends = {}
+
+    def choices(count: int, rest: int, below: int, fits: list) -> Iterator[tuple[int, int]]:
+        """Each place ``below`` for the largest of ``count`` more invoices, and the rest it leaves.
+
+        With the smallest invoices it must not overshoot, with its next smaller ones it must reach
+        the rest, and some multiple of the common divisor of all up to it must fit.
+        """
+        fits_before, lowest = len(fits), dead_ends.get((count, rest), count - 1)
+        place = bisect_right(amounts, rest + tolerance - sums[count - 1], 0, below) - 1
+        while (
+            place >= lowest
+            and sums[place + 1] - sums[place + 1 - count] >= rest - tolerance
+            and (rest + tolerance) % divisors[place] <= 2 * tolerance
+        ):
+            yield place, rest - amounts[place]
+            place = bisect_left(amounts, amounts[place], 0, place) - 1
+        if count > 1 and below > lowest and len(fits) == fits_before:
+            if len(dead_ends) >= REMEMBERED_DEAD_ENDS:
+                dead_ends.clear()
+            dead_ends[count, rest] = below
+
+    def fits_of_size(paid: int, size: int) -> list[tuple]:
+        fits, taken = [], []
+        trail = [choices(size, paid, len(amounts), fits)]
+        while trail and len(fits) < 2:
+            place, rest = next(trail[-1], (None, None))
+            if place is None:
+                trail.pop()
+                continue
+            taken[len(trail) - 1 :] = [ranks[place]]
+            if len(taken) == size:
+                fits.append((paid, [*taken], rest))
+            else:
+                trail.append(choices(size - len(taken), rest, place, fits))
+        return fits
+
+    def smallest(paid: int) -> list[tuple]:
+        sizes = range(1, bisect_right(sums, paid + tolerance))
+        return next(filter(None, (fits_of_size(paid, size) for size in sizes)), [])
+
+    return [fit for paid in sought for fit in smallest(paid)]

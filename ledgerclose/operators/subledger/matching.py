@@ -70,7 +70,7 @@ def propose_clearing_groups(items: DataFrame, companies: DataFrame) -> DataFrame
 def _combined(payments: DataFrame, invoices: DataFrame) -> Iterator[DataFrame]:
     """The combinations granted in each search, and then the payments that remain ambiguous."""
     payments = materialize(payments)
-    ranked = materialize(combinations.with_reach(_payable(invoices, payments)).drop("tolerance"))
+    ranked = materialize(combinations.with_rank(_payable(invoices, payments)).drop("tolerance"))
     amounts = combinations.amounts_on_offer(ranked)
     searching = payments.withColumnsRenamed(
         {"item_id": "payment_item", "posting_date": "paid_on", "amount": "paid"}
@@ -92,7 +92,7 @@ def _sole_fits(fits: DataFrame, ranked: DataFrame) -> DataFrame:
     return (
         fits.withColumn("fits", F.count("*").over(Window.partitionBy("payment_item")))
         .where("fits = 1")
-        .withColumn("reach", F.explode("taken"))
+        .withColumn("rank", F.explode("taken"))
         .join(ranked, combinations.PLACE)
         .selectExpr(
             *combinations.PLACE,

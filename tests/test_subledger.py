@@ -1,6 +1,7 @@
 from datetime import date, timedelta
 from itertools import combinations
 from random import Random
+from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,6 +182,32 @@ def test_combinations_are_found_among_many_invoices_and_losers_search_again(spar
     ]
 
 
+def test_hundreds_of_invoices_are_searched_without_listing_their_groups(spark, books):
+    cents = sorted(Random(3).sample(range(100_000, 10_000_000), 300))
+    owed = [each / 100 for each in cents]
+    data = books(
+        companies=[company(payment_tolerance=0)],
+        subledger_items=[
+            *open_account("forty largest", 0, owed, [sum(cents[-40:]) / 100]),
+            *open_account("many fits", 1000, owed, [654_321.09]),
+            *open_account("whole amounts", 2000, [round(each) for each in owed], [654_321.09]),
+            *open_account("equal amounts", 3000, [7] * 1200, [7 * 1100]),
+        ],
+    )
+    deadline = Timer(120, spark.sparkContext.cancelAllJobs)
+    deadline.start()
+    try:
+        proposals = reports.match_unreferenced_payments(spark, data)
+    finally:
+        deadline.cancel()
+    assert rows(proposals, "payment_item", "invoice_item", "basis") == [
+        *((300, invoice, "combination") for invoice in range(260, 300)),
+        (1300, None, "ambiguous"),
+        (2300, None, "unmatched"),
+        *((4200, invoice, "combination") for invoice in range(3000, 4100)),
+    ]
+
+
 def test_a_payment_is_ambiguous_for_as_long_as_two_of_its_fits_stand(spark, books):
     data = books(
         subledger_items=[
