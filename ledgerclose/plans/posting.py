@@ -20,6 +20,7 @@ from ledgerclose.operators.ledger.balances import (
 from ledgerclose.operators.ledger.carry_forward import carried_amounts
 from ledgerclose.plans.checklist import Checklist
 from ledgerclose.plans.locks import FinishedClose
+from ledgerclose.session import tasks_sized_for
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
@@ -54,16 +55,11 @@ def journal_posting_run(
         last_close=close,
         tables=books.fingerprint("journal_headers", "journal_lines", "companies", "accounts"),
     )
-    lines = books["journal_lines"]
-    decisions = posting_decisions(books["journal_headers"], lines, master)
-    documents = checklist.step("documents", decisions)
-
-    reason = F.nullif("status", F.lit(POSTED)).alias("reason")
-    decided = documents.select(*DOCUMENT_KEY, "posting_date", "period", reason)
-    routed = stacked(
-        lines.distinct().join(decided, DOCUMENT_KEY), decided.where("reason = 'no_lines'")
-    ).withColumn("dataset", F.when(F.isnull("reason"), "journal").otherwise("quarantine"))
-    stored = checklist.step("lines", routed, partition_by=["dataset", "fiscal_year"])
+    headers, lines = books["journal_headers"], books["journal_lines"]
+    with tasks_sized_for(spark, stacked(headers, lines).count()):
+        documents = checklist.step("documents", posting_decisions(headers, lines, master))
+        routed = _routed(lines, documents)
+        stored = checklist.step("lines", routed, partition_by=["dataset", "fiscal_year"])
     checklist.step("balances", general_ledger.period_totals(stored.where("dataset = 'journal'")))
     return documents.drop("posting_date", "period")
 
@@ -153,6 +149,15 @@ def ledger_carry_forward(
     return ledger.read().select(*keys, "opening", movement, "inserted")
 
 
+def _routed(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each line once, and a row for each document without any, with the ``dataset`` it goes to."""
+    reason = F.nullif("status", F.lit(POSTED)).alias("reason")
+    decided = documents.select(*DOCUMENT_KEY, "posting_date", "period", reason)
+    return stacked(
+        lines.distinct().join(decided, DOCUMENT_KEY), decided.where("reason = 'no_lines'")
+    ).withColumn("dataset", F.when(F.isnull("reason"), "journal").otherwise("quarantine"))
+
+
 def _rows_after(postings: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows of the merged ledger that the postings change or add."""
     added = postings.groupBy(ACCOUNT_YEAR_KEY).agg(

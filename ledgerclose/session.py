@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Grouping or sorting so many journal rows takes a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+# About what a row of a few codes and amounts takes in a compressed shuffle file.
+SHUFFLED_ROW_BYTES = 32
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,6 +59,30 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within a ``with`` block, scan and shuffle so many rows in tasks of about ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by its cores and by compressed bytes. In a step that keeps nearly every row,
+    the memory of a task would thus grow with the table. Here the number of tasks grows instead.
+    """
+    tasks = ceil(rows / ROWS_PER_TASK)
+    shuffle_tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    counts = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": shuffle_tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": shuffle_tasks,
+    }
+    settings = {
+        key: str(max(tasks, int(spark.conf.get(key, None) or default)))
+        for key, default in counts.items()
+    }
+    task_bytes = ROWS_PER_TASK * SHUFFLED_ROW_BYTES
+    settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(task_bytes)
+    with temporary_settings(spark, settings if tasks > 1 else {}):
+        yield
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster.
 

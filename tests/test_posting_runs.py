@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from ledgerclose import session
 from ledgerclose.plans import posting
 from ledgerclose.plans.open_items import OpenItemStore, clear_open_items, subledger_update
 from ledgerclose.sources.folders import Folder
@@ -48,6 +49,29 @@ def test_documents_are_posted_whole_and_once_or_quarantined(spark, books, output
     ]
 
 
+def test_a_larger_journal_is_posted_by_more_tasks_not_larger_ones(
+    spark, books, output, written, monkeypatch
+):
+    data = books(
+        journal_headers=[header(number) for number in range(1000)],
+        journal_lines=[row for number in range(1000) for row in pair(number, CASH, SALES, number)],
+    )
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 250)
+    one_task = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    }
+    with session.temporary_settings(spark, one_task):
+        settings = spark.conf.getAll
+        posting.journal_posting_run(spark, data, output)
+        assert spark.conf.getAll == settings
+
+    for dataset, expected in (("documents", 1000), ("lines", 2000)):
+        files = written(dataset).groupBy("_metadata.file_path").count()
+        sizes = [size for (size,) in rows(files, "count")]
+        assert sum(sizes) == expected and max(sizes) <= 500
+
+
 def test_building_the_ledger_again_replaces_all_its_years(spark, books, output, written):
     for year in (2024, 2025):
         journal = {
