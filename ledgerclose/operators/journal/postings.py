journal_replication: shuffle the journal's lines once

Symptom: Replicating 0.05 GB of journal shuffled 502 MB.
Evidence: Whole lines moved twice, 160 MB to remove repeats and 153 MB to meet their documents, whose keys moved three times (29 MB).
Fix: Lines move once, by document, and the join's sort finds the repeats. The line count, now taken in blocks of numbers, tells which documents are too large for one task; only those keep both shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1267 -> 1135 s, shuffle 5.62 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 705 -> 721 MB; at 6 GB of input CPU 6075 -> 4072 s, shuffle 32.77 -> 17.58 GB, spill 7.58 -> 1.49 GB, read 10.75 -> 10.65 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 1376 -> 705 MB; with hot keys, at 1 GB of input CPU 1112 -> 1005 s, shuffle 5.61 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 705 -> 721 MB.

@@ -4,11 +4,11 @@ Repeats are removed after narrowing to the columns that a job needs, and by hash
 line's own key. Copies thus collapse before the shuffle, and a huge document spreads over all tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerclose.functions.money import signed, total
-from ledgerclose.operators.generic.joins import join_summary
+from ledgerclose.operators.generic.joins import broadcast_if_few, join_summary, stacked
 from ledgerclose.sources.schemas import DOCUMENT_KEY, LINE_KEY
 
 # The values of ``doc_type``: ledger, supplier invoice, customer invoice and asset documents.
@@ -23,6 +23,9 @@ DOCUMENT_NUMBER = r"\A01[0-9]{8}\z"
 # This many document keys, with a few dates and codes each, take some tens of megabytes.
 BROADCAST_DOCUMENTS = 500_000
 
+# A document with more lines than this, repeats included, would hold up a task that got them all.
+CROWDED_LINES = 10_000
+
 
 def has_valid_number() -> Column:
     return F.col("document").rlike(DOCUMENT_NUMBER)
@@ -48,19 +51,40 @@ def with_header(lines: DataFrame, headers: DataFrame, *columns: Column | str) ->
     return lines.join(distinct_headers(headers, *columns), DOCUMENT_KEY)
 
 
-def lines_of(documents: DataFrame, lines: DataFrame, *columns: Column | str) -> DataFrame:
+def lines_of(
+    documents: DataFrame, lines: DataFrame, *columns: Column | str, crowded: DataFrame | None = None
+) -> DataFrame:
     """Each line of the chosen documents once, with the given columns and those of ``documents``.
 
     If a count shows the documents to be few, they are broadcast and pick out their lines at the
-    scan. Otherwise the lines have to be shuffled, and repeats are removed before that.
+    scan. Otherwise the lines are shuffled to remove repeats, and again to meet their documents.
+    ``crowded`` may give all documents with over ``CROWDED_LINES`` lines, chosen or not, if they are
+    already known. Only their lines then need both shuffles, and the others move once.
     """
     narrow = lines.select(*LINE_KEY, *columns)
     if documents.count() <= BROADCAST_DOCUMENTS:
         return narrow.join(F.broadcast(documents.distinct()), DOCUMENT_KEY).distinct()
-    return join_summary(narrow.distinct(), documents.distinct(), DOCUMENT_KEY)
+    if crowded is None:
+        return join_summary(narrow.distinct(), documents.distinct(), DOCUMENT_KEY)
+
+    crowded = broadcast_if_few(crowded.select(DOCUMENT_KEY))
+    usual_lines = narrow.join(crowded, DOCUMENT_KEY, "left_anti")
+    crowded_lines = narrow.join(crowded, DOCUMENT_KEY, "left_semi")
+    crowded_documents = documents.join(crowded, DOCUMENT_KEY, "left_semi")
+    return stacked(
+        _distinct_by_document(usual_lines).join(_distinct_by_document(documents), DOCUMENT_KEY),
+        join_summary(crowded_lines.distinct(), crowded_documents.distinct(), DOCUMENT_KEY),
+    )
 
 
 def document_imbalances(lines: DataFrame) -> DataFrame:
     """The ``imbalance`` of every document that has lines: the sum of its signed amounts."""
     amounts = distinct_lines(lines, signed().alias("amount"))
     return amounts.groupBy(DOCUMENT_KEY).agg(total("amount").alias("imbalance"))
+
+
+def _distinct_by_document(rows: DataFrame) -> DataFrame:
+    """Each row once, found with the shuffle and the sort that a join by document needs anyway."""
+    copies = Window.partitionBy(*DOCUMENT_KEY, *rows.drop(*DOCUMENT_KEY).columns).orderBy(F.lit(1))
+    marked = rows.repartition(*DOCUMENT_KEY).withColumn("_repeat", F.lag(F.lit(True)).over(copies))
+    return marked.where("_repeat is null").drop("_repeat")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerclose.defaults import CLOSING_YEAR
 from ledgerclose.functions.fiscal import period_start
-from ledgerclose.functions.money import or_zero, side_totals
-from ledgerclose.operators.journal.postings import lines_of
+from ledgerclose.functions.money import or_zero, quotient, side_totals
+from ledgerclose.operators.journal.postings import CROWDED_LINES, lines_of
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.folders import Folder, materialize, output_folder
 from ledgerclose.sources.keyed_table import KeyedTable
@@ -20,6 +20,9 @@ YEARLY_BORDERS = (period_start(CLOSING_YEAR), period_start(CLOSING_YEAR + 1))
 # One run's copy of one document.
 COPY_KEY = [*DOCUMENT_KEY, "run"]
 
+# A document's line numbers are counted in blocks of so many, which keeps every set of them small.
+NUMBERS_PER_BLOCK = 1000
+
 # The days of entry that a load takes: from the first to before the second.
 Span = tuple[date, date]
 
@@ -79,9 +82,10 @@ class JournalReplica:
         """Make one load per span and record its row counts. The lines move once for them all."""
         run = len(self.headers.commits) + 1
         loads = dict(enumerate(spans, run))
-        due = materialize(self._due_documents(headers, lines, loads))
+        listed = materialize(self._due_documents(headers, lines, loads))
+        due, crowded = listed.where("size(loads) > 0"), listed.where("crowded")
         chosen = due.select(*DOCUMENT_KEY, F.isnull("entered_at").cast("int").alias("orphaned"))
-        copied = lines_of(chosen, lines, *lines.drop(*LINE_KEY).columns)
+        copied = lines_of(chosen, lines, *lines.drop(*LINE_KEY).columns, crowded=crowded)
         self._folder.write(f"lines/run={run}", copied, partition_by=["orphaned"])
 
         taken = due.where("entered_at is not null").withColumn("run", F.lit(run))
@@ -123,9 +127,9 @@ class JournalReplica:
         """The documents to copy and the ``loads`` that take each, found from the lines' keys.
 
         A new span takes all its documents. The last load also takes any other document that the
-        replica lacks or holds with another number of lines.
+        replica lacks or holds with another number of lines. A ``crowded`` document is listed even
+        if no load takes it, so that its lines are never sent to a single task.
         """
-        counted = lines.groupBy(DOCUMENT_KEY).agg(F.count_distinct("line_no").alias("line_count"))
         stored = self.headers.read().selectExpr(*DOCUMENT_KEY, "first_load", "line_count as held")
         by_span = [
             F.when(_entered_between(*span) & F.lit(not self.has_loaded(span)), number)
@@ -134,11 +138,11 @@ class JournalReplica:
         is_stale = F.coalesce(*by_span).isNull() & ~F.col("held").eqNullSafe(F.col("line_count"))
         return (
             headers.distinct()
-            .join(counted, DOCUMENT_KEY, "full")
+            .join(_line_counts(lines), DOCUMENT_KEY, "full")
             .fillna(0, ["line_count"])
             .join(stored, DOCUMENT_KEY, "left")
             .withColumn("loads", F.array_compact(F.array(*by_span, F.when(is_stale, max(loads)))))
-            .where("size(loads) > 0")
+            .where("size(loads) > 0 or crowded")
             .withColumn("first_load", F.coalesce("first_load", F.get("loads", 0)))
         )
 
@@ -146,5 +150,18 @@ class JournalReplica:
         return self._folder.read("lines", f"{SCHEMAS['journal_lines']}, run int, orphaned int")
 
 
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Each document's number of different line numbers, and whether it is ``crowded``."""
+    return (
+        lines.groupBy(*DOCUMENT_KEY, quotient(F.col("line_no"), NUMBERS_PER_BLOCK))
+        .agg(F.size(F.collect_set("line_no")).alias("numbers"), F.count("*").alias("deliveries"))
+        .groupBy(DOCUMENT_KEY)
+        .agg(
+            F.sum("numbers").alias("line_count"),
+            (F.sum("deliveries") > CROWDED_LINES).alias("crowded"),
+        )
+    )
+
+
 def _entered_between(first: date, before: date) -> Column:
     return F.expr(f"date(entered_at) >= date '{first}' and date(entered_at) < date '{before}'")
