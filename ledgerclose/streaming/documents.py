@@ -1,9 +1,9 @@
 """Watching journal documents arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerclose.functions.money import TOTAL, signed, total
+from ledgerclose.functions.money import TOTAL, or_zero, signed, total
 from ledgerclose.functions.rules import first_broken
 from ledgerclose.operators.generic.joins import stacked
 from ledgerclose.sources.books import Books
@@ -19,10 +19,16 @@ EXCEPTIONS = f"""
 INCOMPLETE_WHEN = {
     "no_header": "not has_header",
     "no_lines": "line_count = 0",
-    "line_gap": "first_line != 1 or last_line != line_count",
+    "line_gap": "last_line != line_count",
     "unbalanced": "imbalance != 0",
 }
 
+# Double entry gives every document at least these lines.
+LEADING_LINES = (1, 2)
+
+# Their amounts widen a document's state by up to this factor, so it is shared among more tasks.
+STATE_WIDTH = 1.25
+
 DAY_KEY = ["company", "entry_day"]
 _ACTIVITY = """
     company string, entry_day date, documents bigint, backdated_documents bigint, max_lag_days int
@@ -37,26 +43,37 @@ def stream_document_completeness(
     """Keep the table ``exceptions`` of documents that are incomplete or out of balance so far.
 
     A header travels as a line without a number, so both streams share one state and need no join.
+    That state notes the header and the ``LEADING_LINES`` one by one, so their repeats change
+    nothing and they are shuffled once. Only further lines need to be rid of repeats beforehand.
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, output, "stream_document_completeness")
     lines = books.stream("journal_lines", intake.files_per_batch)
     headers = books.stream("journal_headers", intake.files_per_batch)
-    parts = stacked(lines.select(*LINE_KEY, signed().alias("amount")), headers.select(DOCUMENT_KEY))
+    amounts = lines.select(*LINE_KEY, signed().alias("amount"))
+    parts = stacked(amounts, headers.select(DOCUMENT_KEY))
+
+    number = F.col("line_no")
+    is_further = number.isNotNull() & ~number.isin(*LEADING_LINES)
+    header, *leading = map(_first_amount, (None, *LEADING_LINES))
+    line_count = F.count_if(is_further) + sum(each.isNotNull().cast("int") for each in leading)
+    imbalance = total(F.when(is_further, F.col("amount"))) + sum(map(or_zero, (header, *leading)))
     documents = (
-        first_deliveries(parts, LINE_KEY)
+        stacked(parts.where(~is_further), first_deliveries(amounts.where(is_further), LINE_KEY))
         .groupBy(DOCUMENT_KEY)
         .agg(
-            F.some(F.isnull("line_no")).alias("has_header"),
-            F.count("line_no").alias("line_count"),
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
-            total("amount").alias("imbalance"),
+            header.isNotNull().alias("has_header"),
+            line_count.alias("line_count"),
+            # A number below one is a gap whatever the count.
+            F.max(F.when(number < 1, float("inf")).otherwise(number)).alias("last_line"),
+            imbalance.cast(TOTAL).alias("imbalance"),
         )
         .withColumn("status", first_broken(INCOMPLETE_WHEN))
     )
     table = KeyedTable(folder / "exceptions", EXCEPTIONS, DOCUMENT_KEY)
-    return keep_current(documents, table, folder, intake, delete_where=F.isnull("status"))
+    return keep_current(
+        documents, table, folder, intake, delete_where=F.isnull("status"), task_factor=STATE_WIDTH
+    )
 
 
 def stream_posting_activity(
@@ -102,3 +119,9 @@ def stream_posting_activity(
 
     days = KeyedTable(folder / "days", DAYS, DAY_KEY)
     return keep_current(by_user, days, folder, intake, touched_days)
+
+
+def _first_amount(line_no: int | None) -> Column:
+    """Aggregate: the amount with which a line was first delivered, or null until it arrives."""
+    amount = F.when(F.col("line_no").eqNullSafe(line_no), or_zero("amount"))
+    return F.first(amount, ignorenulls=True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,11 +58,15 @@ def keep_current(
     changed_rows: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
     delete_where: Column | None = None,
     output_mode: str = "update",
+    task_factor: float | None = None,
 ) -> DataFrame:
     """Merge each batch's changed rows into the table, and return the table once the stream ends.
 
     Progress is saved in the folder's ``checkpoint``. A batch is merged under its own number, so one
     that Spark repeats after a stop leaves the table as it is.
+
+    A stream that groups rows as it reads them can give a ``task_factor`` to keep its tasks small.
+    Its state and its scans are then divided among that many times the usual number of partitions.
     """
     if table.commits and not folder.has("checkpoint"):
         raise RuntimeError(f"{folder.path} holds a table but no checkpoint; use a new folder")
@@ -73,7 +78,7 @@ def keep_current(
             table.merge(batch_id, changed_rows(batch, batch_id), delete_where)
 
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
-    with _STARTING, temporary_settings(folder.spark, _state_settings(folder.spark)):
+    with _STARTING, temporary_settings(folder.spark, _state_settings(folder.spark, task_factor)):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(merge)
@@ -92,9 +97,13 @@ def consume(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+def _state_settings(spark: SparkSession, task_factor: float | None) -> dict[str, str]:
     settings = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+    partitions = "spark.sql.shuffle.partitions"
     if is_local(spark):
         # Every batch opens and commits a store per partition; beyond the cores that gains nothing.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings[partitions] = str(spark.sparkContext.defaultParallelism)
+    if task_factor:
+        tasks = ceil(task_factor * int(settings.get(partitions) or spark.conf.get(partitions)))
+        settings[partitions] = settings["spark.sql.files.minPartitionNum"] = str(tasks)
     return settings

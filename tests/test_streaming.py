@@ -101,6 +101,41 @@ def test_a_document_leaves_the_exceptions_once_it_is_complete(spark, books, outp
     assert status_after(journal_lines=[debit, credit]) == []
 
 
+def test_headers_and_leading_lines_go_straight_to_their_document(spark, books, output):
+    lines = [*pair(1, CASH, SALES, 10), line(1, 3, CASH, "S", 1)]
+    data = books(journal_headers=[header(1)] * 2, journal_lines=lines * 2)
+    exceptions = documents.stream_document_completeness(spark, data, output)
+    assert rows(exceptions, "line_count", "imbalance", "status") == [(3, 1, "unbalanced")]
+    # These two operators remove repeats, each after a shuffle of its own.
+    for operator in (1, 2):
+        state = spark.read.format("statestore").load(f"{output}/checkpoint", operatorId=operator)
+        assert rows(state, "key.line_no") == [(3,)]
+
+
+def test_odd_and_repeated_lines_count_as_they_were_first_delivered(spark, books, output):
+    data = books(
+        journal_headers=[header(1), header(2), header(3), header(4), header(5, document=None)],
+        journal_lines=[
+            *(line(1, number, CASH, "S", 1) for number in (1, 2, 3)),
+            *(line(2, number, CASH, None, None) for number in (0, 2)),
+            line(3, 1, CASH, "S", None),
+            line(5, 1, CASH, "s", 4, document=None),
+            line(6, None, CASH, "S", 8),
+        ],
+    )
+    documents.stream_document_completeness(spark, data, output)
+    changed = [line(1, number, CASH, side, 50) for number in (None, 1, 2, 3) for side in "SH"]
+    deliver(data, journal_headers=[header(1), header(6)], journal_lines=changed)
+    exceptions = documents.stream_document_completeness(spark, data, output)
+    assert rows(exceptions, "document", "line_count", "imbalance", "status") == [
+        (None, 1, -4, "unbalanced"),
+        ("0100000001", 3, 3, "unbalanced"),
+        ("0100000002", 2, 0, "line_gap"),
+        ("0100000004", 0, 0, "no_lines"),
+        ("0100000006", 0, 8, "no_lines"),
+    ]
+
+
 def test_a_credit_withdraws_an_alert(spark, books, output):
     data = books(period_balances=[balance(SERVICES, record_type="1", cost_center="CC", p01=100)])
 
