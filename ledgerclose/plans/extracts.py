@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerclose.functions.money import or_zero, total
 from ledgerclose.operators.generic.joins import stacked
-from ledgerclose.session import side_by_side
+from ledgerclose.session import session_with, side_by_side
 from ledgerclose.sources.books import Books
 from ledgerclose.sources.extracts import accepted_lines, read_extract, write_extract
 from ledgerclose.sources.folders import Folder, materialize, output_folder
 
+# A task sorts its rows once it has this many files open, so it writes to two without sorting.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def export_journal(
     spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "csv"
@@ -33,11 +36,14 @@ def load_journal_extract(
     """
     folder = output_folder(spark, output, "load_journal_extract")
     # Parsed once and in full, because a text reader judges only the columns that it is asked for.
-    records = materialize(read_extract(Folder(spark, data_dir), file_format))
+    # Rejected records are stored apart, so each of the two tables reads only its own.
+    parsed = read_extract(Folder(session_with(spark, _TWO_OPEN_FILES), data_dir), file_format)
+    records = materialize(parsed.withColumn("rejected", F.isnotnull("reason")), ["rejected"])
+    good, bad = (records.where(which).drop("rejected") for which in ("not rejected", "rejected"))
     loaded, rejected = side_by_side(
         spark,
-        partial(folder.write, "journal_lines", accepted_lines(records)),
-        partial(folder.write, "quarantine", records.where("reason is not null")),
+        partial(folder.write, "journal_lines", accepted_lines(good)),
+        partial(folder.write, "quarantine", bad),
     )
     return (
         stacked(loaded, rejected.select("company", "fiscal_year", "reason"))

@@ -59,6 +59,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with further SQL settings, which work running beside it does not see."""
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 @contextmanager
 def tasks_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
     """Within a ``with`` block, scan and shuffle so many rows in tasks of about ``ROWS_PER_TASK``.

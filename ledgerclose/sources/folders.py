@@ -122,12 +122,12 @@ def output_folder(spark: SparkSession, path: str | None, job: str) -> Folder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage of ``rows`` with a table in the shared folder, kept until the program ends.
 
     The table outlives lost executors, and tells Spark its true size for planning later joins.
     """
-    return scratch_folder(rows.sparkSession).write("rows", rows)
+    return scratch_folder(rows.sparkSession).write("rows", rows, partition_by)
 
 
 def scratch_folder(spark: SparkSession) -> Folder:

@@ -28,6 +28,13 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame) -> int:
+    """How many rows a plan with one scan and no shuffle reads from its files."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.longMetric("numOutputRows").value()
+
+
 def statement_file(job) -> Path:
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 

@@ -18,9 +18,9 @@ def many_documents(monkeypatch, as_if_large):
 def test_lines_and_their_documents_are_shuffled_once_each(spark, books, output, monkeypatch):
     datasets, write = {}, Folder.write
 
-    def noting_write(folder, name, table, **options):
+    def noting_write(folder, name, table, *arguments, **options):
         datasets[name] = table
-        return write(folder, name, table, **options)
+        return write(folder, name, table, *arguments, **options)
 
     monkeypatch.setattr(Folder, "write", noting_write)
     data = books(journal_headers=[header(1)], journal_lines=pair(1, CASH, SALES, 10) * 2)

@@ -12,7 +12,7 @@ from ledgerclose.sources.books import Books
 from ledgerclose.sources.extracts import EXTRACT_FORMATS
 from ledgerclose.sources.folders import Folder
 from tests.support.books import CASH, SALES, balance, deliver, header, line, pair
-from tests.support.results import rows
+from tests.support.results import rows, rows_scanned
 
 
 @pytest.fixture
@@ -160,6 +160,44 @@ def test_every_value_survives_an_extract(
     assert written("quarantine").count() == lines.count() - complete.count()
 
 
+@pytest.mark.parametrize("file_format", EXTRACT_FORMATS)
+def test_the_loaded_table_and_the_quarantine_each_read_only_their_own_records(
+    spark, books, tmp_path, output, monkeypatch, file_format
+):
+    data = books(journal_lines=[*pair(1, CASH, SALES, 10), line(1, 3, None, "S", 1)])
+    handed_over = str(tmp_path / "extracts")
+    extracts.export_journal(spark, data, handed_over, file_format)
+    datasets, write = {}, Folder.write
+
+    def noting_write(folder, name, table, *arguments):
+        datasets[name] = table
+        return write(folder, name, table, *arguments)
+
+    monkeypatch.setattr(Folder, "write", noting_write)
+    extracts.load_journal_extract(spark, handed_over, output, file_format)
+    assert [rows_scanned(datasets[name]) for name in ("journal_lines", "quarantine")] == [2, 1]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize(
+    ("lines", "figures"),
+    [
+        ([], []),
+        ([line(1, 1, CASH, "S", 1, line_text="")] * 2, [("1000", 2, 0)]),
+        ([line(1, 1, CASH, "S", 1, company=None)] * 2, [(None, 0, 2)]),
+    ],
+)
+def test_both_tables_are_written_even_if_they_stay_empty(
+    spark, books, tmp_path, output, written, lines, figures
+):
+    handed_over = str(tmp_path / "extracts")
+    records = extracts.export_journal(spark, books(journal_lines=lines), handed_over)
+    result = extracts.load_journal_extract(spark, handed_over, output)
+    assert rows(result, "company", "loaded_rows", "rejected_rows") == figures
+    assert written("quarantine").dtypes == records.dtypes
+    assert written("journal_lines").columns == records.drop("raw_record", "reason").columns
+
+
 # These records are made up for the test, and all but the first are broken on purpose.
 DAMAGED_EXTRACTS = {
     "csv": [
